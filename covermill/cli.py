@@ -14,8 +14,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from covermill.functions.times import utc_now
-from covermill.named_queries import named_queries
-from covermill.plans.customers import maintenance as customers
+from covermill.named_queries import named_queries, parse_parameters
+from covermill.plans.customers.maintenance import upsert_customers
 from covermill.plans.customers.mixed_files import customers_of, read_mixed_files
 from covermill.plans.enrichment.age_reports import report_from_files
 from covermill.plans.enrichment.enrich import enrich_and_store
@@ -24,21 +24,31 @@ from covermill.plans.extracts.feeds import FeedLocations, accepted_records, chec
 from covermill.plans.extracts.publishing import curate_and_publish
 from covermill.plans.extracts.recovery import read_quarantine, replay_quarantine
 from covermill.plans.nightly import NightlyRun, run_nightly
-from covermill.plans.records import maintenance as records
+from covermill.plans.records.covers import upsert_covers
+from covermill.plans.records.maintenance import append_new, read_history, reload_dates, store_by_date
+from covermill.plans.records.reports import volume_per_date
 from covermill.schemas import CHAT_MESSAGE, CUSTOMER, STATE, STORED_RECORD
 from covermill.session import build_session
 from covermill.sinks.database import Database
 from covermill.sinks.files import replace_folder
 from covermill.sources.lines import stream_lines
-from covermill.sources.tables import read_folder, stream_parquet
+from covermill.sources.tables import read_folder, stream_files
 from covermill.streaming import chat_batches, chat_lines, chat_messages
 from covermill.streaming.insurance import ExtractLoad, LiveAgeReport
 from covermill.streaming.job import StreamJob, run_jobs
-from covermill.workspace import materialize
 
 Handler = Callable[[SparkSession, Namespace], object]
 
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
 _LINES = "text files (a file, folder or pattern) or a .parquet archive of lines"
+_ASSIGNMENTS = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 
 _OPTIONS: dict[str, dict[str, Any]] = {
     "--extract1": {"help": f"the first feed's extracts: {_LINES}"},
@@ -68,6 +78,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--feed-dates": {"action": "store_true", "help": "read dates in each feed's own format, not only year first"},
     "--single-file": {"action": "store_true", "help": "write the delimited text as one file"},
     "--uncompressed": {"action": "store_true", "help": "do not compress the Parquet files"},
+    "--rows": {"type": int, "default": 20, "help": "how many rows of a result to show"},
+    "--conf": {**_ASSIGNMENTS, "help": "a Spark setting; repeatable"},
+    "--set": {**_ASSIGNMENTS, "help": "a parameter of the query, such as output=FOLDER; repeatable"},
     "name": {"metavar": "NAME", "choices": sorted(named_queries()), "help": "the query; see the list command"},
 }
 
@@ -100,12 +113,13 @@ def _run_time(args: Namespace) -> datetime:
 
 def _database(args: Namespace) -> Database | None:
     options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-    return Database(args.jdbc_url, options) if args.jdbc_url else None
+    return Database(args.jdbc_url, {key: str(value) for key, value in options.items()}) if args.jdbc_url else None
 
 
 def _watch(args: Namespace, *runs: tuple[StreamJob, DataFrame]) -> DataFrame:
     run_jobs(runs, None if args.once else args.every)
-    return runs[0][0].result()
+    first_job, _ = runs[0]
+    return first_job.result()
 
 
 @_command("clean", *_FEEDS, "--output", "--date", "--drop-duplicates", "--strict")
@@ -140,7 +154,7 @@ def _enrich(spark: SparkSession, args: Namespace) -> object:
 @_command("report", *_FEEDS, "--mixed", *_DATABASE)
 def _report(spark: SparkSession, args: Namespace) -> object:
     """Report average age and rows per state, protocol and profession, to a database if one is given."""
-    report = materialize(report_from_files(spark, _feeds(args), args.mixed))
+    report = report_from_files(spark, _feeds(args), args.mixed)
     if database := _database(args):
         database.replace_table(report, args.report_table)
     return report.orderBy("protocal", "seq_num")
@@ -167,59 +181,57 @@ def _nightly(spark: SparkSession, args: Namespace) -> object:
         report_table=args.report_table,
         database=_database(args),
     )
-    return run_nightly(spark, run)
+    return run_nightly(spark, run).orderBy("stage", "output")
 
 
 @_command("append-records", *_FEEDS, "--history", "--run-time")
 def _append_records(spark: SparkSession, args: Namespace) -> object:
     """Append to the history the delivered records that it does not hold yet."""
-    return f"{records.append_new(_delivered(spark, args), args.history, _run_time(args)).count()} records appended"
+    return f"{append_new(_delivered(spark, args), args.history, _run_time(args)).count()} records appended"
 
 
 @_command("divide-history", "--history", "--output")
 def _divide_history(spark: SparkSession, args: Namespace) -> object:
     """Copy the history into one subfolder per business date, as reload-dates needs it."""
-    return records.store_by_date(records.read_history(spark, args.history), args.output)
+    store_by_date(read_history(spark, args.history), args.output)
+    return f"{read_history(spark, args.output).count()} records stored by date"
 
 
 @_command("reload-dates", *_FEEDS, "--history", "--date", "--run-time")
 def _reload_dates(spark: SparkSession, args: Namespace) -> object:
     """Replace chosen business dates of a divided history by the delivered records."""
-    return records.reload_dates(_delivered(spark, args), args.history, args.date, _run_time(args))
+    history = reload_dates(_delivered(spark, args), args.history, args.date, _run_time(args))
+    return volume_per_date(history, args.date).where("reloaded")
 
 
 @_command("merge-covers", *_FEEDS, "--history", "--output")
 def _merge_covers(spark: SparkSession, args: Namespace) -> object:
     """Merge delivered records into the table of current covers, which starts from the history."""
-    table = records.cover_table(spark, args.output)
-    if not table.exists():
-        table.create(records.latest_per_cover(records.read_history(spark, args.history), "record_id"))
-    merge_id = records.merge_covers(table, _delivered(spark, args))
-    return table.read_outcomes(merge_id, "kept").groupBy("outcome").count()
+    covers = upsert_covers(read_history(spark, args.history), _delivered(spark, args), args.output)
+    return covers.groupBy("outcome").count()
 
 
 @_command("merge-customers", "--mixed", "--policyholders", "--output")
 def _merge_customers(spark: SparkSession, args: Namespace) -> object:
     """Merge delivered customers into the customer table, which starts from the stored list."""
-    table = customers.customer_table(spark, args.output)
-    if not table.exists():
-        table.create(customers.one_row_per_customer(read_folder(spark, args.policyholders, CUSTOMER)))
-    merge_id = customers.merge_customers(table, customers_of(read_mixed_files(spark, args.mixed)))
-    return table.read_outcomes(merge_id, "unchanged").groupBy("outcome").count()
+    delivered = customers_of(read_mixed_files(spark, args.mixed))
+    customers = upsert_customers(read_folder(spark, args.policyholders, CUSTOMER), delivered, args.output)
+    return customers.groupBy("outcome").count()
 
 
 @_command("watch-extracts", *_FEEDS, *_WATCHING)
 def _watch_extracts(spark: SparkSession, args: Namespace) -> object:
     """Load extract files into one typed table as they arrive."""
-    feeds = _feeds(args).items()
-    return _watch(args, *((ExtractLoad(spark, args.output, feed), stream_lines(spark, inbox)) for feed, inbox in feeds))
+    inboxes = _feeds(args).items()
+    runs = [(ExtractLoad.into(spark, args.output, feed), stream_lines(spark, inbox)) for feed, inbox in inboxes]
+    return _watch(args, *runs)
 
 
 @_command("watch-ages", "--history", "--states", "--policyholders", *_WATCHING)
 def _watch_ages(spark: SparkSession, args: Namespace) -> object:
     """Keep the age report current as records are appended to the history."""
     lists = read_folder(spark, args.states, STATE), read_folder(spark, args.policyholders, CUSTOMER)
-    return _watch(args, (LiveAgeReport(spark, args.output, *lists), stream_parquet(spark, args.history, STORED_RECORD)))
+    return _watch(args, (LiveAgeReport(spark, args.output, *lists), stream_files(spark, args.history, STORED_RECORD)))
 
 
 @_command("watch-chats", "--chats", "--stop-words", "--token-table", "--speaker", *_WATCHING)
@@ -251,13 +263,13 @@ def _watch_messages(spark: SparkSession, args: Namespace) -> object:
         chat_messages.SlidingKeywords(spark, f"{args.output}/keywords", args.stop_words),
         chat_messages.UniqueMessages(spark, f"{args.output}/unique"),
     ]
-    return _watch(args, *((job, stream_parquet(spark, args.messages, CHAT_MESSAGE)) for job in jobs))
+    return _watch(args, *((job, stream_files(spark, args.messages, CHAT_MESSAGE)) for job in jobs))
 
 
-@_command("query", "name", "--tables", "--save")
+@_command("query", "name", "--tables", "--set", "--save")
 def _query(spark: SparkSession, args: Namespace) -> object:
     """Run a named query on the stored tables."""
-    result = named_queries()[args.name](spark, args.tables)
+    result = named_queries()[args.name](spark, args.tables, **args.parameters)
     return f"{replace_folder(result, args.save)} rows saved" if args.save else result
 
 
@@ -267,16 +279,24 @@ def _parse(argv: Sequence[str] | None) -> Namespace:
     commands.add_parser("list", help="List the named queries.")
     for name, (handler, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        for option in options:
+        for option in (*options, "--rows", "--conf"):
             command.add_argument(option, **_OPTIONS[option])
-        command.add_argument("--rows", type=int, default=20, help="how many rows of a result to show")
+
     args = parser.parse_args(argv)
     if hasattr(args, "extract1") and not _feeds(args):
         parser.error("give --extract1, --extract2 or both")
+    if args.command == "reload-dates" and not args.date:
+        parser.error("give at least one --date")
+    if args.command == "query":
+        try:
+            args.parameters = parse_parameters(named_queries()[args.name], dict(args.set))
+        except ValueError as error:
+            parser.error(str(error))
     return args
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in ``argv``, by default the program's arguments, and print its result."""
     args = _parse(argv)
     if args.command == "list":
         for name, query in sorted(named_queries().items()):
@@ -286,8 +306,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("covermill").setLevel(logging.INFO)
     handler, _ = _COMMANDS[args.command]
-    result = handler(build_session(f"covermill {args.command}"), args)
+    result = handler(build_session(f"covermill {args.command}", settings=dict(args.conf)), args)
     if isinstance(result, DataFrame):
         result.show(args.rows, truncate=80)
-    elif result is not None:
+    else:
         print(result)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,34 +20,33 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or a folder at the location."""
     system, path = _resolve(spark, location)
     return system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether the location is a single file, and neither a folder nor a pattern."""
     system, path = _resolve(spark, location)
     return system.isFile(path)
 
 
-def make_folder(spark: SparkSession, location: str) -> None:
-    system, path = _resolve(spark, location)
-    if not system.mkdirs(path):
-        raise OSError(f"cannot create {location}")
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder, or none if it is absent."""
+    system, path = _resolve(spark, folder)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
 
 
-def make_temporary_folder(spark: SparkSession, location: str) -> None:
-    """Create a new folder that is removed when the application ends; an existing one is refused."""
-    if exists(spark, location):
-        raise FileExistsError(location)
-    make_folder(spark, location)
-    system, path = _resolve(spark, location)
-    system.deleteOnExit(path)
+def first_name(spark: SparkSession, folder: str) -> str:
+    """Some name in a folder that Spark would read as data, or the empty string if there is none."""
+    system, path = _resolve(spark, folder)
+    names = (entry.getPath().getName() for entry in (system.listStatus(path) if system.exists(path) else ()))
+    return next((name for name in names if not name.startswith(("_", "."))), "")
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    system, path = _resolve(spark, source)
-    if not system.rename(path, _resolve(spark, target)[1]):
-        raise OSError(f"cannot move {source} to {target}")
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds anything but markers and the leftovers of a failed write."""
+    return bool(first_name(spark, folder))
 
 
 def write_note(spark: SparkSession, location: str, text: str) -> None:
@@ -68,3 +69,30 @@ def read_note(spark: SparkSession, location: str) -> str | None:
         return bytes(stream.readAllBytes()).decode() or None
     finally:
         stream.close()
+
+
+class TemporaryFolder:
+    """A new folder with a random name under ``parent``, removed at the latest when the application ends.
+
+    It is the only kind of folder in which the library itself moves or removes anything.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark = spark
+        self.location = f"{parent}/scratch_{uuid.uuid4().hex}"
+        self._system, self._path = _resolve(spark, self.location)
+        if not self._system.mkdirs(self._path):
+            raise OSError(f"cannot create {self.location}")
+        self._system.deleteOnExit(self._path)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a subfolder another name; if there is no such subfolder, create the new one empty."""
+        source, target = (_resolve(self._spark, f"{self.location}/{child}")[1] for child in (name, new_name))
+        done = self._system.rename(source, target) if self._system.exists(source) else self._system.mkdirs(target)
+        if not done:
+            raise OSError(f"cannot create {self.location}/{new_name}")
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)

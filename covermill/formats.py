@@ -25,6 +25,9 @@ class FileFormat:
 PARQUET = FileFormat("parquet")
 UNCOMPRESSED_PARQUET = FileFormat("parquet", {"compression": "none"})
 
+# A single text column, one value per line; values must hold no line feed.
+PLAIN_TEXT = FileFormat("text", {"lineSep": "\n"}, {"lineSep": "\n"})
+
 # One object per line, without its null fields.
 JSON_LINES = FileFormat("json", {**_EXACT_TIMES, "ignoreNullFields": "true"}, {"mode": "FAILFAST"})
 

@@ -77,4 +77,5 @@ def has_csv_width(line: Column, width: int) -> Column:
 
 
 def empty_to_null(text: Column | str) -> Column:
+    """Null in place of the empty string."""
     return F.nullif(text, F.lit(""))

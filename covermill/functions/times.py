@@ -15,7 +15,8 @@ def _epoch() -> Column:
 
 
 def utc_now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    """The present time in whole seconds."""
+    return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
 def timestamp_literal(moment: datetime) -> Column:
@@ -31,6 +32,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def add_seconds(time: Column, seconds: Column | int) -> Column:
+    """The time so many seconds later, or earlier if they are negative."""
     return time + F.expr("INTERVAL 1 SECOND") * seconds
 
 
@@ -41,6 +43,7 @@ def period_start(time: Column, length: int) -> Column:
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
+    """The time so many seconds after the start of 1970."""
     return add_seconds(_epoch(), seconds)
 
 

@@ -1,11 +1,13 @@
-"""All named queries: functions that take a session and the folder of stored tables."""
+"""All named queries: functions that take a session, the folder of stored tables and optional parameters."""
 
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date, datetime
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from covermill.plans.chats import queries as chats
 from covermill.plans.customers import queries as customers
@@ -15,7 +17,7 @@ from covermill.plans.nightly import nightly_full_run
 from covermill.plans.records import queries as records
 from covermill.streaming import queries as streaming
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 
 def named_queries() -> dict[str, Query]:
@@ -27,3 +29,29 @@ def named_queries() -> dict[str, Query]:
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
     return found | {nightly_full_run.__name__: nightly_full_run}
+
+
+def _parse_flag(text: str) -> bool:
+    if text not in ("true", "false"):
+        raise ValueError(f"expected true or false, not {text!r}")
+    return text == "true"
+
+
+# How a parameter is read from text, by the type of its default value. Any other stays text.
+_PARSERS: dict[type, Callable[[str], Any]] = {
+    bool: _parse_flag,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    tuple: lambda text: tuple(map(date.fromisoformat, text.split(","))),
+}
+
+
+def parse_parameters(query: Query, texts: Mapping[str, str]) -> dict[str, Any]:
+    """Convert values given as text for a query's optional parameters. Dates are ISO and comma-separated."""
+    parameters = inspect.signature(query).parameters.values()
+    defaults = {entry.name: entry.default for entry in parameters if entry.default is not entry.empty}
+    if unknown := sorted(texts.keys() - defaults.keys()):
+        raise ValueError(f"{query.__name__} has no parameter {unknown[0]}; it takes {', '.join(defaults) or 'none'}")
+    return {name: _PARSERS.get(type(defaults[name]), str)(text) for name, text in texts.items()}

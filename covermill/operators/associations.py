@@ -1,20 +1,28 @@
-"""Find the items that often occur together in baskets, such as keywords in messages."""
+"""Find the items that often occur together in baskets, such as keywords in messages.
+
+A member is one item of one basket: ``basket``, ``basket_size``, the basket's ``weight`` and ``item``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from covermill.operators.joins import lookup_join
+from covermill.operators.ranking import top_per_group
 from covermill.session import shuffle_partitions
 from covermill.workspace import materialize, materialize_and_measure
 
 # A basket with more items than this is cut into blocks, and its work is spread over many tasks.
 BLOCK_SIZE = 128
+# A basket with more items than this is, where possible, only asked about pairs that others suggest.
+GIANT_SIZE = 1_024
+
+_PAIR = ["item_a", "item_b"]
 
 
 def _tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Regroup (basket, item) rows as one row per basket and two of its blocks, ``left`` and ``right``."""
+    """Regroup members as one row per basket and two of its blocks, ``left`` and ``right``."""
     blocks = members.withColumn("blocks", F.expr(f"int(ceil(basket_size / {block_size}))"))
     shown = blocks.selectExpr(
         "basket", "weight", "item", "pmod(hash(item), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other"
@@ -30,33 +38,69 @@ def _tiles(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _count_together(tiles: DataFrame) -> DataFrame:
+def _count_together(members: DataFrame, block_size: int) -> DataFrame:
+    """How often each two items meet among the members; every task sums its own counts before the shuffle."""
     partners = "if(low = high, slice(`left`, pos + 2, size(`left`)), `right`)"
-    met = tiles.select("*", F.posexplode("left")).selectExpr("col AS item", f"explode({partners}) AS partner", "weight")
+    items = _tiles(members, block_size).select("*", F.posexplode("left"))
+    met = items.selectExpr("col AS item", f"explode({partners}) AS partner", "weight")
     pair = [F.least("item", "partner").alias("item_a"), F.greatest("item", "partner").alias("item_b")]
     return met.groupBy(*pair).agg(F.sum("weight").alias("together"))
 
 
-def frequent_pairs(baskets: DataFrame, min_support: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def _count_sparing_giants(members: DataFrame, min_support: int, block_size: int, giant_size: int) -> DataFrame:
+    """Like :func:`_count_together` for every frequent pair, without pairing up the items of a few giants.
+
+    Each item sits out its largest giants, as long as those alone could not make a pair frequent. Every
+    frequent pair still meets in its smallest basket (the prefix filter of Chaudhuri et al., "A Primitive
+    Operator for Similarity Joins", 2006), and is then looked up in the few baskets that its items sat out.
+    """
+    is_giant = F.col("basket_size") > giant_size
+    giants = materialize(members.where(is_giant))
+    largest = top_per_group(giants, ["item"], [F.desc("basket_size"), "basket"], min_support - 1)
+    so_far = F.sum("weight").over(Window.partitionBy("item").orderBy("seq_num"))
+    sat_out = largest.withColumn("so_far", so_far).where(F.col("so_far") < min_support)
+    sat_out = materialize(sat_out.select("item", "basket", "weight"))
+
+    taking_part = members.where(~is_giant).unionByName(giants.join(sat_out, ["basket", "item"], "left_anti"))
+    met = materialize(_count_together(taking_part, block_size))
+    asked_for_a, asked_for_b = (
+        lookup_join(met.select(*_PAIR), sat_out.withColumnRenamed("item", own), [own]).withColumn("item", F.col(other))
+        for own, other in (_PAIR, _PAIR[::-1])
+    )
+    found = lookup_join(asked_for_a.unionByName(asked_for_b), giants, ["basket", "item"], "left_semi")
+    missed = found.drop("item").distinct().select(*_PAIR, F.col("weight").alias("together"))
+    return met.unionByName(missed).groupBy(*_PAIR).agg(F.sum("together").alias("together"))
+
+
+def frequent_pairs(
+    baskets: DataFrame, min_support: int, block_size: int = BLOCK_SIZE, giant_size: int = GIANT_SIZE
+) -> DataFrame:
     """The exact pairs of items that share at least ``min_support`` baskets.
 
     ``baskets`` has ``items``, a non-empty array without repeats, and ``weight``, the number of
     baskets that the row stands for. Returns ``item_a`` < ``item_b``, the baskets they are in
     ``together``, and their ``lift``: how many times more that is than chance would give.
 
-    Items that are too rare to be in a frequent pair are removed first, which loses nothing. Large
-    baskets are tiled, and every task sums its own counts before they are shuffled.
+    No basket is cut short. Instead, items too rare to be in a frequent pair are removed first, large
+    baskets are tiled over many tasks, and giant ones are spared the pairing altogether where they can be.
     """
     baskets, measured = materialize_and_measure(
-        baskets.withColumn("basket", F.monotonically_increasing_id()), total=F.sum("weight")
+        baskets.withColumn("basket", F.monotonically_increasing_id()),
+        total=F.expr("coalesce(sum(weight), 0)"),
+        largest=F.expr("coalesce(max(size(items)), 0)"),
     )
     members = baskets.selectExpr("basket", "weight", "size(items) AS basket_size", "explode(items) AS item")
     supports = members.groupBy("item").agg(F.sum("weight").alias("support"))
     frequent = materialize(supports.where(F.col("support") >= min_support))
 
-    members = lookup_join(members, frequent, ["item"], "left_semi", spread_by=["basket"])
-    pairs = materialize(_count_together(_tiles(members, block_size)).where(F.col("together") >= min_support))
+    members = lookup_join(members, frequent, ["item"], "left_semi")
+    if measured["largest"] > giant_size:
+        counted = _count_sparing_giants(members, min_support, block_size, giant_size)
+    else:
+        counted = _count_together(members, block_size)
+
+    pairs = materialize(counted.where(F.col("together") >= min_support))
     pairs = lookup_join(pairs, frequent.toDF("item_a", "support_a"), ["item_a"])
     pairs = lookup_join(pairs, frequent.toDF("item_b", "support_b"), ["item_b"])
-    lift = F.col("together") * float(measured["total"] or 0) / F.expr("double(support_a) * support_b")
-    return pairs.select("item_a", "item_b", "together", lift.alias("lift"))
+    lift = F.col("together") * float(measured["total"]) / F.expr("double(support_a) * support_b")
+    return pairs.select(*_PAIR, "together", lift.alias("lift"))

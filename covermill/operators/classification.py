@@ -10,7 +10,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covermill.workspace import materialize_and_measure
+from covermill.workspace import materialize, materialize_and_measure
 
 # Terms are hashed to this many features, which fixes the model's size whatever the vocabulary.
 FEATURES = 1 << 16
@@ -33,37 +33,43 @@ class FilledLabels:
 
 
 def _labels_by_frequency(training: DataFrame) -> list[str]:
-    counted = training.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_LABELS + 1)
-    if len(counted) > MAX_LABELS:
+    counted = training.groupBy("label").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), "label")
+    labels = [row.label for row in counted.take(MAX_LABELS + 1)]
+    if len(labels) > MAX_LABELS:
         raise ValueError(f"more than {MAX_LABELS} different labels; this column is not a category")
-    return [row.label for row in counted]
+    return labels
 
 
-def _predict(training: DataFrame, asked: DataFrame, labels: Sequence[str]) -> DataFrame:
+def _predict(training: DataFrame, asked: DataFrame, terms: Column, labels: Sequence[str]) -> DataFrame:
     names = F.lit(list(labels))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    numbered = training.select("terms", (F.array_position(names, F.col("label")) - 1).alias("label"))
-    model = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="").fit(hashing.transform(numbered))
-    return model.transform(hashing.transform(asked)).withColumn("predicted", names[F.col("prediction").cast("int")])
+    numbered = training.withColumns({"terms": terms, "label": F.array_position(names, F.col("label")) - 1})
+    learner = NaiveBayes(smoothing=_SMOOTHING, weightCol="count", probabilityCol="", rawPredictionCol="")
+    predicted = learner.fit(hashing.transform(numbered)).transform(hashing.transform(asked.withColumn("terms", terms)))
+    return predicted.withColumn("predicted", names[F.col("prediction").cast("int")])
 
 
-def fill_labels(rows: DataFrame, row_id: str, terms: Column, label: Column, default: str | None = None) -> FilledLabels:
-    """Predict ``label`` for the rows that lack it and for a held-out share of those that have it.
+def fill_labels(rows: DataFrame, row_id: str, terms: Column, default: str | None = None) -> FilledLabels:
+    """Predict the ``label`` of the rows that lack it and of a held-out share of those that have it.
 
-    The model is multinomial naive Bayes over the array ``terms``: it is trained by one aggregation,
-    with no iterations, and unseen terms do no harm. Rows are held out by their id, so runs repeat.
-    The predictions have the id, ``held_out`` and ``predicted``, which is ``default`` if there was
-    nothing to learn from.
+    ``rows`` holds the id, ``label`` and the columns from which the array ``terms`` is made. The
+    predictions have the id, ``held_out`` and ``predicted``, which is ``default`` if there was nothing
+    to learn from. Rows are held out by their id, so runs repeat.
+
+    The model is multinomial naive Bayes. It is trained by one aggregation over the different examples,
+    each weighted by its number of rows, and unseen terms do it no harm.
     """
-    examples = rows.select(row_id, terms.alias("terms"), label.alias("label")).withColumn(
-        "held_out", F.isnotnull("label") & (F.col(row_id) % HOLD_OUT_EVERY == 0)
-    )
-    training = examples.where("label IS NOT NULL AND NOT held_out")
+    examples = rows.withColumn("held_out", F.isnotnull("label") & (F.col(row_id) % HOLD_OUT_EVERY == 0))
     asked = examples.where("label IS NULL OR held_out")
+    known = examples.where("label IS NOT NULL AND NOT held_out").drop(row_id, "held_out")
+    training = materialize(known.groupBy(*known.columns).count())
 
     labels = _labels_by_frequency(training)
     commonest = F.lit(labels[0] if labels else default).cast("string")
-    predicted = _predict(training, asked, labels) if len(labels) > 1 else asked.withColumn("predicted", commonest)
+    if len(labels) > 1:
+        predicted = _predict(training, asked, terms, labels)
+    else:
+        predicted = asked.withColumn("predicted", commonest)
     stored, scores = materialize_and_measure(
         predicted.select(row_id, "held_out", "predicted", "label"),
         held_out_rows=F.count("label"),

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermill.operators.joins import find_hot_keys, lookup_join, salted_join
+from covermill.session import run_together
+from covermill.sizing import weigh
 from covermill.workspace import checkpoint, materialize, materialize_and_measure
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -60,24 +62,18 @@ def weighted_pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0
     pairs = edges.toDF("a", "b").where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     weights = pairs.groupBy("a", "b").agg(F.count("*").alias("weight"))
     links = materialize(weights.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight"))
-    nodes, measured = materialize_and_measure(
-        links.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength")),
-        size=F.count("*"),
+    # Links are symmetric, so what arrives at a node also gives its own neighbour count and strength.
+    degrees = [F.count("*").alias("neighbours"), F.sum("weight").alias("strength")]
+    nodes, hubs = run_together(
+        edges.sparkSession, lambda: weigh(links.groupBy("node").agg(*degrees)), lambda: find_hot_keys(links, ["node"])
     )
-    hubs = find_hot_keys(links, ["node"])
 
-    even_share = 1 / max(measured["size"], 1)
-    # Links are symmetric, so what arrives at a node also gives its own neighbour count and strength.
-    next_scores = [
-        F.count("*").alias("neighbours"),
-        F.sum("weight").alias("strength"),
-        (F.expr("sum(score * weight / strength)") * damping + (1 - damping) * even_share).alias("score"),
-    ]
-    receiver = F.col("neighbour").alias("node")
-    scores = nodes.withColumn("score", F.lit(even_share))
+    even_share = 1 / max(nodes.row_count, 1)
+    next_score = F.expr("sum(score * weight / strength)") * damping + (1 - damping) * even_share
+    scores = nodes.rows.withColumn("score", F.lit(even_share))
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
-        offers = salted_join(links, scores.hint("shuffle_hash"), ["node"], hubs, spread_by=["neighbour"])
-        scores = offers.groupBy(receiver).agg(*next_scores)
+        offers = salted_join(links, scores.hint(nodes.shuffle_join_hint), ["node"], hubs, spread=F.hash("neighbour"))
+        scores = offers.groupBy(F.col("neighbour").alias("node")).agg(*degrees, next_score.alias("score"))
     return scores.select("node", "neighbours", "score")

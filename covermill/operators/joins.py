@@ -4,49 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covermill.operators.sketches import frequent_items
-from covermill.session import shuffle_partitions
-from covermill.workspace import materialize
+from covermill.session import run_together, shuffle_partitions
+from covermill.sizing import Weighed, is_small, weigh
 
-# Overrides the size in bytes up to which a lookup table is broadcast.
-BROADCAST_LIMIT_SETTING = "spark.covermill.broadcastLimit"
+# A key is hot only with at least this share of the rows, and this many.
+_SMALLEST_HOT_SHARE, _FEWEST_HOT_ROWS = 0.001, 100
+_SALTS_PER_PARTITION = 4
+_FILTERING_JOINS = ("left_semi", "left_anti")
+_JOIN_TYPES = ("inner", "left", *_FILTERING_JOINS)
 
-_ALWAYS_BROADCAST_BYTES = 64 * 1024
-_SMALLEST_HOT_SHARE = 0.001
-_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
-_SALT = "_salt"
 
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """Spark's own broadcast threshold, but enough for a list of a few kilobytes, unless overridden."""
-    override = spark.conf.get(BROADCAST_LIMIT_SETTING, None)
-    if override is not None:
-        return int(override)
-    return max(spark._jconf.autoBroadcastJoinThreshold(), _ALWAYS_BROADCAST_BYTES)
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate, which it derives from the sizes of the files read."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_small(df: DataFrame) -> bool:
-    """Whether ``df`` is known to be small enough to broadcast. Runs no Spark job."""
-    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
-
-
-def materialize_unless_small(df: DataFrame) -> DataFrame:
-    """Store a result that is needed more than once, unless computing it again costs next to nothing."""
-    return df if is_small(df) else materialize(df)
-
-
-def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
+def find_hot_keys(df: DataFrame, keys: Sequence[Column | str]) -> list[int]:
     """Hashes of the keys that alone would fill half a shuffle partition; at most two thousand."""
     share = max(0.5 / shuffle_partitions(df.sparkSession), _SMALLEST_HOT_SHARE)
-    return [row.item for row in frequent_items(df, F.xxhash64(*keys), share, share / 4).collect()]
+    frequent = frequent_items(df, F.xxhash64(*keys), share, max_error=share / 4)
+    return [row.item for row in frequent.collect() if row.estimate >= _FEWEST_HOT_ROWS]
+
+
+def _is_among(hot_keys: Sequence[int], found_in: DataFrame, keys: Sequence[str]) -> Column:
+    typed = [F.col(key).cast(found_in.schema[key].dataType) for key in keys]
+    return F.xxhash64(*typed).isin(list(hot_keys))
 
 
 def salted_join(
@@ -55,46 +36,64 @@ def salted_join(
     keys: Sequence[str],
     hot_keys: Sequence[int],
     how: str = "inner",
-    spread_by: Sequence[str] | None = None,
+    spread: Column | None = None,
 ) -> DataFrame:
     """A shuffle join that deals the facts of each hot key over all partitions.
 
-    Only the lookup rows of hot keys are copied. A fact's partition follows from its ``spread_by``
-    columns (all by default), never from chance, so a retried task sends its rows to the same places.
+    Only the lookup rows of hot keys are copied. Facts are dealt by the number ``spread``, by default a
+    hash of their values and of the partition they come from, which parts even equal facts. That owes
+    nothing to chance or to the order of rows, so a retried task sends its rows to the same places.
     """
     if not hot_keys:
         return facts.join(lookup, list(keys), how)
-    salts = 4 * shuffle_partitions(facts.sparkSession)
-    is_hot = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys)).isin(list(hot_keys))
-    fact_salt = F.pmod(F.hash(*(spread_by or facts.columns)), salts)
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    return (
-        facts.withColumn(_SALT, F.when(is_hot, fact_salt).otherwise(0))
-        .join(lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt))), [*keys, _SALT], how)
-        .drop(_SALT)
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    if spread is None:
+        spread = F.hash(*facts.columns, F.spark_partition_id())
+    is_hot = _is_among(hot_keys, facts, keys)
+    own_salt = F.when(is_hot, F.pmod(spread, salts)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    joined = facts.withColumn("_salt", own_salt).join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how)
+    return joined.drop("_salt")
+
+
+def _shuffle_join(facts: DataFrame, lookup: Weighed, keys: list[str], how: str) -> DataFrame:
+    """Salt the keys that are hot in the facts. For those that crowd the lookup, the sides swap roles."""
+    hot, crowding = run_together(
+        facts.sparkSession,
+        lambda: [] if facts.isStreaming else find_hot_keys(facts, keys),
+        lambda: [] if facts.isStreaming or how in _FILTERING_JOINS else find_hot_keys(lookup.rows, keys),
     )
+    if not crowding:
+        return salted_join(facts, lookup.rows.hint(lookup.shuffle_join_hint), keys, hot, how)
 
+    in_crowd = _is_among(crowding, lookup.rows, keys)
+    crowds = lookup.rows.where(in_crowd)
+    # One row for each of the hashes above, so its size is bounded.
+    crowded_keys = F.broadcast(crowds.select(*keys).distinct())
+    ordinary = salted_join(facts.join(crowded_keys, keys, "left_anti"), lookup.rows.where(~in_crowd), keys, hot, how)
+    # Stored rows are always read in the same order, so their place is safe to deal them by.
+    place = F.hash(F.monotonically_increasing_id())
+    crowded = salted_join(crowds, facts.join(crowded_keys, keys, "left_semi"), keys, crowding, spread=place)
+    return ordinary.unionByName(crowded)
 
-def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    spread_by: Sequence[str] | None = None,
-) -> DataFrame:
-    """``facts.join(lookup, keys, how)``, safe for any size of ``lookup`` and any skew of ``facts``.
 
-    A lookup that is not known to be small is stored first, which tells its true size: an aggregate
-    of a huge table is often tiny. If it then fits the broadcast limit, the facts are not shuffled
-    at all. Otherwise their hot keys are found with a sketch and salted (see :func:`salted_join`).
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``facts.join(lookup, keys, how)``, safe for any size of ``lookup`` and for hot keys on either side.
+
+    A lookup that is not known to be small is stored and measured first. If it fits the broadcast limit,
+    the facts are not shuffled at all. Otherwise hot keys are found with a sketch and salted.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
-    lookup = materialize_unless_small(lookup)
+    keys = list(keys)
     if is_small(lookup):
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    hot_keys = [] if facts.isStreaming else find_hot_keys(facts, keys)
-    return salted_join(facts, lookup, keys, hot_keys, how, spread_by)
+        return facts.join(F.broadcast(lookup), keys, how)
+
+    needed = lookup.select(*keys).distinct() if how in _FILTERING_JOINS else lookup
+    stored = weigh(needed.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys)))
+    if stored.fits_broadcast:
+        return facts.join(F.broadcast(stored.rows), keys, how)
+    return _shuffle_join(facts, stored, keys, how)
 
 
 def weighted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -105,5 +104,5 @@ def weighted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     """
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    merged = facts.groupBy(*(name for name in facts.columns if name != "weight")).agg(F.sum("weight").alias("weight"))
-    return merged.join(lookup, list(keys), how)
+    values = [name for name in facts.columns if name != "weight"]
+    return facts.groupBy(*values).agg(F.sum("weight").alias("weight")).join(lookup, list(keys), how)

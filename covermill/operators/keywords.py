@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from covermill.functions.text import tokens
 from covermill.operators.joins import lookup_join
-from covermill.operators.validation import compute_once
+from covermill.operators.projection import compute_once
 
 # A keyword is repeated if it occurs at least this often.
 MIN_REPEATS = 2
@@ -40,8 +40,7 @@ def flag_stop_words(df: DataFrame, stop_words: DataFrame, column: str = "token")
 
 def explode_keywords(df: DataFrame, text: str, stop_words: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per ``keyword`` of the text: a token that is neither empty nor a stop word."""
-    found = explode_tokens(df.withColumn("_text_hash", F.hash(text)), text, [*keep, "_text_hash"]).where("token <> ''")
-    # The hash tells equal tokens apart, should a stop list too long to broadcast need a salted join.
+    found = explode_tokens(df, text, keep).where("token <> ''")
     return remove_stop_words(found, stop_words).selectExpr(*keep, "token AS keyword")
 
 

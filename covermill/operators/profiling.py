@@ -1,4 +1,4 @@
-"""Describe a table: its nulls, its quantiles and the content of its files."""
+"""Describe a table: its nulls, its values, its quantiles, its skew and the content of its files."""
 
 from __future__ import annotations
 
@@ -7,8 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from covermill.operators.joins import lookup_join
-from covermill.operators.ranking import number_rows, sort_durably
+from covermill.operators.ranking import number_within
 
 # A SHA-256 digest is summed as four numbers of fifteen hexadecimal digits.
 _DIGEST_PARTS, _DIGITS_PER_PART = 4, 15
@@ -37,19 +36,52 @@ def null_profile(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     return totals.select(F.inline("per_field"), "records_before", "records_after")
 
 
+def text_profile(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per text field: its null, empty and space-padded rows, its variety and its commonest value.
+
+    All fields are profiled in one pass. Values are counted first, so each is examined once.
+    """
+    counts = df.unpivot([], list(fields), "field_name", "value").groupBy("field_name", "value").count()
+    profile = counts.groupBy("field_name").agg(
+        F.expr("sum(if(value IS NULL, count, 0)) AS null_records"),
+        F.expr("sum(if(value = '', count, 0)) AS empty_records"),
+        F.expr("sum(if(value <> trim(value), count, 0)) AS padded_records"),
+        F.expr("count(value) AS distinct_values"),
+        F.expr("max(length(value)) AS max_length"),
+        F.expr("min(struct(-count AS rank, value)) FILTER (WHERE value IS NOT NULL) AS top"),
+    )
+    return profile.selectExpr("* EXCEPT (top)", "top.value AS commonest_value", "-top.rank AS commonest_records")
+
+
+def partition_profile(df: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
+    """The rows that ``df.repartition(partitions, key)`` would put in each partition, for each of ``keys``.
+
+    ``load`` is a partition's rows as a multiple of an even share; empty partitions have no row. All
+    keys are tried in one pass, and only counts are shuffled.
+    """
+    targets = df.select(*(F.pmod(F.hash(key), partitions).alias(key) for key in keys))
+    sizes = (
+        targets.unpivot([], list(keys), "partition_key", "partition_no")
+        .groupBy("partition_key", "partition_no")
+        .agg(F.count("*").alias("records"))
+    )
+    all_records = F.sum("records").over(Window.partitionBy("partition_key"))
+    return sizes.withColumn("load", F.col("records") / all_records * partitions)
+
+
 def histogram_percentiles(
     histogram: DataFrame, by: Sequence[str], value: str, weight: str, percents: Mapping[str, int], *extra: Column
 ) -> DataFrame:
     """Exact percentiles per group, from one row per group and ``value`` with its ``weight``.
 
     Each column named in ``percents`` is the smallest value that at least that percentage of the
-    weight does not exceed. ``extra`` adds other aggregates. The window sees different values only,
-    so this suits values with a narrow range, such as days or ages, in groups of any size.
+    weight does not exceed; null values weigh nothing. ``extra`` adds other aggregates. The window sees
+    different values only, so this suits values with a narrow range, such as days or ages, in groups of
+    any size.
     """
     group = Window.partitionBy(*by)
-    running = histogram.withColumns(
-        {"_reached": F.sum(weight).over(group.orderBy(value)), "_total": F.sum(weight).over(group)}
-    )
+    known = F.sum(F.when(F.isnotnull(value), F.col(weight)))
+    running = histogram.withColumns({"_reached": known.over(group.orderBy(value)), "_total": known.over(group)})
     percentiles = [
         F.expr(f"min(`{value}`) FILTER (WHERE _reached * 100 >= _total * {percent}) AS `{name}`")
         for name, percent in percents.items()
@@ -63,14 +95,8 @@ def file_digests(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
     Each line is hashed with SHA-256 together with its place in the file, and the hashes are summed.
     Sums can be taken in any order, so one huge file is spread over as many tasks as any other input.
     """
-    order = [*file_key, "line_id"]
-    numbered = number_rows(sort_durably(lines.select(*order, "raw_line"), order), "_number")
-    starts = numbered.groupBy(*file_key).agg(F.min("_number").alias("_start"))
-    hashed = lookup_join(numbered, starts, file_key, spread_by=["line_id"]).withColumn(
-        "_hash", F.expr("sha2(concat(string(_number - _start), ':', raw_line), 256)")
-    )
-    sums = [
-        F.sum(F.conv(F.substring("_hash", 1 + part * _DIGITS_PER_PART, _DIGITS_PER_PART), 16, 10).cast("decimal(28)"))
-        for part in range(_DIGEST_PARTS)
-    ]
+    placed = number_within(lines.select(*file_key, "line_id", "raw_line"), file_key, ["line_id"], "place")
+    hashed = placed.withColumn("hash", F.expr("sha2(concat(string(place), ':', raw_line), 256)"))
+    parts = [F.substring("hash", 1 + part * _DIGITS_PER_PART, _DIGITS_PER_PART) for part in range(_DIGEST_PARTS)]
+    sums = [F.sum(F.conv(digits, 16, 10).cast("decimal(28)")) for digits in parts]
     return hashed.groupBy(*file_key).agg(F.concat_ws("-", *sums).alias("digest"))

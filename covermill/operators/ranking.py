@@ -8,6 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from covermill.operators.joins import lookup_join
+from covermill.sizing import is_small
 from covermill.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -16,9 +18,8 @@ Order = Sequence[Column | str]
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
-def number_within(summary: DataFrame, by: Sequence[str], order: Order, name: str = "seq_num") -> DataFrame:
-    """Number the rows of each group from 1. A group is sorted by one task, so pass aggregated rows."""
-    return summary.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+def _row_number(by: Sequence[str], order: Order) -> Column:
+    return F.row_number().over(Window.partitionBy(*by).orderBy(*order))
 
 
 def top_per_group(df: DataFrame, by: Sequence[str], order: Order, count: int, name: str = "seq_num") -> DataFrame:
@@ -27,15 +28,16 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Order, count: int, na
     Every task keeps only its own first rows of a group before the shuffle, so groups may be huge.
     Spark arranges that by itself up to a threshold; beyond it, slices of each group are cut first.
     """
+    among_first = F.col(name) <= count
     if count > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        sliced = number_within(df.withColumn("_slice", F.spark_partition_id()), [*by, "_slice"], order, name)
-        df = sliced.where(F.col(name) <= count).drop("_slice", name)
-    return number_within(df, by, order, name).where(F.col(name) <= count)
+        sliced = df.withColumn("_slice", F.spark_partition_id())
+        df = sliced.withColumn(name, _row_number([*by, "_slice"], order)).where(among_first).drop("_slice", name)
+    return df.withColumn(name, _row_number(by, order)).where(among_first)
 
 
 def top_rows(df: DataFrame, order: Order, count: int, name: str = "seq_num") -> DataFrame:
     """The first ``count`` rows, numbered from 1. Each task keeps a heap; the table is never sorted."""
-    return number_within(df.orderBy(*order).limit(count), [], order, name).select(name, *df.columns)
+    return df.orderBy(*order).limit(count).select(_row_number([], order).alias(name), *df.columns)
 
 
 def sample_per_group(df: DataFrame, by: Sequence[str], row_id: str, size: int, seed: int, count_as: str) -> DataFrame:
@@ -57,10 +59,24 @@ def sort_durably(df: DataFrame, order: Order) -> DataFrame:
 def number_rows(ordered: DataFrame, name: str = "seq_num") -> DataFrame:
     """Number all rows from 1 as they stand, leaving them in their partitions.
 
-    ``ordered`` is evaluated twice, so it must come from :func:`sort_durably` with no shuffle since.
-    Only one count per partition is collected.
+    ``ordered`` is evaluated twice, so it must come from a checkpoint, such as :func:`sort_durably`
+    makes, with no shuffle since. Only one count per partition is collected.
     """
     sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     first = F.expr(f"array({', '.join(f'{number}L' for number in firsts)})[spark_partition_id()]")
     return ordered.withColumn(name, first + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION))
+
+
+def number_within(df: DataFrame, by: Sequence[str], order: Order, name: str = "seq_num") -> DataFrame:
+    """Number the rows of each group from 1, null being a group like any other.
+
+    A window would sort a whole group in one task, so it is used for small tables only. Any other is
+    sorted by ranges and numbered straight through, and each group's start is then subtracted.
+    """
+    if is_small(df):
+        return df.withColumn(name, _row_number(by, order).cast("bigint"))
+    numbered = number_rows(sort_durably(df, [*by, *order]), name).withColumn("_group", F.struct(*by))
+    starts = numbered.groupBy("_group").agg(F.min(name).alias("_start"))
+    joined = lookup_join(numbered, starts, ["_group"])
+    return joined.select(*df.columns, (F.col(name) - F.col("_start") + 1).alias(name))

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covermill.functions.times import period_start, seconds_between
-from covermill.operators.joins import lookup_join, materialize_unless_small
+from covermill.operators.joins import find_hot_keys, lookup_join
+from covermill.operators.ranking import sort_durably
+from covermill.sizing import is_small, materialize_unless_small
 
 
 def to_versions(snapshots: DataFrame, keys: Sequence[str], time: str, tracked: Sequence[str]) -> DataFrame:
@@ -91,22 +93,47 @@ def sessionize(events: DataFrame, keys: Sequence[str], time: str, gap: int, **co
     return merge_spans(spans, keys, gap, list(counters))
 
 
+def _earliest_answer_ahead(group: Sequence[str], time: str) -> Column:
+    latest_first = Window.partitionBy(*group).orderBy(F.desc(time), F.desc("_answered_at"))
+    return F.min("_answered_at").over(latest_first.rowsBetween(Window.unboundedPreceding, 0))
+
+
+def _next_answer_by_periods(events: DataFrame, keys: Sequence[str], time: str, within: int) -> DataFrame:
+    """Search one key's events of one period at a time; each answer is also shown to the period before."""
+    own = period_start(F.col(time), within)
+    shown_to = F.when(F.isnull("_answered_at"), F.array(own)).otherwise(F.array(own, own - within))
+    shown = events.withColumn("_period", F.explode(shown_to))
+    return shown.withColumn("_next", _earliest_answer_ahead([*keys, "_period"], time))
+
+
+def _next_answer_by_ranges(events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Search equally long ranges of the sorted events, handing each the best answer of the ranges before."""
+    order = [*keys, F.desc(time), F.desc("_answered_at"), F.hash(*events.columns)]
+    ranges = sort_durably(events, order).withColumn("_range", F.spark_partition_id())
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = (
+        ranges.groupBy(*keys, "_range")
+        .agg(F.min("_answered_at").alias("_earliest"))
+        .select(*keys, "_range", F.min("_earliest").over(before).alias("_beyond"))
+        .where("_beyond IS NOT NULL")
+    )
+    joined = lookup_join(ranges, handed_on, [*keys, "_range"], "left")
+    return joined.withColumn("_next", F.coalesce(_earliest_answer_ahead([*keys, "_range"], time), "_beyond"))
+
+
 def match_next_answer(
     events: DataFrame, keys: Sequence[str], time: str, is_answer: Column, within: int, name: str
 ) -> DataFrame:
     """The events that are no answers, each with the time of its key's next answer as ``name``.
 
-    An answer counts if it comes at the same time or up to ``within`` seconds later. Time is cut into
-    periods of that length and each answer is also shown to the period before, so the window spans
-    one key's events in one period and no pairs of events are formed.
+    An answer counts if it comes at the same time or up to ``within`` seconds later. Keys and times are
+    never null. No pairs of events are formed. Cutting time into periods spreads a busy key with a single
+    shuffle; only if a sketch finds a burst, one key crowding one period, are the events sorted instead.
     """
-    own = period_start(F.col(time), within)
-    shown = events.withColumn("_period", F.explode(F.when(is_answer, F.array(own, own - within)).otherwise(F.array(own))))
-    from_now_on = (
-        Window.partitionBy(*keys, "_period")
-        .orderBy(F.desc(time), is_answer.desc())
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    matched = shown.withColumn(name, F.min(F.when(is_answer, F.col(time))).over(from_now_on)).where(~is_answer)
-    in_time = seconds_between(F.col(time), F.col(name)) <= within
-    return matched.withColumn(name, F.when(in_time, F.col(name))).drop("_period")
+    marked = events.withColumn("_answered_at", F.when(is_answer, F.col(time)))
+    if not is_small(events) and find_hot_keys(events, [*keys, period_start(F.col(time), within)]):
+        matched = _next_answer_by_ranges(marked, keys, time)
+    else:
+        matched = _next_answer_by_periods(marked, keys, time, within)
+    in_time = seconds_between(F.col(time), F.col("_next")) <= within
+    return matched.where("_answered_at IS NULL").select(*events.columns, F.when(in_time, F.col("_next")).alias(name))

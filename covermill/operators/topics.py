@@ -30,7 +30,9 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _fine_clusters(weights: DataFrame, terms: list[str], rarity: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _fine_clusters(
+    weights: DataFrame, terms: list[str], rarity: np.ndarray, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Centres and sizes from spherical k-means over all documents' TF-IDF vectors."""
     vocabulary = weights.sparkSession.createDataFrame(pa.table({"term": terms}))
     # A document's list is bounded by the vocabulary, as each term is repeated only its log count.
@@ -69,9 +71,9 @@ def _merge_clusters(centres: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _assign(weights: DataFrame, terms: list[str], rarity: np.ndarray, centres: np.ndarray) -> DataFrame:
     model = pa.table({"term": terms, "rarity": rarity, "affinity": centres.T.tolist()})
     known = weights.join(F.broadcast(weights.sparkSession.createDataFrame(model)), "term", "left")
+    scores = [F.expr(f"sum(weight * rarity * affinity[{topic}])") for topic in range(len(centres))]
     scored = known.groupBy("document").agg(
-        F.array(*(F.expr(f"sum(weight * rarity * affinity[{topic}])") for topic in range(len(centres)))).alias("scores"),
-        F.expr("sqrt(sum(pow(weight * rarity, 2))) AS length"),
+        F.array(*scores).alias("scores"), F.expr("sqrt(sum(pow(weight * rarity, 2))) AS length")
     )
     labels = [
         " ".join(terms[index] for index in np.argsort(-centre, kind="stable")[:_TERMS_PER_LABEL] if centre[index] > 0)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructType
 
 from covermill.functions.parsing import ISO_DATE, convert_cell, csv_cells, split_fields
 from covermill.operators.joins import lookup_join
+from covermill.operators.projection import compute_once
 
 MISSING_KEY, BAD_ARITY, BAD_TYPE = "missing_key", "bad_arity", "bad_type"
 
@@ -27,29 +28,25 @@ class LineFormat:
     keep_trailing_empty: bool = True
 
 
-def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns whose expressions are evaluated once per row, however often they are used later.
-
-    Catalyst copies a projected expression into every filter that mentions it, which would parse a
-    line once per checked field. It does not look through a generator, so each row generates itself.
-    """
-    return df.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
-
-
 def with_csv_cells(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the first CSV cells of ``raw_line`` as text columns, parsing each line once."""
     return lines.select("*", F.inline(F.array(csv_cells(F.col("raw_line"), names))))
 
 
-def with_first_line(lines: DataFrame) -> DataFrame:
-    """Add ``first_line``, the text of the first line of each line's file."""
+def with_first_line(lines: DataFrame, usual: str) -> DataFrame:
+    """Add ``first_line``, the text of the first line of each line's file.
+
+    Only the files that do not start with the ``usual`` header are looked up. That list stays small
+    enough to broadcast among millions of files, so the lines themselves are not shuffled.
+    """
     first_lines = lines.groupBy("file_name").agg(F.min_by("raw_line", "line_id").alias("first_line"))
-    return lookup_join(lines, first_lines, ["file_name"], spread_by=["line_id"])
+    unusual = first_lines.where(F.col("first_line") != usual)
+    return lookup_join(lines, unusual, ["file_name"], "left").fillna({"first_line": usual})
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
+def data_lines(lines: DataFrame, usual_header: str) -> DataFrame:
     """Drop empty lines and headers: all lines equal to their file's first, wherever they stand."""
-    return with_first_line(lines).where("raw_line <> first_line AND raw_line <> ''").drop("first_line")
+    return with_first_line(lines, usual_header).where("raw_line <> first_line AND raw_line <> ''").drop("first_line")
 
 
 def skip_first_lines(lines: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from covermill.plans.sql_parts import MESSAGE_TOKENS
+from covermill.plans.sql_parts import MESSAGE_TOKENS, REPLY_WAITS
 
 CHAT_TOKEN_ARRAYS = "SELECT message_id, chat_id, string_split(chat, ' ') AS chat_tokens FROM chat_messages"
 
@@ -112,7 +112,9 @@ HAVING count(*) > 1
 KEYWORD_COOCCURRENCE = f"""
 WITH {MESSAGE_TOKENS},
 held AS (
-    SELECT message_id, keyword, count(*) OVER (PARTITION BY keyword) AS holders FROM keywords GROUP BY message_id, keyword
+    SELECT message_id, keyword, count(*) OVER (PARTITION BY keyword) AS holders
+    FROM keywords
+    GROUP BY message_id, keyword
 )
 SELECT a.keyword AS keyword_a, b.keyword AS keyword_b, count(*) AS messages,
        count(*) * (SELECT count(DISTINCT message_id) FROM held) / (a.holders * b.holders) AS lift
@@ -148,3 +150,15 @@ scores0 AS MATERIALIZED (
 ),{_SCORE_ITERATIONS}
 SELECT keyword, neighbours, scores20.score FROM scores0 JOIN scores20 USING (keyword)
 """
+
+REPLY_SERVICE_LEVELS = f"""
+WITH {REPLY_WAITS},
+daily AS (
+    SELECT sent_at::DATE AS chat_date, count(*) AS customer_messages, count(replied_at) AS answered,
+           list(ceil(wait_seconds)::BIGINT ORDER BY wait_seconds NULLS LAST) AS waits
+    FROM reply_waits
+    GROUP BY chat_date
+)
+SELECT * EXCLUDE (waits), waits[(answered + 1) // 2] AS median_wait, waits[(9 * answered + 9) // 10] AS p90_wait
+FROM daily
+"""

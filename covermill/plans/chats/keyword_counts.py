@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from covermill.functions.text import fold_word, words, words_across_lines
 from covermill.operators.joins import lookup_join
 from covermill.operators.keywords import MIN_REPEATS, explode_keywords, remove_stop_words
+from covermill.operators.projection import compute_once
 from covermill.operators.ranking import top_per_group
 from covermill.operators.sketches import frequent_items
-from covermill.operators.validation import compute_once
 from covermill.plans.chats.tokens import distinct_messages
 from covermill.schemas import BY_AGENT, BY_CUSTOMER
-from covermill.workspace import materialize
+from covermill.workspace import materialize, materialize_and_measure
 
 
 def by_speaker(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -74,9 +74,7 @@ def top_per_conversation(messages: DataFrame, stop_words: DataFrame, count: int)
     return ranked.select("chat_id", "seq_num", "keyword", "occurance", "conversations")
 
 
-def trending(
-    messages: DataFrame, stop_words: DataFrame, days: int = 7, min_count: int = 5, min_growth: int = 2
-) -> DataFrame:
+def trending(messages: DataFrame, stop_words: DataFrame, days: int, min_count: int, min_growth: int = 2) -> DataFrame:
     """Keywords whose share of a day's keywords is ``min_growth`` times their share of the ``days`` before.
 
     The window holds one row per keyword and day. Shares are compared as exact cross products.
@@ -92,7 +90,10 @@ def trending(
         .agg(F.sum("occurance").alias("total"))
         .selectExpr("*", f"explode(sequence(0, {days})) AS days_on")
         .groupBy(F.date_add("chat_date", "days_on").alias("chat_date"))
-        .agg(F.expr("sum(if(days_on = 0, total, 0)) AS day_total"), F.expr("sum(if(days_on > 0, total, 0)) AS prior_total"))
+        .agg(
+            F.expr("sum(if(days_on = 0, total, 0)) AS day_total"),
+            F.expr("sum(if(days_on > 0, total, 0)) AS prior_total"),
+        )
     )
     days_before = Window.partitionBy("keyword").orderBy(F.unix_date("chat_date")).rangeBetween(-days, -1)
     compared = counts.withColumn("prior_occurance", F.coalesce(F.sum("occurance").over(days_before), F.lit(0)))
@@ -107,26 +108,28 @@ def trending(
     )
 
 
-def stop_list_usage(messages: DataFrame, stop_words: DataFrame, min_percent: int = 5) -> DataFrame:
-    """Every stop word as used or unused, and as candidates the other words in ``min_percent`` of messages."""
+def _word_counts(messages: DataFrame) -> DataFrame:
+    """Each ``word`` with its ``occurance`` and the ``messages`` that hold it; the null word is in every message.
+
+    A message gives its different words and then all its words, so one aggregation makes both counts.
+    """
     split = compute_once(distinct_messages(messages), words=words("chat"))
-    split = compute_once(split, different=F.array_distinct("words"))
-    # Each message gives an empty word, which stands for the message itself, then its different words,
-    # then all its words. One aggregation by word thus counts messages and occurrences together.
-    found = split.selectExpr("posexplode(concat(array(''), different, words)) AS (place, word)", "size(different) AS last")
-    found = found.selectExpr("word", "int(place > last) AS occurance", "int(place <= last) AS messages", "false AS listed")
-    listed = stop_words.dropna().selectExpr("stopword AS word", "0 AS occurance", "0 AS messages", "true AS listed")
-    counts = materialize(
-        found.unionByName(listed)
-        .groupBy("word")
-        .agg(*(F.sum(name).alias(name) for name in ("occurance", "messages")), F.bool_or("listed").alias("listed"))
+    split = compute_once(split, held=F.expr("array_append(array_distinct(words), NULL)"))
+    found = split.selectExpr("posexplode(concat(held, words)) AS (place, word)", "size(held) AS held")
+    return found.groupBy("word").agg(
+        F.expr("count_if(place >= held) AS occurance"), F.expr("count_if(place < held) AS messages")
     )
-    all_messages = counts.where("word = ''").select("messages").scalar()
-    counts = counts.withColumn("messages", F.expr("if(word = '', 0, messages)"))
-    common = (F.col("occurance") > 0) & (F.col("messages") * 100 >= all_messages * min_percent)
-    return counts.where(F.col("listed") | common).selectExpr(
-        "word",
-        "CASE WHEN NOT listed THEN 'candidate' WHEN occurance > 0 THEN 'used' ELSE 'unused' END AS status",
-        "occurance",
-        "messages",
+
+
+def stop_list_usage(messages: DataFrame, stop_words: DataFrame, min_percent: int) -> DataFrame:
+    """Every stop word as used or unused, and as candidates the other words in ``min_percent`` of messages."""
+    counts, measured = materialize_and_measure(_word_counts(messages), all_messages=F.max("messages"))
+    is_common = F.col("messages") * 100 >= (measured["all_messages"] or 0) * min_percent
+    candidates = remove_stop_words(counts.where(F.isnotnull("word") & is_common), stop_words, "word")
+
+    listed = stop_words.select("stopword").dropna().distinct().toDF("word")
+    used = lookup_join(counts, listed, ["word"], "left_semi")
+    reviewed = listed.join(used, "word", "left").fillna(0)
+    return reviewed.selectExpr("word", "if(occurance > 0, 'used', 'unused') AS status", "occurance", "messages").union(
+        candidates.selectExpr("word", "'candidate'", "occurance", "messages")
     )

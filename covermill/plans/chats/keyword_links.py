@@ -11,7 +11,7 @@ from covermill.functions.text import words
 from covermill.operators.associations import frequent_pairs
 from covermill.operators.graph import weighted_pagerank
 from covermill.operators.keywords import MIN_REPEATS, remove_stop_words, with_kept_tokens
-from covermill.operators.validation import compute_once
+from covermill.operators.projection import compute_once
 
 
 def _with_keywords(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -55,5 +55,5 @@ def cooccurrence(messages: DataFrame, stop_words: DataFrame, min_messages: int)
 
 def centrality(messages: DataFrame, stop_words: DataFrame, iterations: int) -> DataFrame:
     """PageRank over the keywords, linked whenever they are neighbours once the stop words are gone."""
-    links = _neighbours(_with_keywords(messages.select("message_id", "chat"), stop_words))
+    links = _neighbours(_with_keywords(messages.select("chat"), stop_words))
     return weighted_pagerank(links, iterations).withColumnRenamed("node", "keyword")

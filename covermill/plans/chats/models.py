@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from covermill.functions.text import fold_word, words_across_lines
 from covermill.operators.classification import FilledLabels, fill_labels
 from covermill.operators.keywords import flag_stop_words
+from covermill.operators.projection import compute_once
 from covermill.operators.topics import discover_topics
-from covermill.operators.validation import compute_once
 from covermill.plans.chats.tokens import distinct_messages
 from covermill.schemas import BY_AGENT, BY_CUSTOMER
-from covermill.workspace import materialize
 
 
 def fill_speaker_types(messages: DataFrame) -> FilledLabels:
@@ -21,12 +20,12 @@ def fill_speaker_types(messages: DataFrame) -> FilledLabels:
     The terms are words and pairs of neighbouring words. Stop words stay, as "my" and "your" are
     among the best clues.
     """
-    texts = materialize(distinct_messages(messages.where("chat <> ''"), "chat_type"))
-    texts = compute_once(texts, words=F.regexp_extract_all(F.lower("chat"), F.lit(r"[\p{L}\p{M}']+"), 0))
-    pairs = F.expr("transform(words, (word, place) -> concat(coalesce(get(words, place - 1), ''), ' ', word))")
     speaker = F.col("chat_type")
-    known_speaker = F.when(speaker.isin(BY_CUSTOMER, BY_AGENT), speaker)
-    return fill_labels(texts, "message_id", F.concat("words", pairs), known_speaker, default=BY_CUSTOMER)
+    labelled = messages.where("chat <> ''").withColumn("label", F.when(speaker.isin(BY_CUSTOMER, BY_AGENT), speaker))
+    found = F.regexp_extract_all(F.lower("chat"), F.lit(r"[\p{L}\p{M}']+"), 0)
+    examples = distinct_messages(labelled, "label").select("message_id", "label", found.alias("words"))
+    pairs = F.expr("transform(words, (word, place) -> concat(coalesce(get(words, place - 1), ''), ' ', word))")
+    return fill_labels(examples, "message_id", F.concat("words", pairs), default=BY_CUSTOMER)
 
 
 def conversation_topics(messages: DataFrame, stop_words: DataFrame, seed: int) -> DataFrame:

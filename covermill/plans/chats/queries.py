@@ -1,4 +1,9 @@
-"""Named queries on the chat archive. Each takes the folder of stored tables."""
+"""Named queries on the chat archive.
+
+Each takes the folder of stored tables. Those that write use ``output``, by default a fresh folder in the
+shared folder. A token is a piece of a message between single spaces, and a keyword is a token that is
+neither empty nor a stop word. A message stored twice counts twice unless a query says otherwise.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +11,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from covermill.plans.chats import keyword_counts, keyword_links, models, tokens
+from covermill.plans.chats import keyword_counts, keyword_links, models, replies, tokens
 from covermill.sinks.catalog import replace_table
 from covermill.sources.tables import read_table
-from covermill.workspace import new_folder, unique_name
+from covermill.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -19,73 +24,128 @@ def _archive(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def chat_token_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split every archived message at its spaces into a list of tokens."""
+    """Split every archived message at its spaces into a list of tokens.
+
+    One row per stored row. Joining the tokens with spaces gives the text again.
+    """
     return tokens.token_arrays(read_table(spark, tables_dir, "chat_messages"))
 
 
-def chat_tokens_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store all tokens but the stop words in a catalog table, numbered in conversation order."""
+def chat_tokens_ordered(
+    spark: SparkSession, tables_dir: str, output: str | None = None, table: str = "archive_tokens"
+) -> DataFrame:
+    """Store all tokens but the stop words in a catalog table, sorted so that a conversation lies together.
+
+    One row per token of each different message, numbered without gaps by conversation, message and place.
+    """
     ordered = tokens.ordered_tokens(*_archive(spark, tables_dir))
-    return replace_table(ordered, unique_name("archive_tokens"), new_folder(spark, "archive_tokens"))
+    return replace_table(ordered, table, output or new_folder(spark, "archive_tokens"))
 
 
-def chat_keyword_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the repeated keywords of every archived day, counted as the live job counts them."""
-    return tokens.backfill_daily_keywords(*_archive(spark, tables_dir), new_folder(spark, "daily_keywords"))
+def chat_keyword_backfill(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write the repeated keywords of every archived day as JSON, counted as the live job counts them.
+
+    One row per day and token, the empty one included, that is no stop word and occurs more than once.
+    """
+    return tokens.backfill_daily_keywords(*_archive(spark, tables_dir), output or new_folder(spark, "daily_keywords"))
 
 
 def keywords_by_speaker(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Set the keywords of customers against those of agents."""
+    """Set the keywords of customers against those of agents.
+
+    One row per repeated keyword, with each side's count and the number of conversations that hold it.
+    """
     return keyword_counts.by_speaker(*_archive(spark, tables_dir))
 
 
 def folded_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count keywords regardless of capitals and of punctuation stuck to them."""
+    """Count keywords regardless of capitals and of punctuation stuck to them.
+
+    One row per repeated folded keyword, with the number of spellings behind it. Stop words are folded too.
+    """
     return keyword_counts.folded_counts(*_archive(spark, tables_dir))
 
 
 def approx_frequent_keywords(spark: SparkSession, tables_dir: str, min_share: float = 0.002) -> DataFrame:
-    """Find the keywords that dominate the archive, with approximate counts and in fixed memory."""
+    """Find the keywords that dominate the archive, with approximate counts and in fixed memory.
+
+    One row for every keyword with ``min_share`` of all occurrences, and for none with under half of that.
+    """
     return keyword_counts.dominant(*_archive(spark, tables_dir), min_share)
 
 
 def conversation_top_keywords(spark: SparkSession, tables_dir: str, count: int = 3) -> DataFrame:
-    """Tag each conversation with the keywords it uses most."""
+    """Tag each conversation with the keywords it uses most.
+
+    Up to ``count`` numbered rows per conversation. On a tie, the keyword in fewer conversations comes first.
+    """
     return keyword_counts.top_per_conversation(*_archive(spark, tables_dir), count)
 
 
-def trending_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find the keywords whose share of a day is at least twice their share of the week before."""
-    return keyword_counts.trending(*_archive(spark, tables_dir))
+def trending_keywords(spark: SparkSession, tables_dir: str, days: int = 7, min_count: int = 5) -> DataFrame:
+    """Find the keywords whose share of a day is at least twice their share of the days before.
+
+    One row per day and such keyword with at least ``min_count`` occurrences, with the counts compared.
+    """
+    return keyword_counts.trending(*_archive(spark, tables_dir), days, min_count)
 
 
-def stop_word_review(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show which stop words ever occur, and which very common words are missing from the list."""
-    return keyword_counts.stop_list_usage(*_archive(spark, tables_dir))
+def stop_word_review(spark: SparkSession, tables_dir: str, min_percent: int = 5) -> DataFrame:
+    """Show which stop words ever occur, and which very common words are missing from the list.
+
+    One row per stop word, and one per other word found in ``min_percent`` of the different messages.
+    """
+    return keyword_counts.stop_list_usage(*_archive(spark, tables_dir), min_percent)
 
 
 def keyword_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count the two-keyword phrases that occur more than once."""
+    """Count the two-keyword phrases that occur more than once.
+
+    One row per ordered pair of keywords with only spaces between them, and the conversations that hold it.
+    """
     return keyword_links.repeated_phrases(*_archive(spark, tables_dir))
 
 
 def keyword_cooccurrence(spark: SparkSession, tables_dir: str, min_messages: int = 5) -> DataFrame:
-    """Find the keywords that share messages, and how far that exceeds chance."""
+    """Find the keywords that share messages, and how far that exceeds chance.
+
+    One row per pair in at least ``min_messages`` different messages; a ``lift`` of 1 is mere chance.
+    """
     return keyword_links.cooccurrence(*_archive(spark, tables_dir), min_messages)
 
 
 def keyword_centrality(spark: SparkSession, tables_dir: str, iterations: int = 20) -> DataFrame:
-    """Score keywords by their place in the web of neighbouring keywords."""
+    """Score keywords by their place in the web of neighbouring keywords, using PageRank.
+
+    One row per keyword that ever stands next to another. The scores sum to 1.
+    """
     return keyword_links.centrality(*_archive(spark, tables_dir), iterations)
 
 
+def reply_service_levels(
+    spark: SparkSession, tables_dir: str, patience_seconds: int = replies.PATIENCE_SECONDS
+) -> DataFrame:
+    """Report how many customer messages agents answered in time, and how quickly.
+
+    One row per day, with the median and the 90th percentile of the answered messages' waits in seconds.
+    """
+    return replies.daily_service_levels(read_table(spark, tables_dir, "chat_messages"), patience_seconds)
+
+
 def speaker_type_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predict the speaker of the messages without a usable type, and of held-out ones to measure accuracy."""
+    """Predict from its text whether a customer or an agent wrote a message without a usable type.
+
+    One row per such message, and one per message held out from training, on which accuracy is logged.
+    """
     filled = models.fill_speaker_types(read_table(spark, tables_dir, "chat_messages"))
     log.info("held-out accuracy: %s (commonest label: %s)", filled.accuracy, filled.baseline_accuracy)
     return filled.predictions.withColumnRenamed("predicted", "predicted_type")
 
 
 def chat_topics(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Discover what the conversations are about, and give each one its topic with that topic's keywords."""
+    """Discover what the conversations are about, without being told the subjects or their number.
+
+    One row per conversation, with its topic, that topic's keywords and how well it fits. Topic 0 takes
+    the conversations that use no common keyword.
+    """
     return models.conversation_topics(*_archive(spark, tables_dir), seed)

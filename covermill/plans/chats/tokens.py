@@ -19,6 +19,7 @@ def distinct_messages(messages: DataFrame, *columns: str) -> DataFrame:
 
 
 def token_arrays(messages: DataFrame) -> DataFrame:
+    """Every row with its text as a list of tokens; a null text gives a null list."""
     return messages.select("message_id", "chat_id", tokens("chat").alias("chat_tokens"))
 
 

@@ -1,6 +1,6 @@
-"""Where the records and the customer list do not fit together.
+"""Where the records and the lists of customers and states do not fit together.
 
-Both sides are reduced to one row per customer number before they meet, so neither a group account
+All sides are reduced to one row per key before they meet, so neither a group account
 with a third of the records nor a number listed many times can skew a join.
 """
 
@@ -11,6 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from covermill.operators.dedup import last_per_key
+
 
 def _activity(records: DataFrame) -> DataFrame:
     return (
@@ -55,3 +57,24 @@ def repeated_listings(records: DataFrame, policyholders: DataFrame) -> DataFrame
     )
     joined = repeated.join(_activity(records), "custnum", "left").fillna({"records": 0})
     return joined.selectExpr("custnum", "listings", "variants", "records", "records * (listings - 1) AS surplus_rows")
+
+
+def compare_state_lists(records: DataFrame, stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Every state code with its stored name, its last delivered name and the records that use it.
+
+    Of several stored names, the first in code point order is compared.
+    """
+    old = stored.groupBy("statecode").agg(F.expr("min(statedesc) AS stored_name"), F.expr("true AS is_stored"))
+    new = last_per_key(delivered, ["statecode"], ["arrived_at", "line_id"]).selectExpr(
+        "statecode", "statedesc AS delivered_name", "true AS is_delivered"
+    )
+    codes = old.join(new, "statecode", "full").join(records.groupBy("statecode").count(), "statecode", "full")
+    status = """
+        CASE WHEN is_stored AND is_delivered THEN if(stored_name <=> delivered_name, 'same', 'renamed')
+             WHEN is_delivered THEN 'new'
+             WHEN is_stored THEN 'not_delivered'
+             ELSE 'unlisted' END AS status
+    """
+    return codes.where("statecode IS NOT NULL").selectExpr(
+        "statecode", status, "stored_name", "delivered_name", "coalesce(count, 0) AS records"
+    )

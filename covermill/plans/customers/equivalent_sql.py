@@ -81,7 +81,8 @@ WITH unknown AS (
     WHERE custnum IS NOT NULL
     GROUP BY custnum
 )
-SELECT *, (SELECT min(p.custnum) FROM policyholders p WHERE p.custnum = ltrim(trim(u.custnum, ' '), '0')) AS padded_match
+SELECT *,
+       (SELECT min(p.custnum) FROM policyholders p WHERE p.custnum = ltrim(trim(u.custnum, ' '), '0')) AS padded_match
 FROM unknown u
 """
 
@@ -105,3 +106,30 @@ SELECT custnum, listings, variants, count(record_id) AS records, count(record_id
 FROM repeated LEFT JOIN insurance_records USING (custnum)
 GROUP BY custnum, listings, variants
 """
+
+STATE_LIST_CHANGES = f"""
+WITH {MIXED_CELLS},
+codes AS (
+    SELECT statecode FROM state_names
+    UNION SELECT statecode FROM state_lines
+    UNION SELECT statecode FROM insurance_records
+),
+compared AS (
+    SELECT statecode,
+           (SELECT list(statedesc ORDER BY statedesc NULLS LAST) FROM state_names
+            WHERE statecode = c.statecode) AS old_names,
+           (SELECT list(statedesc ORDER BY arrived_at DESC, line_id DESC) FROM state_lines
+            WHERE statecode = c.statecode) AS new_names,
+           (SELECT count(*) FROM insurance_records WHERE statecode = c.statecode) AS records
+    FROM codes c
+    WHERE statecode IS NOT NULL
+)
+SELECT statecode,
+       CASE WHEN old_names IS NULL AND new_names IS NULL THEN 'unlisted'
+            WHEN old_names IS NULL THEN 'new'
+            WHEN new_names IS NULL THEN 'not_delivered'
+            WHEN old_names[1] IS DISTINCT FROM new_names[1] THEN 'renamed'
+            ELSE 'same' END AS status,
+       old_names[1] AS stored_name, new_names[1] AS delivered_name, records
+FROM compared
+"""

@@ -28,11 +28,19 @@ def one_row_per_customer(policyholders: DataFrame) -> DataFrame:
     return first_per_key(policyholders.where("custnum IS NOT NULL"), ["custnum"], preference)
 
 
-def merge_customers(table: KeyedTable, delivered: DataFrame) -> str:
-    """Let each customer's latest delivered line replace the stored row if it differs. Returns the merge's id."""
+def upsert_customers(policyholders: DataFrame, delivered: DataFrame, path: str) -> DataFrame:
+    """Merge deliveries into the customer table at ``path``, and return its rows with their ``outcome``.
+
+    A new table starts from ``policyholders``. Each customer's latest line replaces the stored row if it
+    differs; an age that is no integer becomes null. Nobody is deleted.
+    """
+    table = customer_table(policyholders.sparkSession, path)
+    if not table.exists():
+        table.create(one_row_per_customer(policyholders))
     latest = last_per_key(delivered, ["custnum"], ["arrived_at", "line_id"])
-    changes = latest.withColumn("age", strict_integer(F.col("age"))).select(*CUSTOMER.fieldNames())
-    return table.merge(changes, replaces=lambda change, stored: change != stored)
+    changes = latest.withColumn("age", strict_integer(F.col("age")))
+    table.merge(changes, replaces=lambda change, stored: change != stored)
+    return table.read_outcomes(untouched="unchanged")
 
 
 def details_per_delivery(delivered: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.functions.parsing import split_fields
+from covermill.operators.projection import compute_once
 from covermill.operators.routing import UNROUTED, NullPattern, route_by_nulls, route_by_width
-from covermill.operators.validation import compute_once, skip_blank_lines, with_csv_cells
+from covermill.operators.validation import skip_blank_lines, with_csv_cells
 from covermill.schemas import CUSTOMER, STATE
 from covermill.sources.lines import read_lines
 

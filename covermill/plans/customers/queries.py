@@ -1,4 +1,8 @@
-"""Named queries on customers and the mixed files. Each takes the folder of stored tables."""
+"""Named queries on customers, states and the files that mix them.
+
+Each takes the folder of stored tables. Those that write use ``output``, by default a fresh folder in
+the shared folder. Customer numbers and state codes are always compared as exact text.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +15,7 @@ from covermill.plans import defaults
 from covermill.plans.customers import audits, maintenance, mixed_files
 from covermill.sinks.catalog import replace_table
 from covermill.sources.tables import read_table, table_path
-from covermill.workspace import new_folder, unique_name
+from covermill.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -25,48 +29,82 @@ def _records_and_customers(spark: SparkSession, tables_dir: str) -> tuple[DataFr
 
 
 def mixed_route_by_width(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sort the mixed lines into customers, states and the rest by their number of fields."""
+    """Sort the mixed lines into customers, states and the rest by their number of fields.
+
+    One row per line: five fields make a customer and two a state, not counting trailing empty ones.
+    """
     routed = mixed_files.split_by_width(read_table(spark, tables_dir, "cust_state_lines"))
     log.info("lines per route: %s", mixed_files.route_counts(routed))
     return routed
 
 
 def mixed_route_by_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sort the mixed lines into customers, states and the rest by which CSV cells are filled."""
+    """Sort the mixed lines into customers, states and the rest by which CSV cells are filled.
+
+    One row per line that is not blank: a customer fills five cells, and a state none after the second.
+    """
     return _mixed(spark, tables_dir).select("line_id", "route", *mixed_files.CELLS)
 
 
 def mixed_route_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the mixed lines that the two ways of routing treat differently."""
+    """List the mixed lines that the two ways of routing treat differently.
+
+    One row per such line, with both routes. These are the lines for a person to look at.
+    """
     return mixed_files.routing_disagreements(read_table(spark, tables_dir, "cust_state_lines"))
 
 
-def customer_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the customer table from the stored list, merge the deliveries in and show what happened to each row."""
-    table = maintenance.customer_table(spark, new_folder(spark, "customers"))
-    table.create(maintenance.one_row_per_customer(read_table(spark, tables_dir, "policyholders")))
-    merge_id = maintenance.merge_customers(table, mixed_files.customers_of(_mixed(spark, tables_dir)))
-    return table.read_outcomes(merge_id, untouched="unchanged")
+def customer_upsert(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the delivered customers into the customer table, which starts from the stored list.
 
+    One row per customer number, with its ``outcome``: inserted, updated or unchanged.
+    """
+    stored, delivered = read_table(spark, tables_dir, "policyholders"), _mixed(spark, tables_dir)
+    output = output or new_folder(spark, "customers")
+    return maintenance.upsert_customers(stored, mixed_files.customers_of(delivered), output)
+
+
+def customer_history(
+    spark: SparkSession, tables_dir: str, output: str | None = None, table: str = "customer_versions"
+) -> DataFrame:
+    """Store each customer's successive ages and professions as versions with periods of validity.
 
-def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store each customer's successive ages and professions as versions with periods of validity."""
+    One row per version. It is valid from its delivery until the next version's, and the last has no end.
+    """
     versions = maintenance.customer_versions(mixed_files.customers_of(_mixed(spark, tables_dir)))
-    return replace_table(versions, unique_name("customer_history"), new_folder(spark, "customer_history"))
+    return replace_table(versions, table, output or new_folder(spark, "customer_versions"))
 
 
 def unknown_customer_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the customer numbers in records that nobody has, pointing out those that are only padded."""
+    """List the customer numbers in records that nobody has, pointing out those that are only padded.
+
+    One row per such number, with its records and their first and last business date.
+    """
     return audits.unknown_numbers(*_records_and_customers(spark, tables_dir))
 
 
 def customers_without_records(
     spark: SparkSession, tables_dir: str, cut_off: date = defaults.ACTIVITY_CUT_OFF
 ) -> DataFrame:
-    """List the customers who have had no record since the cut-off."""
+    """List the customers who have had no record since the cut-off.
+
+    One row per such listed number, with the records it had before and its last business date.
+    """
     return audits.inactive_customers(*_records_and_customers(spark, tables_dir), cut_off)
 
 
 def conflicting_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the customer numbers that stand in the list several times, and the rows they would multiply."""
+    """List the customer numbers that stand in the list several times, and the rows they would multiply.
+
+    One row per such number; ``variants`` is 1 if its listings are plain repeats.
+    """
     return audits.repeated_listings(*_records_and_customers(spark, tables_dir))
+
+
+def state_list_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show what replacing the stored state list by the delivered one would change, and for how many records.
+
+    One row per code on either list or in a record: same, renamed, new, not_delivered or unlisted.
+    """
+    records, stored = read_table(spark, tables_dir, "insurance_records"), read_table(spark, tables_dir, "state_names")
+    return audits.compare_state_lists(records, stored, mixed_files.states_of(_mixed(spark, tables_dir)))

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from covermill.functions.parsing import plain_decimal
 from covermill.functions.text import url_protocol
-from covermill.operators.joins import lookup_join, materialize_unless_small, weighted_join
+from covermill.operators.joins import lookup_join, weighted_join
 from covermill.operators.profiling import histogram_percentiles
 from covermill.operators.ranking import number_within, top_per_group
 from covermill.plans.customers.mixed_files import customers_of, read_mixed_files, states_of
 from covermill.plans.extracts.feeds import FeedLocations, union_feeds
 from covermill.schemas import RECORD_FIELDS
+from covermill.sizing import materialize_unless_small
 from covermill.sources.lines import read_csv_cells
 
 REPORT_KEY = ["statedesc", "protocal", "profession"]
+REPORT_SCHEMA = "seq_num int, avgage double, countage bigint, statedesc string, protocal string, profession string"
 
 # Additive parts of the report: joined rows, those of them with an age, and the sum of their ages.
 AGE_TOTALS = ["countage", "aged_rows", "age_sum"]
@@ -34,19 +36,34 @@ def _covers(records: DataFrame, states: DataFrame) -> DataFrame:
     return lookup_join(keyed, names, ["statecode"]).drop("statecode")
 
 
-def age_totals(records: DataFrame, states: DataFrame, customers: DataFrame) -> DataFrame:
-    """The :data:`AGE_TOTALS` per state, protocol and profession. Ages must be numbers."""
-    people = customers.groupBy("custnum", "profession").agg(
+def _sum_ages(people: DataFrame, *by: str) -> DataFrame:
+    return people.groupBy(*by).agg(
         F.expr("count(*) AS countage"), F.expr("count(age) AS aged_rows"), F.expr("sum(double(age)) AS age_sum")
     )
-    joined = weighted_join(_covers(records, states), people, ["custnum"])
+
+
+def _with_numeric_age(delivered: DataFrame) -> DataFrame:
+    return delivered.withColumn("age", plain_decimal(F.col("age")))
+
+
+def age_totals(records: DataFrame, states: DataFrame, customers: DataFrame) -> DataFrame:
+    """The :data:`AGE_TOTALS` per state, protocol and profession. Ages must be numbers."""
+    joined = weighted_join(_covers(records, states), _sum_ages(customers, "custnum", "profession"), ["custnum"])
     return joined.groupBy(*REPORT_KEY).agg(*(F.expr(f"sum(weight * {name}) AS {name}") for name in AGE_TOTALS))
 
 
 def numbered_report(totals: DataFrame) -> DataFrame:
-    """The published report: average age and row count, numbered per protocol from the smallest group up."""
-    numbered = number_within(totals, ["protocal"], ["countage", "statedesc", "profession"])
-    return numbered.selectExpr("seq_num", _AVERAGE_AGE, "countage", *REPORT_KEY)
+    """The published report: average age and row count, numbered per protocol from the smallest group up.
+
+    The totals are stored first, so the report is cheap to read more than once.
+    """
+    numbered = number_within(materialize_unless_small(totals), ["protocal"], ["countage", "statedesc", "profession"])
+    return numbered.selectExpr("int(seq_num) AS seq_num", _AVERAGE_AGE, "countage", *REPORT_KEY)
+
+
+def report_from_enriched(enriched: DataFrame) -> DataFrame:
+    """The numbered report from the rows that the enrichment job has stored."""
+    return numbered_report(_sum_ages(_with_numeric_age(enriched), *REPORT_KEY))
 
 
 def report_from_files(spark: SparkSession, extracts: FeedLocations, mixed_files: str) -> DataFrame:
@@ -55,8 +72,7 @@ def report_from_files(spark: SparkSession, extracts: FeedLocations, mixed_files:
         {number: read_csv_cells(spark, location, RECORD_FIELDS, header=True) for number, location in extracts.items()}
     )
     routed = materialize_unless_small(read_mixed_files(spark, mixed_files))
-    customers = customers_of(routed).withColumn("age", plain_decimal(F.col("age")))
-    return numbered_report(age_totals(records, states_of(routed), customers))
+    return numbered_report(age_totals(records, states_of(routed), _with_numeric_age(customers_of(routed))))
 
 
 def report_with_subtotals(totals: DataFrame) -> DataFrame:

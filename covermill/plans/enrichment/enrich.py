@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from covermill.formats import PARQUET, UNCOMPRESSED_PARQUET
 from covermill.functions.text import clean_name, register_clean_name, url_protocol
-from covermill.operators.joins import lookup_join, materialize_unless_small, weighted_join
+from covermill.operators.joins import lookup_join, weighted_join
 from covermill.operators.temporal import as_of_join
 from covermill.operators.validation import skip_blank_lines, skip_first_lines, with_csv_cells
 from covermill.plans.customers.maintenance import TRACKED_DETAILS, details_per_delivery
@@ -18,17 +18,18 @@ from covermill.plans.extracts.feeds import FeedLocations
 from covermill.plans.extracts.publishing import read_extract_rows, reshape
 from covermill.schemas import RECORD_FIELDS
 from covermill.sinks.files import replace_folder
+from covermill.sizing import materialize_unless_small
 
 
 def enrich(reshaped: DataFrame, states: DataFrame, customers: DataFrame) -> DataFrame:
-    """Join reshaped extract rows, which carry their ``line_id``, to states and customers.
+    """Join reshaped extract rows to states and customers, and derive the report's columns.
 
     Both joins are inner and exact: a row without a match is left out, and one whose state or
     customer is listed twice comes out twice. Incomplete rows take part like any others.
     """
     state_names = states.selectExpr("statecode AS stcd", "statedesc")
-    joined = lookup_join(reshaped, state_names, ["stcd"], spread_by=["line_id"])
-    joined = lookup_join(joined, customers.select("custnum", *TRACKED_DETAILS), ["custnum"], spread_by=["line_id"])
+    joined = lookup_join(reshaped, state_names, ["stcd"])
+    joined = lookup_join(joined, customers.select("custnum", *TRACKED_DETAILS), ["custnum"])
     return joined.select(
         "issuerid",
         "issuerid2",
@@ -64,7 +65,7 @@ def enrich_and_store(
     Leaves the views ``extract_records``, ``delivered_customers`` and ``delivered_states`` and the
     function ``clean_name`` in the session, for follow-up questions in SQL.
     """
-    records = reshape(read_extract_rows(spark, extracts, feed_dates), run_time, "line_id")
+    records = reshape(read_extract_rows(spark, extracts, feed_dates), run_time)
     routed = materialize_unless_small(read_mixed_files(spark, mixed_files))
     customers, states = customers_of(routed), states_of(routed)
 
@@ -80,8 +81,8 @@ def enrich_keeping_unmatched(records: DataFrame, states: DataFrame, customers: D
     state_names = states.selectExpr("statecode", "statedesc", "true AS state_found")
     details = customers.selectExpr("custnum", *TRACKED_DETAILS, "true AS customer_found")
     keys = ["record_id", "statecode", "custnum"]
-    joined = lookup_join(records.select(*keys), state_names, ["statecode"], "left", spread_by=["record_id"])
-    joined = lookup_join(joined, details, ["custnum"], "left", spread_by=["record_id"])
+    joined = lookup_join(records.select(*keys), state_names, ["statecode"], "left")
+    joined = lookup_join(joined, details, ["custnum"], "left")
     flags = ["state_found", "customer_found"]
     return joined.fillna(False, flags).select(*keys, "statedesc", *TRACKED_DETAILS, *flags)
 
@@ -90,7 +91,8 @@ def enrich_as_delivered(extract_lines: DataFrame, delivered_customers: DataFrame
     """Each extract line with the customer details that were known when it arrived; exactly one row each."""
     cells = with_csv_cells(skip_blank_lines(skip_first_lines(extract_lines)), RECORD_FIELDS)
     known = details_per_delivery(delivered_customers).withColumnRenamed("arrived_at", "known_since")
-    joined = as_of_join(cells.select("line_id", "custnum", "arrived_at"), known, ["custnum"], "arrived_at", "known_since")
+    lines = cells.select("line_id", "custnum", "arrived_at")
+    joined = as_of_join(lines, known, ["custnum"], "arrived_at", "known_since")
     return joined.select("line_id", "custnum", *TRACKED_DETAILS, "known_since")
 
 

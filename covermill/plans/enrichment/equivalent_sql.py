@@ -89,7 +89,8 @@ TOP_PROFESSIONS_PER_STATE = f"""
 WITH {JOINED_RECORDS}
 SELECT statedesc, marketcoverage,
        row_number() OVER (
-           PARTITION BY statedesc, marketcoverage ORDER BY count(DISTINCT custnum) DESC, profession)::INTEGER AS seq_num,
+           PARTITION BY statedesc, marketcoverage ORDER BY count(DISTINCT custnum) DESC, profession
+       )::INTEGER AS seq_num,
        profession, count(DISTINCT custnum) AS customers
 FROM joined_records
 WHERE profession IS NOT NULL

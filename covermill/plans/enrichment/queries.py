@@ -1,4 +1,8 @@
-"""Named queries that join records to states and customers. Each takes the folder of stored tables."""
+"""Named queries that join records to states and customers. Each takes the folder of stored tables.
+
+Keys match as exact text and nulls match nothing. Unless a query says otherwise, a record without a
+match is left out, and one whose state or customer is listed twice counts twice.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +17,7 @@ from covermill.plans.enrichment import age_reports, enrich
 from covermill.plans.extracts.feeds import archived_feeds
 from covermill.sinks.database import SETTINGS_PREFIX, Database
 from covermill.sources.tables import read_table, table_path
-from covermill.workspace import materialize, new_folder
+from covermill.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -22,10 +26,20 @@ def _stored(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, name) for name in ("insurance_records", "state_names", "policyholders")]
 
 
-def insurance_enrich_store(spark: SparkSession, tables_dir: str, run_time: datetime = defaults.RUN_TIME) -> DataFrame:
-    """Run the enrichment job and return the stored extract rows with their state and customer details."""
-    output, mixed = new_folder(spark, "enriched"), table_path(tables_dir, "cust_state_lines")
-    log.info("enriched rows: %d", enrich.enrich_and_store(spark, archived_feeds(tables_dir), mixed, output, run_time))
+def insurance_enrich_store(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    run_time: datetime = defaults.RUN_TIME,
+    compress: bool = True,
+) -> DataFrame:
+    """Run the enrichment job and return the stored extract rows with their state and customer details.
+
+    One row per extract line, matching state line and matching customer line of the delivered files.
+    """
+    output, mixed = output or new_folder(spark, "enriched"), table_path(tables_dir, "cust_state_lines")
+    rows = enrich.enrich_and_store(spark, archived_feeds(tables_dir), mixed, output, run_time, compress)
+    log.info("enriched rows: %d", rows)
     return spark.read.parquet(output)
 
 
@@ -34,10 +48,11 @@ def age_profession_report(
 ) -> DataFrame:
     """Report average age and rows per state, protocol and profession, and publish that to a database.
 
+    One row per group of the delivered files, numbered within each protocol from the smallest group up.
     Without ``database``, the one in the session's settings is used (see ``Database.from_session``).
     """
     mixed = table_path(tables_dir, "cust_state_lines")
-    report = materialize(age_reports.report_from_files(spark, archived_feeds(tables_dir), mixed))
+    report = age_reports.report_from_files(spark, archived_feeds(tables_dir), mixed)
     if database := database or Database.from_session(spark):
         log.info("rows published to %s: %d", table, database.replace_table(report, table))
     else:
@@ -46,31 +61,49 @@ def age_profession_report(
 
 
 def enrich_keep_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give every stored record its state and customer details, keeping the records that find none."""
+    """Give every stored record its state and customer details, keeping the records that find none.
+
+    At least one row per record; ``state_found`` and ``customer_found`` tell a miss from a null detail.
+    """
     return enrich.enrich_keeping_unmatched(*_stored(spark, tables_dir))
 
 
 def enrich_as_of_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give each line of the first feed the customer details that had been delivered before it."""
+    """Give each line of the first feed the customer details that had been delivered by then.
+
+    Exactly one row per data line, so later corrections neither change nor multiply it.
+    """
     customers = customers_of(read_mixed_files(spark, table_path(tables_dir, "cust_state_lines")))
     return enrich.enrich_as_delivered(read_table(spark, tables_dir, "extract1_lines"), customers)
 
 
 def enrich_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count per source the records that enrichment would drop or repeat."""
+    """Count the stored records that enrichment would drop or repeat.
+
+    One row per reporting source, with the cause of each loss and the rows that the joins would give.
+    """
     return enrich.enrichment_losses(*_stored(spark, tables_dir))
 
 
 def age_report_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report ages over the stored history, with subtotals per protocol and state and a grand total."""
+    """Report ages over the stored history, with subtotals per protocol and state and a grand total.
+
+    One row per group; ``depth`` runs from 3 (state, protocol, profession) to 0 (everything).
+    """
     return age_reports.report_with_subtotals(age_reports.age_totals(*_stored(spark, tables_dir)))
 
 
 def approx_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give age quartiles per state and protocol; ages like 999 distort them less than an average."""
+    """Give age quartiles over the stored history; ages like 999 distort them less than an average.
+
+    One row per state and protocol. They come from a histogram of ages, so there is in fact no error.
+    """
     return age_reports.age_quartiles(*_stored(spark, tables_dir))
 
 
 def top_professions_per_state(spark: SparkSession, tables_dir: str, count: int = 3) -> DataFrame:
-    """Name the professions with the most covered customers in each state and market segment."""
+    """Name the professions with the most covered customers in each state and market segment.
+
+    Up to ``count`` numbered rows per state and segment; a customer counts once however many records name them.
+    """
     return age_reports.top_professions(*_stored(spark, tables_dir), count)

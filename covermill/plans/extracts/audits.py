@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from covermill.functions.text import ascii_lower
-from covermill.operators.joins import lookup_join
+from covermill.operators.joins import lookup_join, weighted_join
 from covermill.operators.profiling import file_digests
 from covermill.operators.validation import BAD_ARITY, MISSING_KEY, data_lines, with_first_line
 from covermill.plans.extracts.feeds import FEED_FORMATS, FeedLines, accepted_records, union_feeds
@@ -60,7 +60,7 @@ def strict_load_check(checked: DataFrame) -> DataFrame:
 
 def header_check(feeds: FeedLines) -> DataFrame:
     """Per file, whether its first line is the expected header, and what removing its copies would drop."""
-    lines = union_feeds({number: with_first_line(lines) for number, lines in feeds.items()})
+    lines = union_feeds({number: with_first_line(lines, EXTRACT_HEADER) for number, lines in feeds.items()})
     files = lines.groupBy(*_FILE, "first_line").agg(
         F.expr("count_if(raw_line = first_line) - 1 AS later_copies"),
         F.expr("count_if(raw_line <> first_line AND raw_line <> '') AS data_lines"),
@@ -75,7 +75,7 @@ def header_check(feeds: FeedLines) -> DataFrame:
 
 def field_count_profile(feeds: FeedLines) -> DataFrame:
     """Per file, how many of its data lines have each number of comma-separated fields."""
-    lines = union_feeds({number: data_lines(lines) for number, lines in feeds.items()})
+    lines = union_feeds({number: data_lines(lines, EXTRACT_HEADER) for number, lines in feeds.items()})
     field_count = F.expr("octet_length(raw_line) - octet_length(replace(raw_line, ',')) + 1 AS field_count")
     widths = lines.groupBy(*_FILE, field_count).agg(
         F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id")
@@ -84,6 +84,20 @@ def field_count_profile(feeds: FeedLines) -> DataFrame:
     return widths.select(*_FILE, "field_count", "line_count", share.alias("share"), "first_line_id")
 
 
+def unknown_keys(checked: DataFrame, states: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per file, its accepted records and those whose state code or customer number is not listed."""
+    known_states = states.selectExpr("statecode", "true AS state_found").distinct()
+    known_customers = customers.selectExpr("custnum", "true AS customer_found").distinct()
+    records = accepted_records(checked, *_FILE).selectExpr(*_FILE, "statecode", "custnum", "1L AS weight")
+    records = weighted_join(records, known_states, ["statecode"], "left").drop("statecode")
+    records = weighted_join(records, known_customers, ["custnum"], "left")
+    return records.groupBy(*_FILE).agg(
+        F.expr("sum(weight) AS records"),
+        F.expr("sum(if(state_found, 0, weight)) AS unknown_state"),
+        F.expr("sum(if(customer_found, 0, weight)) AS unknown_customer"),
+    )
+
+
 def distinct_records(checked: DataFrame) -> DataFrame:
     """Each different accepted record once, with the number of copies that each feed sent."""
     copies = [F.expr(f"count_if(feed = {number}) AS copies{number}") for number in FEED_FORMATS]
@@ -120,7 +134,7 @@ def find_redeliveries(feeds: FeedLines) -> DataFrame:
     outline = ["feed", "line_count", "checksum"]
     shared = files.groupBy(*outline).count().where("count > 1")
     suspects = lookup_join(files, shared, outline, "left_semi").select(*_FILE)
-    digests = file_digests(lookup_join(lines, suspects, _FILE, "left_semi", spread_by=["line_id"]), _FILE)
+    digests = file_digests(lookup_join(lines, suspects, _FILE, "left_semi"), _FILE)
 
     contents = materialize(files.join(digests, _FILE, "left"))
     originals = (

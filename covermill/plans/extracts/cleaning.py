@@ -55,9 +55,7 @@ def clean_and_merge(
     all outputs and counts come from that stored result.
     """
     checked = check_feeds(read_feeds(spark, extracts))
-    checked = materialize(
-        checked.drop("first_line").withColumn("raw_line", F.expr("if(verdict = 'rejected', raw_line, NULL)"))
-    )
+    checked = materialize(checked.withColumn("raw_line", F.expr("if(verdict = 'rejected', raw_line, NULL)")))
     if strict and (bad := strict_load_check(checked).where("NOT loadable").first()):
         raise UnloadableFileError(f"{bad.file_name} of feed {bad.feed} has {bad.fatal_lines} lines that do not convert")
 

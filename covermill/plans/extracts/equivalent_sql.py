@@ -143,3 +143,14 @@ FROM retried
 WHERE len(c) >= 10 AND list_filter(c[11:], lambda cell: cell <> '') = []
   AND issuerid IS NOT NULL AND issuerid2 IS NOT NULL AND businessdate IS NOT NULL
 """
+
+EXTRACT_REJECT_HANDBACK = f"SELECT feed, reason, raw_line FROM ({EXTRACT_QUARANTINE})"
+
+EXTRACT_UNKNOWN_KEYS = f"""
+WITH {CHECKED_LINES}
+SELECT feed, file_name, count(*) AS records,
+       count(*) FILTER (NOT EXISTS (FROM state_names WHERE statecode = a.statecode)) AS unknown_state,
+       count(*) FILTER (NOT EXISTS (FROM policyholders WHERE custnum = a.custnum)) AS unknown_customer
+FROM accepted_lines a
+GROUP BY feed, file_name
+"""

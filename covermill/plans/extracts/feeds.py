@@ -1,4 +1,8 @@
-"""The two feeds of insurance extracts, and the strict and the lenient way of reading them."""
+"""The two feeds of insurance extracts, and the strict and the lenient way of reading them.
+
+The strict reading cuts a line at every comma and accepts it if it has the ten fields, two 32-bit ids and
+a real date in its feed's format. The lenient one reads CSV, quotes and all, and rejects nothing.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,7 @@ from pyspark.sql import functions as F
 
 from covermill.functions.parsing import DAY_FIRST_DATE
 from covermill.operators.validation import LineFormat, convert_cells, validate_lines, with_first_line
-from covermill.schemas import EXTRACT_RECORD, RECORD_FIELDS
+from covermill.schemas import EXTRACT_HEADER, EXTRACT_RECORD, RECORD_FIELDS
 from covermill.sources.lines import read_csv_cells, read_lines
 from covermill.sources.tables import table_path
 
@@ -38,6 +42,7 @@ def archived_feeds(tables_dir: str, numbers: Iterable[int] = FEED_FORMATS) -> Fe
 
 
 def read_feeds(spark: SparkSession, locations: FeedLocations) -> FeedLines:
+    """The lines at each feed's location."""
     return {number: read_lines(spark, location) for number, location in locations.items()}
 
 
@@ -52,8 +57,16 @@ def check_feeds(feeds: FeedLines) -> DataFrame:
     Any line equal to its file's first is a header, as files are often glued together from parts.
     Rejected lines have a ``reason`` (see :func:`covermill.operators.validation.validate_lines`).
     """
-    checked = {number: validate_lines(with_first_line(lines), FEED_FORMATS[number]) for number, lines in feeds.items()}
-    return union_feeds(checked).withColumn("verdict", F.expr(_VERDICT))
+    checked = {
+        number: validate_lines(with_first_line(lines, EXTRACT_HEADER), FEED_FORMATS[number])
+        for number, lines in feeds.items()
+    }
+    return union_feeds(checked).withColumn("verdict", F.expr(_VERDICT)).drop("first_line")
+
+
+def check_archive(spark: SparkSession, tables_dir: str, numbers: Iterable[int] = FEED_FORMATS) -> DataFrame:
+    """:func:`check_feeds` on the line archives among the stored tables."""
+    return check_feeds(read_feeds(spark, archived_feeds(tables_dir, numbers)))
 
 
 def accepted_records(checked: DataFrame, *origin: str) -> DataFrame:

@@ -20,6 +20,8 @@ from covermill.sinks.files import replace_folder
 
 @dataclass(frozen=True)
 class PublishingSummary:
+    """The rows before and after the incomplete ones were dropped."""
+
     rows_read: int
     rows_published: int
 
@@ -33,7 +35,7 @@ def read_extract_rows(spark: SparkSession, extracts: FeedLocations, feed_dates:
     return load_leniently(spark, extracts, None if feed_dates else ISO_DATE)
 
 
-def reshape(rows: DataFrame, run_time: datetime, *keep: str) -> DataFrame:
+def reshape(rows: DataFrame, run_time: datetime) -> DataFrame:
     """The published layout: short column names, the composite issuer key and the stamp of the run."""
     stamp = timestamp_literal(run_time)
     return rows.select(
@@ -49,7 +51,6 @@ def reshape(rows: DataFrame, run_time: datetime, *keep: str) -> DataFrame:
         "marketcoverage",
         stamp.cast("date").alias("sysdt"),
         stamp.alias("systs"),
-        *keep,
     )
 
 

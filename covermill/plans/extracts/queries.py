@@ -1,4 +1,8 @@
-"""Named queries on the delivered extracts. Each takes the folder of stored tables."""
+"""Named queries on the delivered extracts.
+
+Each takes the folder of stored tables. Those that write replace ``output``, by default a fresh folder
+in the shared folder. :mod:`covermill.plans.extracts.feeds` says when a line is accepted.
+"""
 
 from __future__ import annotations
 
@@ -11,91 +15,143 @@ from pyspark.sql import DataFrame, SparkSession
 from covermill.formats import JSON_LINES
 from covermill.plans import defaults
 from covermill.plans.extracts import audits, cleaning, publishing, recovery
-from covermill.plans.extracts.feeds import (
-    FeedLines,
-    archived_feeds,
-    check_feeds,
-    load_leniently,
-    read_feeds,
-    rejected_lines,
-)
+from covermill.plans.extracts.feeds import archived_feeds, check_archive, load_leniently, read_feeds, rejected_lines
 from covermill.schemas import RECORD_FIELDS
 from covermill.sinks.files import replace_folder
-from covermill.workspace import new_folder, unique_name
+from covermill.sources.tables import read_table
+from covermill.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
 
-def _feeds(spark: SparkSession, tables_dir: str) -> FeedLines:
-    return read_feeds(spark, archived_feeds(tables_dir))
-
-
 def extract_clean_merge(
-    spark: SparkSession, tables_dir: str, slice_dates: Iterable[date] = defaults.BUSINESS_DATES
+    spark: SparkSession, tables_dir: str, output: str | None = None, dates: Iterable[date] = defaults.BUSINESS_DATES
 ) -> DataFrame:
-    """Run the cleaning job and return the merged, typed records of both feeds, duplicates included."""
-    output = new_folder(spark, "cleaned")
-    log.info("%s", cleaning.clean_and_merge(spark, archived_feeds(tables_dir), output, slice_dates))
+    """Run the cleaning job and return the merged, typed records of both feeds.
+
+    One row per accepted line; duplicates are counted but stay. The job also writes a quarantine and a
+    slice for each of ``dates``, and logs where every line went.
+    """
+    output = output or new_folder(spark, "cleaned")
+    log.info("%s", cleaning.clean_and_merge(spark, archived_feeds(tables_dir), output, dates))
     return cleaning.read_merged(spark, output)
 
 
-def insurance_curate_publish(spark: SparkSession, tables_dir: str, run_time: datetime = defaults.RUN_TIME) -> DataFrame:
-    """Run the publishing job and return the complete, reshaped rows as its catalog table holds them."""
-    table, output = unique_name("curated_records"), new_folder(spark, "curated")
-    log.info("%s", publishing.curate_and_publish(spark, archived_feeds(tables_dir), output, table, run_time))
+def insurance_curate_publish(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    table: str = "curated_archive",
+    run_time: datetime = defaults.RUN_TIME,
+    single_file: bool = False,
+) -> DataFrame:
+    """Run the publishing job and return the complete, reshaped rows as its catalog table holds them.
+
+    One row per extract line without a null, with a cleaned network name. The same rows are published
+    as JSON lines and as ~-separated text.
+    """
+    output, feeds = output or new_folder(spark, "curated"), archived_feeds(tables_dir)
+    log.info("%s", publishing.curate_and_publish(spark, feeds, output, table, run_time, single_file))
     return spark.table(table)
 
 
 def extract_stage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Account for every line of each feed, stage by stage."""
-    return audits.stage_counts(check_feeds(_feeds(spark, tables_dir)))
+    """Account for every line of each feed, stage by stage.
+
+    One row per feed: all lines, those left without headers, without empty lines, accepted and rejected.
+    """
+    return audits.stage_counts(check_archive(spark, tables_dir))
+
+
+def extract_quarantine(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write the rejected lines to a quarantine folder and return them.
+
+    One row per line, with its origin, the reason and, if a field did not convert, that field's number.
+    """
+    output = output or new_folder(spark, "quarantine")
+    replace_folder(rejected_lines(check_archive(spark, tables_dir)), output, JSON_LINES)
+    return recovery.read_quarantine(spark, output)
+
 
+def extract_reject_handback(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write the rejected lines as plain text that their senders can correct and deliver again.
 
-def extract_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the rejected lines, with origin and reason, to a quarantine folder and return them."""
-    path = new_folder(spark, "quarantine")
-    replace_folder(rejected_lines(check_feeds(_feeds(spark, tables_dir))), path, JSON_LINES)
-    return recovery.read_quarantine(spark, path)
+    One row per line, as read back from the folder of its feed and reason.
+    """
+    output = output or new_folder(spark, "handback")
+    return recovery.hand_back(rejected_lines(check_archive(spark, tables_dir)), output)
 
 
 def extract_strict_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tell for each file whether an all-or-nothing load would get through it."""
-    return audits.strict_load_check(check_feeds(_feeds(spark, tables_dir)))
+    """Tell for each file whether an all-or-nothing load would get through it.
+
+    One row per file, with the lines such a load would try to convert and those it would die on.
+    """
+    return audits.strict_load_check(check_archive(spark, tables_dir))
 
 
 def extract_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tell for each file whether it opens with the expected header, and how often that line recurs."""
-    return audits.header_check(_feeds(spark, tables_dir))
+    """Tell for each file whether it opens with the expected header, and how often that line recurs.
+
+    One row per file. Cleaning drops a file's first line whatever it holds, so a missing header costs data.
+    """
+    return audits.header_check(read_feeds(spark, archived_feeds(tables_dir)))
 
 
 def extract_field_count_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count each file's lines by their number of fields, which exposes cut lines and stray commas."""
-    return audits.field_count_profile(_feeds(spark, tables_dir))
+    """Count each file's lines by their number of fields, which exposes cut lines and stray commas.
+
+    One row per file and number of fields, with its share of the file and the first such line.
+    """
+    return audits.field_count_profile(read_feeds(spark, archived_feeds(tables_dir)))
+
+
+def extract_unknown_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count per file the accepted records whose state or customer is not on the stored lists.
+
+    One row per file with an accepted record. These records pass cleaning, but enrichment would lose them.
+    """
+    states, customers = read_table(spark, tables_dir, "state_names"), read_table(spark, tables_dir, "policyholders")
+    return audits.unknown_keys(check_archive(spark, tables_dir), states, customers)
 
 
 def extract_lenient_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type every line of both feeds, turning bad cells into nulls instead of rejecting the line."""
+    """Type every line of both feeds, turning bad cells into nulls instead of rejecting the line.
+
+    One row per line that is neither blank nor the first of its file; ``bad_cells`` counts what was lost.
+    """
     return load_leniently(spark, archived_feeds(tables_dir))
 
 
 def extract_merge_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the feeds into one row per different record, with the copies that each feed sent."""
-    return audits.distinct_records(check_feeds(_feeds(spark, tables_dir)))
+    """Merge the feeds without duplicates, noting how many copies each feed sent.
+
+    One row per different accepted record. Ids and dates compare by value, and text exactly.
+    """
+    return audits.distinct_records(check_archive(spark, tables_dir))
 
 
 def extract_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count per business date the records that both feeds sent and those that only one sent."""
-    return audits.reconcile_feeds(check_feeds(_feeds(spark, tables_dir)))
+    """Count the records that both feeds sent and those that only one sent.
+
+    One row per business date; a record sent several times counts once.
+    """
+    return audits.reconcile_feeds(check_archive(spark, tables_dir))
 
 
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find the files that repeat an earlier file of their feed under another name."""
-    return audits.find_redeliveries(_feeds(spark, tables_dir))
+    """Find the files that repeat an earlier file of their feed under another name.
+
+    One row per file, naming the first file to arrive with the same lines in the same order.
+    """
+    return audits.find_redeliveries(read_feeds(spark, archived_feeds(tables_dir)))
+
 
+def quarantine_replay(spark: SparkSession, tables_dir: str, output: str | None = None, feed: int = 1) -> DataFrame:
+    """Recover a feed's rejected lines whose faults are harmless, and keep the rest in quarantine.
 
-def quarantine_replay(spark: SparkSession, tables_dir: str, feed: int = 1) -> DataFrame:
-    """Recover a feed's rejected lines whose faults are harmless, and keep the rest in quarantine."""
-    rejected = rejected_lines(check_feeds(read_feeds(spark, archived_feeds(tables_dir, [feed]))))
-    output = new_folder(spark, "replayed")
-    log.info("%s", recovery.replay_quarantine(rejected, output))
+    One row per line whose only faults were quoted or trailing commas, padded ids or the other date format.
+    """
+    output = output or new_folder(spark, "replayed")
+    log.info("%s", recovery.replay_quarantine(rejected_lines(check_archive(spark, tables_dir, [feed])), output))
     return recovery.read_recovered(spark, output).select("line_id", *RECORD_FIELDS)

@@ -1,4 +1,4 @@
-"""Give quarantined extract lines a second, more forgiving reading."""
+"""Work off the quarantine: give rejected lines a more forgiving reading, or hand them back."""
 
 from __future__ import annotations
 
@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermill.formats import JSON_LINES
+from covermill import filesystem
+from covermill.formats import JSON_LINES, PLAIN_TEXT
 from covermill.functions.parsing import has_csv_width, strict_date, strict_integer
 from covermill.operators.validation import with_csv_cells
 from covermill.plans.extracts.feeds import FEED_FORMATS
 from covermill.schemas import EXTRACT_RECORD, RECORD_FIELDS, RECORD_TEXT_FIELDS
 from covermill.session import run_together
-from covermill.sinks.files import replace_folder
+from covermill.sinks.files import replace_folder, replace_partitioned_folder
 from covermill.sources.tables import read_folder
 from covermill.workspace import materialize
 
@@ -23,6 +24,8 @@ QUARANTINE_SCHEMA = f"{_ORIGIN}, raw_line string, reason string, bad_field int"
 
 @dataclass(frozen=True)
 class RecoverySummary:
+    """What became of the retried lines."""
+
     recovered_records: int
     still_rejected_lines: int
 
@@ -64,3 +67,12 @@ def replay_quarantine(rejected: DataFrame, output: str) -> RecoverySummary:
 def read_recovered(spark: SparkSession, output: str) -> DataFrame:
     """The records that :func:`replay_quarantine` wrote under ``output``, with their origin."""
     return read_folder(spark, f"{output}/recovered", f"{_ORIGIN}, {EXTRACT_RECORD.toDDL()}")
+
+
+def hand_back(rejected: DataFrame, path: str) -> DataFrame:
+    """Replace ``path`` with the rejected lines as delivered, one text folder per feed and reason, and read it."""
+    lines = rejected.select("feed", "reason", "raw_line")
+    replace_partitioned_folder(lines, path, "feed", "reason", file_format=PLAIN_TEXT)
+    if not filesystem.holds_data(lines.sparkSession, path):
+        return lines.limit(0)
+    return read_folder(lines.sparkSession, path, lines.schema, PLAIN_TEXT).select(*lines.columns)

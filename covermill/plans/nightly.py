@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from covermill import filesystem
 from covermill.formats import JSON_LINES
 from covermill.plans import defaults
-from covermill.plans.enrichment.age_reports import report_from_files
+from covermill.plans.enrichment.age_reports import report_from_enriched
 from covermill.plans.enrichment.enrich import enrich_and_store
 from covermill.plans.extracts.cleaning import clean_and_merge
 from covermill.plans.extracts.feeds import FeedLocations, archived_feeds
@@ -25,7 +25,7 @@ from covermill.sinks.files import replace_folder
 from covermill.sources.lines import stream_lines
 from covermill.sources.tables import read_folder, table_path
 from covermill.streaming.chat_batches import LatestBatchKeywords
-from covermill.workspace import new_folder, unique_name
+from covermill.workspace import new_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -66,11 +66,10 @@ def _enrich(spark: SparkSession, run: NightlyRun) -> Outputs:
 
 
 def _report(spark: SparkSession, run: NightlyRun) -> Outputs:
-    report, path = report_from_files(spark, run.extracts, run.mixed_files), f"{run.output}/age_report"
-    outputs = {"age_report": replace_folder(report, path)}
+    report = report_from_enriched(spark.read.parquet(f"{run.output}/enriched"))
+    outputs = {"age_report": replace_folder(report, f"{run.output}/age_report")}
     if run.database:
-        stored = read_folder(spark, path, report.schema)
-        outputs[f"database:{run.report_table}"] = run.database.replace_table(stored, run.report_table)
+        outputs[f"database:{run.report_table}"] = run.database.replace_table(report, run.report_table)
     return outputs
 
 
@@ -89,41 +88,53 @@ STAGES: dict[str, Callable[[SparkSession, NightlyRun], Outputs]] = {
     "chat": _chat,
 }
 
+# Stages that run one after another. The chains themselves run side by side.
+_CHAINS = [["clean"], ["publish"], ["enrich", "report"], ["chat"]]
 
-def _run_stage(spark: SparkSession, run: NightlyRun, stage: str, manifest: str) -> None:
-    receipt = f"{manifest}/{stage}.json"
-    if filesystem.read_note(spark, receipt):
-        log.info("stage %s is done already", stage)
-        return
-    outputs = STAGES[stage](spark, run)
-    entries = ({"stage": stage, "output": output, "row_count": rows} for output, rows in outputs.items())
-    filesystem.write_note(spark, receipt, "\n".join(map(json.dumps, entries)))
-    log.info("stage %s wrote %s", stage, outputs)
+
+def _run_chain(spark: SparkSession, run: NightlyRun, stages: Sequence[str], manifest: str) -> None:
+    for stage in stages:
+        receipt = f"{manifest}/{stage}.json"
+        if filesystem.read_note(spark, receipt):
+            log.info("stage %s is done already", stage)
+            continue
+        with scratch_scope():
+            outputs = STAGES[stage](spark, run)
+        entries = ({"stage": stage, "output": output, "row_count": rows} for output, rows in outputs.items())
+        filesystem.write_note(spark, receipt, "\n".join(map(json.dumps, entries)))
+        log.info("stage %s wrote %s", stage, outputs)
 
 
 def run_nightly(spark: SparkSession, run: NightlyRun) -> DataFrame:
     """Run the stages that this run has not finished, and list every ``output`` with its ``row_count``.
 
-    No stage needs another, so they run side by side and one's failure does not hold up the rest. A
-    finished stage leaves a receipt under ``manifest``, and is skipped when the run is started again.
+    Only the report needs another stage, so one failure does not hold up the rest. A finished stage
+    leaves a receipt under ``manifest``, and is skipped when the run is started again.
     """
     manifest = f"{run.output}/manifest/{run.run_time:%Y%m%dT%H%M%S}"
-    run_together(spark, *(partial(_run_stage, spark, run, stage, manifest) for stage in STAGES))
+    log.info("nightly run of %s", run.run_time.isoformat())
+    run_together(spark, *(partial(_run_chain, spark, run, chain, manifest) for chain in _CHAINS))
     return read_folder(spark, manifest, "stage string, output string, row_count bigint", JSON_LINES)
 
 
-def nightly_full_run(spark: SparkSession, tables_dir: str, run_time: datetime = defaults.RUN_TIME) -> DataFrame:
-    """Run all five jobs on the archived deliveries and list what they wrote."""
+def nightly_full_run(
+    spark: SparkSession, tables_dir: str, output: str | None = None, run_time: datetime = defaults.RUN_TIME
+) -> DataFrame:
+    """Run all five jobs on the archived deliveries and list what they wrote.
+
+    One row per output. Given the ``output`` and ``run_time`` of a failed run, it finishes that run.
+    """
     run = NightlyRun(
         extracts=archived_feeds(tables_dir),
         mixed_files=table_path(tables_dir, "cust_state_lines"),
         chats=table_path(tables_dir, "chat_lines"),
         stop_words=table_path(tables_dir, "stop_words"),
-        output=new_folder(spark, "nightly"),
+        output=output or new_folder(spark, "nightly"),
         run_time=run_time,
         slice_dates=defaults.BUSINESS_DATES,
-        curated_table=unique_name("curated_records"),
-        token_table=unique_name("chat_tokens"),
+        curated_table="nightly_curated_records",
+        token_table="nightly_chat_tokens",
+        report_table="nightly_age_report",
         database=Database.from_session(spark),
     )
     return run_nightly(spark, run)

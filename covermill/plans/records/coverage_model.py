@@ -19,4 +19,5 @@ def fill_market_coverage(records: DataFrame) -> FilledLabels:
     name_words = F.regexp_extract_all(F.expr("lower(coalesce(networkname, ''))"), F.lit(r"[\p{L}\p{N}]+"), 0)
     categories = [F.expr(f"concat_ws('=', '{name}', {name})") for name in _CATEGORIES]
     terms = F.concat(F.array(*categories, F.concat_ws("=", F.lit("networkname"), name_words)), name_words)
-    return fill_labels(records, "record_id", terms, F.col("marketcoverage"))
+    examples = records.selectExpr("record_id", "marketcoverage AS label", "networkname", *_CATEGORIES)
+    return fill_labels(examples, "record_id", terms)

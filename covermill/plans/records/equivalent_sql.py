@@ -180,3 +180,87 @@ SELECT issuerid, family_id,
 FROM members LEFT JOIN insurance_records USING (issuerid)
 GROUP BY issuerid, family_id
 """
+
+RECORD_TEXT_PROFILE = f"""
+WITH cells AS (
+    SELECT field_name, text, count(text) OVER (PARTITION BY field_name, text) AS uses
+    FROM insurance_records UNPIVOT INCLUDE NULLS (text FOR field_name IN ({TEXT_FIELDS}))
+)
+SELECT field_name,
+       count(*) FILTER (text IS NULL) AS null_records,
+       count(*) FILTER (text = '') AS empty_records,
+       count(*) FILTER (text LIKE ' %' OR text LIKE '% ') AS padded_records,
+       count(DISTINCT text) AS distinct_values,
+       max(length(text))::INTEGER AS max_length,
+       first(text ORDER BY uses DESC, text) AS commonest_value,
+       nullif(max(uses), 0) AS commonest_records
+FROM cells
+GROUP BY field_name
+"""
+
+SOURCE_VOLUME_ALERTS = """
+WITH daily AS (
+    SELECT sourcename, businessdate, count(*) AS n FROM insurance_records WHERE businessdate IS NOT NULL GROUP BY ALL
+),
+judged AS (
+    SELECT DISTINCT * FROM (SELECT sourcename, businessdate + unnest(range(29))::INTEGER AS businessdate FROM daily)
+    WHERE businessdate BETWEEN (SELECT min(businessdate) + 28 FROM daily) AND (SELECT max(businessdate) FROM daily)
+)
+SELECT j.sourcename, j.businessdate,
+       coalesce(sum(n) FILTER (d.businessdate = j.businessdate), 0)::BIGINT AS records,
+       coalesce(sum(n) FILTER (d.businessdate < j.businessdate), 0) / 28 AS usual_records,
+       CASE WHEN records = 0 THEN 'silent'
+            WHEN records < usual_records / 2 THEN 'low'
+            WHEN records > usual_records * 2 THEN 'high' END AS alert
+FROM judged j
+JOIN daily d ON d.sourcename IS NOT DISTINCT FROM j.sourcename AND j.businessdate - d.businessdate BETWEEN 0 AND 28
+GROUP BY j.sourcename, j.businessdate
+HAVING alert IS NOT NULL AND (records >= 10 OR usual_records >= 10)
+"""
+
+CUSTOMER_RETENTION = """
+WITH dated AS (
+    SELECT custnum, businessdate,
+           date_trunc('month', min(businessdate) OVER (PARTITION BY custnum))::DATE AS first_month
+    FROM insurance_records
+    WHERE custnum IS NOT NULL AND businessdate IS NOT NULL
+)
+SELECT first_month, date_diff('month', first_month, businessdate)::INTEGER AS months_since,
+       count(DISTINCT custnum) AS customers,
+       count(DISTINCT custnum) / (SELECT count(DISTINCT custnum) FROM dated WHERE first_month = d.first_month) AS share
+FROM dated d
+GROUP BY first_month, months_since
+"""
+
+COVER_HISTORY = """
+WITH daily AS (
+    SELECT *, [networkname, marketcoverage, dentalonlyplan] AS details
+    FROM insurance_records
+    WHERE issuerid IS NOT NULL AND issuerid2 IS NOT NULL AND custnum IS NOT NULL AND businessdate IS NOT NULL
+    QUALIFY record_id = max(record_id) OVER (PARTITION BY issuerid, issuerid2, custnum, businessdate)
+),
+starts AS (
+    SELECT * FROM daily
+    QUALIFY details IS DISTINCT FROM lag(details) OVER (PARTITION BY issuerid, issuerid2, custnum ORDER BY businessdate)
+)
+SELECT issuerid, issuerid2, custnum, (row_number() OVER in_order)::INTEGER AS version_no,
+       networkname, marketcoverage, dentalonlyplan,
+       businessdate AS valid_from, lead(businessdate) OVER in_order AS valid_to
+FROM starts
+WINDOW in_order AS (PARTITION BY issuerid, issuerid2, custnum ORDER BY businessdate)
+"""
+
+COVER_PERIODS = """
+WITH marked AS (
+    SELECT *, businessdate - lag(businessdate) OVER (PARTITION BY custnum, issuerid ORDER BY businessdate) AS silence
+    FROM insurance_records
+    WHERE custnum IS NOT NULL AND issuerid IS NOT NULL AND businessdate IS NOT NULL
+),
+numbered AS (
+    SELECT *, count(*) FILTER (silence > 90) OVER (PARTITION BY custnum, issuerid ORDER BY businessdate) AS lapses
+    FROM marked
+)
+SELECT custnum, issuerid, min(businessdate) AS covered_from, max(businessdate) AS covered_to, count(*) AS records
+FROM numbered
+GROUP BY custnum, issuerid, lapses
+"""

@@ -1,6 +1,7 @@
 """Apply delivered records to the stored history. Applying a delivery twice does no more than once.
 
-``delivered`` are accepted extract records, as ``covermill.plans.extracts.feeds.accepted_records`` gives them.
+The history is a Parquet folder, plain or divided into one subfolder per business date. ``delivered``
+are accepted extract records, as :func:`covermill.plans.extracts.feeds.accepted_records` gives them.
 """
 
 from __future__ import annotations
@@ -10,19 +11,17 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from covermill import filesystem
 from covermill.functions.parsing import empty_to_null
 from covermill.functions.times import timestamp_literal
-from covermill.operators.dedup import first_per_key, last_per_key
-from covermill.schemas import COVER_KEY, RECORD_FIELDS, RECORD_TEXT_FIELDS, STORED_RECORD
+from covermill.operators.dedup import first_per_key
+from covermill.schemas import RECORD_FIELDS, RECORD_TEXT_FIELDS, STORED_RECORD
+from covermill.session import run_together
 from covermill.sinks.files import cluster_for_writing, replace_partitioned_folder, replace_partitions
-from covermill.sinks.keyed_table import KeyedTable
-from covermill.sources.tables import read_folder
+from covermill.sources.tables import read_folder, read_partitions
 from covermill.workspace import materialize_and_measure
 
-_COVER = StructType([STORED_RECORD[name] for name in RECORD_FIELDS])
-
 
 def as_stored(delivered: DataFrame) -> DataFrame:
     """Delivered records in the conventions of the history: 64-bit ids, and null for an empty field."""
@@ -31,11 +30,20 @@ def as_stored(delivered: DataFrame) -> DataFrame:
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet folder of stored records, whether or not it is divided by business date."""
+    """The stored records at ``path``, whether or not they are divided by business date."""
     return read_folder(spark, path, STORED_RECORD).select(*STORED_RECORD.fieldNames())
 
 
-def last_record_id(history: DataFrame) -> int:
+def store_by_date(records: DataFrame, path: str) -> None:
+    """Replace ``path`` with stored records, one subfolder per business date."""
+    replace_partitioned_folder(cluster_for_writing(records, "businessdate"), path, "businessdate")
+
+
+def _is_divided(spark: SparkSession, path: str) -> bool:
+    return filesystem.first_name(spark, path).startswith("businessdate=")
+
+
+def _last_record_id(history: DataFrame) -> int:
     return history.agg(F.max("record_id")).first()[0] or 0
 
 
@@ -47,18 +55,24 @@ def _as_loaded(records: DataFrame, after_id: int, loaded_at: datetime) -> DataFr
 
 def remove_repeats(records: DataFrame) -> DataFrame:
     """Of each set of equal stored records the one loaded first, with the number of ``copies``."""
-    return first_per_key(records, RECORD_FIELDS, ["loaded_at", "record_id"], count_as="copies")
+    # This aggregation sorts, and a leading hash settles nearly all of its comparisons.
+    hashed = records.withColumn("_hash", F.xxhash64(*RECORD_FIELDS))
+    return first_per_key(hashed, ["_hash", *RECORD_FIELDS], ["loaded_at", "record_id"], count_as="copies").drop("_hash")
 
 
 def append_new(delivered: DataFrame, path: str, loaded_at: datetime) -> DataFrame:
-    """Append the delivered records that the undivided history at ``path`` lacks, and return them as stored.
+    """Append the delivered records that the history at ``path`` lacks, and return them as stored.
 
     Only the history of the delivered business dates is compared. Both sides meet in one aggregation,
     which treats nulls as equal and shrinks any heap of copies before the shuffle.
     """
     spark = delivered.sparkSession
     history = read_history(spark, path)
-    offered, measured = materialize_and_measure(as_stored(delivered), dates=F.collect_set("businessdate"))
+    (offered, measured), last_id = run_together(
+        spark,
+        lambda: materialize_and_measure(as_stored(delivered), dates=F.collect_set("businessdate")),
+        lambda: _last_record_id(history),
+    )
     held = history.where(F.col("businessdate").isin(measured["dates"]))
     new = (
         offered.selectExpr(*RECORD_FIELDS, "false AS held")
@@ -67,44 +81,22 @@ def append_new(delivered: DataFrame, path: str, loaded_at: datetime) -> DataFram
         .agg(F.bool_or("held").alias("held"))
         .where("NOT held")
     )
-    last_id = last_record_id(history)
-    _as_loaded(new, last_id, loaded_at).write.mode("append").parquet(path)
+    subfolders = "businessdate" if _is_divided(spark, path) else None
+    _as_loaded(new, last_id, loaded_at).write.parquet(path, "append", subfolders)
     return read_history(spark, path).where(F.col("record_id") > last_id)
 
 
-def store_by_date(records: DataFrame, path: str) -> None:
-    """Replace ``path`` with stored records, one subfolder per business date."""
-    replace_partitioned_folder(cluster_for_writing(records, "businessdate"), path, "businessdate")
+def reload_dates(delivered: DataFrame, path: str, dates: Collection[date], loaded_at: datetime) -> DataFrame:
+    """In a divided history, replace all records of ``dates`` by the delivered ones, even by none.
 
-
-def reload_dates(
-    delivered: DataFrame, path: str, dates: Collection[date], loaded_at: datetime, last_id: int | None = None
-) -> None:
-    """In a history divided by date, replace all records of ``dates`` by the delivered ones, even by none.
-
-    No other date's files are written. New ids start above ``last_id``, by default the history's highest.
+    Returns the history as it then stands. No other date's files are written. New ids start above those
+    of the other dates, so a second run gives the same ids again.
     """
-    if last_id is None:
-        last_id = last_record_id(read_history(delivered.sparkSession, path))
-    chosen = as_stored(delivered).where(F.col("businessdate").isin(list(dates)))
-    replace_partitions(_as_loaded(chosen, last_id, loaded_at), path, "businessdate", dates)
-
-
-def cover_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table with the latest record of each cover: a pair of issuer ids and a customer number."""
-    return KeyedTable(spark, path, _COVER, COVER_KEY)
-
-
-def latest_per_cover(records: DataFrame, *tie_breaks: str) -> DataFrame:
-    """Each cover's record with the greatest business date, then the greatest ``tie_breaks``."""
-    complete = records.select(*RECORD_FIELDS, *tie_breaks).dropna(subset=[*COVER_KEY, "businessdate"])
-    return last_per_key(complete, COVER_KEY, ["businessdate", *tie_breaks]).drop(*tie_breaks)
-
-
-def merge_covers(table: KeyedTable, delivered: DataFrame) -> str:
-    """Merge records that carry their ``feed`` and ``line_id``, and return the merge's id.
-
-    A late record never replaces one with a newer business date.
-    """
-    changes = latest_per_cover(as_stored(delivered), "feed", "line_id")
-    return table.merge(changes, replaces=lambda change, stored: change["businessdate"] >= stored["businessdate"])
+    spark = delivered.sparkSession
+    if filesystem.holds_data(spark, path) and not _is_divided(spark, path):
+        raise ValueError(f"the history at {path} is not divided by business date")
+    is_chosen = F.coalesce(F.col("businessdate").isin(list(dates)), F.lit(False))
+    untouched = read_history(spark, path).where(~is_chosen)
+    loaded = _as_loaded(as_stored(delivered).where(is_chosen), _last_record_id(untouched), loaded_at)
+    replace_partitions(loaded, path, "businessdate", dates)
+    return untouched.unionByName(read_partitions(spark, path, STORED_RECORD, "businessdate", dates))

@@ -1,4 +1,9 @@
-"""Named queries on the stored insurance records. Each takes the folder of stored tables."""
+"""Named queries on the stored insurance records.
+
+Each takes the folder of stored tables, which it never changes. Those that write use ``output``, by
+default a fresh folder in the shared folder. Records are equal if their ten fields are, and a cover is a
+pair of issuer ids with a customer number.
+"""
 
 from __future__ import annotations
 
@@ -7,19 +12,19 @@ from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from covermill import filesystem
 from covermill.formats import JSON_LINES, delimited
+from covermill.operators import profiling
 from covermill.operators.dedup import duplicate_counts
-from covermill.operators.profiling import null_profile
 from covermill.operators.ranking import sample_per_group
 from covermill.plans import defaults
-from covermill.plans.extracts.feeds import FEED_FORMATS, accepted_records, archived_feeds, check_feeds, read_feeds
-from covermill.plans.records import coverage_model, issuers, maintenance, reports
-from covermill.schemas import RECORD_FIELDS
+from covermill.plans.extracts.feeds import FEED_FORMATS, accepted_records, check_archive
+from covermill.plans.records import coverage_model, covers, issuers, maintenance, reports
+from covermill.schemas import RECORD_FIELDS, RECORD_TEXT_FIELDS
 from covermill.sinks.files import replace_folder
 from covermill.sinks.layouts import write_date_slices, write_shards
-from covermill.sources.tables import read_folder, read_table
+from covermill.sources.tables import read_folder, read_if_written, read_table
 from covermill.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -30,130 +35,244 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _delivered(spark: SparkSession, tables_dir: str, feeds: Iterable[int] = FEED_FORMATS) -> DataFrame:
-    return accepted_records(check_feeds(read_feeds(spark, archived_feeds(tables_dir, feeds))), "feed", "line_id")
+    return accepted_records(check_archive(spark, tables_dir, feeds), "feed", "line_id")
 
 
 def duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count the stored, the different and the surplus records of every business date."""
+    """Count the stored, the different and the surplus records.
+
+    One row per business date, null included, with the largest number of copies of one record.
+    """
     return duplicate_counts(_records(spark, tables_dir), RECORD_FIELDS, by=["businessdate"])
 
 
 def record_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep the first-loaded copy of every stored record."""
+    """Keep the first-loaded copy of every stored record.
+
+    One row per different record, unchanged, with the number of ``copies`` it stands for.
+    """
     return maintenance.remove_repeats(_records(spark, tables_dir))
 
 
 def null_drop_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show, field by field, how many records are lost by dropping the incomplete ones."""
-    return null_profile(_records(spark, tables_dir), reports.REQUIRED_FIELDS)
+    """Show, field by field, how many records are lost by dropping the incomplete ones.
+
+    One row per required field; ``sole_cause`` counts the records that filling it alone would save.
+    """
+    return profiling.null_profile(_records(spark, tables_dir), reports.REQUIRED_FIELDS)
+
+
+def record_text_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile the records' text fields, to find the empty and padded values that exact joins miss.
+
+    One row per field, also with its number of different values and its commonest one.
+    """
+    return profiling.text_profile(_records(spark, tables_dir), RECORD_TEXT_FIELDS)
+
+
+def record_partition_profile(spark: SparkSession, tables_dir: str, partitions: int = 8) -> DataFrame:
+    """Show how evenly each likely key would spread the records, before a layout or a join is built on it.
+
+    One row per key and partition; a ``load`` of 1 is an even share.
+    """
+    return profiling.partition_profile(_records(spark, tables_dir), reports.LIKELY_KEYS, partitions)
 
 
 def late_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show how long after their business date each source's records are loaded."""
+    """Show how long after their business date records are loaded, and so how long a date stays open.
+
+    One row per source and business month, with the 99th percentile and the maximum of the delay in days.
+    """
     return reports.load_delays(_records(spark, tables_dir))
 
 
+def source_volume_alerts(spark: SparkSession, tables_dir: str, days: int = 28, min_records: int = 10) -> DataFrame:
+    """Find the business dates for which a source reported under half or over twice its usual volume.
+
+    One row per such source and date, as silent, low or high: signs of a missed or a doubled delivery.
+    """
+    return reports.unusual_volumes(_records(spark, tables_dir), days, min_records)
+
+
 def latest_records_preview(spark: SparkSession, tables_dir: str, count: int = 500) -> DataFrame:
-    """Show the most recent records, the same ones on every run."""
+    """Show the most recent records, the same ones on every run.
+
+    Up to ``count`` numbered rows, by business date and then time of loading, newest first.
+    """
     return reports.latest_records(_records(spark, tables_dir), count)
 
 
 def monthly_state_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Follow each state's records and customers from month to month."""
+    """Follow each state's records and customers from month to month.
+
+    One row per state code and month with records, beside the month before and the year so far.
+    """
     return reports.volume_per_state_and_month(_records(spark, tables_dir))
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show how many of the customers first reported in a month are reported in each later month.
+
+    One row per first month and number of months since, with those customers' share of their cohort.
+    """
+    return reports.retention_by_cohort(_records(spark, tables_dir))
+
+
 def slice_day_changes(
     spark: SparkSession, tables_dir: str, dates: tuple[date, date] = defaults.BUSINESS_DATES
 ) -> DataFrame:
-    """List the covers that differ between an older and a newer business date."""
-    return reports.changes_between(_records(spark, tables_dir), *dates)
+    """List the covers that differ between an older and a newer business date.
+
+    One row per cover that was added, removed or changed, naming its record on each date.
+    """
+    return covers.changes_between(_records(spark, tables_dir), *dates)
+
+
+def cover_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Condense each cover's records into versions, to tell which plan applied on any business date.
+
+    One row per stretch in which a cover kept its network, market segment and dental flag.
+    """
+    return covers.plan_versions(_records(spark, tables_dir))
+
+
+def cover_periods(spark: SparkSession, tables_dir: str, lapse_days: int = 90) -> DataFrame:
+    """Find the unbroken periods in which an issuer kept reporting a customer, and so the lapses between.
+
+    One row per customer, issuer and period; more than ``lapse_days`` without a record end a period.
+    """
+    return covers.unbroken_periods(_records(spark, tables_dir), lapse_days)
 
 
 def state_review_sample(spark: SparkSession, tables_dir: str, size: int = 20, seed: int = 42) -> DataFrame:
-    """Draw a few records of every state code, the same ones for the same seed, to be checked by eye."""
+    """Draw a few records of every state code, the same ones for the same seed, to be checked by eye.
+
+    Up to ``size`` rows per code as written, null included, each with the number of records of its code.
+    """
     records = _records(spark, tables_dir).select("record_id", "statecode", "networkname", "networkurl")
     return sample_per_group(records, ["statecode"], "record_id", size, seed, count_as="group_records")
 
 
-def records_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export all records as JSON lines and read them back."""
-    records, path = _records(spark, tables_dir), new_folder(spark, "records_json")
-    replace_folder(records, path, JSON_LINES)
-    return read_folder(spark, path, records.schema, JSON_LINES)
+def records_json_export(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Replace a folder of JSON lines with all records, and read them back.
+
+    One row per record, equal to the stored one in every column.
+    """
+    records, output = _records(spark, tables_dir), output or new_folder(spark, "records_json")
+    replace_folder(records, output, JSON_LINES)
+    return read_folder(spark, output, records.schema, JSON_LINES)
 
 
-def records_delimited_export(spark: SparkSession, tables_dir: str, single_file: bool = False) -> DataFrame:
-    """Export all records as ~-separated text with a header and read them back."""
-    records, path = _records(spark, tables_dir).drop("loaded_at"), new_folder(spark, "records_delimited")
-    replace_folder(records, path, delimited("~"), single_file)
-    return read_folder(spark, path, records.schema, delimited("~"))
+def records_delimited_export(
+    spark: SparkSession, tables_dir: str, output: str | None = None, single_file: bool = False
+) -> DataFrame:
+    """Replace a folder of ~-separated text with all records, and read them back.
+
+    One row per record. Nulls stay apart from empty strings, and separators, quotes and line feeds survive.
+    """
+    records, output = _records(spark, tables_dir).drop("loaded_at"), output or new_folder(spark, "records_delimited")
+    replace_folder(records, output, delimited("~"), single_file)
+    return read_folder(spark, output, records.schema, delimited("~"))
 
 
 def business_date_slices(
-    spark: SparkSession, tables_dir: str, dates: Collection[date] = defaults.BUSINESS_DATES
+    spark: SparkSession, tables_dir: str, output: str | None = None, dates: Collection[date] = defaults.BUSINESS_DATES
 ) -> DataFrame:
-    """Write one text folder for each chosen business date and read them back."""
-    records, path = _records(spark, tables_dir).drop("loaded_at"), new_folder(spark, "slices")
-    log.info("records per date: %s", write_date_slices(records, "businessdate", dates, path, delimited(",")))
-    return read_folder(spark, path, records.schema, delimited(",")).select(*records.columns)
+    """Write one text folder for each chosen business date, and read them back.
 
+    One row per record of those dates. The folders of other dates under ``output`` are left alone.
+    """
+    records, output = _records(spark, tables_dir).drop("loaded_at"), output or new_folder(spark, "slices")
+    log.info("records per date: %s", write_date_slices(records, "businessdate", dates, output, delimited(",")))
+    slices = read_if_written(spark, output, f"{records.schema.toDDL()}, slice date", delimited(","))
+    return slices.where(slices["slice"].isin(list(dates))).drop("slice")
 
-def balanced_export(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:
-    """Rewrite the records as evenly filled shards and show where each one went."""
-    records, path = _records(spark, tables_dir), new_folder(spark, "shards")
-    log.info("records per shard: %s", write_shards(records, "record_id", shards, path))
-    return read_folder(spark, path, "record_id bigint, businessdate date, custnum string, shard int")
 
+def balanced_export(spark: SparkSession, tables_dir: str, output: str | None = None, shards: int = 8) -> DataFrame:
+    """Rewrite the records as evenly filled shards, however skewed their values are.
 
-def current_cover_upsert(spark: SparkSession, tables_dir: str, feed: int = 1) -> DataFrame:
-    """Build the table of each cover's latest record, merge a feed in and show what happened to each row."""
-    table = maintenance.cover_table(spark, new_folder(spark, "covers"))
-    table.create(maintenance.latest_per_cover(_records(spark, tables_dir), "record_id"))
-    merge_id = maintenance.merge_covers(table, _delivered(spark, tables_dir, [feed]))
-    return table.read_outcomes(merge_id, untouched="kept")
+    One row per record, with the number of the shard that holds it.
+    """
+    output = output or new_folder(spark, "shards")
+    log.info("records per shard: %s", write_shards(_records(spark, tables_dir), "record_id", shards, output))
+    return read_folder(spark, output, "record_id bigint, businessdate date, custnum string, shard int")
 
 
-def records_append_new(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the delivered records that are new to a copy of the history, and return them."""
-    path = new_folder(spark, "history")
-    replace_folder(_records(spark, tables_dir), path)
-    return maintenance.append_new(_delivered(spark, tables_dir), path, defaults.RUN_TIME).select(*RECORD_FIELDS)
+def current_cover_upsert(spark: SparkSession, tables_dir: str, output: str | None = None, feed: int = 1) -> DataFrame:
+    """Merge a feed into the table of each cover's latest record, which starts from the stored history.
+
+    One row per cover, with its ``outcome``: inserted, updated or kept. A late record replaces no newer one.
+    """
+    output = output or new_folder(spark, "covers")
+    return covers.upsert_covers(_records(spark, tables_dir), _delivered(spark, tables_dir, [feed]), output)
+
+
+def records_append_new(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Append the delivered records that are new to the history at ``output``, at first a copy of the stored one.
+
+    One row per record appended, so a second run on the same ``output`` returns none.
+    """
+    output = output or new_folder(spark, "history")
+    if not filesystem.holds_data(spark, output):
+        replace_folder(_records(spark, tables_dir), output)
+    return maintenance.append_new(_delivered(spark, tables_dir), output, defaults.RUN_TIME).select(*RECORD_FIELDS)
 
 
 def business_date_reload(
-    spark: SparkSession, tables_dir: str, dates: Collection[date] = defaults.BUSINESS_DATES, feed: int = 1
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    dates: Collection[date] = defaults.BUSINESS_DATES,
+    feed: int = 1,
 ) -> DataFrame:
-    """Store the history by date, reload the chosen dates from a feed and count what each date then holds."""
-    records, path = _records(spark, tables_dir), new_folder(spark, "history_by_date")
-    maintenance.store_by_date(records, path)
-    delivered = _delivered(spark, tables_dir, [feed])
-    maintenance.reload_dates(delivered, path, dates, defaults.RUN_TIME, maintenance.last_record_id(records))
-    return reports.volume_per_date(maintenance.read_history(spark, path), dates)
+    """Reload chosen dates from a feed in the history at ``output``, at first the stored one divided by date.
+
+    One row per business date that the history then holds, with its records and issuers.
+    """
+    output = output or new_folder(spark, "history_by_date")
+    if not filesystem.holds_data(spark, output):
+        maintenance.store_by_date(_records(spark, tables_dir), output)
+    history = maintenance.reload_dates(_delivered(spark, tables_dir, [feed]), output, dates, defaults.RUN_TIME)
+    return reports.volume_per_date(history, dates)
 
 
 def sql_network_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Offer the name cleaning rule in SQL, and show which spellings of network names it merges."""
+    """Offer the name cleaning rule in SQL as ``clean_name``, and show which spellings it merges.
+
+    One row per cleaned network name, with its number of spellings and the usual one.
+    """
     return issuers.network_name_variants(_records(spark, tables_dir))
 
 
 def issuer_protocol_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count each issuer's records with a secure, an insecure or no web address."""
+    """Count each issuer's records with a secure, an insecure or no web address.
+
+    One row per issuer, null included, also with its number of different insecure addresses.
+    """
     return issuers.protocol_shares(_records(spark, tables_dir))
 
 
 def approx_customers_per_issuer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimate how many different customers each issuer has ever covered."""
+    """Estimate how many different customers each issuer has ever covered.
+
+    One row per issuer. The count of records is exact; that of customers has a standard error of 0.8%.
+    """
     return issuers.estimated_customers(_records(spark, tables_dir))
 
 
 def issuer_families(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Group the issuers that records link as parents and affiliates, however long the chain."""
+    """Group the issuers that records link as parents and affiliates, however long the chain.
+
+    One row per id in either issuer column. A family is named by its smallest id.
+    """
     return issuers.families(_records(spark, tables_dir))
 
 
 def market_coverage_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predict the market segment of the records without one, and of held-out records to measure accuracy."""
+    """Predict the market segment of the records without one, so that they need not be dropped.
+
+    One row per such record, and one per record held out from training, on which accuracy is logged.
+    """
     filled = coverage_model.fill_market_coverage(_records(spark, tables_dir))
     log.info("held-out accuracy: %s (commonest label: %s)", filled.accuracy, filled.baseline_accuracy)
-    return filled.predictions.select("record_id", "held_out", F.col("predicted").alias("predicted_coverage"))
+    return filled.predictions.withColumnRenamed("predicted", "predicted_coverage")

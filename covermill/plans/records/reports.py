@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from covermill.operators.profiling import histogram_percentiles
 from covermill.operators.ranking import top_rows
-from covermill.schemas import COVER_KEY, RECORD_FIELDS, RECORD_TEXT_FIELDS
+from covermill.schemas import RECORD_FIELDS
+from covermill.workspace import materialize_and_measure
 
 # The fields that a record needs in order to be published.
 REQUIRED_FIELDS = [name for name in RECORD_FIELDS if name != "dentalonlyplan"]
 
+# The fields by which records are likely to be filed or joined.
+LIKELY_KEYS = ["record_id", "issuerid", "businessdate", "statecode", "custnum"]
+
 # Records are normally loaded on the day after their business date.
 USUAL_DELAY_DAYS = 1
 
-_COVER_DETAILS = [name for name in RECORD_TEXT_FIELDS if name not in COVER_KEY]
 _MONTH = ["year(businessdate) AS yr", "month(businessdate) AS mth"]
 
 
@@ -73,23 +76,44 @@ def load_delays(records: DataFrame) -> DataFrame:
     )
 
 
-def changes_between(records: DataFrame, old_date: date, new_date: date) -> DataFrame:
-    """The covers that were added, removed or changed from one business date to another.
+def unusual_volumes(records: DataFrame, days: int, min_records: int) -> DataFrame:
+    """The dates on which a source has under half or over twice its mean of the ``days`` before.
 
-    On each date a cover is represented by its record with the highest id. Both dates are read in one
-    scan and meet in one aggregation, so there is no join.
+    A date without records counts as zero. Dates too early to have that many days behind them are not
+    judged, nor are those on which both figures are below ``min_records``.
     """
-    day = F.col("businessdate")
-    record = F.struct("record_id", F.struct(*_COVER_DETAILS).alias("details"))
-    covers = (
-        records.where(day.isin(old_date, new_date))
-        .dropna(subset=COVER_KEY)
-        .groupBy(*COVER_KEY)
-        .agg(F.max(F.when(day == old_date, record)).alias("old"), F.max(F.when(day == new_date, record)).alias("new"))
+    daily, span = materialize_and_measure(
+        records.where("businessdate IS NOT NULL").groupBy("sourcename", "businessdate").count(),
+        first=F.min(F.unix_date("businessdate")) + days,
+        last=F.max(F.unix_date("businessdate")),
+    )
+    # Handing each count on to the following days also gives a row to the days without records.
+    compared = (
+        daily.selectExpr("*", f"explode(sequence(0, {days})) AS days_on")
+        .groupBy("sourcename", F.date_add("businessdate", "days_on").alias("businessdate"))
+        .agg(
+            F.expr("sum(if(days_on = 0, count, 0)) AS records"),
+            F.expr(f"sum(if(days_on > 0, count, 0)) / {days} AS usual_records"),
+        )
     )
-    return covers.where("old.details IS DISTINCT FROM new.details").selectExpr(
-        *COVER_KEY,
-        "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_type",
-        "old.record_id AS old_record_id",
-        "new.record_id AS new_record_id",
+    return (
+        compared.where(F.unix_date("businessdate").between(span["first"], span["last"]))
+        .where(F.greatest("records", "usual_records") >= min_records)
+        .where("records NOT BETWEEN usual_records / 2 AND usual_records * 2")
+        .withColumn("alert", F.expr("if(records = 0, 'silent', if(records < usual_records, 'low', 'high'))"))
+    )
+
+
+def retention_by_cohort(records: DataFrame) -> DataFrame:
+    """Per month of a customer's first record, the customers with a record each number of months later.
+
+    Customers are reduced to one row per month first, so no window holds more rows than there are months.
+    """
+    active = records.selectExpr("custnum", "trunc(businessdate, 'month') AS month").dropna().distinct()
+    cohorts = (
+        active.withColumn("first_month", F.min("month").over(Window.partitionBy("custnum")))
+        .groupBy("first_month", F.expr("int(months_between(month, first_month)) AS months_since"))
+        .agg(F.count("*").alias("customers"))
     )
+    cohort_size = F.max("customers").over(Window.partitionBy("first_month"))
+    return cohorts.withColumn("share", F.col("customers") / cohort_size)

@@ -95,7 +95,9 @@ customer_lines AS (
     FROM mixed_cells
     WHERE route = 'customer'
 ),
-state_lines AS (SELECT c[1] AS statecode, c[2] AS statedesc FROM mixed_cells WHERE route = 'state')"""
+state_lines AS (
+    SELECT line_id, arrived_at, c[1] AS statecode, c[2] AS statedesc FROM mixed_cells WHERE route = 'state'
+)"""
 
 JOINED_RECORDS = f"""
 joined_records AS (
@@ -117,3 +119,16 @@ message_tokens AS (
           FROM message_rows)
 ),
 keywords AS (SELECT *, token AS keyword FROM message_tokens WHERE token <> '' AND NOT stopped)"""
+
+DATED_MESSAGES = "dated AS (SELECT DISTINCT * FROM chat_messages WHERE sent_at IS NOT NULL)"
+
+REPLY_WAITS = f"""{DATED_MESSAGES},
+reply_waits AS (
+    SELECT c.message_id, c.chat_id, c.sent_at, min(a.sent_at) AS replied_at,
+           (epoch_us(min(a.sent_at)) - epoch_us(c.sent_at)) / 1e6 AS wait_seconds
+    FROM dated c
+    LEFT JOIN dated a ON a.chat_id = c.chat_id AND a.chat_type = 'a'
+                     AND a.sent_at BETWEEN c.sent_at AND c.sent_at + INTERVAL 10 MINUTES
+    WHERE c.chat_type = 'c'
+    GROUP BY c.message_id, c.chat_id, c.sent_at
+)"""

@@ -1,23 +1,30 @@
-"""Spark session for the command line, and small questions about any session."""
+"""The Spark session of the command line, and small questions about any session."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; the library also runs in a session made elsewhere.
-DEFAULT_SETTINGS = {
+# Settings that can only be given when the application starts.
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Tuning that applies unless the cluster or the caller has chosen otherwise. No result depends on it,
+# so the library also runs in a session made elsewhere.
+_TUNING = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -29,8 +36,13 @@ def build_session(
     app_name: str = "covermill", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without ``master``, the one chosen by ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**_START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.conf.getAll
+    for key, value in _TUNING.items():
+        if key not in chosen:
+            spark.conf.set(key, value)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -50,5 +62,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Returns their results in order. All actions run to their end before the first failure is raised.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

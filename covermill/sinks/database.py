@@ -30,11 +30,15 @@ class Database:
         """The database named in the session's settings; without one, an embedded one if that can work."""
         if spark.conf.get(f"{SETTINGS_PREFIX}url", None) is None:
             return cls(_EMBEDDED_URL) if is_local(spark) else None
-        settings = spark.conf.getAll.items()
-        options = {key.removeprefix(SETTINGS_PREFIX): value for key, value in settings if key.startswith(SETTINGS_PREFIX)}
+        options = {
+            key.removeprefix(SETTINGS_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTINGS_PREFIX)
+        }
         return cls(options.pop("url"), options)
 
     def read_table(self, spark: SparkSession, table: str) -> DataFrame:
+        """A table of the database, read over one connection."""
         return spark.read.jdbc(self.url, table, properties=dict(self.options))
 
     def count_rows(self, spark: SparkSession, table: str) -> int:
@@ -42,7 +46,7 @@ class Database:
         return int(self.read_table(spark, f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0])
 
     def replace_table(self, df: DataFrame, table: str) -> int:
-        """Replace a table with ``df``, which is read twice and should be stored, and return its row count.
+        """Replace a table with ``df``, which is read twice, and return its row count.
 
         Each task commits by itself, so a task that is lost just after its commit inserts its rows
         again when it is retried. The table is therefore counted, and rewritten if it has too many.

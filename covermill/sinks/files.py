@@ -33,16 +33,13 @@ def replace_folder(df: DataFrame, path: str, file_format: FileFormat = PARQUET,
     return observation.get["rows"]
 
 
-def replace_partitioned_folder(df: DataFrame, path: str, column: str, file_format: FileFormat = PARQUET) -> None:
-    """Replace a whole folder with one subfolder per value of ``column``."""
-    _writer(df, file_format).save(path, partitionBy=column, partitionOverwriteMode="static")
+def replace_partitioned_folder(df: DataFrame, path: str, *columns: str, file_format: FileFormat = PARQUET) -> None:
+    """Replace a whole folder with one subfolder per value of ``columns``."""
+    _writer(df, file_format).save(path, partitionBy=list(columns), partitionOverwriteMode="static")
 
 
 def overwrite_partitions(df: DataFrame, path: str, *columns: str, file_format: FileFormat = PARQUET) -> None:
-    """Replace the subfolders that ``df`` has rows for, and no others.
-
-    They are swapped only after all tasks have succeeded, so ``df`` may be computed from them.
-    """
+    """Replace the subfolders that ``df`` has rows for, and no others, once all tasks have succeeded."""
     _writer(df, file_format).save(path, partitionBy=list(columns), partitionOverwriteMode="dynamic")
 
 

@@ -1,8 +1,10 @@
-"""A Parquet table with one row per key, into which changes are merged."""
+"""A bucketed Parquet table with one row per key, into which changes are merged."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,78 +12,103 @@ from pyspark.sql.types import StructType
 
 from covermill import filesystem
 from covermill.session import shuffle_partitions
-from covermill.sinks.files import cluster_for_writing, overwrite_partitions, replace_partitioned_folder
-from covermill.sources.tables import read_folder
-from covermill.workspace import materialize_and_measure, unique_name
+from covermill.workspace import unique_name
 
 INSERTED, UPDATED = "inserted", "updated"
 
 
+@dataclass(frozen=True)
+class _Version:
+    number: int
+    buckets: int
+
+
+@dataclass(frozen=True)
 class KeyedTable:
-    """Rows are filed in buckets by a hash of their key; a merge rewrites only the buckets it touches.
+    """The table at ``path``. Its keys are never null, and one writer at a time may work on it.
 
-    Keys are never null. Every row remembers the merge that last wrote it, and whether that merge
-    inserted or updated it. One writer at a time may work on a table.
+    The rows are bucketed by key, so a merge shuffles only the changes and never the stored rows.
+    Versions alternate between two folders and count only once they are noted as complete, so a merge
+    that dies at any point leaves the table as it was.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
-        self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
-        self._bucket_note = f"{path}/_buckets"
+    spark: SparkSession
+    path: str
+    schema: StructType
+    keys: Sequence[str]
 
     def exists(self) -> bool:
-        return filesystem.read_note(self.spark, self._bucket_note) is not None
+        """Whether the table has been created."""
+        return self._latest() is not None
 
     def create(self, rows: DataFrame, buckets: int | None = None) -> None:
-        """Start the table over with ``rows``, one per key, by default in one bucket per shuffle partition."""
-        buckets = buckets or shuffle_partitions(self.spark)
-        stored = rows.selectExpr(*self.schema.fieldNames(), "string(NULL) AS merge_id", "string(NULL) AS outcome")
-        replace_partitioned_folder(self._filed(stored, buckets), self.path, "bucket")
-        filesystem.write_note(self.spark, self._bucket_note, str(buckets))
+        """Start the table with ``rows``, one per key, by default in one bucket per shuffle partition."""
+        if self.exists():
+            raise FileExistsError(f"there is a table at {self.path} already")
+        version = _Version(0, buckets or shuffle_partitions(self.spark))
+        stored = rows.selectExpr(*self.schema.fieldNames(), "string(NULL) AS outcome")
+        self._write(stored.repartition(version.buckets, *self.keys), version)
 
-    def merge(self, changes: DataFrame, replaces: Callable[[Column, Column], Column]) -> str:
-        """Merge ``changes``, one per key, and return the id of this merge.
+    def merge(self, changes: DataFrame, replaces: Callable[[Column, Column], Column]) -> None:
+        """Merge ``changes``, one per key.
 
         A change with a new key is inserted. Any other replaces the whole stored row if
         ``replaces(change, stored)`` holds for the two structs of their non-key columns.
         """
-        note = filesystem.read_note(self.spark, self._bucket_note)
-        if note is None:
-            raise FileNotFoundError(f"no table has been created at {self.path}")
-        buckets, merge_id = int(note), unique_name("merge")
-        changes, measured = materialize_and_measure(changes, touched=F.collect_set(self._bucket(buckets)))
-        values = [name for name in self.schema.fieldNames() if name not in self.keys]
-
-        stored = self._stored().where(F.col("bucket").isin(measured["touched"]))
-        joined = stored.select(*self.keys, F.struct(*values).alias("stored"), "merge_id", "outcome").join(
-            changes.select(*self.keys, F.struct(*values).alias("change")), self.keys, "full"
-        )
-        change, old = F.col("change"), F.col("stored")
-        applied = F.when(old.isNull(), INSERTED).when(change.isNotNull() & replaces(change, old), UPDATED)
-        merged = joined.withColumn("applied", applied).selectExpr(
-            *self.keys,
-            *(f"if(applied IS NULL, stored.{name}, change.{name}) AS {name}" for name in values),
-            f"if(applied IS NULL, merge_id, '{merge_id}') AS merge_id",
-            "coalesce(applied, outcome) AS outcome",
-        )
-        overwrite_partitions(self._filed(merged, buckets), self.path, "bucket")
-        return merge_id
+        current = self._current()
+        values = F.struct(*(name for name in self.schema.fieldNames() if name not in self.keys))
+        stored_rows = self._read(current).select(*self.keys, values.alias("stored"))
+        changed_rows = changes.to(self.schema).select(*self.keys, values.alias("change"))
+        joined = stored_rows.join(changed_rows.repartition(current.buckets, *self.keys), list(self.keys), "full")
+
+        change, stored = F.col("change"), F.col("stored")
+        outcome = F.when(stored.isNull(), INSERTED).when(change.isNotNull() & replaces(change, stored), UPDATED)
+        decided = joined.withColumns({"outcome": outcome, "winner": F.when(outcome.isNull(), stored).otherwise(change)})
+        merged = decided.select(*self.keys, "winner.*", "outcome").select(*self.schema.fieldNames(), "outcome")
+        self._write(merged, _Version(current.number + 1, current.buckets))
 
     def read(self) -> DataFrame:
-        return self._stored().select(*self.schema.fieldNames())
-
-    def read_outcomes(self, merge_id: str, untouched: str) -> DataFrame:
-        """All rows with the ``outcome`` of the latest merge; those it did not write get ``untouched``."""
-        outcome = F.when(F.col("merge_id") == merge_id, F.col("outcome")).otherwise(untouched)
-        return self._stored().select(*self.schema.fieldNames(), outcome.alias("outcome"))
-
-    def _stored(self) -> DataFrame:
-        return read_folder(self.spark, self.path, f"{self.schema.toDDL()}, merge_id string, outcome string, bucket int")
-
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.hash(*self.keys), buckets)
-
-    def _filed(self, rows: DataFrame, buckets: int) -> DataFrame:
-        # Buckets use the hash that Spark shuffles by. Rows just grouped or joined by key therefore
-        # lie bucket by bucket already, if the buckets divide the shuffle partitions evenly.
-        filed = rows.withColumn("bucket", self._bucket(buckets))
-        return cluster_for_writing(filed, "bucket") if shuffle_partitions(self.spark) % buckets else filed
+        """The current rows. They stay readable until the merge after next begins."""
+        return self._read(self._current()).drop("outcome")
+
+    def read_outcomes(self, untouched: str) -> DataFrame:
+        """The current rows with their ``outcome`` in the latest merge: inserted, updated or ``untouched``."""
+        return self._read(self._current()).fillna({"outcome": untouched})
+
+    def _latest(self) -> _Version | None:
+        for number in sorted(map(int, filesystem.list_names(self.spark, f"{self.path}/versions")), reverse=True):
+            if buckets := filesystem.read_note(self.spark, f"{self.path}/versions/{number}"):
+                return _Version(number, int(buckets))
+        return None
+
+    def _current(self) -> _Version:
+        if version := self._latest():
+            return version
+        raise FileNotFoundError(f"no table has been created at {self.path}")
+
+    def _location(self, version: _Version) -> str:
+        return filesystem.qualified(self.spark, f"{self.path}/{'odd' if version.number % 2 else 'even'}")
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """Spark knows of buckets only through the catalog. Dropping an external table keeps its files."""
+        name = unique_name("keyed")
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def _write(self, rows: DataFrame, version: _Version) -> None:
+        with self._catalog_entry() as name:
+            writer = rows.write.bucketBy(version.buckets, *self.keys)
+            writer.saveAsTable(name, "parquet", "overwrite", path=self._location(version))
+        filesystem.write_note(self.spark, f"{self.path}/versions/{version.number}", str(version.buckets))
+
+    def _read(self, version: _Version) -> DataFrame:
+        with self._catalog_entry() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({self.schema.toDDL()}, outcome STRING) USING parquet "
+                f"CLUSTERED BY ({', '.join(self.keys)}) INTO {version.buckets} BUCKETS LOCATION :location",
+                args={"location": self._location(version)},
+            )
+            return self.spark.table(name)

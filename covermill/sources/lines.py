@@ -16,7 +16,7 @@ from covermill.functions.parsing import CSV_OPTIONS
 from covermill.functions.times import instant_as_utc
 from covermill.operators.validation import skip_blank_lines, skip_first_lines, with_csv_cells
 from covermill.schemas import LINES, STOP_WORD
-from covermill.sources.tables import read_folder, stream_parquet, watchable
+from covermill.sources.tables import read_folder, stream_files
 
 
 def _is_archive(location: str) -> bool:
@@ -49,11 +49,14 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     return with_line_ids(_with_origin(spark.read.text(location)))
 
 
-def stream_lines(spark: SparkSession, location: str, **options: str) -> DataFrame:
-    """Watch a location for new files. Lines of text get their ``line_id`` later, per micro-batch."""
+def stream_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Watch a location for new files; all lines of a delivered file come in one micro-batch.
+
+    Lines of text get their ``line_id`` later, per micro-batch, from :func:`with_line_ids`.
+    """
     if _is_archive(location):
-        return stream_parquet(spark, location, LINES, **options)
-    return _with_origin(spark.readStream.load(watchable(spark, location), "text", **options))
+        return stream_files(spark, location, LINES, at_once=True)
+    return _with_origin(stream_files(spark, location, "value string", "text"))
 
 
 def read_csv_cells(spark: SparkSession, location: str, names: Sequence[str], header: bool) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -9,8 +12,15 @@ from covermill import filesystem
 from covermill.formats import PARQUET, FileFormat
 from covermill.schemas import TABLES
 
+# Cuts a backlog of files into micro-batches of about this size, such as "200g". Unset, it is read at once.
+MICRO_BATCH_SIZE_SETTING = "spark.covermill.microBatchSize"
+
+# By default Spark overlooks a new file whose time of change is a week behind the newest one's.
+_ANY_AGE = "36500d"
+
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where a stored table lies."""
     return f"{str(tables_dir).rstrip('/')}/{name}.parquet"
 
 
@@ -21,20 +31,44 @@ def read_folder(
     return spark.read.load(path, file_format.source, schema, **file_format.read_options)
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_folder(spark, table_path(tables_dir, name), TABLES[name])
+def read_if_written(
+    spark: SparkSession, path: str, schema: StructType | str, file_format: FileFormat = PARQUET
+) -> DataFrame:
+    """A folder's rows, or none if it has not been written yet."""
+    if filesystem.exists(spark, path):
+        return read_folder(spark, path, schema, file_format)
+    return spark.read.schema(schema).parquet()
 
 
-def watchable(spark: SparkSession, location: str) -> str:
-    """A location that a file stream accepts: a single file is turned into a pattern matching only it."""
-    folder, _, name = location.rpartition("/")
-    return f"{folder or '.'}/{{{name}}}" if filesystem.is_file(spark, location) else location
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType | str, column: str, values: Iterable[date | int]
+) -> DataFrame:
+    """The Parquet subfolders for ``values`` of ``column``, as far as they exist, without listing any other."""
+    folders = [f"{path}/{column}={value}" for value in sorted(set(values))]
+    written = [folder for folder in folders if filesystem.exists(spark, folder)]
+    reader = spark.read.schema(schema)
+    return reader.option("basePath", path).parquet(*written) if written else reader.parquet()
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One of the tables in :data:`covermill.schemas.TABLES`."""
+    return read_folder(spark, table_path(tables_dir, name), TABLES[name])
 
 
-def stream_parquet(spark: SparkSession, location: str, schema: StructType, **options: str) -> DataFrame:
-    """Watch Parquet files. ``options`` go to Spark's file source, for instance ``maxBytesPerTrigger``."""
-    return spark.readStream.load(watchable(spark, location), "parquet", schema, **options)
+def stream_files(
+    spark: SparkSession, location: str, schema: StructType | str, source: str = "parquet", at_once: bool = False
+) -> DataFrame:
+    """Watch a folder, a pattern or a single file. ``at_once`` keeps waiting files in one micro-batch."""
+    if filesystem.is_file(spark, location):
+        # A file stream refuses the path of a file, but takes a pattern that matches only it.
+        folder, _, name = location.rpartition("/")
+        location = f"{folder or '.'}/{{{name}}}"
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    if not at_once and (size := spark.conf.get(MICRO_BATCH_SIZE_SETTING, None)):
+        reader = reader.option("maxBytesPerTrigger", size)
+    return reader.load(location, source, schema)
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, table_path(tables_dir, name), TABLES[name])
+    """A stored table as a stream of its files, present and future."""
+    return stream_files(spark, table_path(tables_dir, name), TABLES[name])

@@ -3,90 +3,97 @@
 A batch is the lines that arrived in one interval of the clock, not one of Spark's micro-batches.
 After a stop one micro-batch holds many intervals, and a file that is seen late belongs to an interval
 that was reported already. Keying by arrival time gives the same results in all these cases.
+
+``stop_words`` is the location of the stop list, which is read anew for each micro-batch. ``speaker``
+keeps only the lines of one type.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from covermill import filesystem
 from covermill.formats import JSON_LINES
 from covermill.functions.text import tokens
 from covermill.functions.times import from_epoch_seconds, period_start
 from covermill.operators.joins import lookup_join
 from covermill.operators.keywords import explode_tokens, flag_stop_words, remove_stop_words, repeated_keywords
 from covermill.operators.temporal import as_of_join
-from covermill.operators.validation import accepted
 from covermill.schemas import STOP_WORD_VERSION
 from covermill.session import run_together
 from covermill.sinks.catalog import replace_table
 from covermill.sinks.files import replace_folder
 from covermill.sources.lines import read_stop_words, with_line_ids
-from covermill.sources.tables import read_folder
+from covermill.sources.tables import read_folder, read_if_written
 from covermill.streaming.chat_lines import KEYWORD_SCHEMA, ChatQuarantine, parse_chat_lines
 from covermill.streaming.job import PeriodJob, StreamJob
-from covermill.streaming.logs import PeriodLog, read_if_written
+from covermill.streaming.logs import PeriodLog
 
 BATCH_SECONDS = 50
 
+_AUDIT_COUNTERS = ["line_count", "rejected_lines", "tokens", "stopped_tokens"]
+_AUDIT_COLUMNS = ", ".join(f"{name} bigint" for name in _AUDIT_COUNTERS)
+
 
 def _parse_into_batches(lines: DataFrame, seconds: int) -> DataFrame:
     return parse_chat_lines(lines).withColumn("period", period_start(F.col("arrived_at"), seconds))
 
 
-def _spoken_by(parsed: DataFrame, speaker: str | None) -> DataFrame:
-    valid = accepted(parsed)
-    return valid if speaker is None else valid.where(F.col("chat_type") == speaker)
+def _is_used(speaker: str | None) -> Column:
+    return F.isnull("reason") if speaker is None else F.isnull("reason") & (F.col("chat_type") == speaker)
 
 
 def _with_batch_start(df: DataFrame) -> DataFrame:
     return df.withColumn("batch_start", from_epoch_seconds(F.col("period")))
 
 
+@dataclass(frozen=True)
 class LatestBatchKeywords(StreamJob):
     """The live chat job: publish the tokens and the repeated keywords of the newest batch.
 
-    The tokens replace the catalog ``table`` and the keywords replace the JSON folder ``keywords``.
-    The stop list is read anew each time. An interval without a valid line leaves both as they are.
-    ``speaker`` keeps only the lines of one type.
+    The tokens replace the catalog ``table`` and the keywords replace the JSON folder ``keywords``. An
+    interval without a valid line leaves both as they are. Malformed lines go to the :attr:`quarantine`.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        stop_words: str,
-        table: str,
-        speaker: str | None = None,
-        batch_seconds: int = BATCH_SECONDS,
-    ):
-        super().__init__(spark, folder)
-        self.stop_words, self.table, self.speaker, self.batch_seconds = stop_words, table, speaker, batch_seconds
-        self.quarantine = ChatQuarantine(spark, folder)
-        self._chats = PeriodLog(spark, f"{folder}/chats", "chat_id int, chat string")
-        self._published_note = f"{folder}/published_period"
+    stop_words: str
+    table: str
+    speaker: str | None = None
+    batch_seconds: int = BATCH_SECONDS
+
+    fixed_fields = ("speaker", "batch_seconds")
+
+    @property
+    def quarantine(self) -> ChatQuarantine:
+        return ChatQuarantine(self.spark, self.folder)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = _parse_into_batches(with_line_ids(batch), self.batch_seconds)
-        valid = _spoken_by(parsed, self.speaker)
-        (newest,), _ = run_together(
-            self.spark, valid.agg(F.max("period")).first, lambda: self.quarantine.add(parsed, batch_id)
-        )
-        published = filesystem.read_note(self.spark, self._published_note)
-        if newest is None or (published is not None and newest < int(published)):
+        parsed, is_used = _parse_into_batches(with_line_ids(batch), self.batch_seconds), _is_used(self.speaker)
+        seen = Observation()
+        self.quarantine.add(parsed.observe(seen, F.max(F.when(is_used, F.col("period"))).alias("newest")), batch_id)
+        newest = seen.get["newest"]
+
+        # The newest batch may come in several micro-batches, so its lines are kept until a newer one begins.
+        kept = PeriodLog(self.spark, f"{self.folder}/newest_batch", "chat_id int, chat string")
+        published = kept.periods()
+        if newest is None or any(newest < period for period in published):
             return
-        self._chats.append(valid.where(F.col("period") == newest).select("period", "chat_id", "chat"), batch_id)
-        self._publish(self._chats.read([newest]))
-        filesystem.write_note(self.spark, self._published_note, str(newest))
+        chats = parsed.where(F.col("period") == newest).where(is_used).select("period", "chat_id", "chat")
+        if newest in published:
+            kept.append(chats, batch_id)
+        else:
+            kept.start_over(chats, batch_id)
+        self._publish(kept.read([newest]))
 
     def _publish(self, chats: DataFrame) -> None:
         found = explode_tokens(chats, "chat", ["chat_id"])
         kept = remove_stop_words(found, read_stop_words(self.spark, self.stop_words))
+        published_tokens = kept.selectExpr("chat_id", "token AS chat_splits")
         keywords = repeated_keywords(kept.selectExpr("token", "1L AS count"))
         run_together(
             self.spark,
-            lambda: replace_table(kept.selectExpr("chat_id", "token AS chat_splits"), self.table, f"{self.folder}/tokens"),
+            lambda: replace_table(published_tokens, self.table, f"{self.folder}/tokens"),
             lambda: replace_folder(keywords, f"{self.folder}/keywords", JSON_LINES),
         )
 
@@ -98,28 +105,20 @@ class LatestBatchKeywords(StreamJob):
         return read_if_written(self.spark, f"{self.folder}/keywords", KEYWORD_SCHEMA, JSON_LINES)
 
 
+@dataclass(frozen=True)
 class KeywordsPerBatch(PeriodJob):
-    """Keep the repeated keywords of every batch, each batch in a folder of its own.
+    """Keep the repeated keywords of every batch, each batch in a folder of its own."""
 
-    The stop list is read anew for each micro-batch. ``speaker`` keeps only the lines of one type.
-    """
+    stop_words: str
+    speaker: str | None = None
+    batch_seconds: int = BATCH_SECONDS
 
+    fixed_fields = ("speaker", "batch_seconds")
     log_schema = "token string, count bigint"
     result_schema = f"batch_start timestamp_ntz, {KEYWORD_SCHEMA}"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        stop_words: str,
-        speaker: str | None = None,
-        batch_seconds: int = BATCH_SECONDS,
-    ):
-        super().__init__(spark, folder)
-        self.stop_words, self.speaker, self.batch_seconds = stop_words, speaker, batch_seconds
-
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _spoken_by(_parse_into_batches(stream, self.batch_seconds), self.speaker).select("period", "chat")
+        return _parse_into_batches(stream, self.batch_seconds).where(_is_used(self.speaker)).select("period", "chat")
 
     def contribute(self, batch: DataFrame) -> DataFrame:
         return explode_tokens(batch, "chat", ["period"]).groupBy("period", "token").count()
@@ -128,9 +127,11 @@ class KeywordsPerBatch(PeriodJob):
         return _with_batch_start(repeated_keywords(self.without_stop_words(contributions), ["period"]))
 
     def without_stop_words(self, counts: DataFrame) -> DataFrame:
+        """The counts per ``period`` and ``token``, less those of the tokens on that batch's stop list."""
         return remove_stop_words(counts, read_stop_words(self.spark, self.stop_words))
 
 
+@dataclass(frozen=True)
 class KeywordsPerBatchAsSaved(KeywordsPerBatch):
     """Like :class:`KeywordsPerBatch`, where ``stop_words`` is a Parquet table of all saves of the list.
 
@@ -147,16 +148,16 @@ class KeywordsPerBatchAsSaved(KeywordsPerBatch):
         return lookup_join(in_force, listed, ["saved_at", "token"], "left_anti")
 
 
+@dataclass(frozen=True)
 class BatchAudit(PeriodJob):
     """Account for every batch: its files and lines, the lines rejected, the tokens made and those removed."""
 
-    _COUNTERS = ["line_count", "rejected_lines", "tokens", "stopped_tokens"]
-    log_schema = ", ".join(["file_name string", *(f"{name} bigint" for name in _COUNTERS)])
-    result_schema = ", ".join(["batch_start timestamp_ntz", *(f"{name} bigint" for name in ["file_count", *_COUNTERS])])
+    stop_words: str
+    batch_seconds: int = BATCH_SECONDS
 
-    def __init__(self, spark: SparkSession, folder: str, stop_words: str, batch_seconds: int = BATCH_SECONDS):
-        super().__init__(spark, folder)
-        self.stop_words, self.batch_seconds = stop_words, batch_seconds
+    fixed_fields = ("batch_seconds",)
+    log_schema = f"file_name string, {_AUDIT_COLUMNS}"
+    result_schema = f"batch_start timestamp_ntz, file_count bigint, {_AUDIT_COLUMNS}"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         parsed = _parse_into_batches(stream, self.batch_seconds)
@@ -174,6 +175,6 @@ class BatchAudit(PeriodJob):
         )
 
     def summarize(self, contributions: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in self._COUNTERS]
+        sums = [F.sum(name).alias(name) for name in _AUDIT_COUNTERS]
         files = F.count_distinct("file_name").alias("file_count")
         return _with_batch_start(contributions.groupBy("period").agg(files, *sums))

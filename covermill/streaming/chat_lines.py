@@ -1,10 +1,13 @@
 """Jobs on arriving chat files that do not care how the stream is cut into batches.
 
-A chat line is ``id~text~type``. All jobs here take a stream of lines (see ``stream_lines``).
+A chat line is ``id~text~type``. All jobs here take a stream of lines (see ``stream_lines``), and
+``stop_words`` is the location of the stop list.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from covermill.operators.keywords import explode_tokens, remove_stop_words, repeated_keywords
@@ -13,8 +16,9 @@ from covermill.schemas import CHAT_LINE
 from covermill.session import run_together
 from covermill.sinks.files import replace_folder
 from covermill.sources.lines import read_stop_words, with_line_ids
+from covermill.sources.tables import read_if_written
 from covermill.streaming.job import StreamJob
-from covermill.streaming.logs import BatchLog, read_if_written
+from covermill.streaming.logs import BatchLog
 
 CHAT_FORMAT = LineFormat(CHAT_LINE, separator="~", allow_extra_fields=True, keep_trailing_empty=False)
 
@@ -22,32 +26,41 @@ KEYWORD_SCHEMA = "chatkeywords string, occurance bigint"
 
 
 def parse_chat_lines(lines: DataFrame) -> DataFrame:
-    """Add ``chat_id``, ``chat`` and ``chat_type`` to each line, and a ``reason`` if it is malformed."""
+    """Add ``chat_id``, ``chat`` and ``chat_type`` to each line, and a ``reason`` if it is malformed.
+
+    Trailing empty fields do not count, so a line with an empty type is too short. Extra fields are ignored.
+    """
     return validate_lines(lines, CHAT_FORMAT)
 
 
 class ChatQuarantine:
-    """The malformed lines that a job has set aside, with their reasons."""
+    """The malformed lines that a job has set aside under its folder, with their reasons."""
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "line_id bigint, file_name string, raw_line string, reason string"
         self._log = BatchLog(spark, f"{folder}/quarantine", schema)
 
     def add(self, parsed: DataFrame, batch_id: int) -> None:
+        """Set aside the malformed ones among a micro-batch's parsed lines."""
         self._log.append(rejected(parsed).select("line_id", "file_name", "raw_line", "reason"), batch_id)
 
     def read(self) -> DataFrame:
+        """All lines set aside so far."""
         return self._log.read()
 
 
+@dataclass(frozen=True)
 class ChatIntake(StreamJob):
     """Append valid lines to a typed table and divert the others to a quarantine, so that no batch fails."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    @property
+    def quarantine(self) -> ChatQuarantine:
+        return ChatQuarantine(self.spark, self.folder)
+
+    @property
+    def _chats(self) -> BatchLog:
         schema = f"line_id bigint, file_name string, arrived_at timestamp_ntz, {CHAT_LINE.toDDL()}"
-        self._chats = BatchLog(spark, f"{folder}/chats", schema)
-        self.quarantine = ChatQuarantine(spark, folder)
+        return BatchLog(self.spark, f"{self.folder}/chats", schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_chat_lines(with_line_ids(batch))
@@ -60,14 +73,16 @@ class ChatIntake(StreamJob):
         return self._chats.read()
 
 
+@dataclass(frozen=True)
 class ChatTokens(StreamJob):
     """Keep a growing table of all tokens that were no stop words when they arrived."""
 
-    def __init__(self, spark: SparkSession, folder: str, stop_words: str):
-        super().__init__(spark, folder)
-        self.stop_words = stop_words
+    stop_words: str
+
+    @property
+    def _tokens(self) -> BatchLog:
         schema = "file_name string, line_id bigint, token_no int, chat_id int, chat_splits string"
-        self._tokens = BatchLog(spark, f"{folder}/tokens", schema)
+        return BatchLog(self.spark, f"{self.folder}/tokens", schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         valid = accepted(parse_chat_lines(with_line_ids(batch)))
@@ -79,26 +94,26 @@ class ChatTokens(StreamJob):
         return self._tokens.read()
 
 
+@dataclass(frozen=True)
 class KeywordTotals(StreamJob):
     """Count keywords over the whole stream and publish the repeated ones after each micro-batch.
 
     The counts live in Spark's checkpointed state, one entry per different token and spread over the
-    shuffle partitions. The stop list is read when the job starts.
+    shuffle partitions. Stop words are counted too and left out only when publishing, so an edit to the
+    list applies to the whole history from the next micro-batch on.
     """
 
-    output_mode = "complete"
+    stop_words: str
 
-    def __init__(self, spark: SparkSession, folder: str, stop_words: str):
-        super().__init__(spark, folder)
-        self.stop_words = stop_words
+    output_mode = "complete"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         found = explode_tokens(accepted(parse_chat_lines(stream)), "chat")
-        kept = remove_stop_words(found, read_stop_words(self.spark, self.stop_words))
-        return repeated_keywords(kept.selectExpr("token", "1L AS count"))
+        return repeated_keywords(found.selectExpr("token", "1L AS count"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        replace_folder(batch, f"{self.folder}/totals")
+        listed = read_stop_words(self.spark, self.stop_words).distinct().toDF("chatkeywords")
+        replace_folder(batch.join(listed, "chatkeywords", "left_anti"), f"{self.folder}/totals")
 
     def result(self) -> DataFrame:
         return read_if_written(self.spark, f"{self.folder}/totals", KEYWORD_SCHEMA)

@@ -1,24 +1,28 @@
 """Jobs on a stream of chat messages, by the time they were sent.
 
-Messages may come days late and more than once; copies are equal in every column. All jobs file
-what they know by ``period_seconds`` of sending time and revisit only the periods that a micro-batch
-touches. Shorten the period as volume grows, but keep it the same for the life of a job's folder.
+Messages may come days late and more than once; copies are equal in every column. All jobs file what
+they know by ``period_seconds`` of sending time and revisit only the periods that a micro-batch touches.
+The length changes no result. Short periods make a live job's micro-batches cheap, and long ones spare a
+backfill many small files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covermill.functions.times import DAY, HOUR, MINUTE, add_seconds, period_start, seconds_between
+from covermill.functions.times import HOUR, MINUTE, add_seconds, period_start
 from covermill.operators.keywords import MIN_REPEATS, explode_keywords
-from covermill.operators.temporal import match_next_answer, merge_spans, sessionize
-from covermill.schemas import BY_AGENT, BY_CUSTOMER, CHAT_MESSAGE
+from covermill.operators.temporal import merge_spans, sessionize
+from covermill.plans.chats.replies import PATIENCE_SECONDS, reply_waits, spoken_turns
+from covermill.schemas import BY_CUSTOMER, CHAT_MESSAGE
 from covermill.sources.lines import read_stop_words
 from covermill.streaming.job import PeriodJob, StreamJob
 from covermill.streaming.logs import PeriodLog
 
-# The period of messages without a time. It is no multiple of any period's length.
+# The period of messages without a time.
 _UNDATED = -1
 
 
@@ -33,6 +37,7 @@ def _require_fit(reach: int, period_seconds: int) -> None:
         raise ValueError(f"a period of {period_seconds} seconds cannot hold a span of {reach}")
 
 
+@dataclass(frozen=True)
 class UniqueMessages(StreamJob):
     """Store each message once, however late or often it is delivered again.
 
@@ -40,13 +45,17 @@ class UniqueMessages(StreamJob):
     The table itself is the memory; there is no other state.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period_seconds: int = DAY):
-        super().__init__(spark, folder)
-        self.period_seconds = period_seconds
-        self._messages = PeriodLog(spark, f"{folder}/messages", CHAT_MESSAGE.toDDL())
+    period_seconds: int = HOUR
+
+    fixed_fields = ("period_seconds",)
+
+    @property
+    def _messages(self) -> PeriodLog:
+        return PeriodLog(self.spark, f"{self.folder}/messages", CHAT_MESSAGE.toDDL())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("period", period_start(F.col("sent_at"), self.period_seconds)).fillna({"period": _UNDATED})
+        period = period_start(F.col("sent_at"), self.period_seconds)
+        return stream.withColumn("period", F.coalesce(period, F.lit(_UNDATED)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         periods = batch.agg(F.collect_set("period")).first()[0]
@@ -57,34 +66,30 @@ class UniqueMessages(StreamJob):
         return self._messages.read().select(*CHAT_MESSAGE.fieldNames())
 
 
+@dataclass(frozen=True)
 class SlidingKeywords(PeriodJob):
     """Count repeated keywords in windows of ``window_seconds`` that start every ``slide_seconds``.
 
     Keywords are counted once per slide, and those counts are added up into the overlapping windows.
     """
 
+    stop_words: str
+    window_seconds: int = HOUR
+    slide_seconds: int = 15 * MINUTE
+    period_seconds: int = HOUR
+
+    fixed_fields = ("window_seconds", "slide_seconds", "period_seconds")
     log_schema = "slide_start timestamp_ntz, keyword string, count bigint"
     result_schema = "window_start timestamp_ntz, keyword string, occurance bigint"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        stop_words: str,
-        window_seconds: int = HOUR,
-        slide_seconds: int = 15 * MINUTE,
-        period_seconds: int = DAY,
-    ):
-        super().__init__(spark, folder)
-        _require_fit(window_seconds, period_seconds)
-        if window_seconds % slide_seconds:
+    def __post_init__(self) -> None:
+        _require_fit(self.window_seconds, self.period_seconds)
+        if self.window_seconds % self.slide_seconds:
             raise ValueError("a window must last a whole number of slides")
-        self.stop_words, self.period_seconds = stop_words, period_seconds
-        self.window_seconds, self.slide_seconds = window_seconds, slide_seconds
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         slide = F.window("sent_at", f"{self.slide_seconds} seconds")
-        return stream.select(slide["start"].alias("slide_start"), "chat")
+        return stream.where("sent_at IS NOT NULL").select(slide["start"].alias("slide_start"), "chat")
 
     def contribute(self, batch: DataFrame) -> DataFrame:
         keywords = explode_keywords(batch, "chat", read_stop_words(self.spark, self.stop_words), ["slide_start"])
@@ -102,6 +107,7 @@ class SlidingKeywords(PeriodJob):
         )
 
 
+@dataclass(frozen=True)
 class ChatSessions(PeriodJob):
     """Group each conversation's messages into sessions that end after ``gap_seconds`` of silence.
 
@@ -109,22 +115,19 @@ class ChatSessions(PeriodJob):
     across the edge of a period are stored in pieces, which :meth:`result` puts together.
     """
 
+    gap_seconds: int = 30 * MINUTE
+    period_seconds: int = HOUR
+
+    fixed_fields = ("gap_seconds", "period_seconds")
     log_schema = "chat_id bigint, message_id bigint, sent_at timestamp_ntz, chat_type string"
     result_schema = (
         "chat_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, messages bigint, customer_messages bigint"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 30 * MINUTE, period_seconds: int = DAY):
-        super().__init__(spark, folder)
-        self.gap_seconds, self.period_seconds = gap_seconds, period_seconds
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         period = period_start(F.col("sent_at"), self.period_seconds).alias("period")
         return stream.where("sent_at IS NOT NULL").select(period, "chat_id", "message_id", "sent_at", "chat_type")
 
-    def contribute(self, batch: DataFrame) -> DataFrame:
-        return batch
-
     def summarize(self, contributions: DataFrame) -> DataFrame:
         return sessionize(
             contributions.drop("micro_batch").distinct(),
@@ -144,36 +147,29 @@ class ChatSessions(PeriodJob):
         return pieces.where(~near_edge).unionByName(joined)
 
 
+@dataclass(frozen=True)
 class ReplyWaits(PeriodJob):
     """Match each customer message to the next agent message that comes within ``patience_seconds``.
 
     A message shows as unanswered until its reply arrives, however late that is delivered.
     """
 
+    patience_seconds: int = PATIENCE_SECONDS
+    period_seconds: int = HOUR
+
+    fixed_fields = ("patience_seconds", "period_seconds")
     log_schema = "message_id bigint, chat_id bigint, sent_at timestamp_ntz, from_agent boolean"
     result_schema = (
         "message_id bigint, chat_id bigint, sent_at timestamp_ntz, replied_at timestamp_ntz, wait_seconds double"
     )
 
-    def __init__(
-        self, spark: SparkSession, folder: str, patience_seconds: int = 10 * MINUTE, period_seconds: int = DAY
-    ):
-        super().__init__(spark, folder)
-        _require_fit(patience_seconds, period_seconds)
-        self.patience_seconds, self.period_seconds = patience_seconds, period_seconds
+    def __post_init__(self) -> None:
+        _require_fit(self.patience_seconds, self.period_seconds)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        spoken = stream.where(F.isnotnull("sent_at") & F.col("chat_type").isin(BY_CUSTOMER, BY_AGENT))
-        return spoken.selectExpr("message_id", "chat_id", "sent_at", f"chat_type = '{BY_AGENT}' AS from_agent")
-
-    def contribute(self, batch: DataFrame) -> DataFrame:
         reach = F.when(F.col("from_agent"), self.patience_seconds).otherwise(0)
-        return batch.withColumn("period", _periods_reaching_back(F.col("sent_at"), reach, self.period_seconds))
+        periods = _periods_reaching_back(F.col("sent_at"), reach, self.period_seconds)
+        return spoken_turns(stream).withColumn("period", periods)
 
     def summarize(self, contributions: DataFrame) -> DataFrame:
-        messages = contributions.drop("micro_batch").distinct()
-        matched = match_next_answer(
-            messages, ["period", "chat_id"], "sent_at", F.col("from_agent"), self.patience_seconds, "replied_at"
-        )
-        wait = seconds_between(F.col("sent_at"), F.col("replied_at")).cast("double")
-        return matched.withColumn("wait_seconds", wait).drop("from_agent")
+        return reply_waits(contributions.drop("micro_batch"), self.patience_seconds, by=["period"])

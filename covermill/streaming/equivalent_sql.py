@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from covermill.plans.sql_parts import CHECKED_LINES, JOINED_RECORDS, MESSAGE_TOKENS, REPORT_NUMBER, as_integer
+from covermill.plans.sql_parts import (
+    CHECKED_LINES,
+    DATED_MESSAGES,
+    JOINED_RECORDS,
+    MESSAGE_TOKENS,
+    REPLY_WAITS,
+    REPORT_NUMBER,
+    as_integer,
+)
 
 _LINE_TOKENS = f"""
 parsed_lines AS (
@@ -22,8 +30,6 @@ line_tokens AS (
 ),
 kept_tokens AS (SELECT * FROM line_tokens WHERE token NOT IN (SELECT stopword FROM stop_words))"""
 
-_DATED_MESSAGES = "dated AS (SELECT DISTINCT * FROM chat_messages WHERE sent_at IS NOT NULL)"
-
 CHAT_KEYWORDS_LATEST_BATCH = f"""
 WITH {_LINE_TOKENS}
 SELECT token AS chatkeywords, count(*) AS occurance
@@ -51,7 +57,8 @@ STREAM_STOP_LIST_REFRESH = f"""
 WITH {_LINE_TOKENS},
 dated_tokens AS (
     SELECT *,
-           (SELECT max(saved_at) FROM stop_word_versions WHERE saved_at < batch_start + INTERVAL 50 SECONDS) AS in_force
+           (SELECT max(saved_at) FROM stop_word_versions
+            WHERE saved_at < batch_start + INTERVAL 50 SECONDS) AS in_force
     FROM line_tokens
 )
 SELECT batch_start, token AS chatkeywords, count(*) AS occurance
@@ -101,7 +108,7 @@ SELECT window_start, keyword, count(*) AS occurance FROM windowed GROUP BY ALL H
 """
 
 STREAM_CHAT_SESSIONS = f"""
-WITH {_DATED_MESSAGES},
+WITH {DATED_MESSAGES},
 marked AS (
     SELECT *, sent_at > lag(sent_at) OVER (PARTITION BY chat_id ORDER BY sent_at) + INTERVAL 30 MINUTES AS after_gap
     FROM dated
@@ -113,16 +120,7 @@ FROM numbered
 GROUP BY chat_id, gaps
 """
 
-STREAM_REPLY_WAIT = f"""
-WITH {_DATED_MESSAGES}
-SELECT c.message_id, c.chat_id, c.sent_at, min(a.sent_at) AS replied_at,
-       (epoch_us(min(a.sent_at)) - epoch_us(c.sent_at)) / 1e6 AS wait_seconds
-FROM dated c
-LEFT JOIN dated a
-       ON a.chat_id = c.chat_id AND a.chat_type = 'a' AND a.sent_at BETWEEN c.sent_at AND c.sent_at + INTERVAL 10 MINUTES
-WHERE c.chat_type = 'c'
-GROUP BY c.message_id, c.chat_id, c.sent_at
-"""
+STREAM_REPLY_WAIT = f"WITH {REPLY_WAITS} SELECT * FROM reply_waits"
 
 STREAM_AGE_REPORT = f"""
 WITH {JOINED_RECORDS}

@@ -2,46 +2,61 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermill.plans.enrichment.age_reports import AGE_TOTALS, REPORT_KEY, age_totals, numbered_report
+from covermill.plans.enrichment.age_reports import AGE_TOTALS, REPORT_KEY, REPORT_SCHEMA, age_totals, numbered_report
 from covermill.plans.extracts.feeds import accepted_records, check_feeds, rejected_lines
 from covermill.plans.extracts.recovery import QUARANTINE_SCHEMA
 from covermill.schemas import EXTRACT_RECORD
 from covermill.sinks.files import replace_folder
 from covermill.sources.lines import with_line_ids
-from covermill.sources.tables import read_folder
+from covermill.sources.tables import read_folder, read_if_written
 from covermill.streaming.job import StreamJob
-from covermill.streaming.logs import BatchLog, read_if_written
+from covermill.streaming.logs import BatchLog
 from covermill.workspace import cached
 
 
+@dataclass(frozen=True)
 class ExtractLoad(StreamJob):
-    """Load one feed's files as they arrive, each exactly once, into typed records and a quarantine.
+    """Load one feed's files as they arrive, each exactly once, into ``records`` and ``quarantine``.
 
-    A file's header is looked for in its micro-batch, so the stream must bring whole files. A stream of
-    text files always does.
+    All feeds share these two tables under ``output``. A file's header is looked for in its micro-batch,
+    so the stream must bring whole files, as ``stream_lines`` does.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, feed: int):
-        super().__init__(spark, f"{folder}/feed{feed}")
-        self.feed = feed
+    output: str
+    feed: int
+
+    fixed_fields = ("feed",)
+
+    @classmethod
+    def into(cls, spark: SparkSession, output: str, feed: int) -> ExtractLoad:
+        """The job for one feed, with its progress beside the shared tables."""
+        return cls(spark, f"{output}/feed{feed}", output, feed)
+
+    @property
+    def quarantine(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.output}/quarantine", QUARANTINE_SCHEMA, writer=f"feed{self.feed}")
+
+    @property
+    def _records(self) -> BatchLog:
         schema = f"feed int, file_name string, line_id bigint, {EXTRACT_RECORD.toDDL()}"
-        self._records = BatchLog(spark, f"{folder}/records", schema, writer=f"feed{feed}")
-        self.quarantine = BatchLog(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, writer=f"feed{feed}")
+        return BatchLog(self.spark, f"{self.output}/records", schema, writer=f"feed{self.feed}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        checked = check_feeds({self.feed: with_line_ids(batch)})
-        with cached(checked.drop("first_line")) as checked:
+        with cached(check_feeds({self.feed: with_line_ids(batch)})) as checked:
             self._records.append(accepted_records(checked, "feed", "file_name", "line_id"), batch_id)
             self.quarantine.append(rejected_lines(checked), batch_id)
 
     def result(self) -> DataFrame:
-        """The records of all feeds that are loaded into this folder."""
+        """The records of all feeds that are loaded into this output."""
         return self._records.read()
 
 
+@dataclass(frozen=True)
 class LiveAgeReport(StreamJob):
     """Keep the numbered age report current as stored records stream in.
 
@@ -50,11 +65,8 @@ class LiveAgeReport(StreamJob):
     micro-batch finds the totals from before its first try.
     """
 
-    _REPORT_SCHEMA = "seq_num int, avgage double, countage bigint, statedesc string, protocal string, profession string"
-
-    def __init__(self, spark: SparkSession, folder: str, states: DataFrame, customers: DataFrame):
-        super().__init__(spark, folder)
-        self.states, self.customers = states, customers
+    states: DataFrame
+    customers: DataFrame
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("statecode", "custnum", "networkurl")
@@ -72,4 +84,4 @@ class LiveAgeReport(StreamJob):
         return f"{self.folder}/totals_{'odd' if batch_id % 2 else 'even'}"
 
     def result(self) -> DataFrame:
-        return read_if_written(self.spark, f"{self.folder}/report", self._REPORT_SCHEMA)
+        return read_if_written(self.spark, f"{self.folder}/report", REPORT_SCHEMA)

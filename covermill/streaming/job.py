@@ -2,27 +2,39 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from contextlib import ExitStack
+from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from covermill import filesystem
 from covermill.sinks.files import replace_partitions
-from covermill.streaming.logs import PeriodLog, read_if_written
+from covermill.sources.tables import read_if_written
+from covermill.streaming.logs import PeriodLog
+from covermill.workspace import scratch_scope
 
+log = logging.getLogger(__name__)
 
+
+@dataclass(frozen=True)
 class StreamJob(ABC):
     """A Structured Streaming query that keeps its progress and its outputs under one ``folder``.
 
     A job started on a folder that it has used before goes on with the files it has not yet read.
     """
 
-    output_mode = "append"
+    spark: SparkSession
+    folder: str
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+    output_mode: ClassVar[str] = "append"
+    # The fields that shape what is stored, and so must stay the same for the life of the folder.
+    fixed_fields: ClassVar[tuple[str, ...]] = ()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is declared on the stream itself."""
@@ -38,27 +50,32 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: int | None = None) -> StreamingQuery:
         """Look for new files ``every`` so many seconds until stopped, or else stop once all are read."""
+        self._claim_folder()
         trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.foreachBatch(self.process).start(checkpointLocation=f"{self.folder}/checkpoint")
+        return writer.foreachBatch(self._run_batch).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Read the files that are waiting, stop, and return the :meth:`result`."""
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.process(batch, batch_id)
+        log.info("%s applied micro-batch %d", type(self).__name__, batch_id)
 
-def run_jobs(runs: Iterable[tuple[StreamJob, DataFrame]], every: int | None = None) -> None:
-    """Run jobs on their streams side by side until all have ended. If one fails, the others are stopped."""
-    with ExitStack() as cleanup:
-        running = []
-        for job, stream in runs:
-            running.append(job.start(stream, every))
-            cleanup.callback(running[-1].stop)
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    def _claim_folder(self) -> None:
+        note = f"{self.folder}/job.json"
+        own = json.dumps({"job": type(self).__name__} | {name: getattr(self, name) for name in self.fixed_fields})
+        found = filesystem.read_note(self.spark, note)
+        if found is None:
+            filesystem.write_note(self.spark, note, own)
+        elif found != own:
+            raise ValueError(f"{self.folder} was filled by {found} and cannot be continued by {own}")
 
 
+@dataclass(frozen=True)
 class PeriodJob(StreamJob):
     """A job whose result for one period of time depends only on the rows that bear on that period.
 
@@ -68,21 +85,32 @@ class PeriodJob(StreamJob):
     """
 
     # DDL of the contributions and of the results, both without ``period``.
-    log_schema: str
-    result_schema: str
+    log_schema: ClassVar[str]
+    result_schema: ClassVar[str]
 
-    @abstractmethod
     def contribute(self, batch: DataFrame) -> DataFrame:
         """Reduce a micro-batch to what must be remembered of it, for each ``period``."""
+        return batch
 
     @abstractmethod
     def summarize(self, contributions: DataFrame) -> DataFrame:
         """The result rows, with their ``period``, from all contributions to some periods."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        log = PeriodLog(self.spark, f"{self.folder}/contributions", self.log_schema)
-        if periods := log.append(self.contribute(batch), batch_id):
-            replace_partitions(self.summarize(log.read(periods)), f"{self.folder}/results", "period", periods)
+        contributions = PeriodLog(self.spark, f"{self.folder}/contributions", self.log_schema)
+        if periods := contributions.append(self.contribute(batch), batch_id):
+            replace_partitions(self.summarize(contributions.read(periods)), f"{self.folder}/results", "period", periods)
 
     def result(self) -> DataFrame:
         return read_if_written(self.spark, f"{self.folder}/results", self.result_schema).drop("period")
+
+
+def run_jobs(runs: Iterable[tuple[StreamJob, DataFrame]], every: int | None = None) -> None:
+    """Run jobs on their streams side by side until all have ended. If one fails, the others are stopped."""
+    with ExitStack() as cleanup:
+        running = []
+        for job, stream in runs:
+            running.append(job.start(stream, every))
+            cleanup.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]

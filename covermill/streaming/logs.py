@@ -13,16 +13,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from covermill import filesystem
-from covermill.formats import PARQUET, FileFormat
-from covermill.sinks.files import overwrite_partitions
-from covermill.sources.tables import read_folder
-
-
-def read_if_written(spark: SparkSession, path: str, schema: str, file_format: FileFormat = PARQUET) -> DataFrame:
-    """A folder's rows, or none if the stream has not written it yet."""
-    if filesystem.exists(spark, path):
-        return read_folder(spark, path, schema, file_format)
-    return spark.read.schema(schema).parquet()
+from covermill.sinks.files import overwrite_partitions, replace_partitioned_folder
+from covermill.sources.tables import read_if_written, read_partitions
 
 
 @dataclass(frozen=True)
@@ -35,9 +27,11 @@ class BatchLog:
     writer: str = "main"
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch's rows."""
         rows.write.mode("overwrite").parquet(f"{self.path}/micro_batch={self.writer}-{batch_id}")
 
     def read(self) -> DataFrame:
+        """The rows of all micro-batches and writers."""
         return read_if_written(self.spark, self.path, self.schema).drop("micro_batch")
 
 
@@ -55,16 +49,22 @@ class PeriodLog:
     def append(self, rows: DataFrame, batch_id: int) -> list[int]:
         """Add a micro-batch's rows, which have a ``period``, and return the periods that got any."""
         observation = Observation()
-        filed = rows.withColumn("micro_batch", F.lit(batch_id)).observe(observation, F.expr("collect_set(period) AS seen"))
-        overwrite_partitions(filed, self.path, "period", "micro_batch")
-        return sorted(observation.get["seen"])
+        observed = rows.observe(observation, F.expr("collect_set(period) AS periods"))
+        overwrite_partitions(observed.withColumn("micro_batch", F.lit(batch_id)), self.path, "period", "micro_batch")
+        return sorted(observation.get["periods"])
+
+    def start_over(self, rows: DataFrame, batch_id: int) -> None:
+        """Replace all that the log holds with a micro-batch's rows."""
+        replace_partitioned_folder(rows.withColumn("micro_batch", F.lit(batch_id)), self.path, "period", "micro_batch")
+
+    def periods(self) -> list[int]:
+        """The periods that have rows."""
+        names = filesystem.list_names(self.spark, self.path)
+        return sorted(int(name.removeprefix("period=")) for name in names if name.startswith("period="))
 
     def read(self, periods: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given periods, or of all, with ``period`` and ``micro_batch``."""
         schema = f"{self.schema}, period bigint, micro_batch bigint"
         if periods is None:
             return read_if_written(self.spark, self.path, schema)
-        folders = [f"{self.path}/period={period}" for period in periods]
-        written = [folder for folder in folders if filesystem.exists(self.spark, folder)]
-        reader = self.spark.read.schema(schema)
-        return reader.option("basePath", self.path).parquet(*written) if written else reader.parquet()
+        return read_partitions(self.spark, self.path, schema, "period", periods)

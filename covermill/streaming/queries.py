@@ -1,7 +1,8 @@
 """Named queries that run a streaming job over a stored table and return its final result.
 
-Each takes the folder of stored tables. Those with ``instalments`` stop the job after each part of the
-table and start it again from its checkpoint.
+Each takes the folder of stored tables. Given the ``output`` of an earlier run, a query resumes with the
+table's new files; by default it starts afresh in the shared folder. Those with ``instalments`` stop the
+job after each part of the table and start it again from its checkpoint.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covermill.functions.times import DAY
 from covermill.plans.extracts.feeds import archived_feeds, read_feeds
 from covermill.schemas import BY_CUSTOMER
 from covermill.session import run_together
@@ -20,95 +22,143 @@ from covermill.streaming.chat_lines import ChatIntake, ChatTokens, KeywordTotals
 from covermill.streaming.chat_messages import ChatSessions, ReplyWaits, SlidingKeywords, UniqueMessages
 from covermill.streaming.insurance import ExtractLoad, LiveAgeReport
 from covermill.streaming.replay import replay
-from covermill.workspace import new_folder, unique_name
+from covermill.workspace import new_folder
 
 
-def chat_keywords_latest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the live chat job and return the keywords it leaves published: those of the last batch."""
-    folder, table = new_folder(spark, "live_chat"), unique_name("chat_tokens")
+def chat_keywords_latest_batch(
+    spark: SparkSession, tables_dir: str, output: str | None = None, table: str = "latest_batch_tokens"
+) -> DataFrame:
+    """Run the live chat job and return the keywords it leaves published: those of the last batch.
+
+    One row per token that is no stop word and occurs more than once in the last 50-second interval
+    that brought a valid line. That batch's tokens are left in the catalog ``table``.
+    """
+    folder = output or new_folder(spark, "live_chat")
     job = LatestBatchKeywords(spark, folder, table_path(tables_dir, "stop_words"), table)
     return job.catch_up(stream_table(spark, tables_dir, "chat_lines"))
 
 
-def chat_keywords_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep the repeated keywords of every 50-second batch side by side."""
-    job = KeywordsPerBatch(spark, new_folder(spark, "batch_keywords"), table_path(tables_dir, "stop_words"))
+def chat_keywords_per_batch(
+    spark: SparkSession, tables_dir: str, output: str | None = None, speaker: str | None = None
+) -> DataFrame:
+    """Keep the repeated keywords of every 50-second batch side by side.
+
+    One row per batch and keyword. Unlike in the live job, no batch replaces another.
+    """
+    folder = output or new_folder(spark, "batch_keywords")
+    job = KeywordsPerBatch(spark, folder, table_path(tables_dir, "stop_words"), speaker)
     return job.catch_up(stream_table(spark, tables_dir, "chat_lines"))
 
 
-def stream_customer_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep the repeated keywords of every batch, from the customers' lines alone."""
-    folder, stop_words = new_folder(spark, "customer_keywords"), table_path(tables_dir, "stop_words")
-    job = KeywordsPerBatch(spark, folder, stop_words, speaker=BY_CUSTOMER)
-    return job.catch_up(stream_table(spark, tables_dir, "chat_lines"))
+def stream_customer_keywords(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the repeated keywords of every batch, from the customers' lines alone.
+
+    One row per batch and keyword. Leaving the agents out keeps their stock phrases from drowning the rest.
+    """
+    return chat_keywords_per_batch(spark, tables_dir, output, speaker=BY_CUSTOMER)
 
 
-def stream_stop_list_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep the repeated keywords of every batch, each under the stop list as last saved by then."""
-    folder, versions = new_folder(spark, "batch_keywords"), table_path(tables_dir, "stop_word_versions")
-    return KeywordsPerBatchAsSaved(spark, folder, versions).catch_up(stream_table(spark, tables_dir, "chat_lines"))
+def stream_stop_list_refresh(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the repeated keywords of every batch, each under the stop list as last saved by then.
+
+    One row per batch and keyword. A batch that ends before the first save has no stop words.
+    """
+    folder = output or new_folder(spark, "batch_keywords")
+    job = KeywordsPerBatchAsSaved(spark, folder, table_path(tables_dir, "stop_word_versions"))
+    return job.catch_up(stream_table(spark, tables_dir, "chat_lines"))
 
 
-def stream_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count the files, lines, rejects and tokens of every chat batch."""
-    job = BatchAudit(spark, new_folder(spark, "batch_audit"), table_path(tables_dir, "stop_words"))
+def stream_batch_audit(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Count the files, lines, rejects and tokens of every chat batch.
+
+    One row per 50-second interval in which any line arrived.
+    """
+    job = BatchAudit(spark, output or new_folder(spark, "batch_audit"), table_path(tables_dir, "stop_words"))
     return job.catch_up(stream_table(spark, tables_dir, "chat_lines"))
 
 
 def chat_keyword_totals_restart(spark: SparkSession, tables_dir: str, instalments: int = 2) -> DataFrame:
-    """Count keywords over the whole chat stream, across stops and restarts."""
+    """Count keywords over the whole chat stream, across stops and restarts.
+
+    One row per keyword that occurs more than once in all, even if never twice in one batch.
+    """
     job = KeywordTotals(spark, new_folder(spark, "keyword_totals"), table_path(tables_dir, "stop_words"))
-    return replay(job, read_table(spark, tables_dir, "chat_lines"), instalments, keep_together="file_name")
+    return replay(job, read_table(spark, tables_dir, "chat_lines").select("raw_line"), instalments)
 
 
-def stream_chat_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Take in the chat lines and return the malformed ones that were set aside."""
-    job = ChatIntake(spark, new_folder(spark, "chat_intake"))
+def stream_chat_quarantine(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Take in the chat lines and return the malformed ones that were set aside.
+
+    One row per line with too few fields (``bad_arity``) or an id that is no integer (``bad_type``).
+    """
+    job = ChatIntake(spark, output or new_folder(spark, "chat_intake"))
     job.start(stream_table(spark, tables_dir, "chat_lines")).awaitTermination()
     return job.quarantine.read()
 
 
-def stream_chat_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Collect all tokens of the chat stream that are no stop words."""
-    job = ChatTokens(spark, new_folder(spark, "chat_tokens"), table_path(tables_dir, "stop_words"))
+def stream_chat_tokens(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Collect all tokens of the chat stream that are no stop words.
+
+    One row per token, with its line and its place in that line before stop words were removed.
+    """
+    job = ChatTokens(spark, output or new_folder(spark, "chat_tokens"), table_path(tables_dir, "stop_words"))
     return job.catch_up(stream_table(spark, tables_dir, "chat_lines")).drop("file_name")
 
 
 def stream_chat_dedup(spark: SparkSession, tables_dir: str, instalments: int = 2) -> DataFrame:
-    """Store every chat message once, also when its copy comes after a restart."""
-    job = UniqueMessages(spark, new_folder(spark, "unique_messages"))
+    """Store every chat message once, also when its copy comes after a restart.
+
+    One row per ``message_id``, unchanged.
+    """
+    job = UniqueMessages(spark, new_folder(spark, "unique_messages"), period_seconds=DAY)
     return replay(job, read_table(spark, tables_dir, "chat_messages"), instalments)
 
 
-def stream_sliding_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count the repeated keywords of the past hour, every quarter of an hour."""
-    job = SlidingKeywords(spark, new_folder(spark, "sliding_keywords"), table_path(tables_dir, "stop_words"))
+def stream_sliding_keywords(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Count the repeated keywords of the past hour, every quarter of an hour.
+
+    One row per window of sending time and keyword. A late message updates the windows it belongs to.
+    """
+    folder = output or new_folder(spark, "sliding_keywords")
+    job = SlidingKeywords(spark, folder, table_path(tables_dir, "stop_words"), period_seconds=DAY)
     return job.catch_up(stream_table(spark, tables_dir, "chat_messages"))
 
 
-def stream_chat_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cut each conversation into sessions wherever it falls silent for over half an hour."""
-    job = ChatSessions(spark, new_folder(spark, "chat_sessions"))
+def stream_chat_sessions(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Cut each conversation into sessions wherever it falls silent for over half an hour.
+
+    One row per session, open ones included, with its first and last time and its different messages.
+    """
+    job = ChatSessions(spark, output or new_folder(spark, "chat_sessions"), period_seconds=DAY)
     return job.catch_up(stream_table(spark, tables_dir, "chat_messages"))
 
 
-def stream_reply_wait(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show how long each customer message waited for an agent, if one answered within ten minutes."""
-    job = ReplyWaits(spark, new_folder(spark, "reply_waits"))
+def stream_reply_wait(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Show how long each customer message waited for an agent, if one answered within ten minutes.
+
+    One row per customer message with a time; the reply and the wait are null for an unanswered one.
+    """
+    job = ReplyWaits(spark, output or new_folder(spark, "reply_waits"), period_seconds=DAY)
     return job.catch_up(stream_table(spark, tables_dir, "chat_messages"))
 
 
-def stream_age_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep the numbered age report current while the stored records stream in."""
+def stream_age_report(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the numbered age report current while the stored records stream in.
+
+    One row per state, protocol and profession, over all records read so far.
+    """
     states, customers = read_table(spark, tables_dir, "state_names"), read_table(spark, tables_dir, "policyholders")
-    job = LiveAgeReport(spark, new_folder(spark, "live_age_report"), states, customers)
+    job = LiveAgeReport(spark, output or new_folder(spark, "live_age_report"), states, customers)
     return job.catch_up(stream_table(spark, tables_dir, "insurance_records"))
 
 
 def extract_incremental_load(spark: SparkSession, tables_dir: str, instalments: int = 2) -> DataFrame:
-    """Load the files of both feeds into one table as they arrive, and count its records per file and date."""
-    folder = new_folder(spark, "extract_load")
+    """Load the files of both feeds into one table as they arrive, each file exactly once.
+
+    One row per feed, file and business date, with the number of records that the table holds for it.
+    """
+    output = new_folder(spark, "extract_load")
     feeds = read_feeds(spark, archived_feeds(tables_dir))
-    jobs = [ExtractLoad(spark, folder, number) for number in feeds]
+    jobs = [ExtractLoad.into(spark, output, number) for number in feeds]
     run_together(spark, *(partial(replay, job, feeds[job.feed], instalments, "file_name") for job in jobs))
     return jobs[0].result().groupBy("feed", "file_name", "businessdate").agg(F.count("*").alias("records"))

@@ -7,33 +7,29 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covermill import filesystem
 from covermill.sinks.files import replace_partitioned_folder
-from covermill.sources.tables import stream_parquet
+from covermill.sources.tables import stream_files
 from covermill.streaming.job import StreamJob
-from covermill.workspace import scratch_folder
+from covermill.workspace import scratch_folder, scratch_scope
 
 
 def release_in_instalments(archive: DataFrame, count: int, keep_together: str | None = None) -> Iterator[DataFrame]:
     """Yield a stream of the archive's unchanged rows ``count`` times, each time with more files to read.
 
-    Rows with one value of ``keep_together``, such as the lines of a file, are released at once.
+    Rows with one value of ``keep_together``, such as the lines of a file, share a micro-batch.
     """
     spark = archive.sparkSession
     folder = scratch_folder(spark)
     dealer = F.xxhash64(keep_together) if keep_together else F.monotonically_increasing_id()
-    replace_partitioned_folder(archive.withColumn("part", F.pmod(dealer, count)), f"{folder}/waiting", "part")
+    replace_partitioned_folder(archive.withColumn("part", F.pmod(dealer, count)), f"{folder.location}/waiting", "part")
     for part in range(count):
-        waiting, released = f"{folder}/waiting/part={part}", f"{folder}/released_{part}"
-        if filesystem.exists(spark, waiting):
-            filesystem.move(spark, waiting, released)
-        else:
-            filesystem.make_folder(spark, released)
-        yield stream_parquet(spark, f"{folder}/released_*", archive.schema)
+        folder.rename(f"waiting/part={part}", f"released_{part}")
+        yield stream_files(spark, f"{folder.location}/released_*", archive.schema, at_once=bool(keep_together))
 
 
 def replay(job: StreamJob, archive: DataFrame, instalments: int = 2, keep_together: str | None = None) -> DataFrame:
-    """Run a job over a whole archive, stopping it after each instalment, and return its result."""
-    for stream in release_in_instalments(archive, instalments, keep_together):
-        job.start(stream).awaitTermination()
+    """Run a new job over a whole archive, stopping it after each instalment, and return its result."""
+    with scratch_scope():
+        for stream in release_in_instalments(archive, instalments, keep_together):
+            job.start(stream).awaitTermination()
     return job.result()

@@ -5,16 +5,19 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from covermill import filesystem
+from covermill.filesystem import TemporaryFolder
 from covermill.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_current_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors see. Only a local session may fall back on a temporary folder."""
@@ -30,26 +33,38 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def unique_name(label: str) -> str:
-    """A name for a folder or table that no other run uses."""
+    """A name that no other run uses."""
     return f"{label}_{uuid.uuid4().hex[:16]}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A fresh location in the shared folder for the outputs of one run."""
+    """A fresh location in the shared folder, for the outputs of a run that was not told where to write."""
     return f"{shared_folder(spark)}/covermill/{unique_name(label)}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A fresh folder in the shared folder that lasts until the application ends."""
-    folder = new_folder(spark, "scratch")
-    filesystem.make_temporary_folder(spark, folder)
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A fresh folder in the shared folder. It lasts as long as the :func:`scratch_scope`, or the application."""
+    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/covermill")
+    if scope := _current_scope.get():
+        scope.callback(folder.remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made in a block when it ends, so that a long-lived job piles up none.
+
+    DataFrames built inside the block must not be used after it.
+    """
+    with ExitStack() as scope:
+        scope.callback(_current_scope.reset, _current_scope.set(scope))
+        yield
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table, which has no lineage and a known size."""
     spark = df.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{scratch_folder(spark).location}/rows"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
