@@ -27,7 +27,10 @@ def frequent_items(df: DataFrame, item: Column | str, min_share: float, max_erro
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(item, {counters}) AS sketch"), F.expr("count(*) AS seen"))
     )
-    merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(seen) AS total")
+    # Without a grouping key, a task with no rows would send an untyped sketch that Spark cannot serialize.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(seen) AS total")
+    )
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates}))", "total")
         .toDF("item", "estimate", "total")

@@ -78,7 +78,7 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap: int, counters: Seque
     )
 
 
-def sessionize(events: DataFrame, keys: Sequence[str], time: str, gap: int, **counters: Column) -> DataFrame:
+def sessionize(events: DataFrame, keys: Sequence[str], time: str, gap: int, /, **counters: Column) -> DataFrame:
     """Group each key's events into sessions that end after more than ``gap`` seconds of silence.
 
     Returns the keys, ``started_at``, ``ended_at`` and the ``counters``, which are additive aggregates.

@@ -31,22 +31,20 @@ FROM insurance_records
 QUALIFY row_number() OVER (PARTITION BY {TEN_FIELDS} ORDER BY loaded_at, record_id) = 1
 """
 
-NULL_DROP_AUDIT = """
-WITH flags AS (
-    SELECT record_id, COLUMNS(* EXCLUDE (record_id, dentalonlyplan, loaded_at)) IS NULL FROM insurance_records
-),
-cells AS (
-    SELECT *, sum(missing::INTEGER) OVER (PARTITION BY record_id) AS missing_in_record
-    FROM (UNPIVOT flags ON COLUMNS(* EXCLUDE (record_id)) INTO NAME field_name VALUE missing)
-)
-SELECT field_name,
-       count(*) FILTER (missing) AS null_records,
-       count(*) FILTER (missing AND missing_in_record = 1) AS sole_cause,
+_REQUIRED_FIELDS = TEN_FIELDS.removesuffix(", dentalonlyplan").split(", ")
+_NULLS_IN_RECORD = " + ".join(f"({name} IS NULL)::INTEGER" for name in _REQUIRED_FIELDS)
+
+NULL_DROP_AUDIT = "UNION ALL".join(
+    f"""
+SELECT '{name}' AS field_name,
+       count(*) FILTER ({name} IS NULL) AS null_records,
+       count(*) FILTER ({name} IS NULL AND {_NULLS_IN_RECORD} = 1) AS sole_cause,
        count(*) AS records_before,
-       count(*) FILTER (missing_in_record = 0) AS records_after
-FROM cells
-GROUP BY field_name
+       count(*) FILTER ({_NULLS_IN_RECORD} = 0) AS records_after
+FROM insurance_records
 """
+    for name in _REQUIRED_FIELDS
+)
 
 LATE_RECORD_AUDIT = """
 WITH delays AS (

@@ -18,20 +18,24 @@ CLEAN_NETWORK_NAME = "regexp_replace(networkname, '[^A-Za-z0-9 ]', '', 'g')"
 
 
 def as_integer(text: str) -> str:
+    """SQL for a text as a 32-bit integer, or null."""
     return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END"
 
 
 def as_year_first_date(text: str) -> str:
+    """SQL for a text in the form yyyy-M-d as a date, or null."""
     shaped = f"regexp_full_match({text}, '[0-9]{{4}}-[0-9][0-9]?-[0-9][0-9]?') AND {text} NOT LIKE '0000%'"
     return f"CASE WHEN {shaped} THEN TRY_CAST({text} AS DATE) END"
 
 
 def as_day_first_date(text: str) -> str:
+    """SQL for a text in the form dd-MM-yyyy as a date, or null."""
     shaped = f"regexp_full_match({text}, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') AND {text} NOT LIKE '%0000'"
     return f"CASE WHEN {shaped} THEN try_strptime({text}, '%d-%m-%Y')::DATE END"
 
 
 def text_fields_of(cells: str) -> str:
+    """SQL for the seven text fields of a record, taken from the list of its cells."""
     return ", ".join(f"{cells}[{place}] AS {name}" for place, name in enumerate(TEXT_FIELDS.split(", "), start=4))
 
 

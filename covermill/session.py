@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -56,6 +57,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def size_setting(spark: SparkSession, key: str) -> int | None:
+    """The bytes named by a setting such as ``500``, ``64m`` or ``2GB``, or None if it is unset."""
+    text = spark.conf.get(key, None)
+    if text is None:
+        return None
+    if not (size := re.fullmatch(r"(-?[0-9]+)([kmgt]?)b?", text.strip().lower())):
+        raise ValueError(f"{key} must be a size such as 64m, not {text!r}")
+    return int(size[1]) * 1024 ** ["", "k", "m", "g", "t"].index(size[2])
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last tasks overlap the next one's first.
 

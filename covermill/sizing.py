@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermill.session import shuffle_partitions
+from covermill.session import shuffle_partitions, size_setting
 from covermill.workspace import materialize, materialize_and_measure
 
-# Overrides the size in bytes up to which a table counts as small.
+# Overrides the size, such as "64m", up to which a table counts as small.
 BROADCAST_LIMIT_SETTING = "spark.covermill.broadcastLimit"
 
+_DEFAULT_THRESHOLD_BYTES = 10 * 1024 * 1024
 _ALWAYS_SMALL_BYTES = 64 * 1024
 # The limit is meant for compressed files; unpacked rows may be this many times larger.
 _UNPACKING_ALLOWANCE = 4
@@ -22,10 +23,11 @@ _HASH_TABLE_BYTES = 32 * 1024 * 1024
 
 def broadcast_limit(spark: SparkSession) -> int:
     """Spark's own broadcast threshold, but enough for a list of a few kilobytes, unless overridden."""
-    override = spark.conf.get(BROADCAST_LIMIT_SETTING, None)
+    override = size_setting(spark, BROADCAST_LIMIT_SETTING)
     if override is not None:
-        return int(override)
-    return max(spark._jconf.autoBroadcastJoinThreshold(), _ALWAYS_SMALL_BYTES)
+        return override
+    threshold = size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+    return _DEFAULT_THRESHOLD_BYTES if threshold is None else max(threshold, _ALWAYS_SMALL_BYTES)
 
 
 def estimated_bytes(df: DataFrame) -> int:

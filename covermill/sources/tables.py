@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from covermill import filesystem
 from covermill.formats import PARQUET, FileFormat
 from covermill.schemas import TABLES
+from covermill.session import size_setting
 
 # Cuts a backlog of files into micro-batches of about this size, such as "200g". Unset, it is read at once.
 MICRO_BATCH_SIZE_SETTING = "spark.covermill.microBatchSize"
@@ -64,7 +65,7 @@ def stream_files(
         folder, _, name = location.rpartition("/")
         location = f"{folder or '.'}/{{{name}}}"
     reader = spark.readStream.option("maxFileAge", _ANY_AGE)
-    if not at_once and (size := spark.conf.get(MICRO_BATCH_SIZE_SETTING, None)):
+    if not at_once and (size := size_setting(spark, MICRO_BATCH_SIZE_SETTING)):
         reader = reader.option("maxBytesPerTrigger", size)
     return reader.load(location, source, schema)
 

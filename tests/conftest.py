@@ -2,9 +2,10 @@ from __future__ import annotations
 
 import pytest
 
-from covermill.operators.joins import BROADCAST_LIMIT_SETTING
 from covermill.session import build_session
-from tests.helpers import session_settings
+from tests.awkward_tables import awkward_rows
+from tests.deliveries import write_delivery
+from tests.helpers import NOTHING_IS_SMALL, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -12,10 +13,13 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "covermill tests",
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
+            # On tiny inputs the JVM's optimizing compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": (
+                f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={folder}/derby.log"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -29,5 +33,39 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def nothing_is_small(spark):
     """Make every operator take the path that it takes for tables too large to broadcast."""
-    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, NOTHING_IS_SMALL):
         yield
+
+
+@pytest.fixture(params=["small", "large"])
+def any_size(request, spark):
+    """Run a test once on the paths for small tables and once on those for large ones."""
+    with session_settings(spark, NOTHING_IS_SMALL if request.param == "large" else {}):
+        yield
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    """Keep Spark from merging small partitions, so that a test can see how rows were spread."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def delivery(tmp_path):
+    return write_delivery(tmp_path / "inbox")
+
+
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "output")

@@ -1,11 +1,11 @@
-"""Build small inputs, and compare results with DuckDB."""
+"""Build small inputs, and compare results with expected rows or with DuckDB."""
 
 from __future__ import annotations
 
-import importlib
+import importlib.util
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -13,15 +13,21 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from covermill.named_queries import Query
-from covermill.schemas import LINES, TABLES
+from covermill.schemas import LINES, STORED_RECORD, TABLES
+from covermill.sinks.database import Database
+from covermill.sizing import BROADCAST_LIMIT_SETTING
 
 ARRIVAL = datetime(2019, 10, 2, 9, 0)
 
+NOTHING_IS_SMALL = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def sample_tables(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
@@ -36,6 +42,12 @@ def frame(spark: SparkSession, schema: StructType | str, values: Iterable[Sequen
     return spark.createDataFrame(arrow_table(schema, values), schema)
 
 
+def record(record_id: int, **fields: object) -> tuple:
+    """A stored record; the fields not given are null."""
+    values = {"record_id": record_id, "loaded_at": ARRIVAL, **fields}
+    return tuple(values.get(name) for name in STORED_RECORD.fieldNames())
+
+
 def line_rows(files: Mapping[str, Sequence[str]], arrivals: Mapping[str, datetime] | None = None) -> list[tuple]:
     lines = [(name, (arrivals or {}).get(name, ARRIVAL), line) for name, content in files.items() for line in content]
     return [(number, *line) for number, line in enumerate(lines, start=1)]
@@ -45,11 +57,18 @@ def lines_frame(spark: SparkSession, files: Mapping[str, Sequence[str]], **arriv
     return frame(spark, LINES, line_rows(files, arrivals))
 
 
+def write_parquet(path: Path, schema: StructType, values: Iterable[Sequence]) -> str:
+    """Put a Parquet file in place at once."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(arrow_table(schema, values), hidden)
+    return str(hidden.replace(path))
+
+
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write all stored tables; those not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
     for name, schema in TABLES.items():
-        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+        write_parquet(folder / f"{name}.parquet", schema, tables.get(name, []))
     return str(folder)
 
 
@@ -60,12 +79,32 @@ def deliver(path: Path, lines: Iterable[str], arrived_at: datetime = ARRIVAL) ->
     hidden.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
     moment = arrived_at.replace(tzinfo=timezone.utc).timestamp()
     os.utime(hidden, (moment, moment))
-    hidden.replace(path)
-    return str(path)
+    return str(hidden.replace(path))
+
+
+def embedded_database() -> Database:
+    """A database in this process's memory; it opens no port."""
+    return Database("jdbc:derby:memory:tests;create=true")
+
+
+def failing_once(df: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has passed all its rows on."""
 
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("this attempt is meant to fail")
 
-def _sort_key(row: tuple) -> str:
-    return repr([f"{value:.6g}" if isinstance(value, float) else value for value in row])
+    return df.mapInArrow(pass_on, df.schema)
+
+
+def data_files(folder: Path | str) -> list[Path]:
+    """The files that Spark wrote under a folder, without markers and checksums."""
+    return sorted(Path(folder).rglob("part-*"))
+
+
+def _sort_key(row: tuple) -> tuple:
+    return repr([value for value in row if not isinstance(value, float)]), [v for v in row if isinstance(v, float)]
 
 
 def in_any_order(values: Iterable[Sequence]) -> list[tuple]:
@@ -96,6 +135,14 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
 
 
+def assert_maps(
+    spark: SparkSession, function: Callable[[Column], Column], expected: Mapping, input_type: str = "string"
+) -> None:
+    """A column function turns each key of ``expected`` into its value."""
+    inputs = frame(spark, f"value {input_type}", [(value,) for value in expected])
+    assert dict(rows(inputs.select("value", function(F.col("value")).alias("result")))) == expected
+
+
 def run_sql(sql: str, tables_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
@@ -103,6 +150,10 @@ def run_sql(sql: str, tables_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def sql_rows(sql: str, tables_dir: str) -> list[tuple]:
+    return _arrow_rows(run_sql(sql, tables_dir))
+
+
 def equivalent_sql(query: Query) -> str | None:
     """The SQL that stands beside a named query, if its result can be stated exactly."""
     module = f"{query.__module__.rpartition('.')[0]}.equivalent_sql"
@@ -115,17 +166,24 @@ def _column_types(schema: pa.Schema) -> list[tuple[str, pa.DataType]]:
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in schema]
 
 
-def assert_matches_sql(df: DataFrame, sql: str, tables_dir: str) -> None:
-    """Same column names, column types and rows."""
+def assert_matches_sql(df: DataFrame, sql: str, tables_dir: str) -> int:
+    """Same column names, column types and rows. Returns the number of rows."""
     expected = run_sql(sql, tables_dir)
-    assert _column_types(to_arrow_schema(df.schema)) == _column_types(expected.schema)
+    found_types, expected_types = _column_types(to_arrow_schema(df.schema)), _column_types(expected.schema)
+    assert found_types == expected_types, f"found {found_types}, expected {expected_types}"
     assert_rows(df, _arrow_rows(expected))
+    return expected.num_rows
 
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_partition_share(df: DataFrame) -> float:
+    sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]):
     before = {key: spark.conf.get(key, None) for key in settings}
