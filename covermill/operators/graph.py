@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covermill.operators.joins import find_hot_keys, lookup_join, salted_join
+from covermill.operators.joins import lookup_join, salted_join
+from covermill.operators.skew import HotKeys
 from covermill.session import run_together
 from covermill.sizing import weigh
 from covermill.workspace import checkpoint, materialize, materialize_and_measure
@@ -65,7 +66,7 @@ def weighted_pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0
     # Links are symmetric, so what arrives at a node also gives its own neighbour count and strength.
     degrees = [F.count("*").alias("neighbours"), F.sum("weight").alias("strength")]
     nodes, hubs = run_together(
-        edges.sparkSession, lambda: weigh(links.groupBy("node").agg(*degrees)), lambda: find_hot_keys(links, ["node"])
+        edges.sparkSession, lambda: weigh(links.groupBy("node").agg(*degrees)), lambda: HotKeys.find(links, ["node"])
     )
 
     even_share = 1 / max(nodes.row_count, 1)
@@ -74,6 +75,6 @@ def weighted_pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
-        offers = salted_join(links, scores.hint(nodes.shuffle_join_hint), ["node"], hubs, spread=F.hash("neighbour"))
+        offers = salted_join(links, scores.hint(nodes.shuffle_join_hint), hubs, spread=F.hash("neighbour"))
         scores = offers.groupBy(F.col("neighbour").alias("node")).agg(*degrees, next_score.alias("score"))
     return scores.select("node", "neighbours", "score")

@@ -7,73 +7,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covermill.operators.sketches import frequent_items
-from covermill.session import run_together, shuffle_partitions
+from covermill.operators.skew import HotKeys, row_spread
+from covermill.session import run_together
 from covermill.sizing import Weighed, is_small, weigh
 
-# A key is hot only with at least this share of the rows, and this many.
-_SMALLEST_HOT_SHARE, _FEWEST_HOT_ROWS = 0.001, 100
-_SALTS_PER_PARTITION = 4
 _FILTERING_JOINS = ("left_semi", "left_anti")
 _JOIN_TYPES = ("inner", "left", *_FILTERING_JOINS)
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[Column | str]) -> list[int]:
-    """Hashes of the keys that alone would fill half a shuffle partition; at most two thousand."""
-    share = max(0.5 / shuffle_partitions(df.sparkSession), _SMALLEST_HOT_SHARE)
-    frequent = frequent_items(df, F.xxhash64(*keys), share, max_error=share / 4)
-    return [row.item for row in frequent.collect() if row.estimate >= _FEWEST_HOT_ROWS]
-
-
-def _is_among(hot_keys: Sequence[int], found_in: DataFrame, keys: Sequence[str]) -> Column:
-    typed = [F.col(key).cast(found_in.schema[key].dataType) for key in keys]
-    return F.xxhash64(*typed).isin(list(hot_keys))
-
-
 def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    hot_keys: Sequence[int],
-    how: str = "inner",
-    spread: Column | None = None,
+    facts: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "inner", spread: Column | None = None
 ) -> DataFrame:
-    """A shuffle join that deals the facts of each hot key over all partitions.
+    """A shuffle join on the key columns of ``hot`` that deals the facts of each hot key over many partitions.
 
-    Only the lookup rows of hot keys are copied. Facts are dealt by the number ``spread``, by default a
-    hash of their values and of the partition they come from, which parts even equal facts. That owes
-    nothing to chance or to the order of rows, so a retried task sends its rows to the same places.
+    Only the lookup rows of hot keys are copied. Facts are dealt by ``spread``, by default :func:`row_spread`.
     """
-    if not hot_keys:
-        return facts.join(lookup, list(keys), how)
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    if spread is None:
-        spread = F.hash(*facts.columns, F.spark_partition_id())
-    is_hot = _is_among(hot_keys, facts, keys)
-    own_salt = F.when(is_hot, F.pmod(spread, salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    joined = facts.withColumn("_salt", own_salt).join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    keys = hot.key_columns.fieldNames()
+    if not hot:
+        return facts.join(lookup, keys, how)
+    dealt = facts.withColumn("_salt", hot.own_salt(row_spread(facts) if spread is None else spread))
+    copied = lookup.withColumn("_salt", F.explode(hot.all_salts()))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def _shuffle_join(facts: DataFrame, lookup: Weighed, keys: list[str], how: str) -> DataFrame:
     """Salt the keys that are hot in the facts. For those that crowd the lookup, the sides swap roles."""
     hot, crowding = run_together(
-        facts.sparkSession,
-        lambda: [] if facts.isStreaming else find_hot_keys(facts, keys),
-        lambda: [] if facts.isStreaming or how in _FILTERING_JOINS else find_hot_keys(lookup.rows, keys),
+        facts.sparkSession, lambda: HotKeys.find(facts, keys), lambda: HotKeys.find(lookup.rows, keys)
     )
     if not crowding:
-        return salted_join(facts, lookup.rows.hint(lookup.shuffle_join_hint), keys, hot, how)
+        return salted_join(facts, lookup.rows.hint(lookup.shuffle_join_hint), hot, how)
 
-    in_crowd = _is_among(crowding, lookup.rows, keys)
-    crowds = lookup.rows.where(in_crowd)
-    # One row for each of the hashes above, so its size is bounded.
+    crowds, others = lookup.rows.where(crowding.is_hot()), lookup.rows.where(~crowding.is_hot())
+    # There are at most two thousand hot keys, so this is safe to broadcast.
     crowded_keys = F.broadcast(crowds.select(*keys).distinct())
-    ordinary = salted_join(facts.join(crowded_keys, keys, "left_anti"), lookup.rows.where(~in_crowd), keys, hot, how)
+    ordinary = salted_join(facts.join(crowded_keys, keys, "left_anti"), others, hot, how)
     # Stored rows are always read in the same order, so their place is safe to deal them by.
     place = F.hash(F.monotonically_increasing_id())
-    crowded = salted_join(crowds, facts.join(crowded_keys, keys, "left_semi"), keys, crowding, spread=place)
+    crowded = salted_join(crowds, facts.join(crowded_keys, keys, "left_semi"), crowding, spread=place)
     return ordinary.unionByName(crowded)
 
 

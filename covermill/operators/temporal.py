@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covermill.functions.times import period_start, seconds_between
-from covermill.operators.joins import find_hot_keys, lookup_join
+from covermill.operators.joins import lookup_join
 from covermill.operators.ranking import sort_durably
+from covermill.operators.skew import HotKeys
 from covermill.sizing import is_small, materialize_unless_small
 
 
@@ -131,7 +132,8 @@ def match_next_answer(
     shuffle; only if a sketch finds a burst, one key crowding one period, are the events sorted instead.
     """
     marked = events.withColumn("_answered_at", F.when(is_answer, F.col(time)))
-    if not is_small(events) and find_hot_keys(events, [*keys, period_start(F.col(time), within)]):
+    in_periods = events.withColumn("_period", period_start(F.col(time), within))
+    if not is_small(events) and HotKeys.find(in_periods, [*keys, "_period"]):
         matched = _next_answer_by_ranges(marked, keys, time)
     else:
         matched = _next_answer_by_periods(marked, keys, time, within)

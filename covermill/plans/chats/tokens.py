@@ -9,7 +9,7 @@ from covermill.formats import JSON_LINES
 from covermill.functions.text import tokens
 from covermill.operators.keywords import explode_tokens, remove_stop_words, repeated_keywords, with_kept_tokens
 from covermill.operators.ranking import number_rows, sort_durably
-from covermill.sinks.files import cluster_for_writing, replace_partitions
+from covermill.sinks.files import replace_partitions
 from covermill.sources.tables import read_folder
 
 
@@ -40,5 +40,5 @@ def backfill_daily_keywords(messages: DataFrame, stop_words: DataFrame, path: st
     counts = explode_tokens(dated, "chat", ["chat_date"]).groupBy("chat_date", "token").count()
     keywords = repeated_keywords(remove_stop_words(counts, stop_words), ["chat_date"])
     days = dated.agg(F.collect_set("chat_date")).first()[0]
-    replace_partitions(cluster_for_writing(keywords, "chat_date"), path, "chat_date", days, JSON_LINES)
+    replace_partitions(keywords.hint("rebalance", "chat_date"), path, "chat_date", days, JSON_LINES)
     return read_folder(messages.sparkSession, path, keywords.schema, JSON_LINES).select(*keywords.columns)

@@ -167,9 +167,9 @@ WITH RECURSIVE links AS (
     SELECT issuerid2, issuerid FROM insurance_records
 ),
 reach AS (
-    SELECT DISTINCT a AS issuerid, a AS relative FROM links WHERE a IS NOT NULL
+    SELECT a AS issuerid, a AS relative FROM links WHERE a IS NOT NULL GROUP BY a HAVING a = least(a, min(b))
     UNION
-    SELECT issuerid, b FROM reach JOIN links ON a = relative WHERE b IS NOT NULL
+    SELECT b, relative FROM reach JOIN links ON a = issuerid WHERE b > relative
 ),
 members AS (SELECT issuerid, min(relative) AS family_id FROM reach GROUP BY issuerid)
 SELECT issuerid, family_id,

@@ -18,7 +18,8 @@ from covermill.functions.times import timestamp_literal
 from covermill.operators.dedup import first_per_key
 from covermill.schemas import RECORD_FIELDS, RECORD_TEXT_FIELDS, STORED_RECORD
 from covermill.session import run_together
-from covermill.sinks.files import cluster_for_writing, replace_partitioned_folder, replace_partitions
+from covermill.sinks.files import replace_partitions
+from covermill.sinks.layouts import write_divided
 from covermill.sources.tables import read_folder, read_partitions
 from covermill.workspace import materialize_and_measure
 
@@ -36,7 +37,7 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 def store_by_date(records: DataFrame, path: str) -> None:
     """Replace ``path`` with stored records, one subfolder per business date."""
-    replace_partitioned_folder(cluster_for_writing(records, "businessdate"), path, "businessdate")
+    write_divided(records, "businessdate", path)
 
 
 def _is_divided(spark: SparkSession, path: str) -> bool:

@@ -55,8 +55,3 @@ def replace_partitions(
     overwrite_partitions(observed, path, column, file_format=file_format)
     for value in sorted({str(value) for value in values} - set(observation.get["filled"])):
         _writer(df.drop(column).limit(0), file_format).save(f"{path}/{column}={value}")
-
-
-def cluster_for_writing(df: DataFrame, column: str) -> DataFrame:
-    """Gather rows by ``column`` so that each subfolder gets few files, while a large one is split."""
-    return df.hint("rebalance", column)

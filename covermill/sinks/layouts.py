@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from covermill.formats import FileFormat
+from covermill.operators.skew import HotKeys, row_spread
 from covermill.sinks.files import replace_partitioned_folder, replace_partitions
 from covermill.sources.tables import read_folder
 
@@ -32,6 +33,15 @@ def write_date_slices(
     return {day: counted[day.isoformat()] for day in dates}
 
 
+def write_divided(df: DataFrame, column: str, path: str) -> None:
+    """Replace a Parquet folder with one subfolder per value of ``column``.
+
+    Rows are gathered by value, so that a subfolder gets few files, but a hot value is written by many tasks.
+    """
+    salted = df.withColumn("_salt", HotKeys.find(df, [column]).own_salt(row_spread(df)))
+    replace_partitioned_folder(salted.hint("rebalance", column, "_salt").drop("_salt"), path, column)
+
+
 def write_shards(df: DataFrame, row_id: str, shards: int, path: str) -> dict[int, int]:
     """Replace a Parquet folder with ``shards`` subfolders of about equal size, and return their row counts.
 

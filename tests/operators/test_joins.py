@@ -3,7 +3,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from covermill.operators.joins import find_hot_keys, lookup_join, weighted_join
+from covermill.operators.joins import lookup_join, weighted_join
+from covermill.operators.skew import HotKeys
 from covermill.sizing import BROADCAST_LIMIT_SETTING
 from tests.helpers import assert_rows, frame, largest_partition_share, physical_plan, rows, session_settings
 
@@ -36,10 +37,12 @@ def test_a_key_that_crowds_the_lookup_is_spread(spark, nothing_is_small, fixed_p
     assert largest_partition_share(joined) < 0.2
 
 
-def test_only_hot_keys_are_found(spark):
-    facts = _skewed(spark)
-    assert find_hot_keys(facts, ["key"]) == [spark.range(1).select(F.xxhash64("id")).first()[0]]
-    assert find_hot_keys(facts, ["id"]) == []
+def test_only_hot_keys_are_salted_and_in_proportion_to_their_rows(spark):
+    facts = spark.range(0, 24_000, 1, 8).selectExpr("if(id % 3 = 0, -1, if(id % 9 = 1, -2, id)) AS key", "id")
+    salts = facts.select("key", F.size(HotKeys.find(facts, ["key"]).all_salts()).alias("salts")).where("salts > 1")
+    salts = dict(rows(salts.distinct()))
+    assert set(salts) == {-1, -2} and salts[-1] == pytest.approx(3 * salts[-2], abs=2)
+    assert not HotKeys.find(facts, ["id"])
 
 
 def test_a_lookup_is_broadcast_by_its_measured_size(spark):
