@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -31,22 +32,16 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder, or none if it is absent."""
-    system, path = _resolve(spark, folder)
-    return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
-
-
-def first_name(spark: SparkSession, folder: str) -> str:
-    """Some name in a folder that Spark would read as data, or the empty string if there is none."""
+def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside a folder, if it exists, without those that Spark hides, such as markers."""
     system, path = _resolve(spark, folder)
     names = (entry.getPath().getName() for entry in (system.listStatus(path) if system.exists(path) else ()))
-    return next((name for name in names if not name.startswith(("_", "."))), "")
+    return (name for name in names if not name.startswith(("_", ".")))
 
 
 def holds_data(spark: SparkSession, folder: str) -> bool:
     """Whether a folder holds anything but markers and the leftovers of a failed write."""
-    return bool(first_name(spark, folder))
+    return any(list_names(spark, folder))
 
 
 def write_note(spark: SparkSession, location: str, text: str) -> None:

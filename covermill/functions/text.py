@@ -63,3 +63,8 @@ def words(text: Column | str) -> Column:
 def words_across_lines(text: Column | str) -> Column:
     """The non-empty pieces of a text between spaces, tabs and line breaks."""
     return F.regexp_extract_all(text, F.lit(r"[^ \t\n\r]+"), 0)
+
+
+def lowercase_words(text: Column | str) -> Column:
+    """The runs of letters and apostrophes in a text, in any script and in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}']+"), 0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 _COUNTERS_PER_ERROR = 4
 # Sketches are merged in two steps, so that no task receives one from every input partition.
 _MERGE_GROUPS = 512
+# Every task sends each group a sketch, so their number bounds what one group receives.
+_MAX_SKETCHING_TASKS = 10_000
 
 
 def frequent_items(df: DataFrame, item: Column | str, min_share: float, max_error: float) -> DataFrame:
@@ -38,11 +41,14 @@ def frequent_items(df: DataFrame, item: Column | str, min_share: float, max_erro
     )
 
 
-def approx_distinct(value: Column, precision: int = 14) -> Column:
-    """Aggregate: about the number of different non-null values, with a standard error of 0.8% by default.
+def approx_distinct(df: DataFrame, by: Sequence[str], value: str, precision: int = 12) -> DataFrame:
+    """Per group, its exact number of ``rows`` and about how many ``different`` non-null values they hold.
 
-    The sketch starts small and grows to ``2 ** precision`` registers, so small groups stay cheap.
+    A theta sketch keeps the ``2 ** precision`` smallest hashes. It is exact up to that many values and has
+    a standard error of 1.6% beyond, by default. The estimate depends only on the set of values, not on
+    their order, their repeats or their partitions.
     """
     # The sketch would skip empty strings, so it is fed hashes.
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, precision))
+    hashed = F.when(F.isnotnull(value), F.xxhash64(value))
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(hashed, precision))
+    return df.coalesce(_MAX_SKETCHING_TASKS).groupBy(*by).agg(F.count("*").alias("rows"), estimate.alias("different"))

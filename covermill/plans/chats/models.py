@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covermill.functions.text import fold_word, words_across_lines
+from covermill.functions.text import lowercase_words
 from covermill.operators.classification import FilledLabels, fill_labels
 from covermill.operators.keywords import flag_stop_words
-from covermill.operators.projection import compute_once
 from covermill.operators.topics import discover_topics
 from covermill.plans.chats.tokens import distinct_messages
 from covermill.schemas import BY_AGENT, BY_CUSTOMER
@@ -22,19 +21,15 @@ def fill_speaker_types(messages: DataFrame) -> FilledLabels:
     """
     speaker = F.col("chat_type")
     labelled = messages.where("chat <> ''").withColumn("label", F.when(speaker.isin(BY_CUSTOMER, BY_AGENT), speaker))
-    found = F.regexp_extract_all(F.lower("chat"), F.lit(r"[\p{L}\p{M}']+"), 0)
-    examples = distinct_messages(labelled, "label").select("message_id", "label", found.alias("words"))
+    examples = distinct_messages(labelled, "label").withColumn("words", lowercase_words("chat")).drop("chat")
     pairs = F.expr("transform(words, (word, place) -> concat(coalesce(get(words, place - 1), ''), ' ', word))")
     return fill_labels(examples, "message_id", F.concat("words", pairs), default=BY_CUSTOMER)
 
 
 def conversation_topics(messages: DataFrame, stop_words: DataFrame, seed: int) -> DataFrame:
-    """The subject of every conversation, found from its folded keywords. Numbers and case ids are ignored."""
-    pieces = distinct_messages(messages.fillna({"chat": ""}), "chat_id").select(
-        "chat_id", F.explode_outer(words_across_lines("chat")).alias("piece")
-    )
-    folded = compute_once(pieces, term=fold_word("piece"))
-    flagged = flag_stop_words(folded, stop_words.select(fold_word("stopword").alias("stopword")), "term")
-    telling = ~F.col("is_stop_word") & F.col("term").rlike("^[^0-9]+$")
-    occurrences = flagged.select("chat_id", F.when(telling, F.col("term")))
+    """The subject of every conversation, found from its words. Case, numbers and single letters are ignored."""
+    texts = distinct_messages(messages.fillna({"chat": ""}), "chat_id")
+    terms = texts.select("chat_id", F.explode_outer(lowercase_words("chat")).alias("term"))
+    flagged = flag_stop_words(terms, stop_words.selectExpr("lower(trim(stopword)) AS stopword"), "term")
+    occurrences = flagged.selectExpr("chat_id", "if(NOT is_stop_word AND length(term) > 1, term, NULL)")
     return discover_topics(occurrences, seed).withColumnRenamed("document", "chat_id")

@@ -49,11 +49,8 @@ def protocol_shares(records: DataFrame) -> DataFrame:
 
 def estimated_customers(records: DataFrame) -> DataFrame:
     """Per issuer, its records and about how many different customers they name. Only sketches are shuffled."""
-    return (
-        records.where("issuerid IS NOT NULL")
-        .groupBy("issuerid")
-        .agg(F.count("*").alias("records"), approx_distinct(F.col("custnum")).alias("customers"))
-    )
+    estimates = approx_distinct(records.where("issuerid IS NOT NULL"), ["issuerid"], "custnum")
+    return estimates.toDF("issuerid", "records", "customers")
 
 
 def families(records: DataFrame) -> DataFrame:

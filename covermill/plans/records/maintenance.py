@@ -41,7 +41,7 @@ def store_by_date(records: DataFrame, path: str) -> None:
 
 
 def _is_divided(spark: SparkSession, path: str) -> bool:
-    return filesystem.first_name(spark, path).startswith("businessdate=")
+    return next(filesystem.list_names(spark, path), "").startswith("businessdate=")
 
 
 def _last_record_id(history: DataFrame) -> int:

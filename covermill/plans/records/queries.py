@@ -255,7 +255,7 @@ def issuer_protocol_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_customers_per_issuer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate how many different customers each issuer has ever covered.
 
-    One row per issuer. The count of records is exact; that of customers has a standard error of 0.8%.
+    One row per issuer. The count of records is exact; that of customers has a standard error of 1.6%.
     """
     return issuers.estimated_customers(_records(spark, tables_dir))
 

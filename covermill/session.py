@@ -33,6 +33,14 @@ _TUNING = {
 }
 
 
+def _local_tuning(spark: SparkSession) -> dict[str, str]:
+    """On one machine, split work by its cores; opening a file there costs next to nothing."""
+    if not is_local(spark):
+        return {}
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores), "spark.sql.files.openCostInBytes": "1m"}
+
+
 def build_session(
     app_name: str = "covermill", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -40,7 +48,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map={**_START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     chosen = spark.conf.getAll
-    for key, value in _TUNING.items():
+    for key, value in (_TUNING | _local_tuning(spark)).items():
         if key not in chosen:
             spark.conf.set(key, value)
     return spark

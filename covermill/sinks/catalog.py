@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from covermill import filesystem
+from covermill.sinks.files import require_replaceable
 
 
 def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
@@ -16,6 +17,8 @@ def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFram
     database, _, _ = name.rpartition(".")
     if database:
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": database})
+    if path:
+        require_replaceable(spark, path)
     # The catalog would take a relative path to lie under its warehouse.
     location = {"path": filesystem.qualified(spark, path)} if path else {}
     df.write.saveAsTable(name, "parquet", "overwrite", **location)

@@ -4,17 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
-from typing import TypeVar
+from itertools import islice
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from covermill import filesystem
 from covermill.formats import PARQUET, FileFormat
 
 # Keeps files of a format that cannot be split small enough for one task to read.
 MAX_ROWS_PER_FILE = 5_000_000
 
-PartitionValue = TypeVar("PartitionValue", date, int)
+# Enough names to tell a mistyped output from a folder of results, however many files that has.
+_NAMES_CHECKED = 20
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a location that holds anything but Spark's own output, as replacing it would wipe that out."""
+    for name in islice(filesystem.list_names(spark, path), _NAMES_CHECKED):
+        if not (name.startswith("part-") or "=" in name):
+            raise FileExistsError(f"{path} is not replaced, as it holds {name}, which no job has written")
 
 
 def _writer(df: DataFrame, file_format: FileFormat, max_rows: int = MAX_ROWS_PER_FILE) -> DataFrameWriter:
@@ -27,6 +36,7 @@ def replace_folder(df: DataFrame, path: str, file_format: FileFormat = PARQUET,
 
     ``single_file`` is for small hand-outs: the work stays parallel, but one task does the writing.
     """
+    require_replaceable(df.sparkSession, path)
     observation = Observation()
     counted = (df.repartition(1) if single_file else df).observe(observation, F.expr("count(*) AS rows"))
     _writer(counted, file_format, 0 if single_file else MAX_ROWS_PER_FILE).save(path)
@@ -35,6 +45,7 @@ def replace_folder(df: DataFrame, path: str, file_format: FileFormat = PARQUET,
 
 def replace_partitioned_folder(df: DataFrame, path: str, *columns: str, file_format: FileFormat = PARQUET) -> None:
     """Replace a whole folder with one subfolder per value of ``columns``."""
+    require_replaceable(df.sparkSession, path)
     _writer(df, file_format).save(path, partitionBy=list(columns), partitionOverwriteMode="static")
 
 
@@ -44,7 +55,7 @@ def overwrite_partitions(df: DataFrame, path: str, *columns: str, file_format: F
 
 
 def replace_partitions(
-    df: DataFrame, path: str, column: str, values: Iterable[PartitionValue], file_format: FileFormat = PARQUET
+    df: DataFrame, path: str, column: str, values: Iterable[date | int], file_format: FileFormat = PARQUET
 ) -> None:
     """Make the subfolders for ``values`` of ``column`` hold exactly ``df``, which has no other values.
 

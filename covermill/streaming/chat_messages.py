@@ -60,7 +60,7 @@ class UniqueMessages(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         periods = batch.agg(F.collect_set("period")).first()[0]
         stored = self._messages.read(periods).where(F.col("micro_batch") < batch_id)
-        self._messages.append(batch.distinct().join(stored, "message_id", "left_anti"), batch_id)
+        self._messages.append(batch.dropDuplicates(["message_id"]).join(stored, "message_id", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self._messages.read().select(*CHAT_MESSAGE.fieldNames())

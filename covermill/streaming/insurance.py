@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covermill.operators.joins import lookup_join
 from covermill.plans.enrichment.age_reports import AGE_TOTALS, REPORT_KEY, REPORT_SCHEMA, age_totals, numbered_report
 from covermill.plans.extracts.feeds import accepted_records, check_feeds, rejected_lines
 from covermill.plans.extracts.recovery import QUARANTINE_SCHEMA
 from covermill.schemas import EXTRACT_RECORD
 from covermill.sinks.files import replace_folder
+from covermill.sizing import is_small
 from covermill.sources.lines import with_line_ids
 from covermill.sources.tables import read_folder, read_if_written
 from covermill.streaming.job import StreamJob
@@ -72,7 +74,11 @@ class LiveAgeReport(StreamJob):
         return stream.select("statecode", "custnum", "networkurl")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        totals = age_totals(batch, self.states, self.customers)
+        customers = self.customers
+        if is_small(batch) and not is_small(customers):
+            # A few new records should not cost a shuffle of the whole customer list.
+            customers = lookup_join(customers, batch, ["custnum"], "left_semi")
+        totals = age_totals(batch, self.states, customers)
         if batch_id > 0:
             both = totals.unionByName(read_folder(self.spark, self._totals_after(batch_id - 1), totals.schema))
             totals = both.groupBy(*REPORT_KEY).agg(*(F.sum(name).alias(name) for name in AGE_TOTALS))

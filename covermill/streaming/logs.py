@@ -59,8 +59,7 @@ class PeriodLog:
 
     def periods(self) -> list[int]:
         """The periods that have rows."""
-        names = filesystem.list_names(self.spark, self.path)
-        return sorted(int(name.removeprefix("period=")) for name in names if name.startswith("period="))
+        return sorted(int(name.removeprefix("period=")) for name in filesystem.list_names(self.spark, self.path))
 
     def read(self, periods: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given periods, or of all, with ``period`` and ``micro_batch``."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from covermill.filesystem import TemporaryFolder
 from covermill.session import is_local
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _current_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -39,7 +42,9 @@ def unique_name(label: str) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh location in the shared folder, for the outputs of a run that was not told where to write."""
-    return f"{shared_folder(spark)}/covermill/{unique_name(label)}"
+    folder = f"{shared_folder(spark)}/covermill/{unique_name(label)}"
+    log.info("writing to %s", folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:

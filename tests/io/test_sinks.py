@@ -20,6 +20,17 @@ def test_a_retried_task_neither_doubles_rows_nor_counts(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path)), [(number,) for number in range(1_000)])
 
 
+def test_a_folder_with_foreign_files_is_not_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for mistyped in (str(tmp_path), str(notes)):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            replace_folder(spark.range(1), mistyped)
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            replace_table(spark.range(1), "mistyped", mistyped)
+    assert notes.read_text() == "keep me"
+
+
 def test_slices_replace_their_own_dates_even_with_nothing(spark, tmp_path):
     schema, path, text = "id int, day date", str(tmp_path), delimited(",")
     first = frame(spark, schema, [(1, MONDAY), (2, TUESDAY), (3, FRIDAY), (4, None)])

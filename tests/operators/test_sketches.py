@@ -21,5 +21,11 @@ def test_tasks_and_tables_without_rows_do_no_harm(spark, fixed_partitions):
 
 def test_distinct_estimates_count_the_empty_string_but_not_null(spark):
     values = frame(spark, "key int, value string", [(1, ""), (1, "a"), (1, "a"), (1, None), (2, None)])
-    assert_rows(values.groupBy("key").agg(approx_distinct(F.col("value"))), [(1, 2), (2, 0)])
-    assert spark.range(300_000).agg(approx_distinct(F.col("id"))).first()[0] == pytest.approx(300_000, rel=0.03)
+    assert_rows(approx_distinct(values, ["key"], "value"), [(1, 4, 2), (2, 1, 0)])
+
+
+def test_a_distinct_estimate_ignores_order_repeats_and_partitions(spark):
+    values = spark.range(0, 100_000, 1, 1).selectExpr("1 AS key", "id")
+    layouts = [values, values.sortWithinPartitions(F.desc("id")), values.union(values).repartition(7)]
+    (estimate,) = {approx_distinct(layout, ["key"], "id").first().different for layout in layouts}
+    assert estimate == pytest.approx(100_000, rel=0.03)

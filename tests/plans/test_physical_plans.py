@@ -39,6 +39,7 @@ def test_no_more_shuffles_than_the_question_needs(spark, name, shuffles):
     [
         ("age_report_subtotals", {"statecode", "networkurl", "custnum"}),
         ("late_record_audit", {"businessdate", "sourcename", "loaded_at"}),
+        ("approx_customers_per_issuer", {"issuerid", "custnum"}),
         ("conflicting_customers", {"custnum"}),
         ("sql_network_name_variants", {"networkname"}),
     ],
