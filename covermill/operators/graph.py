@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from covermill.operators.joins import lookup_join, salted_join
 from covermill.operators.skew import HotKeys
-from covermill.session import run_together
-from covermill.sizing import weigh
+from covermill.sizing import Weighed, weigh
 from covermill.workspace import checkpoint, materialize, materialize_and_measure
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -54,27 +53,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.unionByName(unlinked).groupBy("node").agg(F.min("parent").alias("component"))
 
 
-def weighted_pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Score the nodes of an undirected graph; each row of the two-column ``edges`` adds 1 to a link's weight.
-
-    Returns ``node``, its number of ``neighbours`` and its ``score``; scores sum to 1. Loops are
-    ignored. The links are stored once, hubs are salted, and an iteration shuffles only partial sums.
-    """
+def _numbered_graph(edges: DataFrame) -> tuple[Weighed, DataFrame]:
+    """The nodes with an ``id``, and for each link from ``id`` to ``target`` its ``share`` of that node's weight."""
     pairs = edges.toDF("a", "b").where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     weights = pairs.groupBy("a", "b").agg(F.count("*").alias("weight"))
     links = materialize(weights.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight"))
-    # Links are symmetric, so what arrives at a node also gives its own neighbour count and strength.
-    degrees = [F.count("*").alias("neighbours"), F.sum("weight").alias("strength")]
-    nodes, hubs = run_together(
-        edges.sparkSession, lambda: weigh(links.groupBy("node").agg(*degrees)), lambda: HotKeys.find(links, ["node"])
-    )
+    degrees = links.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+    nodes = weigh(degrees.withColumn("id", F.monotonically_increasing_id()))
+
+    links = lookup_join(links, nodes.rows, ["node"]).selectExpr("id", "neighbour", "weight / strength AS share")
+    links = lookup_join(links, nodes.rows.selectExpr("node AS neighbour", "id AS target"), ["neighbour"])
+    return nodes, materialize(links.drop("neighbour"))
 
+
+def weighted_pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """Score the nodes of an undirected graph; each row of the two-column ``edges`` adds 1 to a link's weight.
+
+    Returns ``node``, its number of ``neighbours`` and its ``score``; scores sum to 1. Loops are ignored.
+    Hubs are salted, and the iterations between two checkpoints share one shuffle of the links.
+    """
+    nodes, links = _numbered_graph(edges)
+    hubs = HotKeys.find(links, ["id"])
     even_share = 1 / max(nodes.row_count, 1)
-    next_score = F.expr("sum(score * weight / strength)") * damping + (1 - damping) * even_share
-    scores = nodes.rows.withColumn("score", F.lit(even_share))
+    next_score = F.expr("sum(score * share)") * damping + (1 - damping) * even_share
+
+    scores = nodes.rows.select("id", F.lit(even_share).alias("score"))
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
-        offers = salted_join(links, scores.hint(nodes.shuffle_join_hint), hubs, spread=F.hash("neighbour"))
-        scores = offers.groupBy(F.col("neighbour").alias("node")).agg(*degrees, next_score.alias("score"))
-    return scores.select("node", "neighbours", "score")
+        offers = salted_join(links, scores.hint(nodes.shuffle_join_hint), hubs, spread=F.hash("target"))
+        scores = offers.groupBy(F.col("target").alias("id")).agg(next_score.alias("score"))
+    return nodes.rows.join(scores, "id").select("node", "neighbours", "score")

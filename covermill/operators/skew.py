@@ -56,7 +56,8 @@ class HotKeys:
         return F.sequence(F.lit(0), F.when(self.is_hot(), self._salt_count() - 1).otherwise(0))
 
     def _key_hash(self) -> Column:
-        return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in self.key_columns))
+        # A hash depends on its input's type, which may differ on the other side of a join.
+        return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in self.key_columns.toNullable()))
 
     def _salt_count(self) -> Column:
         entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in self.salts.items())

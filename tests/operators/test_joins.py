@@ -21,6 +21,11 @@ def test_lookup_join_gives_the_rows_of_a_plain_join(spark, any_size, how):
     assert_rows(lookup_join(facts, lookup, ["key"], how), rows(facts.join(lookup, ["key"], how)))
 
 
+def test_a_hot_key_may_be_a_struct_with_a_field_that_is_never_null(spark, nothing_is_small):
+    facts = spark.range(1_000).selectExpr("struct(1 AS feed) AS key")
+    assert lookup_join(facts, facts.distinct(), ["key"]).count() == 1_000
+
+
 @pytest.mark.parametrize("hot_key", ["0L", "NULL"])
 def test_a_hot_key_of_the_facts_is_spread(spark, nothing_is_small, fixed_partitions, hot_key):
     joined = lookup_join(_skewed(spark, hot_key), spark.range(24_000).toDF("key"), ["key"], "left")
