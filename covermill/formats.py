@@ -6,6 +6,8 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from covermill.functions.parsing import CSV_OPTIONS
+
 # Spark's text formats would cut timestamps to milliseconds.
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -40,9 +42,9 @@ def delimited(separator: str = "~") -> FileFormat:
     file is read by one task; writers keep files small enough for that.
     """
     shared = {
+        **CSV_OPTIONS,
         "sep": separator,
         "header": "true",
-        "escape": '"',
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",

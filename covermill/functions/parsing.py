@@ -12,8 +12,8 @@ from pyspark.sql.types import DataType, DateType, IntegerType, IntegralType, Str
 ISO_DATE = "yyyy-M-d"
 DAY_FIRST_DATE = "dd-MM-yyyy"
 
-# Delivered CSV doubles a quote inside a quoted cell; a backslash is an ordinary character.
-CSV_OPTIONS = {"escape": '"'}
+# CSV doubles a quote inside a quoted cell. Left to Spark, a backslash and a NUL would act as escapes too.
+CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"

@@ -3,9 +3,10 @@ from __future__ import annotations
 import csv
 import io
 from datetime import date
+from itertools import product
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -63,6 +64,7 @@ def _csv_line(cells):
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
+@example([["x", "".join(run), "y"] for run in product('"\x00a, \\', repeat=4)])
 @given(st.lists(st.lists(st.text(' ,"\\#a~é', max_size=4), min_size=2, max_size=5), min_size=30, max_size=60))
 def test_csv_lines_give_back_the_cells_that_were_written(spark, tables):
     first_three = {_csv_line(cells): dict(zip("abc", [cell or None for cell in [*cells, ""]])) for cells in tables}

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import json
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from hypothesis import example, given, settings
@@ -17,8 +18,10 @@ SCHEMA = "a string, b string, day date, time timestamp_ntz"
 # Made up for the test: values that text formats tend to mangle.
 HOSTILE = [
     *(None, "", " ", "  padded ", '"', '""', '"quoted"', "~", ",", "\\", '\\"', "\\N", "null", "a", "#comment"),
-    *("\n", "\r", "\r\n", "a\n\nb", "\t", "\x00", "\x00a", "﻿", " ", "\U0001f600", "x" * 100_000),
+    *("\n", "\r", "\r\n", "a\n\nb", "\t", "\x00", "\x00a", "\ufeff", "\u2028", "\U0001f600", "x" * 100_000),
 ]
+SPECIAL_RUNS = ["".join(run) for length in range(1, 5) for run in product('"\x00a,~\n\r \\', repeat=length)]
+EVERY_CHARACTER = [chr(code) for code in range(0x10100) if not 0xD800 <= code < 0xE000]
 
 _TEXTS = st.none() | st.text(' ~,"\\\n\r\t#aé', max_size=6) | st.text(max_size=6)
 _ROWS = st.lists(st.tuples(_TEXTS, _TEXTS, st.none() | st.dates(), st.none() | st.datetimes()), min_size=40)
@@ -27,6 +30,7 @@ _ROWS = st.lists(st.tuples(_TEXTS, _TEXTS, st.none() | st.dates(), st.none() | s
 @pytest.mark.parametrize("file_format", [JSON_LINES, delimited("~"), delimited(",")], ids=["json", "tilde", "comma"])
 @settings(max_examples=3, deadline=None, derandomize=True, database=None)
 @example(values=[(one, other, None, None) for one in HOSTILE for other in HOSTILE[:-1]])
+@example(values=[(text, text, None, None) for text in SPECIAL_RUNS + EVERY_CHARACTER])
 @example(values=[("a", "b", date(1582, 10, 10), datetime.max), (None, None, date.min, datetime.min)])
 @example(values=[])
 @given(values=_ROWS)
