@@ -10,6 +10,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from covermill.sizing import limit_fan_in
 from covermill.workspace import materialize, materialize_and_measure
 
 # Terms are hashed to this many features, which fixes the model's size whatever the vocabulary.
@@ -45,7 +46,8 @@ def _predict(training: DataFrame, asked: DataFrame, terms: Column, labels: Seque
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
     numbered = training.withColumns({"terms": terms, "label": F.array_position(names, F.col("label")) - 1})
     learner = NaiveBayes(smoothing=_SMOOTHING, weightCol="count", probabilityCol="", rawPredictionCol="")
-    predicted = learner.fit(hashing.transform(numbered)).transform(hashing.transform(asked.withColumn("terms", terms)))
+    model = learner.fit(hashing.transform(limit_fan_in(numbered)))
+    predicted = model.transform(hashing.transform(asked.withColumn("terms", terms)))
     return predicted.withColumn("predicted", names[F.col("prediction").cast("int")])
 
 

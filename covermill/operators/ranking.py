@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covermill.operators.joins import lookup_join
-from covermill.sizing import is_small
+from covermill.sizing import is_small, limit_fan_in
 from covermill.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -37,18 +38,23 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Order, count: int, na
 
 def top_rows(df: DataFrame, order: Order, count: int, name: str = "seq_num") -> DataFrame:
     """The first ``count`` rows, numbered from 1. Each task keeps a heap; the table is never sorted."""
-    return df.orderBy(*order).limit(count).select(_row_number([], order).alias(name), *df.columns)
+    return limit_fan_in(df).orderBy(*order).limit(count).select(_row_number([], order).alias(name), *df.columns)
 
 
 def sample_per_group(df: DataFrame, by: Sequence[str], row_id: str, size: int, seed: int, count_as: str) -> DataFrame:
     """A uniform sample of ``size`` rows per group, null included, with the group's size as ``count_as``.
 
-    The rows with the smallest hashes of seed and id are drawn, so the order of rows plays no part.
+    The rows with the smallest hashes of seed and id are drawn, so the order of rows plays no part. A
+    group's size tells how small a hash must be to stand a chance, so only a few rows are ever sorted
+    (Meng, "Scalable Simple Random Sampling and Stratified Sampling", 2013).
     """
-    grouped = df.withColumn("_group", F.struct(*by))
-    drawn = top_per_group(grouped, by, [F.xxhash64(F.lit(seed), row_id), row_id], size)
+    # With this many candidates expected, the odds of getting fewer than ``size`` are below e ** -50.
+    candidates = size + 50 + math.sqrt(2_500 + 100 * size)
     sizes = df.groupBy(*by).count().select(F.struct(*by).alias("_group"), F.col("count").alias(count_as))
-    return drawn.join(sizes, "_group").select(*df.columns, count_as)
+    sized = lookup_join(df.withColumn("_group", F.struct(*by)), sizes, ["_group"])
+    ticket = F.xxhash64(F.lit(seed), row_id)
+    hopeful = sized.where(ticket / 2.0**64 + 0.5 <= candidates / F.col(count_as))
+    return top_per_group(hopeful, by, [ticket, row_id], size).select(*df.columns, count_as)
 
 
 def sort_durably(df: DataFrame, order: Order) -> DataFrame:

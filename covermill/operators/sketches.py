@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from covermill.sizing import limit_fan_in
+
 # A frequent-items sketch with m counters is off by less than 4 / m of the rows it has seen.
 _COUNTERS_PER_ERROR = 4
 # Sketches are merged in two steps, so that no task receives one from every input partition.
 _MERGE_GROUPS = 512
-# Every task sends each group a sketch, so their number bounds what one group receives.
-_MAX_SKETCHING_TASKS = 10_000
 
 
 def frequent_items(df: DataFrame, item: Column | str, min_share: float, max_error: float) -> DataFrame:
@@ -51,4 +51,4 @@ def approx_distinct(df: DataFrame, by: Sequence[str], value: str, precision: int
     # The sketch would skip empty strings, so it is fed hashes.
     hashed = F.when(F.isnotnull(value), F.xxhash64(value))
     estimate = F.theta_sketch_estimate(F.theta_sketch_agg(hashed, precision))
-    return df.coalesce(_MAX_SKETCHING_TASKS).groupBy(*by).agg(F.count("*").alias("rows"), estimate.alias("different"))
+    return limit_fan_in(df).groupBy(*by).agg(F.count("*").alias("rows"), estimate.alias("different"))

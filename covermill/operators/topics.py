@@ -10,6 +10,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from covermill.sizing import limit_fan_in
 from covermill.workspace import materialize
 
 # The model is a matrix of at most this many terms by FINE_CLUSTERS, whatever the size of the data.
@@ -44,7 +45,7 @@ def _fine_clusters(
     )
     counted = CountVectorizerModel.from_vocabulary(terms, "terms", "counts").transform(bags)
     scaled = ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="counts", outputCol="features")
-    vectors = materialize(scaled.transform(counted).select("features"))
+    vectors = limit_fan_in(materialize(scaled.transform(counted).select("features")))
     model = KMeans(k=FINE_CLUSTERS, maxIter=_KMEANS_ITERATIONS, distanceMeasure="cosine", seed=seed).fit(vectors)
     centres = np.array(model.clusterCenters())
     return centres, np.array(model.summary.clusterSizes[: len(centres)], dtype=float)

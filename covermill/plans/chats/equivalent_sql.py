@@ -162,3 +162,17 @@ daily AS (
 SELECT * EXCLUDE (waits), waits[(answered + 1) // 2] AS median_wait, waits[(9 * answered + 9) // 10] AS p90_wait
 FROM daily
 """
+
+KEYWORD_TYPOS = f"""
+WITH {MESSAGE_TOKENS},
+counts AS (
+    SELECT token, list_sort(string_split(token, '')) AS letters, count(*) AS n
+    FROM message_tokens
+    WHERE regexp_full_match(token, '[a-z]{{4,30}}')
+    GROUP BY token
+)
+SELECT t.token AS typo, t.n AS typo_count, w.token AS word, w.n AS word_count
+FROM counts t JOIN counts w USING (letters)
+WHERE w.n >= 10 * t.n AND damerau_levenshtein(t.token, w.token) = 1
+QUALIFY row_number() OVER (PARTITION BY t.token ORDER BY w.n DESC, w.token) = 1
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from covermill.functions.text import fold_word, words, words_across_lines
+from covermill.operators.dedup import first_per_key
 from covermill.operators.joins import lookup_join
 from covermill.operators.keywords import MIN_REPEATS, explode_keywords, remove_stop_words
 from covermill.operators.projection import compute_once
@@ -50,6 +51,26 @@ def folded_counts(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
     return remove_stop_words(repeated, stop_words.select(fold_word("stopword").alias("stopword")), "keyword")
 
 
+def swapped_letter_typos(messages: DataFrame, min_ratio: int) -> DataFrame:
+    """The words that turn into one ``min_ratio`` times as common when two neighbouring letters are swapped.
+
+    Words are the tokens of 4 to 30 lower-case ASCII letters. Each common one spells out its few possible
+    typos, which are then looked up, so no two words are ever compared.
+    """
+    counts = messages.select(F.explode(words("chat")).alias("word")).groupBy("word").count()
+    counts = materialize(counts.where(F.col("word").rlike(r"^[a-z]{4,30}\z")))
+    swapped = "overlay(word PLACING reverse(substring(word, place, 2)) FROM place) AS typo"
+    possible = (
+        counts.where(F.col("count") >= min_ratio)
+        .selectExpr("*", "explode(sequence(1, length(word) - 1)) AS place")
+        .selectExpr(swapped, "word", "count AS word_count")
+        .where("typo <> word")
+    )
+    likeliest = first_per_key(possible, ["typo"], [-F.col("word_count"), "word"])
+    found = counts.toDF("typo", "typo_count").join(likeliest, "typo")
+    return found.where(F.col("word_count") >= F.col("typo_count") * min_ratio)
+
+
 def dominant(messages: DataFrame, stop_words: DataFrame, min_share: float) -> DataFrame:
     """Every keyword with ``min_share`` of all keyword occurrences, and none with less than half that.
 

@@ -66,6 +66,14 @@ def folded_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyword_counts.folded_counts(*_archive(spark, tables_dir))
 
 
+def keyword_typos(spark: SparkSession, tables_dir: str, min_ratio: int = 10) -> DataFrame:
+    """Find the swapped-letter typos that split a keyword's count or slip past the stop list.
+
+    One row per typo, with the commonest word that it could stand for and the counts of both.
+    """
+    return keyword_counts.swapped_letter_typos(read_table(spark, tables_dir, "chat_messages"), min_ratio)
+
+
 def approx_frequent_keywords(spark: SparkSession, tables_dir: str, min_share: float = 0.002) -> DataFrame:
     """Find the keywords that dominate the archive, with approximate counts and in fixed memory.
 

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covermill.operators.dedup import last_per_key
+from covermill.operators.joins import lookup_join
+from covermill.sizing import materialize_unless_small
 
 
 def _activity(records: DataFrame) -> DataFrame:
@@ -30,12 +32,31 @@ def _listed_numbers(policyholders: DataFrame) -> DataFrame:
     return policyholders.where("custnum IS NOT NULL").select("custnum").distinct()
 
 
+def _unpadded_number() -> Column:
+    return F.ltrim(F.trim("custnum"), F.lit("0"))
+
+
 def unknown_numbers(records: DataFrame, policyholders: DataFrame) -> DataFrame:
     """Numbers used by records but not listed; ``padded_match`` is the listed number behind a padded one."""
     listed = _listed_numbers(policyholders)
     unknown = _activity(records).join(listed, "custnum", "left_anti")
-    unpadded = F.ltrim(F.trim("custnum"), F.lit("0"))
-    return unknown.join(listed.toDF("padded_match"), unpadded == F.col("padded_match"), "left")
+    return unknown.join(listed.toDF("padded_match"), _unpadded_number() == F.col("padded_match"), "left")
+
+
+def key_repairs(records: DataFrame, states: DataFrame, policyholders: DataFrame) -> DataFrame:
+    """The records with a key that is not listed as written but is once tidied, with the ``repaired_`` keys.
+
+    State codes lose outer spaces and become upper case; customer numbers lose outer spaces and leading zeros.
+    """
+    rules = {"statecode": (F.upper(F.trim("statecode")), states), "custnum": (_unpadded_number(), policyholders)}
+    is_untidy = F.array_contains(F.array(*(tidied != F.col(key) for key, (tidied, _) in rules.items())), True)
+    suspects = repaired = materialize_unless_small(records.where(is_untidy).select("record_id", *rules))
+    for key, (tidied, listed) in rules.items():
+        known, name = listed.select(key).distinct(), f"repaired_{key}"
+        unknown = suspects.select(key, tidied.alias(name)).distinct().join(known, key, "left_anti")
+        repaired = lookup_join(repaired, unknown.join(known.toDF(name), name, "left_semi"), [key], "left")
+    names = [f"repaired_{key}" for key in rules]
+    return repaired.dropna(how="all", subset=names).select(*suspects.columns, *names)
 
 
 def inactive_customers(records: DataFrame, policyholders: DataFrame, cut_off: date) -> DataFrame:

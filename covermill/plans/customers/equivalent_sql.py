@@ -133,3 +133,17 @@ SELECT statecode,
        old_names[1] AS stored_name, new_names[1] AS delivered_name, records
 FROM compared
 """
+
+RECORD_KEY_REPAIRS = """
+WITH tried AS (
+    SELECT record_id, statecode, custnum,
+           CASE WHEN NOT EXISTS (FROM state_names WHERE statecode = r.statecode)
+                THEN (SELECT min(statecode) FROM state_names WHERE statecode = upper(trim(r.statecode, ' ')))
+           END AS repaired_statecode,
+           CASE WHEN NOT EXISTS (FROM policyholders WHERE custnum = r.custnum)
+                THEN (SELECT min(custnum) FROM policyholders WHERE custnum = ltrim(trim(r.custnum, ' '), '0'))
+           END AS repaired_custnum
+    FROM insurance_records r
+)
+SELECT * FROM tried WHERE coalesce(repaired_statecode, repaired_custnum) IS NOT NULL
+"""

@@ -83,6 +83,16 @@ def unknown_customer_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.unknown_numbers(*_records_and_customers(spark, tables_dir))
 
 
+def record_key_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the records that miss their state or customer only because the key is padded or in lower case.
+
+    One row per such record, with the listed key that it should have; a key beyond or without need of
+    repair gets null.
+    """
+    records, customers = _records_and_customers(spark, tables_dir)
+    return audits.key_repairs(records, read_table(spark, tables_dir, "state_names"), customers)
+
+
 def customers_without_records(
     spark: SparkSession, tables_dir: str, cut_off: date = defaults.ACTIVITY_CUT_OFF
 ) -> DataFrame:

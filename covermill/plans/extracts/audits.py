@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from covermill.functions.text import ascii_lower
+from covermill.operators.dedup import first_per_key
 from covermill.operators.joins import lookup_join, weighted_join
 from covermill.operators.profiling import file_digests
 from covermill.operators.validation import BAD_ARITY, MISSING_KEY, data_lines, with_first_line
@@ -117,6 +118,18 @@ def reconcile_feeds(checked: DataFrame) -> DataFrame:
     )
 
 
+def overlap_with_earlier(checked: DataFrame) -> DataFrame:
+    """Per file, its accepted lines and the different records that it was the first of all files to bring.
+
+    Each record is credited to one file, so files are never compared pair by pair.
+    """
+    accepted = materialize(accepted_records(checked, "arrived_at", *_FILE))
+    firsts = first_per_key(accepted, RECORD_FIELDS, ["arrived_at", *_FILE])
+    new_records = firsts.groupBy(*_FILE).agg(F.count("*").alias("new_records"))
+    files = accepted.groupBy(*_FILE).agg(F.count("*").alias("records")).join(new_records, _FILE, "left")
+    return files.fillna({"new_records": 0}).withColumn("repeated_share", F.expr("(records - new_records) / records"))
+
+
 def find_redeliveries(feeds: FeedLines) -> DataFrame:
     """Per file, the first file of its feed that has the same lines in the same order.
 

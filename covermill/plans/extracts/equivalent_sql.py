@@ -154,3 +154,15 @@ SELECT feed, file_name, count(*) AS records,
 FROM accepted_lines a
 GROUP BY feed, file_name
 """
+
+EXTRACT_OVERLAP = f"""
+WITH {CHECKED_LINES},
+copies AS (
+    SELECT *, row_number() OVER (PARTITION BY {TEN_FIELDS} ORDER BY arrived_at, feed, file_name) AS copy_no
+    FROM accepted_lines
+)
+SELECT feed, file_name, count(*) AS records, count(*) FILTER (copy_no = 1) AS new_records,
+       count(*) FILTER (copy_no > 1) / count(*) AS repeated_share
+FROM copies
+GROUP BY feed, file_name
+"""

@@ -147,6 +147,14 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.find_redeliveries(read_feeds(spark, archived_feeds(tables_dir)))
 
 
+def extract_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure how much of each file had been delivered before, which also exposes edited or reordered copies.
+
+    One row per file with an accepted line; ``repeated_share`` is 1 for a file that brought nothing new.
+    """
+    return audits.overlap_with_earlier(check_archive(spark, tables_dir))
+
+
 def quarantine_replay(spark: SparkSession, tables_dir: str, output: str | None = None, feed: int = 1) -> DataFrame:
     """Recover a feed's rejected lines whose faults are harmless, and keep the rest in quarantine.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from covermill.operators.profiling import histogram_percentiles
 from covermill.operators.ranking import top_rows
 from covermill.schemas import RECORD_FIELDS
+from covermill.sizing import is_small
 from covermill.workspace import materialize_and_measure
 
 # The fields that a record needs in order to be published.
@@ -26,7 +27,16 @@ _MONTH = ["year(businessdate) AS yr", "month(businessdate) AS mth"]
 
 
 def latest_records(records: DataFrame, count: int) -> DataFrame:
-    """The most recent records, in an order that leaves no ties."""
+    """The most recent records, in an order that leaves no ties.
+
+    In a large table, a look at the date column alone tells how far back they reach. That becomes a filter
+    on the scan, which can then skip the files of older dates.
+    """
+    if not is_small(records):
+        dates = records.select("businessdate").dropna()
+        oldest = top_rows(dates, [F.desc("businessdate")], count).where(F.col("seq_num") == count).first()
+        if oldest:
+            records = records.where(F.col("businessdate") >= oldest.businessdate)
     return top_rows(records, [F.desc_nulls_last("businessdate"), F.desc("loaded_at"), "record_id"], count)
 
 

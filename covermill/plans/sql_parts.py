@@ -59,7 +59,7 @@ split_lines AS (
     SELECT *, string_split(raw_line, ',') AS f FROM feed_lines WHERE raw_line NOT IN ('', first_line)
 ),
 checked_lines AS (
-    SELECT feed, line_id, file_name, raw_line, f,
+    SELECT feed, line_id, file_name, arrived_at, raw_line, f,
            {as_integer("f[1]")} AS issuerid,
            {as_integer("f[2]")} AS issuerid2,
            CASE feed WHEN 1 THEN {as_year_first_date("f[3]")} ELSE {as_day_first_date("f[3]")} END AS businessdate,

@@ -13,6 +13,8 @@ from covermill.operators.skew import HotKeys, row_spread
 from covermill.sinks.files import replace_partitioned_folder, replace_partitions
 from covermill.sources.tables import read_folder
 
+_SHARDS_PER_TASK = 32
+
 
 def write_date_slices(
     df: DataFrame, column: str, dates: Iterable[date], path: str, file_format: FileFormat
@@ -46,12 +48,13 @@ def write_shards(df: DataFrame, row_id: str, shards: int, path: str) -> dict[int
     """Replace a Parquet folder with ``shards`` subfolders of about equal size, and return their row counts.
 
     A row's shard is a hash of its unique id, so skewed values cannot unbalance the shards and a
-    retried task files its rows the same way. Every task writes to every shard: there is no shuffle,
-    and the parallelism is not limited to the number of shards.
+    retried task files its rows the same way. With a few shards every task writes to all of them: there
+    is no shuffle, and the parallelism is not limited to their number. With many, that would make tiny
+    files, so the rows are gathered first.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    shard = F.pmod(F.xxhash64(row_id), shards).cast("int")
-    replace_partitioned_folder(df.withColumn("shard", shard), path, "shard")
+    dealt = df.withColumn("shard", F.pmod(F.xxhash64(row_id), shards).cast("int"))
+    replace_partitioned_folder(dealt if shards <= _SHARDS_PER_TASK else dealt.hint("rebalance", "shard"), path, "shard")
     written = dict(read_folder(df.sparkSession, path, f"{row_id} bigint, shard int").groupBy("shard").count().collect())
     return {number: written.get(number, 0) for number in range(shards)}

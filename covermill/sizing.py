@@ -19,6 +19,7 @@ _ALWAYS_SMALL_BYTES = 64 * 1024
 _UNPACKING_ALLOWANCE = 4
 # The unpacked bytes up to which one partition is put into a hash table, which cannot spill.
 _HASH_TABLE_BYTES = 32 * 1024 * 1024
+_MAX_SENDING_TASKS = 8_192
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -45,6 +46,15 @@ def materialize_unless_small(df: DataFrame) -> DataFrame:
     return df if is_small(df) else materialize(df)
 
 
+def limit_fan_in(df: DataFrame) -> DataFrame:
+    """Merge partitions, without a shuffle, if there are very many; all rows stay.
+
+    For steps in which every task sends one receiver a summary, such as a sketch or its top rows. A scan
+    of a million splits would otherwise bury that receiver.
+    """
+    return df.coalesce(_MAX_SENDING_TASKS)
+
+
 @dataclass(frozen=True)
 class Weighed:
     """A stored table with its measured size. An estimate cannot tell that an aggregate of a huge table is tiny."""

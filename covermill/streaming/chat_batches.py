@@ -22,7 +22,6 @@ from covermill.operators.joins import lookup_join
 from covermill.operators.keywords import explode_tokens, flag_stop_words, remove_stop_words, repeated_keywords
 from covermill.operators.temporal import as_of_join
 from covermill.schemas import STOP_WORD_VERSION
-from covermill.session import run_together
 from covermill.sinks.catalog import replace_table
 from covermill.sinks.files import replace_folder
 from covermill.sources.lines import read_stop_words, with_line_ids
@@ -30,6 +29,7 @@ from covermill.sources.tables import read_folder, read_if_written
 from covermill.streaming.chat_lines import KEYWORD_SCHEMA, ChatQuarantine, parse_chat_lines
 from covermill.streaming.job import PeriodJob, StreamJob
 from covermill.streaming.logs import PeriodLog
+from covermill.workspace import cached
 
 BATCH_SECONDS = 50
 
@@ -88,14 +88,10 @@ class LatestBatchKeywords(StreamJob):
 
     def _publish(self, chats: DataFrame) -> None:
         found = explode_tokens(chats, "chat", ["chat_id"])
-        kept = remove_stop_words(found, read_stop_words(self.spark, self.stop_words))
-        published_tokens = kept.selectExpr("chat_id", "token AS chat_splits")
-        keywords = repeated_keywords(kept.selectExpr("token", "1L AS count"))
-        run_together(
-            self.spark,
-            lambda: replace_table(published_tokens, self.table, f"{self.folder}/tokens"),
-            lambda: replace_folder(keywords, f"{self.folder}/keywords", JSON_LINES),
-        )
+        with cached(remove_stop_words(found, read_stop_words(self.spark, self.stop_words))) as kept:
+            replace_table(kept.selectExpr("chat_id", "token AS chat_splits"), self.table, f"{self.folder}/tokens")
+            keywords = repeated_keywords(kept.selectExpr("token", "1L AS count"))
+            replace_folder(keywords, f"{self.folder}/keywords", JSON_LINES)
 
     def tokens(self) -> DataFrame:
         """The published tokens, read from the table's files."""

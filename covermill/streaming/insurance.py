@@ -12,13 +12,13 @@ from covermill.plans.enrichment.age_reports import AGE_TOTALS, REPORT_KEY, REPOR
 from covermill.plans.extracts.feeds import accepted_records, check_feeds, rejected_lines
 from covermill.plans.extracts.recovery import QUARANTINE_SCHEMA
 from covermill.schemas import EXTRACT_RECORD
+from covermill.session import run_together
 from covermill.sinks.files import replace_folder
 from covermill.sizing import is_small
 from covermill.sources.lines import with_line_ids
 from covermill.sources.tables import read_folder, read_if_written
 from covermill.streaming.job import StreamJob
 from covermill.streaming.logs import BatchLog
-from covermill.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -49,9 +49,12 @@ class ExtractLoad(StreamJob):
         return BatchLog(self.spark, f"{self.output}/records", schema, writer=f"feed{self.feed}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(check_feeds({self.feed: with_line_ids(batch)})) as checked:
-            self._records.append(accepted_records(checked, "feed", "file_name", "line_id"), batch_id)
-            self.quarantine.append(rejected_lines(checked), batch_id)
+        checked = check_feeds({self.feed: with_line_ids(batch)})
+        run_together(
+            self.spark,
+            lambda: self._records.append(accepted_records(checked, "feed", "file_name", "line_id"), batch_id),
+            lambda: self.quarantine.append(rejected_lines(checked), batch_id),
+        )
 
     def result(self) -> DataFrame:
         """The records of all feeds that are loaded into this output."""

@@ -16,7 +16,7 @@ _START = datetime(2019, 10, 2, 9, 0)
 _TICK = timedelta(microseconds=1)
 
 # The last two sort one way by code point and the other way in UTF-16.
-_PROFESSIONS = ["Pilot", "pilot", "Baker", "Tuner, piano", " ", "Ａrtist", "\U0001f3a8"]
+_PROFESSIONS = ["Pilot", "pilot", "Baker", "Tuner, piano", " ", "\uff21rtist", "\U0001f3a8"]
 _CUSTOMERS = ["70", "70", "70", "71", "72", "73", "74", "75", "076", " 77 ", "76", "77", "00", ""]
 _STATES = ["AA", "AA", "AA", "BB", "CC", "DD", "aa", " AA", "", "ZZ"]
 _NETWORKS = ["Net One", "Net-One", "Net One!", " Net  One ", "Réseau", "网络", "", "a~b", "back\\slash", 'say "hi"']
@@ -33,7 +33,7 @@ _AGES = ["30", "30", "41", "55", " 41", "41.5", "+7", "-1", "999", "n/a", "1e2",
 _WORDS = [
     *["claim"] * 6,
     *("late", "late", "refund", "refund", "card", "card", "the", "the", "my", "The", "Claim", "claim,", "(claim)"),
-    *("", "", "?!", "café", "café", "ÉTÉ", "a\tb", "a b", "Ａ", "\U0001f600", "K-123"),
+    *("", "", "?!", "café", "cafe\u0301", "ÉTÉ", "a\tb", "a\u00a0b", "\uff21", "\U0001f600", "K-123"),
 ]
 
 
@@ -83,7 +83,7 @@ def _extract_files(random: Random, date_format: str) -> dict[str, list[str]]:
         "Again": [EXTRACT_HEADER, *short],
         "reversed": [EXTRACT_HEADER, *reversed(short)],
         "lower": [EXTRACT_HEADER.lower(), EXTRACT_HEADER, *body(10)],
-        "kelvin": [EXTRACT_HEADER.replace("k", "K"), *body(3)],
+        "kelvin": [EXTRACT_HEADER.replace("k", "\u212a"), *body(3)],
         "headless": [*headless, headless[0]],
         "blank first": ["", EXTRACT_HEADER, "", *body(5)],
         "header only": [EXTRACT_HEADER],
@@ -165,6 +165,7 @@ def _messages(random: Random) -> list[tuple]:
         messages.append(
             (message_id, chat_id, _mostly(random, sent_at, [None], 0.05), _mostly(random, text, odd_texts), chat_type)
         )
+    messages.append((5_000, 1, None, "lcaim calim clami laimc crad", "c"))
     return [*messages, *random.choices(messages, k=60), *[messages[0]] * 150]
 
 

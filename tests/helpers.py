@@ -5,7 +5,8 @@ from __future__ import annotations
 import importlib.util
 import math
 import os
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -13,6 +14,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,9 +127,7 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
-    """Same rows in any order, with floats equal to nine digits."""
-    found, expected = rows(df), in_any_order(expected)
+def _assert_close(found: list[tuple], expected: list[tuple]) -> None:
     for found_row, expected_row in zip(found, expected):
         assert len(found_row) == len(expected_row) and all(map(_same, found_row, expected_row)), (
             f"found {found_row}, expected {expected_row}"
@@ -135,6 +135,11 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
 
 
+def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
+    """Same rows in any order, with floats equal to nine digits."""
+    _assert_close(rows(df), in_any_order(expected))
+
+
 def assert_maps(
     spark: SparkSession, function: Callable[[Column], Column], expected: Mapping, input_type: str = "string"
 ) -> None:
@@ -166,12 +171,22 @@ def _column_types(schema: pa.Schema) -> list[tuple[str, pa.DataType]]:
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in schema]
 
 
+def _are_identical(found: pa.Table, expected: pa.Table) -> bool:
+    """A quick way to tell that two flat tables hold the very same rows."""
+    if any(pa.types.is_nested(field.type) for field in expected.schema):
+        return False
+    order = [(name, "ascending") for name in expected.column_names]
+    return found.cast(expected.schema).sort_by(order).equals(expected.sort_by(order))
+
+
 def assert_matches_sql(df: DataFrame, sql: str, tables_dir: str) -> int:
     """Same column names, column types and rows. Returns the number of rows."""
     expected = run_sql(sql, tables_dir)
     found_types, expected_types = _column_types(to_arrow_schema(df.schema)), _column_types(expected.schema)
     assert found_types == expected_types, f"found {found_types}, expected {expected_types}"
-    assert_rows(df, _arrow_rows(expected))
+    found = df.toArrow()
+    if not _are_identical(found, expected):
+        _assert_close(_arrow_rows(found), _arrow_rows(expected))
     return expected.num_rows
 
 
@@ -184,6 +199,21 @@ def largest_partition_share(df: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+@contextmanager
+def started_ahead(request: pytest.FixtureRequest, run: Callable[..., object]) -> Iterator[Callable[..., object]]:
+    """Start ``run`` on the parameters of all selected tests that use a fixture, and yield a way to await each.
+
+    On small tables Spark mostly plans, which takes one core, so this is several times faster than taking turns.
+    """
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    futures = [pool.submit(run, **case) for case in cases]
+    try:
+        yield lambda **case: futures[cases.index(case)].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]):
     before = {key: spark.conf.get(key, None) for key in settings}

@@ -10,7 +10,7 @@ from covermill.sinks.database import SETTINGS_PREFIX, Database
 from covermill.sinks.files import replace_folder
 from covermill.sinks.layouts import write_date_slices, write_shards
 from covermill.sources.tables import read_folder
-from tests.helpers import assert_rows, embedded_database, failing_once, frame, session_settings
+from tests.helpers import assert_rows, data_files, embedded_database, failing_once, frame, session_settings
 
 MONDAY, TUESDAY, FRIDAY = date(2019, 9, 30), date(2019, 10, 1), date(2019, 10, 4)
 
@@ -43,7 +43,7 @@ def test_slices_replace_their_own_dates_even_with_nothing(spark, tmp_path):
 
 def test_shards_are_even_although_all_ids_share_a_factor(spark, tmp_path):
     table = spark.range(0, 160_000, 8).selectExpr("id", "'same' AS value")
-    write_shards(table, "id", 11, str(tmp_path))
+    assert len(write_shards(table, "id", 40, str(tmp_path))) == len(data_files(tmp_path)) == 40
     sizes = write_shards(table, "id", 8, str(tmp_path))
     assert sum(sizes.values()) == spark.read.parquet(str(tmp_path)).count() == 20_000
     assert list(sizes.values()) == pytest.approx([2_500] * 8, rel=0.1)

@@ -53,6 +53,10 @@ def test_chosen_dates_reach_the_scan(spark):
     assert re.search(r"PushedFilters: \[[^]]*In\(businessdate", _plan(spark, "slice_day_changes"))
 
 
+def test_the_preview_of_a_large_table_skips_older_dates(spark, nothing_is_small):
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(businessdate", _plan(spark, "latest_records_preview"))
+
+
 def test_ordered_tokens_lie_in_order_across_their_files(spark, fixed_partitions, output):
     count = named_queries()["chat_tokens_ordered"](spark, sample_tables("sf0.001"), output).count()
     numbers = [pq.read_table(file)["seq_num"].to_pylist() for file in data_files(output)]

@@ -6,22 +6,36 @@ is made to forget that it finished, as if it had died just before recording that
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from covermill.functions.times import DAY
 from covermill.sources.tables import read_table, table_path
 from covermill.streaming import chat_batches, chat_lines, chat_messages, equivalent_sql, insurance
 from covermill.streaming.replay import release_in_instalments
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, started_ahead
 
 
-@pytest.fixture
-def run_roughly(spark, awkward_tables):
-    def run(job, table, keep_together=None):
-        archive = read_table(spark, awkward_tables, table)
-        for instalment, stream in enumerate(release_in_instalments(archive, 3, keep_together)):
+@dataclass(frozen=True)
+class Trial:
+    spark: SparkSession
+    tables: str
+    folder: str
+
+    def job(self, job_type, *arguments):
+        return job_type(self.spark, self.folder, *arguments)
+
+    def with_stop_words(self, job_type, *arguments):
+        return self.job(job_type, table_path(self.tables, "stop_words"), *arguments)
+
+    def table(self, name):
+        return read_table(self.spark, self.tables, name)
+
+    def run(self, job, table, keep_together=None):
+        for instalment, stream in enumerate(release_in_instalments(self.table(table), 3, keep_together)):
             job.catch_up(stream)
             if instalment == 1:
                 records = list(Path(job.folder, "checkpoint", "commits").glob("*1*"))
@@ -30,76 +44,97 @@ def run_roughly(spark, awkward_tables):
                     file.unlink()
         return job.result()
 
-    return run
+    def expect(self, result, sql):
+        return assert_matches_sql(result, sql, self.tables)
+
+
+def latest_batch(trial):
+    job = trial.with_stop_words(chat_batches.LatestBatchKeywords, "restarted_tokens")
+    trial.expect(trial.run(job, "chat_lines"), equivalent_sql.CHAT_KEYWORDS_LATEST_BATCH)
+    trial.expect(job.quarantine.read(), equivalent_sql.STREAM_CHAT_QUARANTINE)
+
+
+def keywords_per_batch(trial):
+    job = trial.with_stop_words(chat_batches.KeywordsPerBatch)
+    trial.expect(trial.run(job, "chat_lines"), equivalent_sql.CHAT_KEYWORDS_PER_BATCH)
+
+
+def saved_stop_lists(trial):
+    job = trial.job(chat_batches.KeywordsPerBatchAsSaved, table_path(trial.tables, "stop_word_versions"))
+    trial.expect(trial.run(job, "chat_lines"), equivalent_sql.STREAM_STOP_LIST_REFRESH)
 
 
-@pytest.fixture
-def stop_words(awkward_tables):
-    return table_path(awkward_tables, "stop_words")
+def batch_audit(trial):
+    job = trial.with_stop_words(chat_batches.BatchAudit)
+    trial.expect(trial.run(job, "chat_lines"), equivalent_sql.STREAM_BATCH_AUDIT)
 
 
-@pytest.mark.parametrize(
-    ("job_type", "sql"),
-    [
-        (chat_batches.KeywordsPerBatch, equivalent_sql.CHAT_KEYWORDS_PER_BATCH),
-        (chat_batches.BatchAudit, equivalent_sql.STREAM_BATCH_AUDIT),
-        (chat_lines.KeywordTotals, equivalent_sql.CHAT_KEYWORD_TOTALS_RESTART),
-        (chat_lines.ChatTokens, equivalent_sql.STREAM_CHAT_TOKENS),
-    ],
-    ids=["per batch", "audit", "totals", "tokens"],
-)
-def test_jobs_on_chat_lines(spark, awkward_tables, run_roughly, output, stop_words, job_type, sql):
-    result = run_roughly(job_type(spark, output, stop_words), "chat_lines")
-    assert_matches_sql(result.drop("file_name"), sql, awkward_tables)
+def keyword_totals(trial):
+    job = trial.with_stop_words(chat_lines.KeywordTotals)
+    trial.expect(trial.run(job, "chat_lines"), equivalent_sql.CHAT_KEYWORD_TOTALS_RESTART)
 
 
-def test_latest_batch(spark, awkward_tables, run_roughly, output, stop_words):
-    job = chat_batches.LatestBatchKeywords(spark, output, stop_words, "restarted_tokens")
-    assert_matches_sql(run_roughly(job, "chat_lines"), equivalent_sql.CHAT_KEYWORDS_LATEST_BATCH, awkward_tables)
-    assert_matches_sql(job.quarantine.read(), equivalent_sql.STREAM_CHAT_QUARANTINE, awkward_tables)
+def tokens(trial):
+    job = trial.with_stop_words(chat_lines.ChatTokens)
+    trial.expect(trial.run(job, "chat_lines").drop("file_name"), equivalent_sql.STREAM_CHAT_TOKENS)
 
 
-def test_saved_stop_lists(spark, awkward_tables, run_roughly, output):
-    job = chat_batches.KeywordsPerBatchAsSaved(spark, output, table_path(awkward_tables, "stop_word_versions"))
-    assert_matches_sql(run_roughly(job, "chat_lines"), equivalent_sql.STREAM_STOP_LIST_REFRESH, awkward_tables)
+def intake(trial):
+    job = trial.job(chat_lines.ChatIntake)
+    valid = trial.run(job, "chat_lines").count()
+    invalid = trial.expect(job.quarantine.read(), equivalent_sql.STREAM_CHAT_QUARANTINE)
+    assert valid + invalid == trial.table("chat_lines").count()
 
 
-def test_intake(spark, awkward_tables, run_roughly, output):
-    job = chat_lines.ChatIntake(spark, output)
-    valid = run_roughly(job, "chat_lines").count()
-    invalid = assert_matches_sql(job.quarantine.read(), equivalent_sql.STREAM_CHAT_QUARANTINE, awkward_tables)
-    assert valid + invalid == read_table(spark, awkward_tables, "chat_lines").count()
+def unique_messages(trial):
+    trial.expect(trial.run(trial.job(chat_messages.UniqueMessages), "chat_messages"), equivalent_sql.STREAM_CHAT_DEDUP)
 
 
-@pytest.mark.parametrize(
-    ("job_type", "sql"),
-    [
-        (chat_messages.UniqueMessages, equivalent_sql.STREAM_CHAT_DEDUP),
-        (chat_messages.ChatSessions, equivalent_sql.STREAM_CHAT_SESSIONS),
-        (chat_messages.ReplyWaits, equivalent_sql.STREAM_REPLY_WAIT),
-    ],
-    ids=["unique", "sessions", "waits"],
-)
-def test_jobs_on_messages(spark, awkward_tables, run_roughly, output, job_type, sql):
-    assert_matches_sql(run_roughly(job_type(spark, output), "chat_messages"), sql, awkward_tables)
+def sessions(trial):
+    trial.expect(trial.run(trial.job(chat_messages.ChatSessions), "chat_messages"), equivalent_sql.STREAM_CHAT_SESSIONS)
 
 
-def test_sliding_keywords(spark, awkward_tables, run_roughly, output, stop_words):
-    job = chat_messages.SlidingKeywords(spark, output, stop_words)
-    assert_matches_sql(run_roughly(job, "chat_messages"), equivalent_sql.STREAM_SLIDING_KEYWORDS, awkward_tables)
+def reply_waits(trial):
+    trial.expect(trial.run(trial.job(chat_messages.ReplyWaits), "chat_messages"), equivalent_sql.STREAM_REPLY_WAIT)
 
 
-def test_age_report(spark, awkward_tables, run_roughly, output):
-    lists = [read_table(spark, awkward_tables, name) for name in ("state_names", "policyholders")]
-    report = run_roughly(insurance.LiveAgeReport(spark, output, *lists), "insurance_records")
-    assert_matches_sql(report, equivalent_sql.STREAM_AGE_REPORT, awkward_tables)
+def sliding_keywords(trial):
+    job = trial.with_stop_words(chat_messages.SlidingKeywords)
+    trial.expect(trial.run(job, "chat_messages"), equivalent_sql.STREAM_SLIDING_KEYWORDS)
 
 
-def test_extract_load(spark, awkward_tables, run_roughly, output):
+def age_report(trial):
+    job = trial.job(insurance.LiveAgeReport, trial.table("state_names"), trial.table("policyholders"))
+    trial.expect(trial.run(job, "insurance_records"), equivalent_sql.STREAM_AGE_REPORT)
+
+
+def extract_load(trial):
     for feed in (1, 2):
-        records = run_roughly(insurance.ExtractLoad.into(spark, output, feed), f"extract{feed}_lines", "file_name")
+        records = trial.run(trial.job(insurance.ExtractLoad.into, feed), f"extract{feed}_lines", "file_name")
     counts = records.groupBy("feed", "file_name", "businessdate").count().withColumnRenamed("count", "records")
-    assert_matches_sql(counts, equivalent_sql.EXTRACT_INCREMENTAL_LOAD, awkward_tables)
+    trial.expect(counts, equivalent_sql.EXTRACT_INCREMENTAL_LOAD)
+
+
+SCENARIOS = [
+    *(extract_load, sessions, reply_waits, sliding_keywords, unique_messages, age_report, latest_batch),
+    *(keywords_per_batch, saved_stop_lists, batch_audit, keyword_totals, tokens, intake),
+]
+
+
+@pytest.fixture(scope="module")
+def play(request, spark, awkward_tables, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("jobs")
+
+    def run(scenario):
+        scenario(Trial(spark, awkward_tables, str(folder / scenario.__name__)))
+
+    with started_ahead(request, run) as outcome:
+        yield outcome
+
+
+@pytest.mark.parametrize("scenario", SCENARIOS)
+def test_stops_and_retries_change_no_result(play, scenario):
+    play(scenario=scenario)
 
 
 def test_a_folder_cannot_be_continued_with_other_periods(spark, empty_tables, output):
@@ -109,6 +144,6 @@ def test_a_folder_cannot_be_continued_with_other_periods(spark, empty_tables, ou
         chat_messages.ChatSessions(spark, output, period_seconds=DAY).catch_up(stream)
 
 
-def test_a_period_must_hold_a_whole_window(spark, output, stop_words):
+def test_a_period_must_hold_a_whole_window(spark, output):
     with pytest.raises(ValueError, match="cannot hold"):
-        chat_messages.SlidingKeywords(spark, output, stop_words, window_seconds=DAY)
+        chat_messages.SlidingKeywords(spark, output, "stop words", window_seconds=DAY)

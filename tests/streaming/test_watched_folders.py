@@ -1,4 +1,4 @@
-"""Jobs on folders in which text files arrive. The chat lines are made up for the tests."""
+"""Jobs on folders in which files arrive. The chat lines are made up for the tests."""
 
 from __future__ import annotations
 
@@ -8,16 +8,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from covermill.schemas import STOP_WORD_VERSION
+from covermill.schemas import STATE, STOP_WORD_VERSION, STORED_RECORD
+from covermill.sizing import BROADCAST_LIMIT_SETTING
 from covermill.sources.lines import stream_lines
-from covermill.sources.tables import MICRO_BATCH_SIZE_SETTING
+from covermill.sources.tables import MICRO_BATCH_SIZE_SETTING, stream_files
 from covermill.streaming.chat_batches import KeywordsPerBatch, KeywordsPerBatchAsSaved, LatestBatchKeywords
 from covermill.streaming.chat_lines import ChatIntake, ChatTokens, KeywordTotals
-from covermill.streaming.insurance import ExtractLoad
+from covermill.streaming.insurance import ExtractLoad, LiveAgeReport
 from covermill.streaming.job import run_jobs
 from covermill.workspace import shared_folder
 from tests.deliveries import EXTRACT1, STOP_WORDS
-from tests.helpers import ARRIVAL, assert_rows, data_files, deliver, session_settings, write_parquet
+from tests.helpers import ARRIVAL, assert_rows, data_files, deliver, frame, record, session_settings, write_parquet
 
 
 def _after(seconds):
@@ -100,6 +101,15 @@ def test_each_extract_is_loaded_once_even_if_it_is_a_year_old(spark, nothing_is_
     assert set(scratch.glob("scratch_*")) == scratch_before
 
 
+def test_a_few_records_meet_a_customer_list_too_large_to_broadcast(spark, tmp_path, output):
+    records = [record(number, statecode="AA", custnum=custnum) for number, custnum in enumerate(["7", "7", "10", None])]
+    stream = stream_files(spark, write_parquet(tmp_path / "records.parquet", STORED_RECORD, records), STORED_RECORD)
+    customers = spark.range(50_000).selectExpr("string(id) AS custnum", "id AS age", "'Baker' AS profession")
+    job = LiveAgeReport(spark, output, frame(spark, STATE, [("AA", "Aland")]), customers)
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "20k"}):
+        assert_rows(job.catch_up(stream), [(1, 8.0, 3, "Aland", "noprotocal", "Baker")])
+
+
 def test_a_backlog_can_be_cut_into_micro_batches(spark, delivery, output, send):
     send(60, "3~late payment~c")
     with session_settings(spark, {MICRO_BATCH_SIZE_SETTING: "10b"}):

@@ -8,14 +8,21 @@ Queries without SQL only have to run here; other modules check their results.
 from __future__ import annotations
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from threading import Lock
 
 import pytest
 
 from covermill.named_queries import named_queries
-from tests.helpers import NOTHING_IS_SMALL, assert_matches_sql, equivalent_sql, physical_plan, rows, sample_tables
+from tests.helpers import (
+    NOTHING_IS_SMALL,
+    assert_matches_sql,
+    equivalent_sql,
+    physical_plan,
+    rows,
+    sample_tables,
+    started_ahead,
+)
 
 QUERIES = named_queries()
 
@@ -31,8 +38,7 @@ def _check(spark, name, tables_dir):
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, awkward_tables, empty_tables):
-    """All selected checks, started side by side: on small tables a query mostly plans, which takes one core."""
+def check_query(request, spark, awkward_tables, empty_tables):
     cluster_like = spark.newSession()
     for key, value in {**NOTHING_IS_SMALL, "spark.sql.session.timeZone": "America/St_Johns"}.items():
         cluster_like.conf.set(key, value)
@@ -49,16 +55,14 @@ def checks(request, spark, awkward_tables, empty_tables):
         with turns[name]:
             return _check(session, name, tables_dir)
 
-    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["tables"]): pool.submit(check, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with started_ahead(request, check) as outcome:
+        yield outcome
 
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_query_returns_what_its_sql_states(checks, name, tables):
-    row_count = checks[name, tables].result()
+def test_query_returns_what_its_sql_states(check_query, name, tables):
+    row_count = check_query(name=name, tables=tables)
     assert row_count > 0 or tables == "empty", "the tables give this query nothing to prove itself on"
 
 
