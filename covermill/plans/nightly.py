@@ -24,7 +24,7 @@ from covermill.sinks.database import Database
 from covermill.sinks.files import replace_folder
 from covermill.sources.lines import stream_lines
 from covermill.sources.tables import read_folder, table_path
-from covermill.streaming.chat_batches import LatestBatchKeywords
+from covermill.streaming.chat_batches import KeywordsPerBatch, LatestBatchKeywords
 from covermill.workspace import new_folder, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -74,9 +74,18 @@ def _report(spark: SparkSession, run: NightlyRun) -> Outputs:
 
 
 def _chat(spark: SparkSession, run: NightlyRun) -> Outputs:
-    job = LatestBatchKeywords(spark, f"{run.output}/chat", run.stop_words, run.token_table)
-    keywords = job.catch_up(stream_lines(spark, run.chats))
-    outputs = {"chat/keywords": keywords, "chat/tokens": job.tokens(), "chat/quarantine": job.quarantine.read()}
+    """Publish the newest batch like the live job, and keep the keywords of all the others that were waiting."""
+    latest = LatestBatchKeywords(spark, f"{run.output}/chat", run.stop_words, run.token_table)
+    per_batch = KeywordsPerBatch(spark, f"{run.output}/chat_batches", run.stop_words)
+    keywords, all_keywords = run_together(
+        spark, *(partial(job.catch_up, stream_lines(spark, run.chats)) for job in (latest, per_batch))
+    )
+    outputs = {
+        "chat/keywords": keywords,
+        "chat/tokens": latest.tokens(),
+        "chat/quarantine": latest.quarantine.read(),
+        "chat_batches/results": all_keywords,
+    }
     return dict(zip(outputs, run_together(spark, *(df.count for df in outputs.values()))))
 
 

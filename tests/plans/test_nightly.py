@@ -24,6 +24,7 @@ OUTPUTS = {
     "chat/keywords": 1,
     "chat/tokens": 6,
     "chat/quarantine": 2,
+    "chat_batches/results": 1,
 }
 
 
