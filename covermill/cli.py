@@ -9,6 +9,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
+from pprint import pformat
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from covermill.plans.customers.maintenance import upsert_customers
 from covermill.plans.customers.mixed_files import customers_of, read_mixed_files
 from covermill.plans.enrichment.age_reports import report_from_files
 from covermill.plans.enrichment.enrich import enrich_and_store
-from covermill.plans.extracts.cleaning import clean_and_merge
+from covermill.plans.extracts.cleaning import UnloadableFileError, clean_and_merge
 from covermill.plans.extracts.feeds import FeedLocations, accepted_records, check_feeds, read_feeds
 from covermill.plans.extracts.publishing import curate_and_publish
 from covermill.plans.extracts.recovery import read_quarantine, replay_quarantine
@@ -306,8 +307,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("covermill").setLevel(logging.INFO)
     handler, _ = _COMMANDS[args.command]
-    result = handler(build_session(f"covermill {args.command}", settings=dict(args.conf)), args)
+    try:
+        result = handler(build_session(f"covermill {args.command}", settings=dict(args.conf)), args)
+    except (FileExistsError, UnloadableFileError) as refusal:
+        raise SystemExit(f"covermill {args.command}: {refusal}") from refusal
     if isinstance(result, DataFrame):
         result.show(args.rows, truncate=80)
     else:
-        print(result)
+        print(result if isinstance(result, str) else pformat(result, width=120, sort_dicts=False))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,11 +65,6 @@ def split_fields(line: Column, separator: str = ",", keep_trailing_empty: bool =
     return F.when((trimmed == "") & (line != ""), F.array()).otherwise(F.split(trimmed, re.escape(separator)))
 
 
-def csv_cells(line: Column, names: Sequence[str]) -> Column:
-    """The first cells of a CSV line as a struct of untrimmed texts; empty and missing cells are null."""
-    return F.from_csv(line, ", ".join(f"`{name}` string" for name in names), CSV_OPTIONS)
-
-
 def has_csv_width(line: Column, width: int) -> Column:
     """Whether a CSV line has ``width`` cells, followed by nothing but empty ones."""
     return line.rlike(rf'^(?:{_CSV_CELL},){{{width - 1}}}{_CSV_CELL}(?:,(?:"")?)*+\z')

@@ -1,14 +1,18 @@
-"""Expressions on zone-less UTC timestamps. None of them depends on the session's time zone."""
+"""Expressions on dates and zone-less UTC timestamps. None of them depends on the session's time zone."""
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from collections.abc import Iterable
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MINUTE, HOUR, DAY = 60, 3_600, 86_400
 
+# Spark shifts these days when it hands a filter to a scan, which then skips the wrong files.
+DAYS_LOST_TO_CALENDAR_REFORM = frozenset(date(1582, 10, day) for day in range(5, 15))
+
 
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
@@ -26,6 +30,19 @@ def timestamp_literal(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
+def date_literal(day: date) -> Column:
+    """A constant date. ``lit`` goes through the Julian calendar, and fails on a mistyped year such as 0219."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
+def is_one_of(day: Column, dates: Iterable[date]) -> Column:
+    """Whether a date is among ``dates``, as a filter that reaches the scan; null for a null date."""
+    dates = sorted(dates)
+    if DAYS_LOST_TO_CALENDAR_REFORM.intersection(dates):
+        return F.unix_date(day).isin([F.unix_date(date_literal(listed)) for listed in dates])
+    return day.isin([date_literal(listed) for listed in dates])
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact seconds from ``start`` to ``end``, as a decimal with microseconds."""
     return (end - start).cast("decimal(18,6)")

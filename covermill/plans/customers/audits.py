@@ -1,7 +1,7 @@
 """Where the records and the lists of customers and states do not fit together.
 
-All sides are reduced to one row per key before they meet, so neither a group account
-with a third of the records nor a number listed many times can skew a join.
+All sides are reduced to one row per key before they meet, so neither a group account with a third of the
+records nor a number listed many times can skew a join.
 """
 
 from __future__ import annotations

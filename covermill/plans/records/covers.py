@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from covermill.functions.times import DAY
+from covermill.functions.times import DAY, date_literal, is_one_of
 from covermill.operators.dedup import last_per_key
 from covermill.operators.temporal import sessionize, to_versions
 from covermill.plans.records.maintenance import as_stored
@@ -54,12 +54,12 @@ def changes_between(records: DataFrame, old_date: date, new_date: date) -> DataF
     On each date a cover is represented by its record with the highest id. Both dates are read in one
     scan and meet in one aggregation, so there is no join.
     """
-    day = F.col("businessdate")
+    day, old_day, new_day = F.col("businessdate"), date_literal(old_date), date_literal(new_date)
     record = F.struct("record_id", F.struct(*_DETAILS).alias("details"))
     covers = (
-        _dated_covers(records.where(day.isin(old_date, new_date)))
+        _dated_covers(records.where(is_one_of(day, [old_date, new_date])))
         .groupBy(*COVER_KEY)
-        .agg(F.max(F.when(day == old_date, record)).alias("old"), F.max(F.when(day == new_date, record)).alias("new"))
+        .agg(F.max(F.when(day == old_day, record)).alias("old"), F.max(F.when(day == new_day, record)).alias("new"))
     )
     return covers.where("old.details IS DISTINCT FROM new.details").selectExpr(
         *COVER_KEY,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from covermill import filesystem
 from covermill.functions.parsing import empty_to_null
-from covermill.functions.times import timestamp_literal
+from covermill.functions.times import is_one_of, timestamp_literal
 from covermill.operators.dedup import first_per_key
 from covermill.schemas import RECORD_FIELDS, RECORD_TEXT_FIELDS, STORED_RECORD
 from covermill.session import run_together
@@ -71,10 +71,10 @@ def append_new(delivered: DataFrame, path: str, loaded_at: datetime) -> DataFram
     history = read_history(spark, path)
     (offered, measured), last_id = run_together(
         spark,
-        lambda: materialize_and_measure(as_stored(delivered), dates=F.collect_set("businessdate")),
+        lambda: materialize_and_measure(as_stored(delivered), dates=F.expr("collect_set(string(businessdate))")),
         lambda: _last_record_id(history),
     )
-    held = history.where(F.col("businessdate").isin(measured["dates"]))
+    held = history.where(is_one_of(F.col("businessdate"), map(date.fromisoformat, measured["dates"])))
     new = (
         offered.selectExpr(*RECORD_FIELDS, "false AS held")
         .unionByName(held.selectExpr(*RECORD_FIELDS, "true AS held"))
@@ -96,7 +96,7 @@ def reload_dates(delivered: DataFrame, path: str, dates: Collection[date], loade
     spark = delivered.sparkSession
     if filesystem.holds_data(spark, path) and not _is_divided(spark, path):
         raise ValueError(f"the history at {path} is not divided by business date")
-    is_chosen = F.coalesce(F.col("businessdate").isin(list(dates)), F.lit(False))
+    is_chosen = F.coalesce(is_one_of(F.col("businessdate"), dates), F.lit(False))
     untouched = read_history(spark, path).where(~is_chosen)
     loaded = _as_loaded(as_stored(delivered).where(is_chosen), _last_record_id(untouched), loaded_at)
     replace_partitions(loaded, path, "businessdate", dates)

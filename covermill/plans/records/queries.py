@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from covermill import filesystem
 from covermill.formats import JSON_LINES, delimited
+from covermill.functions.times import is_one_of
 from covermill.operators import profiling
 from covermill.operators.dedup import duplicate_counts
 from covermill.operators.ranking import sample_per_group
@@ -185,7 +186,7 @@ def business_date_slices(
     records, output = _records(spark, tables_dir).drop("loaded_at"), output or new_folder(spark, "slices")
     log.info("records per date: %s", write_date_slices(records, "businessdate", dates, output, delimited(",")))
     slices = read_if_written(spark, output, f"{records.schema.toDDL()}, slice date", delimited(","))
-    return slices.where(slices["slice"].isin(list(dates))).drop("slice")
+    return slices.where(is_one_of(slices["slice"], dates)).drop("slice")
 
 
 def balanced_export(spark: SparkSession, tables_dir: str, output: str | None = None, shards: int = 8) -> DataFrame:

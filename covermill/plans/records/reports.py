@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from covermill.functions.times import DAYS_LOST_TO_CALENDAR_REFORM, date_literal, is_one_of
 from covermill.operators.profiling import histogram_percentiles
 from covermill.operators.ranking import top_rows
 from covermill.schemas import RECORD_FIELDS
@@ -35,8 +36,8 @@ def latest_records(records: DataFrame, count: int) -> DataFrame:
     if not is_small(records):
         dates = records.select("businessdate").dropna()
         oldest = top_rows(dates, [F.desc("businessdate")], count).where(F.col("seq_num") == count).first()
-        if oldest:
-            records = records.where(F.col("businessdate") >= oldest.businessdate)
+        if oldest and oldest.businessdate not in DAYS_LOST_TO_CALENDAR_REFORM:
+            records = records.where(F.col("businessdate") >= date_literal(oldest.businessdate))
     return top_rows(records, [F.desc_nulls_last("businessdate"), F.desc("loaded_at"), "record_id"], count)
 
 
@@ -45,7 +46,7 @@ def volume_per_date(records: DataFrame, reloaded: Collection[date]) -> DataFrame
     counts = records.groupBy("businessdate").agg(
         F.count("*").alias("records"), F.count_distinct("issuerid").alias("issuers")
     )
-    return counts.withColumn("reloaded", F.col("businessdate").isin(list(reloaded))).fillna({"reloaded": False})
+    return counts.withColumn("reloaded", is_one_of(F.col("businessdate"), reloaded)).fillna({"reloaded": False})
 
 
 def volume_per_state_and_month(records: DataFrame) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from covermill.formats import FileFormat
+from covermill.functions.times import date_literal, is_one_of
 from covermill.operators.skew import HotKeys, row_spread
 from covermill.sinks.files import replace_partitioned_folder, replace_partitions
 from covermill.sources.tables import read_folder
 
+# The most shards that one task writes to side by side.
 _SHARDS_PER_TASK = 32
 
 
@@ -28,8 +30,8 @@ def write_date_slices(
     if not dates:
         return {}
     observation = Observation()
-    counts = [F.count_if(F.col(column) == day).alias(day.isoformat()) for day in dates]
-    chosen = df.where(F.col(column).isin(dates)).observe(observation, *counts)
+    counts = [F.count_if(F.col(column) == date_literal(day)).alias(day.isoformat()) for day in dates]
+    chosen = df.where(is_one_of(F.col(column), dates)).observe(observation, *counts)
     replace_partitions(chosen.withColumn("slice", F.col(column)), path, "slice", dates, file_format)
     counted = observation.get
     return {day: counted[day.isoformat()] for day in dates}

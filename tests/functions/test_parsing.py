@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from covermill.functions import parsing
-from tests.helpers import assert_maps, session_settings
+from covermill.operators.validation import with_csv_cells
+from tests.helpers import assert_maps, assert_rows, frame, session_settings
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -63,12 +64,16 @@ def _csv_line(cells):
     return buffer.getvalue()
 
 
+def _assert_cells(spark, names, expected):
+    lines = frame(spark, "raw_line string", [(line,) for line in expected])
+    assert_rows(with_csv_cells(lines, names), [(line, *cells) for line, cells in expected.items()])
+
+
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @example([["x", "".join(run), "y"] for run in product('"\x00a, \\', repeat=4)])
 @given(st.lists(st.lists(st.text(' ,"\\#a~é', max_size=4), min_size=2, max_size=5), min_size=30, max_size=60))
 def test_csv_lines_give_back_the_cells_that_were_written(spark, tables):
-    first_three = {_csv_line(cells): dict(zip("abc", [cell or None for cell in [*cells, ""]])) for cells in tables}
-    assert_maps(spark, lambda line: parsing.csv_cells(line, "abc"), first_three)
+    _assert_cells(spark, "abc", {_csv_line(cells): [cell or None for cell in [*cells, ""][:3]] for cells in tables})
     three_wide = {_csv_line(cells): len(cells) >= 3 and not any(cells[3:]) for cells in tables}
     assert_maps(spark, lambda line: parsing.has_csv_width(line, 3), three_wide)
 
@@ -76,5 +81,10 @@ def test_csv_lines_give_back_the_cells_that_were_written(spark, tables):
 def test_very_long_cells_are_read_whole(spark):
     cell = 'a,"' * 100_000
     line = _csv_line(["x", cell])
-    assert_maps(spark, lambda text: parsing.csv_cells(text, "ab")["b"], {line: cell})
+    _assert_cells(spark, "ab", {line: ["x", cell]})
     assert_maps(spark, lambda text: parsing.has_csv_width(text, 2), {line: True})
+
+
+def test_no_character_cuts_a_line_short_or_leaks_into_the_next(spark):
+    characters = [chr(code) for code in range(0x10100) if not 0xD800 <= code < 0xE000 and chr(code) not in '\r\n,"']
+    _assert_cells(spark, "ab", {f"{character},{character}": [character, character] for character in characters})

@@ -53,6 +53,17 @@ def test_appending_adds_only_new_records_and_only_once(spark, tables, output, di
     assert files.items() <= _file_times(output).items()
 
 
+@pytest.mark.parametrize("day", [date(219, 10, 1), date(1582, 10, 10)])
+def test_dates_that_the_old_calendar_treats_differently_still_match(spark, nothing_is_small, tmp_path, day):
+    lines = line_rows({"one": [EXTRACT1[0], EXTRACT1[1].replace(str(FIRST), str(day))]})
+    stored = [_stored(1, BIRCH, businessdate=day)]
+    tables = write_tables(tmp_path / "tables", extract1_lines=lines, insurance_records=stored)
+    assert_rows(records.records_append_new(spark, tables), [])
+    assert_rows(records.business_date_reload(spark, tables, dates=[day]), [(day, 1, 1, True)])
+    assert records.business_date_slices(spark, tables, dates=[day]).count() == 1
+    assert records.latest_records_preview(spark, tables, count=1).count() == 1
+
+
 def test_reloading_replaces_only_its_dates_and_repeats_exactly(spark, tables, output):
     expected = [(FIRST, 2, 1, True), (SECOND, 1, 1, True), (LATER, 1, 1, False), (None, 1, 0, False)]
     assert_rows(records.business_date_reload(spark, tables, output), expected)

@@ -88,6 +88,11 @@ def test_watching_messages(run, delivery, tmp_path, output):
     assert all(data_files(f"{output}/{job}") for job in ("waits", "keywords", "unique"))
 
 
+def test_a_mistyped_output_is_refused_in_one_line(run, feeds, delivery):
+    with pytest.raises(SystemExit, match="covermill enrich: .* is not replaced"):
+        run("enrich", **feeds, mixed=delivery.mixed, output=delivery.chats)
+
+
 def test_named_queries_are_listed_and_take_parameters(run, output):
     assert [line.split()[0] for line in run("list").splitlines()] == sorted(named_queries())
     saved = run("query", "latest_records_preview", tables=sample_tables("sf0.001"), set="count=7", save=output)
