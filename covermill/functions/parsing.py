@@ -11,13 +11,10 @@ from pyspark.sql.types import DataType, DateType, IntegerType, IntegralType, Str
 ISO_DATE = "yyyy-M-d"
 DAY_FIRST_DATE = "dd-MM-yyyy"
 
-# CSV doubles a quote inside a quoted cell. Left to Spark, a backslash and a NUL would act as escapes too.
-CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
 _DATE_PARTS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "M": "[0-9]{1,2}", "dd": "[0-9]{2}", "d": "[0-9]{1,2}"}
-_CSV_CELL = r'(?:"(?:[^"]++|"")*+"?)?+[^,]*+'
+_CSV_PIECE = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def strict_integer(text: Column, data_type: IntegralType = IntegerType()) -> Column:
@@ -65,9 +62,31 @@ def split_fields(line: Column, separator: str = ",", keep_trailing_empty: bool =
     return F.when((trimmed == "") & (line != ""), F.array()).otherwise(F.split(trimmed, re.escape(separator)))
 
 
+def split_csv(line: Column) -> Column:
+    """The pieces of a CSV line between the commas outside quotes, still in their quotes.
+
+    Unlike ``from_csv``, this copes with any character and any number of cells. Only lines with a quote
+    need the regular expression; a quote that is never closed is an ordinary character.
+    """
+    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_PIECE), 1)
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
+
+
+def csv_cell(pieces: str, index: int) -> Column:
+    """One of the pieces in the named column, without its quotes and untrimmed; null if empty or missing."""
+    piece = f"get(`{pieces}`, {index})"
+    return F.expr(f"""
+        CASE WHEN {piece} IN ('', '""') THEN NULL
+             WHEN {piece} LIKE '"%"' THEN replace(substring({piece}, 2, length({piece}) - 2), '""', '"')
+             ELSE {piece} END
+    """)
+
+
 def has_csv_width(line: Column, width: int) -> Column:
     """Whether a CSV line has ``width`` cells, followed by nothing but empty ones."""
-    return line.rlike(rf'^(?:{_CSV_CELL},){{{width - 1}}}{_CSV_CELL}(?:,(?:"")?)*+\z')
+    pieces = split_csv(line)
+    filled_extras = F.array_except(F.slice(pieces, width + 1, F.size(pieces)), F.lit(["", '""']))
+    return (F.size(pieces) >= width) & (F.size(filled_extras) == 0)
 
 
 def empty_to_null(text: Column | str) -> Column:

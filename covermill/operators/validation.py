@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from covermill.functions.parsing import CSV_OPTIONS, ISO_DATE, convert_cell, split_fields
+from covermill.functions.parsing import ISO_DATE, convert_cell, csv_cell, split_csv, split_fields
 from covermill.operators.joins import lookup_join
 from covermill.operators.projection import compute_once
 
@@ -30,16 +30,8 @@ class LineFormat:
 
 def with_csv_cells(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the first CSV cells of ``raw_line`` as untrimmed texts; empty and missing cells are null."""
-    # from_csv takes U+FFFF for the end of a record. A line feed, which no line holds, stands in for it.
-    record_end, stand_in = "\uffff", "\n"
-
-    def swap(column: str, old: str, new: str) -> Column:
-        return F.expr(f"if(_needs_stand_in, replace({column}, '{old}', '{new}'), {column})")
-
-    flagged = lines.withColumn("_needs_stand_in", F.col("raw_line").contains(record_end))
-    schema = ", ".join(f"`{name}` string" for name in names)
-    parsed = compute_once(flagged, _cells=F.from_csv(swap("raw_line", record_end, stand_in), schema, CSV_OPTIONS))
-    return parsed.select(*lines.columns, *(swap(f"_cells.{name}", stand_in, record_end).alias(name) for name in names))
+    split = compute_once(lines, _pieces=split_csv(F.col("raw_line")))
+    return split.withColumns({name: csv_cell("_pieces", index) for index, name in enumerate(names)}).drop("_pieces")
 
 
 def with_first_line(lines: DataFrame, usual: str) -> DataFrame:

@@ -23,6 +23,8 @@ from covermill.sinks.layouts import write_divided
 from covermill.sources.tables import read_folder, read_partitions
 from covermill.workspace import materialize_and_measure
 
+_HIGHEST_SERIAL_ID = 2**62
+
 
 def as_stored(delivered: DataFrame) -> DataFrame:
     """Delivered records in the conventions of the history: 64-bit ids, and null for an empty field."""
@@ -49,8 +51,13 @@ def _last_record_id(history: DataFrame) -> int:
 
 
 def _as_loaded(records: DataFrame, after_id: int, loaded_at: datetime) -> DataFrame:
-    """Give records unique ids above ``after_id``, with gaps so that no task waits for another."""
-    record_id = F.monotonically_increasing_id() + (after_id + 1)
+    """Give records unique ids above ``after_id``, with gaps so that no task waits for another.
+
+    A history with no room left above uses ids from all over the range, and gets hashes that are as scattered.
+    """
+    serial = F.monotonically_increasing_id()
+    has_room = after_id < _HIGHEST_SERIAL_ID
+    record_id = serial + (after_id + 1) if has_room else F.xxhash64(serial, *RECORD_FIELDS)
     return records.select(record_id.alias("record_id"), *RECORD_FIELDS, timestamp_literal(loaded_at).alias("loaded_at"))
 
 
@@ -84,7 +91,10 @@ def append_new(delivered: DataFrame, path: str, loaded_at: datetime) -> DataFram
     )
     subfolders = "businessdate" if _is_divided(spark, path) else None
     _as_loaded(new, last_id, loaded_at).write.parquet(path, "append", subfolders)
-    return read_history(spark, path).where(F.col("record_id") > last_id)
+    extended = read_history(spark, path)
+    if last_id < _HIGHEST_SERIAL_ID:
+        return extended.where(F.col("record_id") > last_id)
+    return extended.join(history, "record_id", "left_anti")
 
 
 def reload_dates(delivered: DataFrame, path: str, dates: Collection[date], loaded_at: datetime) -> DataFrame:

@@ -12,12 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermill.functions.parsing import CSV_OPTIONS
+from covermill.formats import CSV_OPTIONS
 from covermill.functions.times import instant_as_utc
 from covermill.operators.validation import skip_blank_lines, skip_first_lines, with_csv_cells
 from covermill.schemas import LINES, STOP_WORD
 from covermill.sources.tables import read_folder, stream_files
 
+# Spark's CSV reader fails the job on a line with more cells than this; by default it allows 20,480.
+_MAX_CSV_CELLS = 1_000_000
+
 
 def _is_archive(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
@@ -67,7 +70,8 @@ def read_csv_cells(spark: SparkSession, location: str, names: Sequence[str], hea
     """
     if not _is_archive(location):
         schema = ", ".join(f"`{name}` string" for name in names)
-        return with_line_ids(spark.read.options(**CSV_OPTIONS).csv(location, schema, header=header))
+        reader = spark.read.options(**CSV_OPTIONS, maxColumns=_MAX_CSV_CELLS)
+        return with_line_ids(reader.csv(location, schema, header=header))
     lines = read_lines(spark, location)
     lines = skip_blank_lines(skip_first_lines(lines) if header else lines)
     return with_csv_cells(lines, names).select("line_id", *names)

@@ -88,3 +88,7 @@ def test_very_long_cells_are_read_whole(spark):
 def test_no_character_cuts_a_line_short_or_leaks_into_the_next(spark):
     characters = [chr(code) for code in range(0x10100) if not 0xD800 <= code < 0xE000 and chr(code) not in '\r\n,"']
     _assert_cells(spark, "ab", {f"{character},{character}": [character, character] for character in characters})
+
+
+def test_stray_quotes_are_ordinary_characters(spark):
+    _assert_cells(spark, "ab", {'"open,b': ['"open', "b"], 'a"b,c"': ['a"b', 'c"'], '",b': ['"', "b"]})

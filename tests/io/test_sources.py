@@ -31,7 +31,7 @@ def test_a_line_knows_its_file_and_that_files_arrival_in_utc(spark, tmp_path):
 
 def test_csv_cells_are_the_same_from_text_and_from_its_archive(spark, tmp_path):
     deliver(tmp_path / "text" / "a.csv", ["a,b", '1,"x,y", z ,extra', "", "  ", "a,b", ',"",3', "#4"])
-    deliver(tmp_path / "text" / "b.csv", ["a,b,c", "5"])
+    deliver(tmp_path / "text" / "b.csv", ["a,b,c", "5" + "," * 50_000])
     read_lines(spark, f"{tmp_path}/text").write.parquet(f"{tmp_path}/archive.parquet")
     expected = [("1", "x,y", " z "), ("a", "b", None), (None, None, "3"), ("#4", None, None), ("5", None, None)]
     for location in ("text", "archive.parquet"):

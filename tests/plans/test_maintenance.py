@@ -64,6 +64,13 @@ def test_dates_that_the_old_calendar_treats_differently_still_match(spark, nothi
     assert records.latest_records_preview(spark, tables, count=1).count() == 1
 
 
+def test_new_records_get_ids_although_the_highest_one_is_taken(spark, tmp_path, output):
+    lines, stored = line_rows({"one": EXTRACT1}), [record(2**63 - 1)]
+    tables = write_tables(tmp_path / "tables", extract1_lines=lines, insurance_records=stored)
+    assert records.records_append_new(spark, tables, output).count() == 2
+    assert maintenance.read_history(spark, output).select("record_id").distinct().count() == 3
+
+
 def test_reloading_replaces_only_its_dates_and_repeats_exactly(spark, tables, output):
     expected = [(FIRST, 2, 1, True), (SECOND, 1, 1, True), (LATER, 1, 1, False), (None, 1, 0, False)]
     assert_rows(records.business_date_reload(spark, tables, output), expected)
