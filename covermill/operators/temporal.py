@@ -1,7 +1,7 @@
 """Operators on rows in time order: versions, as-of lookups, sessions and next events.
 
-Each one reduces a key's rows, or cuts them into short stretches of time, before any window sees
-them, so that a busy key does not end up in one task.
+Each one reduces a key's rows, or cuts them into short stretches of time, before a window sees them. If
+one key still has too many rows for a task, they are sorted by ranges instead.
 """
 
 from __future__ import annotations
@@ -13,27 +13,70 @@ from pyspark.sql import functions as F
 
 from covermill.functions.times import period_start, seconds_between
 from covermill.operators.joins import lookup_join
-from covermill.operators.ranking import sort_durably
+from covermill.operators.ranking import Order, number_within, sort_durably
 from covermill.operators.skew import HotKeys
+from covermill.session import shuffle_partitions
 from covermill.sizing import is_small, materialize_unless_small
+from covermill.workspace import materialize
+
+# A window of this many rows is harmless, whatever share of the table they are.
+_HARMLESS_WINDOW_ROWS = 5_000
+
+
+def _last_before(value: str, keys: Sequence[str], order: Order) -> Column:
+    """The last non-null ``value`` among the rows of a key that come before this one."""
+    before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.last(value, ignorenulls=True).over(before)
+
+
+def _last_before_by_ranges(df: DataFrame, name: str, value: str, keys: Sequence[str], order: Order) -> DataFrame:
+    """Add :func:`_last_before` as ``name`` for keys of any size.
+
+    The sorted rows are searched in equally long ranges, each of which is handed the last value before it.
+    """
+    ranges = sort_durably(df, [*keys, *order, F.hash(*df.columns)]).withColumn("_range", F.spark_partition_id())
+    ranges = ranges.withColumn("_place", F.monotonically_increasing_id())
+    handed_on = (
+        ranges.groupBy(*keys, "_range")
+        .agg(F.max_by(value, F.when(F.isnotnull(value), F.col("_place"))).alias("_last"))
+        .select(*keys, "_range", _last_before("_last", keys, ["_range"]).alias("_handed"))
+        .where("_handed IS NOT NULL")
+    )
+    joined = lookup_join(ranges, handed_on, [*keys, "_range"], "left")
+    # Hashing the ranges for the window would pile several of them into one task.
+    joined = joined.repartitionById(shuffle_partitions(df.sparkSession), "_range")
+    in_own_range = _last_before(value, [*keys, "_range"], ["_place"])
+    return joined.select(*df.columns, F.coalesce(in_own_range, "_handed").alias(name))
+
+
+def _has_long_history(df: DataFrame, keys: Sequence[str], times: DataFrame) -> bool:
+    """Whether some key has too many rows for a window, given that it has at most one per row of ``times``.
+
+    Mostly there are too few different times for that, which is much cheaper to find out.
+    """
+    if is_small(df) or times.count() <= _HARMLESS_WINDOW_ROWS:
+        return False
+    return not keys or bool(HotKeys.find(df, keys))
 
 
 def to_versions(snapshots: DataFrame, keys: Sequence[str], time: str, tracked: Sequence[str]) -> DataFrame:
-    """Collapse snapshots, one per key and delivery ``time``, into versions of the ``tracked`` columns.
+    """Collapse snapshots, one per key and ``time``, into versions of the ``tracked`` columns.
 
     Returns the keys, ``version_no`` from 1, the tracked columns, ``valid_from`` and ``valid_to``,
     which is null for the current version.
     """
-    in_order = Window.partitionBy(*keys).orderBy(time)
-    values = F.struct(*tracked)
-    starts = snapshots.withColumn("_changed", ~values.eqNullSafe(F.lag(values).over(in_order))).where("_changed")
-    return starts.select(
-        *keys,
-        F.row_number().over(in_order).alias("version_no"),
-        *tracked,
-        F.col(time).alias("valid_from"),
-        F.lead(time).over(in_order).alias("valid_to"),
-    )
+    states = snapshots.select(*keys, F.col(time).alias("valid_from"), F.struct(*tracked).alias("state"))
+    is_start = "state IS DISTINCT FROM previous"
+    if _has_long_history(states, keys, snapshots.select(time).distinct()):
+        starts = materialize(_last_before_by_ranges(states, "previous", "state", keys, ["valid_from"]).where(is_start))
+        numbered = number_within(starts, keys, ["valid_from"], "version_no")
+        versions = _last_before_by_ranges(numbered, "valid_to", "valid_from", keys, [F.desc("valid_from")])
+    else:
+        in_order = Window.partitionBy(*keys).orderBy("valid_from")
+        starts = states.withColumn("previous", F.lag("state").over(in_order)).where(is_start)
+        numbered = starts.withColumn("version_no", F.row_number().over(in_order))
+        versions = numbered.withColumn("valid_to", F.lead("valid_from").over(in_order))
+    return versions.select(*keys, F.col("version_no").cast("int"), "state.*", "valid_from", "valid_to")
 
 
 def as_of_join(
@@ -42,7 +85,7 @@ def as_of_join(
     """Give each fact the columns of its key's latest snapshot at or before its time, else nulls.
 
     ``snapshots`` has one row per key and time. The search runs once per different key and fact time,
-    not per fact, so the window holds one row per delivery however many facts a key has.
+    however many facts share them.
     """
     facts = materialize_unless_small(facts)
     details = [name for name in snapshots.columns if name not in keys]
@@ -50,15 +93,38 @@ def as_of_join(
     asked = facts.select(*keys, fact_time).dropna().distinct()
     timeline = offered.unionByName(asked, allowMissingColumns=True).withColumn("_asked", F.isnull("_snapshot"))
 
-    so_far = Window.partitionBy(*keys).orderBy(fact_time, "_asked").rowsBetween(Window.unboundedPreceding, 0)
-    answers = (
-        timeline.withColumn("_latest", F.last("_snapshot", ignorenulls=True).over(so_far))
-        .where("_asked AND _latest IS NOT NULL")
-        .select(*keys, fact_time, "_latest.*")
-    )
+    search = "_snapshot", keys, [fact_time, "_asked"]
+    times = offered.select(fact_time).distinct().union(facts.select(fact_time).distinct())
+    if _has_long_history(timeline, keys, times):
+        timeline = _last_before_by_ranges(timeline, "_latest", *search)
+    else:
+        timeline = timeline.withColumn("_latest", _last_before(*search))
+    answers = timeline.where("_asked AND _latest IS NOT NULL").select(*keys, fact_time, "_latest.*")
     return lookup_join(facts, answers, [*keys, fact_time], "left")
 
 
+def match_next_answer(
+    events: DataFrame, keys: Sequence[str], time: str, is_answer: Column, within: int, name: str
+) -> DataFrame:
+    """The events that are no answers, each with the time of its key's next answer as ``name``.
+
+    An answer counts if it comes at the same time or up to ``within`` seconds later. Keys and times are
+    never null. No pairs of events are formed. Time is cut into periods of that length, with each answer
+    also shown to the period before, which spreads a busy key unless it has a burst within one period.
+    """
+    own = period_start(F.col(time), within)
+    marked = events.withColumn("_answered_at", F.when(is_answer, F.col(time)))
+    latest_first = [F.desc(time), F.desc("_answered_at")]
+    if not is_small(events) and HotKeys.find(events.withColumn("_period", own), [*keys, "_period"]):
+        matched = _last_before_by_ranges(marked, "_next", "_answered_at", keys, latest_first)
+    else:
+        shown_to = F.when(is_answer, F.array(own, own - within)).otherwise(F.array(own))
+        shown = marked.withColumn("_period", F.explode(shown_to))
+        matched = shown.withColumn("_next", _last_before("_answered_at", [*keys, "_period"], latest_first))
+    in_time = seconds_between(F.col(time), F.col("_next")) <= within
+    return matched.where("_answered_at IS NULL").select(*events.columns, F.when(in_time, F.col("_next")).alias(name))
+
+
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap: int, counters: Sequence[str]) -> DataFrame:
     """Join a key's spans (``started_at``, ``ended_at``) that lie at most ``gap`` seconds apart.
 
@@ -92,50 +158,3 @@ def sessionize(events: DataFrame, keys: Sequence[str], time: str, gap: int, /, *
         *(aggregate.alias(name) for name, aggregate in counters.items()),
     )
     return merge_spans(spans, keys, gap, list(counters))
-
-
-def _earliest_answer_ahead(group: Sequence[str], time: str) -> Column:
-    latest_first = Window.partitionBy(*group).orderBy(F.desc(time), F.desc("_answered_at"))
-    return F.min("_answered_at").over(latest_first.rowsBetween(Window.unboundedPreceding, 0))
-
-
-def _next_answer_by_periods(events: DataFrame, keys: Sequence[str], time: str, within: int) -> DataFrame:
-    """Search one key's events of one period at a time; each answer is also shown to the period before."""
-    own = period_start(F.col(time), within)
-    shown_to = F.when(F.isnull("_answered_at"), F.array(own)).otherwise(F.array(own, own - within))
-    shown = events.withColumn("_period", F.explode(shown_to))
-    return shown.withColumn("_next", _earliest_answer_ahead([*keys, "_period"], time))
-
-
-def _next_answer_by_ranges(events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Search equally long ranges of the sorted events, handing each the best answer of the ranges before."""
-    order = [*keys, F.desc(time), F.desc("_answered_at"), F.hash(*events.columns)]
-    ranges = sort_durably(events, order).withColumn("_range", F.spark_partition_id())
-    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    handed_on = (
-        ranges.groupBy(*keys, "_range")
-        .agg(F.min("_answered_at").alias("_earliest"))
-        .select(*keys, "_range", F.min("_earliest").over(before).alias("_beyond"))
-        .where("_beyond IS NOT NULL")
-    )
-    joined = lookup_join(ranges, handed_on, [*keys, "_range"], "left")
-    return joined.withColumn("_next", F.coalesce(_earliest_answer_ahead([*keys, "_range"], time), "_beyond"))
-
-
-def match_next_answer(
-    events: DataFrame, keys: Sequence[str], time: str, is_answer: Column, within: int, name: str
-) -> DataFrame:
-    """The events that are no answers, each with the time of its key's next answer as ``name``.
-
-    An answer counts if it comes at the same time or up to ``within`` seconds later. Keys and times are
-    never null. No pairs of events are formed. Cutting time into periods spreads a busy key with a single
-    shuffle; only if a sketch finds a burst, one key crowding one period, are the events sorted instead.
-    """
-    marked = events.withColumn("_answered_at", F.when(is_answer, F.col(time)))
-    in_periods = events.withColumn("_period", period_start(F.col(time), within))
-    if not is_small(events) and HotKeys.find(in_periods, [*keys, "_period"]):
-        matched = _next_answer_by_ranges(marked, keys, time)
-    else:
-        matched = _next_answer_by_periods(marked, keys, time, within)
-    in_time = seconds_between(F.col(time), F.col("_next")) <= within
-    return matched.where("_answered_at IS NULL").select(*events.columns, F.when(in_time, F.col("_next")).alias(name))

@@ -87,6 +87,7 @@ def _extract_files(random: Random, date_format: str) -> dict[str, list[str]]:
         "headless": [*headless, headless[0]],
         "blank first": ["", EXTRACT_HEADER, "", *body(5)],
         "header only": [EXTRACT_HEADER],
+        "odd/name=%20": [EXTRACT_HEADER, "," * 30_000, '1,1,0219-10-01,AA,\uffff,"\x00""",http,70,Individual,No'],
     }
 
 
@@ -141,7 +142,8 @@ def _records(random: Random) -> list[tuple]:
     chain = random.sample(range(100, 130), 12) + [-(2**62), 2**62]
     links = [*zip(chain, chain[1:]), (50, None), (None, 51), (None, None)]
     fields += [[*link, date(2019, 6, 30), "EE", None, None, None, "79", None, None] for link in links]
-    ids = random.sample(range(-500, 5_000), len(fields))
+    fields += [[2**63 - 1, -(2**63), day, "AA", None, None, None, "70", None, None] for day in (date.min, date.max)]
+    ids = [*random.sample(range(-500, 5_000), len(fields) - 2), -(2**63), 2**63 - 1]
     return [(number, *values, _START + timedelta(days=random.randint(-2, 3))) for number, values in zip(ids, fields)]
 
 
@@ -166,6 +168,7 @@ def _messages(random: Random) -> list[tuple]:
             (message_id, chat_id, _mostly(random, sent_at, [None], 0.05), _mostly(random, text, odd_texts), chat_type)
         )
     messages.append((5_000, 1, None, "lcaim calim clami laimc crad", "c"))
+    messages.append((2**63 - 1, -(2**63), datetime.max, "it's it's \x00", "c"))
     return [*messages, *random.choices(messages, k=60), *[messages[0]] * 150]
 
 

@@ -1,3 +1,5 @@
+"""The malformed values and lines here are made up for the tests."""
+
 from __future__ import annotations
 
 import csv

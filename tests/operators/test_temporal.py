@@ -3,6 +3,7 @@ from __future__ import annotations
 from datetime import timedelta
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from covermill.operators import temporal
@@ -29,6 +30,26 @@ def test_as_of_join_takes_the_latest_snapshot_up_to_the_same_time(spark, any_siz
     assert_rows(joined, [*unmatched, (1, 10, 10, "old"), (1, 19, 10, "old"), (1, 19, 10, "old"), (1, 25, 20, None)])
 
 
+def _long_history(spark):
+    """Key 0 has a snapshot at every even time, with a value that changes every other time; the rest have one."""
+    return spark.range(0, 12_000, 1, 8).selectExpr("if(id % 2 = 0, 0L, id) AS key", "id AS since", "id DIV 4 AS value")
+
+
+def test_the_versions_of_a_very_long_history_are_spread_over_tasks(spark, nothing_is_small, fixed_partitions):
+    versions = temporal.to_versions(_long_history(spark), ["key"], "since", ["value"])
+    of_long_key = [(0, value + 1, value, 4 * value, 4 * value + 4 if value < 2_999 else None) for value in range(3_000)]
+    assert_rows(versions, of_long_key + [(key, 1, key // 4, key, None) for key in range(1, 12_000, 2)])
+    assert largest_partition_share(versions.where("key = 0 AND valid_to > 0")) < 0.45
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_as_of_join_on_a_very_long_history(spark, nothing_is_small, fixed_partitions, keys):
+    snapshots = _long_history(spark).where("since IN (10, 20, 9000)").select(*keys, "since")
+    facts = spark.range(12_000).selectExpr("0L AS key", "id AS time")
+    joined = temporal.as_of_join(facts, snapshots, keys, "time", "since").select("time", "since")
+    assert_rows(joined, enumerate([None] * 10 + [10] * 10 + [20] * 8_980 + [9_000] * 3_000))
+
+
 def test_a_session_ends_only_after_more_than_the_gap(spark):
     seconds = [0, 0, 60, 120, 180.000001, 200, 1_000]
     events = frame(spark, "key int, time timestamp_ntz", [(1, _at(second)) for second in seconds] + [(2, _at(150))])
@@ -58,4 +79,4 @@ def test_next_answers_equal_a_search_of_all_pairs(spark, any_size, fixed_partiti
 def test_a_burst_of_one_key_is_spread_over_tasks(spark, nothing_is_small, fixed_partitions):
     events = frame(spark, EVENTS, _with_burst(Random(1)))
     matched = temporal.match_next_answer(events, ["key"], "time", F.col("is_answer"), 60, "next")
-    assert largest_partition_share(matched.where("next IS NULL OR next >= time")) < 0.4
+    assert largest_partition_share(matched.where("next IS NULL OR next >= time")) < 0.2
