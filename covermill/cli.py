@@ -28,7 +28,7 @@ from covermill.plans.nightly import NightlyRun, run_nightly
 from covermill.plans.records.covers import upsert_covers
 from covermill.plans.records.maintenance import append_new, read_history, reload_dates, store_by_date
 from covermill.plans.records.reports import volume_per_date
-from covermill.schemas import CHAT_MESSAGE, CUSTOMER, STATE, STORED_RECORD
+from covermill.schemas import CHAT_MESSAGE, CUSTOMER, LINES, STATE, STORED_RECORD, TABLES
 from covermill.session import build_session
 from covermill.sinks.database import Database
 from covermill.sinks.files import replace_folder
@@ -37,6 +37,7 @@ from covermill.sources.tables import read_folder, stream_files
 from covermill.streaming import chat_batches, chat_lines, chat_messages
 from covermill.streaming.insurance import ExtractLoad, LiveAgeReport
 from covermill.streaming.job import StreamJob, run_jobs
+from covermill.streaming.line_archive import LineArchive
 
 Handler = Callable[[SparkSession, Namespace], object]
 
@@ -56,6 +57,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--extract2": {"help": f"the second feed's extracts: {_LINES}"},
     "--mixed": {"required": True, "help": f"the mixed customer and state files: {_LINES}"},
     "--chats": {"required": True, "help": f"where chat files arrive: {_LINES}"},
+    "--inbox": {"required": True, "help": "where text files arrive: a folder or a pattern"},
+    "--line-table": {"required": True, "choices": [name for name, schema in TABLES.items() if schema == LINES]},
     "--messages": {"required": True, "help": "the folder in which Parquet files of chat messages arrive"},
     "--stop-words": {"required": True, "help": "the stop list: text with one word per line, or a .parquet table"},
     "--history": {"required": True, "help": "the Parquet folder of stored insurance records"},
@@ -105,7 +108,7 @@ def _feeds(args: Namespace) -> FeedLocations:
 
 
 def _delivered(spark: SparkSession, args: Namespace) -> DataFrame:
-    return accepted_records(check_feeds(read_feeds(spark, _feeds(args))), "feed", "line_id")
+    return accepted_records(check_feeds(read_feeds(spark, _feeds(args))), "arrived_at", "feed", "file_name", "line_id")
 
 
 def _run_time(args: Namespace) -> datetime:
@@ -220,6 +223,12 @@ def _merge_customers(spark: SparkSession, args: Namespace) -> object:
     return customers.groupBy("outcome").count()
 
 
+@_command("archive-lines", "--inbox", "--tables", "--line-table", "--every", "--once")
+def _archive_lines(spark: SparkSession, args: Namespace) -> object:
+    """Add arriving text files to one of the line tables that the named queries read."""
+    return _watch(args, (LineArchive.into(spark, args.tables, args.line_table), stream_lines(spark, args.inbox)))
+
+
 @_command("watch-extracts", *_FEEDS, *_WATCHING)
 def _watch_extracts(spark: SparkSession, args: Namespace) -> object:
     """Load extract files into one typed table as they arrive."""

@@ -37,13 +37,14 @@ def _latest_per_cover(records: DataFrame, *tie_breaks: str) -> DataFrame:
 def upsert_covers(history: DataFrame, delivered: DataFrame, path: str) -> DataFrame:
     """Merge delivered records into the cover table at ``path``, and return its rows with their ``outcome``.
 
-    A new table starts with each cover's latest record in ``history``. Delivered records carry their
-    ``feed`` and ``line_id``, which settle ties. One replaces the stored record unless that is newer.
+    A new table starts with each cover's latest record in ``history``. A delivered record replaces the
+    stored one unless that is newer. Its other columns, such as ``line_id``, settle ties: the greatest win.
     """
     table = cover_table(history.sparkSession, path)
     if not table.exists():
         table.create(_latest_per_cover(history, "record_id"))
-    changes = _latest_per_cover(as_stored(delivered), "feed", "line_id")
+    origin = [name for name in delivered.columns if name not in RECORD_FIELDS]
+    changes = _latest_per_cover(as_stored(delivered), *origin)
     table.merge(changes, replaces=lambda change, stored: change["businessdate"] >= stored["businessdate"])
     return table.read_outcomes(untouched="kept")
 

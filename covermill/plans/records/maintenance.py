@@ -23,6 +23,7 @@ from covermill.sinks.layouts import write_divided
 from covermill.sources.tables import read_folder, read_partitions
 from covermill.workspace import materialize_and_measure
 
+# Above this id there may be no room for the ids of a whole delivery.
 _HIGHEST_SERIAL_ID = 2**62
 
 

@@ -37,8 +37,12 @@ def _local_tuning(spark: SparkSession) -> dict[str, str]:
     """On one machine, split work by its cores; opening a file there costs next to nothing."""
     if not is_local(spark):
         return {}
-    cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.shuffle.partitions": str(cores), "spark.sql.files.openCostInBytes": "1m"}
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": "1m",
+    }
 
 
 def build_session(

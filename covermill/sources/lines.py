@@ -48,7 +48,7 @@ def with_line_ids(scanned: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """All lines at a location, empty ones included."""
     if _is_archive(location):
-        return read_folder(spark, location, LINES)
+        return read_folder(spark, location, LINES).select(*LINES.fieldNames())
     return with_line_ids(_with_origin(spark.read.text(location)))
 
 

@@ -52,8 +52,8 @@ def read_partitions(
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One of the tables in :data:`covermill.schemas.TABLES`."""
-    return read_folder(spark, table_path(tables_dir, name), TABLES[name])
+    """One of the tables in :data:`covermill.schemas.TABLES`, in that layout however its folder is divided."""
+    return read_folder(spark, table_path(tables_dir, name), TABLES[name]).select(*TABLES[name].fieldNames())
 
 
 def stream_files(
@@ -72,4 +72,4 @@ def stream_files(
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A stored table as a stream of its files, present and future."""
-    return stream_files(spark, table_path(tables_dir, name), TABLES[name])
+    return stream_files(spark, table_path(tables_dir, name), TABLES[name]).select(*TABLES[name].fieldNames())

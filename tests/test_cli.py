@@ -3,15 +3,27 @@
 from __future__ import annotations
 
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from covermill.cli import main
 from covermill.named_queries import named_queries, parse_parameters
+from covermill.plans.records.covers import cover_table
 from covermill.schemas import CHAT_MESSAGE, CUSTOMER, STATE, STORED_RECORD
-from tests.deliveries import FIRST, REPORT, SECOND
-from tests.helpers import ARRIVAL, assert_rows, data_files, embedded_database, record, sample_tables, write_parquet
+from covermill.sources.tables import read_table
+from tests.deliveries import EXTRACT1, FIRST, REPORT, SECOND
+from tests.helpers import (
+    ARRIVAL,
+    assert_rows,
+    data_files,
+    deliver,
+    embedded_database,
+    record,
+    sample_tables,
+    write_parquet,
+)
 
 
 @pytest.fixture
@@ -71,6 +83,29 @@ def test_upkeep_of_the_stored_tables(run, feeds, delivery, tmp_path, output):
     assert _shown(merged) == {("inserted", "1"), ("unchanged", "1")}
 
 
+def test_of_two_files_on_one_cover_the_later_wins_whatever_their_sizes(spark, run, tmp_path, output):
+    header, line = EXTRACT1[:2]
+    deliver(tmp_path / "in" / "z.txt", [header, line])
+    deliver(tmp_path / "in" / "a.txt", [header, line.replace("Birch", "Corrected")], ARRIVAL + timedelta(hours=1))
+    history = write_parquet(tmp_path / "history.parquet", STORED_RECORD, [])
+    run("merge-covers", extract1=tmp_path / "in", history=history, output=output)
+    assert_rows(cover_table(spark, output).read().select("networkname"), [("Corrected Dental",)])
+
+
+def test_archived_text_files_feed_the_named_queries(spark, run, delivery, output):
+    inboxes = {"extract1": delivery.extracts[1], "extract2": delivery.extracts[2], "chat": delivery.chats}
+    for name, inbox in inboxes.items():
+        run("archive-lines", "--once", inbox=inbox, tables=output, line_table=f"{name}_lines")
+    deliver(Path(delivery.extracts[1], "again.txt"), EXTRACT1, ARRIVAL + timedelta(days=1))
+    run("archive-lines", "--once", inbox=delivery.extracts[1], tables=output, line_table="extract1_lines")
+
+    archived = read_table(spark, output, "extract1_lines").orderBy("line_id").collect()
+    assert [row.raw_line for row in archived] == EXTRACT1 * 2
+    repeated = named_queries()["redelivered_files"](spark, output).where("redelivered")
+    assert [Path(row.file_name).name for row in repeated.collect()] == ["again.txt"]
+    assert len(_shown(run("query", "stream_chat_quarantine", tables=output))) == 2
+
+
 def test_watching_delivered_files(run, feeds, delivery, output):
     chats = {"chats": delivery.chats, "stop_words": delivery.stop_words}
     assert len(_shown(run("watch-extracts", "--once", **feeds, output=f"{output}/extracts"))) == 5
