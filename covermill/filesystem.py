@@ -44,16 +44,21 @@ def holds_data(spark: SparkSession, folder: str) -> bool:
     return any(list_names(spark, folder))
 
 
-def write_note(spark: SparkSession, location: str, text: str) -> None:
-    """Write a small bookkeeping file."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file."""
     system, path = _resolve(spark, location)
     stream = system.create(path, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small bookkeeping file."""
+    write_bytes(spark, location, text.encode())
+
+
 def read_note(spark: SparkSession, location: str) -> str | None:
     """Read a small bookkeeping file; None if it is absent or its writer died before filling it."""
     system, path = _resolve(spark, location)
