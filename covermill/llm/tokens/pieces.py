@@ -34,6 +34,10 @@ class FileTokenizer:
         )
         self._cache = WordCache()
 
+    def __getstate__(self) -> dict:
+        # A pickled tokenizer would forget how to treat special tokens, so each worker builds its own.
+        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
