@@ -53,7 +53,8 @@ class ShingleSets:
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> ShingleSets:
         """A text with fewer than ``width`` words has one shingle of them all, and one without words has none."""
-        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string())))
+        # Arrow's ascii_lower misreads a slice of an array, so it is given one that starts at its first byte.
+        split = pc.ascii_split_whitespace(pc.ascii_lower(cut_bytes(*flat_bytes(texts)).view(pa.large_string())))
         words = pc.list_flatten(split).view(pa.large_binary())
         coded, real = words.dictionary_encode(), pc.binary_length(words).to_numpy() > 0
         word_hashes = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)

@@ -10,6 +10,7 @@ import pytest
 from covermill.llm import equivalent_sql, queries
 from covermill.llm.jaccard.join import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from covermill.llm.jaccard.regions import Region, Space
+from covermill.llm.jaccard.shingles import ShingleSets
 from tests.helpers import assert_rows, failing_once, sample_tables
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -71,6 +72,13 @@ def space_of(sets, all_links):
     return Space(pa.record_batch(columns), 80, all_links)
 
 
+@pytest.mark.parametrize("first", [0, 1, 200])
+def test_any_slice_of_a_batch_gives_its_own_shingles(first):
+    texts = [text or "" for text in families()]
+    found = ShingleSets.of(pa.array([text.encode() for text in texts])[first:], 5)
+    assert found.sizes.tolist() == [len(shingles(text)) for text in texts[first:]]
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_recursive_splits_lose_no_link(seed):
     chance, sets = random.Random(seed), [frozenset(range(30))]
