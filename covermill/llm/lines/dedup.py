@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covermill.llm.lines.edit_distance import LARGEST_LIMIT, SKETCH_BITS_PER_EDIT, bigram_sketch, within_edits
-from covermill.llm.staging import as_documents, bind, join_stored, keyed_texts, settle, with_decisions
+from covermill.llm.staging import (
+    as_documents,
+    bind,
+    join_per_document,
+    join_stored,
+    keyed_texts,
+    settle,
+    with_decisions,
+)
 from covermill.sizing import weigh
 from covermill.workspace import materialize
 
@@ -104,7 +112,7 @@ def _fetch_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     def answers(lines: Column) -> Column:
         return F.transform("requests", lambda request: request.withField("line", lines[request["place"]["number"]]))
 
-    fetched = join_stored(texts, weigh(requests), "key").select(F.inline(bind(_split("text"), answers)))
+    fetched = join_per_document(texts, weigh(requests)).select(F.inline(bind(_split("text"), answers)))
     return fetched.withColumns({"length": F.length("line"), "sketch": bigram_sketch(F.col("line"))})
 
 

@@ -21,7 +21,15 @@ from xxhash import xxh3_128_digest
 
 from covermill.llm.repeats.anchors import PIECE_COLUMNS, cut_pieces
 from covermill.llm.repeats.suffix_array import Piece, maximal_repeats
-from covermill.llm.staging import as_documents, bind, join_stored, keyed_texts, settle, with_decisions
+from covermill.llm.staging import (
+    as_documents,
+    bind,
+    join_per_document,
+    join_stored,
+    keyed_texts,
+    settle,
+    with_decisions,
+)
 from covermill.llm.tasks import group_bounds, map_batches, map_groups, utf8
 from covermill.sizing import weigh
 from covermill.workspace import materialize
@@ -102,7 +110,7 @@ def _fetch_different(texts: DataFrame, occurrences: DataFrame) -> DataFrame:
     request = F.struct("anchor", "digest", "anchor_at", "repeated", "length", "source.start")
     requests = different.groupBy("source.key").agg(F.collect_list(request).alias("requests"))
     answers = F.transform("requests", lambda r: r.withField("text", F.substring("text", r["start"] + 1, r["length"])))
-    return join_stored(texts, weigh(requests), "key").select(F.inline(answers)).drop("start")
+    return join_per_document(texts, weigh(requests)).select(F.inline(answers)).drop("start")
 
 
 def _find(texts: DataFrame, search: RepeatSearch, unite: bool) -> DataFrame:

@@ -51,9 +51,14 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), "text")
 
 
+def join_per_document(docs: DataFrame, table: Weighed, how: str = "inner") -> DataFrame:
+    """Join a table with one row per document ``key``. It grows with the corpus, so it is never broadcast."""
+    return docs.join(table.rows.hint(table.shuffle_join_hint), "key", how)
+
+
 def with_decisions(docs: DataFrame, decisions: Weighed) -> DataFrame:
     """Each document as the struct ``doc``, where its column names clash with nothing, and its row in ``decisions``."""
-    return join_stored(docs.select(document_key().alias("key"), F.struct("*").alias("doc")), decisions, "key", "left")
+    return join_per_document(docs.select(document_key().alias("key"), F.struct("*").alias("doc")), decisions, "left")
 
 
 def as_documents(decided: DataFrame, **columns: Column) -> DataFrame:
