@@ -44,8 +44,11 @@ def _marked_text(nodes: list[Node]) -> str | None:
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
     """Add ``main_text`` where a page leaves no doubt: it has one ``article``, of a headline and plain prose only."""
-    label = text_function(pages.sparkSession, lambda html: pa.array(map(_marked_text, _pages(html)), "string"), "string")
-    return pages.withColumn("main_text", label(utf8("html")))
+
+    def label(sources: pa.Array) -> pa.Array:
+        return pa.array(map(_marked_text, _pages(sources)), pa.string())
+
+    return pages.withColumn("main_text", text_function(pages.sparkSession, label, "string")(utf8("html")))
 
 
 def training_sample(pages: DataFrame, max_pages: int = 400, max_page_bytes: int = 128 << 10) -> DataFrame:

@@ -73,13 +73,16 @@ class _Page:
         comments = (f"<{tag}><b>{self._words(1, 2)}</b> {self._remark(80)}</{tag}>" for _ in self._count(1, 6))
         return f"<h3>{self._words(1, 2)}</h3>" * self._chance(0.6) + "".join(comments)
 
+    def _sidebar(self) -> str:
+        return f"<h3>{self._words(1, 3)}</h3>{self._links(9) if self._chance(0.6) else self._remark(60)}"
+
     def _surrounding(self, part: str) -> str:
         inner = {
             "menu": lambda: self._links(2),
             "sharing": lambda: self._links(1),
             "header": lambda: f"<h1>{self._words(1, 3)}</h1>" * self._chance(0.2) + self._remark(8) + self._links(2),
             "footer": lambda: self._remark(30) + self._links(2) * self._chance(0.5),
-            "sidebar": lambda: f"<h3>{self._words(1, 3)}</h3>{self._links(9) if self._chance(0.6) else self._remark(60)}",
+            "sidebar": self._sidebar,
             "form": lambda: f"<form>{self._remark(20)}<input><button>{self._words(1, 1)}</button></form>",
             "comments": self._comments,
         }.get(part, lambda: self._remark(35))()

@@ -134,7 +134,8 @@ def _join(members: DataFrame, similarity: Similarity, all_links: bool) -> DataFr
         F.expr(f"least(count(*), ceil(sum(size(bundles) + 8) / {similarity.task_bundles})) AS slices"),
         F.max("pairs_before").alias("pairs_before"),
     )
-    large = weigh(census.where("slices > 1").selectExpr("region", "pairs", "slices", "pairs * 2 <= pairs_before AS halved"))
+    halved = "pairs * 2 <= pairs_before AS halved"
+    large = weigh(census.where("slices > 1").selectExpr("region", "pairs", "slices", halved))
     join = partial(join_regions, percent=similarity.percent, all_links=all_links)
     schema = f"a {_NODE}, b {_NODE}"
     if not large.row_count:
@@ -156,7 +157,8 @@ class _Corpus:
         node = F.struct(F.isnull("key.doc_id"), "key.doc_id", "key.text_hash").cast(_NODE)
         self._texts = keyed_texts(docs).select(node.alias("node"), utf8("text").alias("text"))
         self._similarity = similarity
-        describe = partial(describe_sets, width=similarity.words, sample_share=4 * _HOT_DRAWS / similarity.task_shingles)
+        hot_holders = similarity.task_shingles / 4
+        describe = partial(describe_sets, width=similarity.words, sample_share=_HOT_DRAWS / hot_holders)
         schema = f"node {_NODE}, set_id binary, label long, size long, sample array<long>"
         self.documents = materialize(map_batches(self._texts, describe, schema))
         sets = self.documents.where("size > 0").groupBy("set_id", "label", "size", "sample")
@@ -168,7 +170,8 @@ class _Corpus:
         """All links between sets, or only enough of them to connect what all would."""
         context, similarity = self.sets.sparkSession.sparkContext, self._similarity
         routing = context.broadcast(_routing(self.sets, self._shingle_count, similarity))
-        postings = map_batches(self._texts, lambda batch: deal_postings(batch, similarity.words, routing.value), POSTINGS)
+        width = similarity.words
+        postings = map_batches(self._texts, lambda batch: deal_postings(batch, width, routing.value), POSTINGS)
         holdings = map_groups(postings, "bucket", lambda batch: find_bundles(batch, routing.value), HOLDINGS)
         return _join(materialize(_first_regions(holdings, self.sets, similarity.percent)), similarity, all_links)
 

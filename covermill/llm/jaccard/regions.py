@@ -120,14 +120,14 @@ def join_regions(batch: pa.RecordBatch, percent: int, all_links: bool) -> Iterat
 def split_slices(batch: pa.RecordBatch, percent: int, all_links: bool) -> Iterator[pa.RecordBatch]:
     """Split slices of large regions, each of which has come with its region's pivots.
 
-    Returns the members' rows with the ``cell`` that they go to, or else with a pivot that they link with as ``partner``.
+    Returns the members' rows with the ``cell`` that they go to, or else with a linked pivot as ``partner``.
     """
     space, rank = Space(batch, percent, all_links), batch["pivot_rank"].to_numpy()
 
     def rows_of(members: np.ndarray, inner_count: int, cell: int | None, partners: pa.Array) -> pa.RecordBatch:
         columns = dict(zip(batch.schema.names, batch.take(members).columns))
-        cells = pa.repeat(pa.scalar(cell, pa.int32()), len(members))
-        return pa.record_batch(columns | {"inner": np.arange(len(members)) < inner_count, "cell": cells, "partner": partners})
+        inner, cells = np.arange(len(members)) < inner_count, pa.repeat(pa.scalar(cell, pa.int32()), len(members))
+        return pa.record_batch(columns | {"inner": inner, "cell": cells, "partner": partners})
 
     for region in _regions(batch, "slice"):
         pivots = region.inner[rank[region.inner] > 0]

@@ -86,7 +86,7 @@ def describe_sets(batch: pa.RecordBatch, width: int, sample_share: float) -> Ite
     for part in byte_slices(batch["text"]):
         sets = ShingleSets.of(batch["text"][part], width)
         labels, owners = _labels(sets.ids), sets.owners
-        drawn = _mix((sets.shingles ^ labels[owners]).view(np.uint64)) <= np.uint64(min(int(sample_share * 2**64), 2**64 - 1))
+        drawn = _mix((sets.shingles ^ labels[owners]).view(np.uint64)) <= sample_share * 2.0**64
         offsets = np.searchsorted(owners[drawn], np.arange(len(labels) + 1)).astype(np.int32)
         sample = pa.ListArray.from_arrays(offsets, sets.shingles[drawn])
         columns = [batch["node"][part], sets.ids, labels, sets.sizes, sample]

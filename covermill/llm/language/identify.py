@@ -17,6 +17,7 @@ from covermill.sizing import limit_fan_in, weigh
 
 UNDETERMINED = "und"
 
+_PREDICTION = "language string, score double"
 _WINDOWS_AT_ONCE = 4_096
 
 
@@ -91,6 +92,6 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     earlier ones of those two names. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    predict = text_function(docs.sparkSession, lambda texts: shared.value.predict(texts), "language string, score double")
+    predict = text_function(docs.sparkSession, lambda texts: shared.value.predict(texts), _PREDICTION)
     judged = docs.withColumn("lang_pred", predict(utf8(F.when(_has_letter(), F.col("text")))))
     return judged.withColumns({"lang_pred": F.col("lang_pred.language"), "score": F.col("lang_pred.score")})

@@ -54,7 +54,8 @@ def _stretches(text: memoryview, window: int, anchor_length: int) -> Iterator[tu
     data, windows, start = np.frombuffer(text, np.uint8), len(text) - window + 1, 0
     while start < windows:
         stop = min(start + _WINDOWS_AT_ONCE + window, windows)
-        firsts, anchors = (start + found for found in _anchor_runs(data[start : stop + window - 1], window, anchor_length))
+        block = data[start : stop + window - 1]
+        firsts, anchors = (start + found for found in _anchor_runs(block, window, anchor_length))
         # A block's last run may go on, so the next block starts with it.
         bounds = firsts.tolist() + [windows] * (stop == windows)
         yield from zip(bounds, anchors.tolist(), [bound + window - 1 for bound in bounds[1:]])

@@ -134,7 +134,8 @@ def _find(texts: DataFrame, search: RepeatSearch, unite: bool) -> DataFrame:
     first, further = F.col("start") + F.col("offset"), (F.col("copies") - 1) * stride
     if unite:
         return placed.select("key", first.alias("offset"), (F.col("size") + further).alias("size"), "repeat_id")
-    return placed.select("key", F.explode(F.sequence(first, first + further, stride)).alias("offset"), "size", "repeat_id")
+    each_copy = F.explode(F.sequence(first, first + further, stride))
+    return placed.select("key", each_copy.alias("offset"), "size", "repeat_id")
 
 
 def _as_bytes(docs: DataFrame) -> DataFrame:

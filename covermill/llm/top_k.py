@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -22,6 +22,7 @@ from covermill.llm.tasks import ship_library
 from covermill.operators.ranking import top_per_group
 from covermill.workspace import materialize_and_measure
 
+_FOUND = ["row", "query_id", "vec_id", "score", "shard"]
 _SCORES_AT_ONCE = 1 << 21
 _LONG = np.iinfo(np.int64)
 
@@ -78,7 +79,7 @@ def _search_tile(queries: pa.Table, shard: pa.Table, k: int, skip_own_id: bool)
         own = query_ids[first : first + len(scores), None] == ids
         rows, columns = _select(scores, ~(own & skip_own_id), k)
         found = [query_rows[first + rows], query_ids[first + rows], ids[columns], scores[rows, columns]]
-        yield pa.record_batch([*found, shard["shard"].to_numpy()[columns]], ["row", "query_id", "vec_id", "score", "shard"])
+        yield pa.record_batch([*found, shard["shard"].to_numpy()[columns]], _FOUND)
 
 
 def _usable(vectors: DataFrame, component: str) -> tuple[DataFrame, int]:
@@ -107,21 +108,23 @@ def top_k(
         raise ValueError(f"k must be positive, not {k}")
     spark = queries.sparkSession
     ship_library(spark)
-    whole = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, candidates))
+    kinds = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
+    whole = all(isinstance(kind, IntegralType) for kind in kinds)
     component, score_type = ("bigint", pa.int64()) if whole else ("double", pa.float64())
     (queries, query_bytes), (candidates, candidate_bytes) = _usable(queries, component), _usable(candidates, component)
     blocks = max(1, math.ceil(query_bytes / tiling.side_bytes))
     shards = math.ceil(max(candidate_bytes / tiling.side_bytes, spark.sparkContext.defaultParallelism / blocks))
 
-    def dealt(side: DataFrame, own: str, own_count: int, other: str, other_count: int):
+    def dealt(side: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
         places = f"pmod(xxhash64(row), {own_count}) AS {own}", f"explode(sequence(0L, {other_count - 1}L)) AS {other}"
         return side.selectExpr("*", *places).groupBy("block", "shard")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        types = dict.fromkeys(["row", "query_id", "vec_id", "score", "shard"], pa.int64()) | {"score": score_type}
+        types = dict.fromkeys(_FOUND, pa.int64()) | {"score": score_type}
         return pa.Table.from_batches(_search_tile(block, shard, k, skip_own_id), pa.schema(types))
 
-    tiles = dealt(queries, "block", blocks, "shard", shards).cogroup(dealt(candidates, "shard", shards, "block", blocks))
+    query_blocks = dealt(queries, "block", blocks, "shard", shards)
+    tiles = query_blocks.cogroup(dealt(candidates, "shard", shards, "block", blocks))
     lists = tiles.applyInArrow(search, f"row long, query_id long, vec_id long, score {component}, shard long")
     while True:
         parents = lists.withColumn("shard", F.expr(f"shard DIV {tiling.fan_in}"))

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import re
-import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covermill.functions.text import ascii_lower
 from covermill.llm.staging import as_documents, join_stored
 from covermill.llm.tasks import text_function
 from covermill.sizing import weigh
@@ -84,8 +84,19 @@ class RuleTrie:
         return max(found, default=None)
 
 
-def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def _checked_rules(spark: SparkSession, rules: DataFrame | Iterable[Rule]) -> tuple[DataFrame, int]:
+    """The rules as a stored table, with hosts in lower case, and the bytes of their text."""
+    if not isinstance(rules, DataFrame):
+        schema = pa.schema(dict.fromkeys(Rule._fields, pa.string()))
+        rules = spark.createDataFrame(pa.Table.from_pylist([rule._asdict() for rule in rules], schema))
+    tidied = rules.where("host <> ''").select("verdict", ascii_lower("host"), F.ifnull("path", F.lit("")))
+    sound = F.expr(f"(verdict IN {VERDICTS}) IS TRUE AND left(path, 1) IN ('', '/') AND instr(host, '/') = 0")
+    stored, measured = materialize_and_measure(
+        tidied.toDF(*Rule._fields), size=F.sum(F.octet_length(F.concat("host", "path"))), faulty=F.count_if(~sound)
+    )
+    if measured["faulty"]:
+        raise ValueError(f"a rule needs a verdict in {VERDICTS}, a host without a slash and a path starting with one")
+    return stored, measured["size"] or 0
 
 
 def _match_in_trie(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -129,20 +140,10 @@ def judge_urls(
     """
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}, not {default!r}")
-    if not isinstance(rules, DataFrame):
-        listed = pa.Table.from_pylist([rule._asdict() for rule in rules], pa.schema(dict.fromkeys(Rule._fields, "string")))
-        rules = pages.sparkSession.createDataFrame(listed)
-    rules, measured = materialize_and_measure(
-        rules.where("host <> ''").select("verdict", _lower_ascii(F.col("host")), F.ifnull("path", F.lit(""))).toDF(*Rule._fields),
-        size=F.sum(F.octet_length(F.concat("host", "path"))),
-        faulty=F.count_if(~F.expr(f"(verdict IN {VERDICTS}) IS TRUE AND left(path, 1) IN ('', '/') AND instr(host, '/') = 0")),
-    )
-    if measured["faulty"]:
-        raise ValueError(f"a rule needs a verdict in {VERDICTS}, a host without a slash and a path that starts with one")
-
+    rules, rule_bytes = _checked_rules(pages.sparkSession, rules)
     host, path = (F.regexp_extract(F.ifnull("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
-    urls = pages.select(F.struct("*").alias("doc"), _lower_ascii(host).alias("host"), path.alias("path"))
-    match = _match_in_trie if (measured["size"] or 0) <= max_trie_bytes else _match_by_join
+    urls = pages.select(F.struct("*").alias("doc"), ascii_lower(host).alias("host"), path.alias("path"))
+    match = _match_in_trie if rule_bytes <= max_trie_bytes else _match_by_join
     return as_documents(
         match(urls, rules),
         host=F.col("host"),

@@ -15,8 +15,8 @@ from tests.helpers import frame, in_any_order, rows, sample_tables
 
 # Names that the operators use inside, and one that needs quoting.
 CLASHING = (
-    "key doc row count size digest node start length item bin hash number repeated leads match ticket window a.b".split()
-)
+    "key doc row count size digest node start length item bin hash number repeated leads match ticket window a.b"
+).split()
 
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "\x00", "é" * 3, "😀 中文 é", "1234 !?", "x\r\ny\tz\x0b\x0c", "a b "]
 

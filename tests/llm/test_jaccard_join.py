@@ -53,7 +53,8 @@ def assert_groups(docs, texts, similarity=Similarity()):
 def families():
     """Texts that have drifted from common originals by various amounts, some in long chains, some with a footer."""
     chance, texts = random.Random(7), []
-    for family, (length, members, edits) in enumerate([(120, 90, 1), (70, 80, 2), (40, 30, 1), (9, 6, 1), (300, 20, 6)]):
+    shapes = [(120, 90, 1), (70, 80, 2), (40, 30, 1), (9, 6, 1), (300, 20, 6)]
+    for family, (length, members, edits) in enumerate(shapes):
         relatives = [words(family, length)]
         for _ in range(members):
             relative = list(chance.choice(relatives[-2:] if family % 2 else relatives[:3]))
@@ -110,7 +111,8 @@ def test_pairs_match_brute_force(spark, nothing_is_small):
 
 
 def test_the_threshold_long_texts_and_failing_tasks(spark):
-    texts = [prose(1, 104), prose(1, 84), prose(2, 104), prose(2, 83), prose(3, 100_000), prose(3, 90_000), "a " * 99_999]
+    texts = [prose(1, 104), prose(1, 84), prose(2, 104), prose(2, 83)]
+    texts += [prose(3, 100_000), prose(3, 90_000), "a " * 99_999]
     assert_groups(failing_once(documents(spark, texts)), texts)
 
 

@@ -4,6 +4,7 @@ import random
 import struct
 import zlib
 from collections import defaultdict
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -30,7 +31,7 @@ def packed(ids: list[int]) -> bytes:
 def expected_pieces(doc_id, text, capacity):
     ids = [*EXPECTED.encode(text or "", add_special_tokens=False).ids, 2]
     cuts = [0, *reversed(range(len(ids), 0, -capacity))]
-    return [(doc_id, n, start, end - start, packed(ids[start:end])) for n, (start, end) in enumerate(zip(cuts, cuts[1:]))]
+    return [(doc_id, n, start, end - start, packed(ids[start:end])) for n, (start, end) in enumerate(pairwise(cuts))]
 
 
 def count_valid_sequences(layout, capacity) -> int:

@@ -19,7 +19,7 @@ def vectors(spark, values, component="long"):
 
 def brute_force(asked, candidates, k):
     for query_id, query in asked:
-        scored = sorted((-sum(x * y for x, y in zip(query, v)), vec_id) for vec_id, v in candidates if vec_id != query_id)
+        scored = sorted((-sum(x * y for x, y in zip(query, v)), n) for n, v in candidates if n != query_id)
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scored[:k], start=1))
 
 

@@ -51,7 +51,7 @@ def test_rules_may_come_as_a_table(spark):
     assert "Exchange" not in physical_plan(found)
 
 
-@pytest.mark.parametrize("rule", [Rule("deny", "org"), Rule(None, "org"), Rule("block", "org", "x"), Rule("block", "a/")])
+@pytest.mark.parametrize("rule", [Rule("deny", "a"), Rule(None, "a"), Rule("block", "a", "x"), Rule("block", "a/")])
 def test_a_faulty_rule_is_refused(spark, rule):
     with pytest.raises(ValueError, match="a rule needs"):
         judge_urls(pages(spark, []), [rule])
