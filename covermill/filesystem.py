@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -32,11 +31,30 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
+def _joined_paths(spark: SparkSession, entries: JavaObject) -> list[str]:
+    """The paths of a listing, fetched from the JVM in one piece instead of with a call for each."""
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, if it exists, without those that Spark hides, such as markers."""
     system, path = _resolve(spark, folder)
-    names = (entry.getPath().getName() for entry in (system.listStatus(path) if system.exists(path) else ()))
-    return (name for name in names if not name.startswith(("_", ".")))
+    entries = _joined_paths(spark, system.listStatus(path)) if system.exists(path) else []
+    return [name for entry in entries if not (name := entry.rpartition("/")[2]).startswith(("_", "."))]
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations that match a pattern with ``*``."""
+    system, path = _resolve(spark, pattern)
+    entries = system.globStatus(path)
+    return [] if entries is None else _joined_paths(spark, entries)
+
+
+def count_input_files(df: DataFrame) -> int:
+    """The number of files that ``df`` reads. Their names stay in the JVM."""
+    return len(df._jdf.inputFiles())
 
 
 def holds_data(spark: SparkSession, folder: str) -> bool:
@@ -74,24 +92,16 @@ def read_note(spark: SparkSession, location: str) -> str | None:
 class TemporaryFolder:
     """A new folder with a random name under ``parent``, removed at the latest when the application ends.
 
-    It is the only kind of folder in which the library itself moves or removes anything.
+    It is the only kind of folder in which the library itself removes anything.
     """
 
     def __init__(self, spark: SparkSession, parent: str):
-        self._spark = spark
         self.location = f"{parent}/scratch_{uuid.uuid4().hex}"
         self._system, self._path = _resolve(spark, self.location)
         if not self._system.mkdirs(self._path):
             raise OSError(f"cannot create {self.location}")
         self._system.deleteOnExit(self._path)
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Give a subfolder another name; if there is no such subfolder, create the new one empty."""
-        source, target = (_resolve(self._spark, f"{self.location}/{child}")[1] for child in (name, new_name))
-        done = self._system.rename(source, target) if self._system.exists(source) else self._system.mkdirs(target)
-        if not done:
-            raise OSError(f"cannot create {self.location}/{new_name}")
-
     def remove(self) -> None:
         """Remove the folder now."""
         self._system.cancelDeleteOnExit(self._path)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
-from itertools import islice
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +14,10 @@ from covermill.formats import PARQUET, FileFormat
 # Keeps files of a format that cannot be split small enough for one task to read.
 MAX_ROWS_PER_FILE = 5_000_000
 
-# Enough names to tell a mistyped output from a folder of results, however many files that has.
-_NAMES_CHECKED = 20
-
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a location that holds anything but Spark's own output, as replacing it would wipe that out."""
-    for name in islice(filesystem.list_names(spark, path), _NAMES_CHECKED):
+    for name in filesystem.list_names(spark, path):
         if not (name.startswith("part-") or "=" in name):
             raise FileExistsError(f"{path} is not replaced, as it holds {name}, which no job has written")
 
@@ -57,9 +53,9 @@ def overwrite_partitions(df: DataFrame, path: str, *columns: str, file_format: F
 def replace_partitions(
     df: DataFrame, path: str, column: str, values: Iterable[date | int], file_format: FileFormat = PARQUET
 ) -> None:
-    """Make the subfolders for ``values`` of ``column`` hold exactly ``df``, which has no other values.
+    """Like :func:`overwrite_partitions`, but also leave the subfolders for ``values`` empty if ``df`` has no rows.
 
-    Unlike :func:`overwrite_partitions`, this also empties the subfolders that ``df`` has no rows for.
+    Each of those costs a Spark job, so a caller with many values passes only the ones that were written before.
     """
     observation = Observation()
     observed = df.observe(observation, F.collect_set(F.col(column).cast("string")).alias("filled"))
