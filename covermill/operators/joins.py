@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from covermill.operators.skew import HotKeys, row_spread
 from covermill.session import run_together
-from covermill.sizing import Weighed, is_small, weigh
+from covermill.sizing import Weighed, is_small, weigh, weigh_in_place
+from covermill.workspace import materialize
 
 _FILTERING_JOINS = ("left_semi", "left_anti")
 _JOIN_TYPES = ("inner", "left", *_FILTERING_JOINS)
@@ -31,7 +32,10 @@ def salted_join(
 
 
 def _shuffle_join(facts: DataFrame, lookup: Weighed, keys: list[str], how: str) -> DataFrame:
-    """Salt the keys that are hot in the facts. For those that crowd the lookup, the sides swap roles."""
+    """Salt the keys that are hot in the facts. For those that crowd the lookup, the sides swap roles.
+
+    Every join is hinted, or Spark would broadcast a side by the size of its files after all.
+    """
     hot, crowding = run_together(
         facts.sparkSession, lambda: HotKeys.find(facts, keys), lambda: HotKeys.find(lookup.rows, keys)
     )
@@ -39,41 +43,49 @@ def _shuffle_join(facts: DataFrame, lookup: Weighed, keys: list[str], how: str)
         return salted_join(facts, lookup.rows.hint(lookup.shuffle_join_hint), hot, how)
 
     crowds, others = lookup.rows.where(crowding.is_hot()), lookup.rows.where(~crowding.is_hot())
-    # There are at most two thousand hot keys, so this is safe to broadcast.
+    # This has one row per hot key, and each of those stands for about a task's worth of rows.
     crowded_keys = F.broadcast(crowds.select(*keys).distinct())
-    ordinary = salted_join(facts.join(crowded_keys, keys, "left_anti"), others, hot, how)
-    # Stored rows are always read in the same order, so their place is safe to deal them by.
+    ordinary = salted_join(facts.join(crowded_keys, keys, "left_anti"), others.hint(lookup.shuffle_join_hint), hot, how)
+    # The rows of a scan are always read in the same order, so their place is safe to deal them by.
     place = F.hash(F.monotonically_increasing_id())
-    crowded = salted_join(crowds, facts.join(crowded_keys, keys, "left_semi"), crowding, spread=place)
+    crowded = salted_join(crowds, facts.join(crowded_keys, keys, "left_semi").hint("merge"), crowding, spread=place)
     return ordinary.unionByName(crowded)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def _is_small_and_fits(lookup: DataFrame) -> bool:
+    return is_small(lookup) and weigh_in_place(lookup).fits_broadcast
+
+
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", costly_facts: bool = False
+) -> DataFrame:
     """``facts.join(lookup, keys, how)``, safe for any size of ``lookup`` and for hot keys on either side.
 
-    A lookup that is not known to be small is stored and measured first. If it fits the broadcast limit,
-    the facts are not shuffled at all. Otherwise hot keys are found with a sketch and salted.
+    The lookup's rows are measured first. If they fit the broadcast limit, the facts are not shuffled at all.
+    Otherwise hot keys are found with a sketch and salted. That reads the facts twice, so ``costly_facts``, such
+    as freshly parsed lines, are then stored.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
     keys = list(keys)
-    if is_small(lookup):
-        return facts.join(F.broadcast(lookup), keys, how)
+    needed = lookup.select(*keys) if how in _FILTERING_JOINS else lookup
+    if _is_small_and_fits(needed):
+        return facts.join(F.broadcast(needed), keys, how)
 
-    needed = lookup.select(*keys).distinct() if how in _FILTERING_JOINS else lookup
+    needed = needed.distinct() if how in _FILTERING_JOINS else needed
     stored = weigh(needed.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys)))
     if stored.fits_broadcast:
         return facts.join(F.broadcast(stored.rows), keys, how)
-    return _shuffle_join(facts, stored, keys, how)
+    return _shuffle_join(materialize(facts) if costly_facts else facts, stored, keys, how)
 
 
 def weighted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A join that feeds an aggregate; each fact has a ``weight``, the number of rows it stands for.
 
-    A small lookup is broadcast. Otherwise equal facts are first merged into one with their summed
-    weight, which shrinks a hot key to a few rows and needs neither a sketch nor salt.
+    A lookup measured to be small is broadcast. Otherwise equal facts are first merged into one with their
+    summed weight, which shrinks a hot key to a few rows and needs neither a sketch nor salt.
     """
-    if is_small(lookup):
+    if _is_small_and_fits(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     values = [name for name in facts.columns if name != "weight"]
-    return facts.groupBy(*values).agg(F.sum("weight").alias("weight")).join(lookup, list(keys), how)
+    return facts.groupBy(*values).agg(F.sum("weight").alias("weight")).join(lookup.hint("merge"), list(keys), how)

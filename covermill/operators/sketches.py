@@ -16,11 +16,14 @@ _COUNTERS_PER_ERROR = 4
 _MERGE_GROUPS = 512
 
 
-def frequent_items(df: DataFrame, item: Column | str, min_share: float, max_error: float) -> DataFrame:
+def frequent_items(
+    df: DataFrame, item: Column | str, min_share: float, max_error: float, or_total: bool = False
+) -> DataFrame:
     """The values of ``item`` whose estimated count is at least ``min_share`` of its non-null values.
 
     Returns ``item``, ``estimate`` and the exact ``total``. An estimate is off by at most ``max_error``
-    times the total. Only sketches are shuffled, however many different values there are.
+    times the total. Only sketches are shuffled, however many different values there are. If there are
+    values but none is frequent, ``or_total`` asks for one row that has only the total.
     """
     candidates = math.ceil(2 / min_share)
     counters = max(math.ceil(_COUNTERS_PER_ERROR / max_error), candidates)
@@ -34,11 +37,9 @@ def frequent_items(df: DataFrame, item: Column | str, min_share: float, max_erro
     merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(seen) AS total")
     )
-    return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates}))", "total")
-        .toDF("item", "estimate", "total")
-        .where(F.col("estimate") >= F.col("total") * min_share)
-    )
+    frequent = f"filter(approx_top_k_estimate(sketch, {candidates}), top -> top.count >= total * {min_share}D)"
+    listed = merged.selectExpr(f"{'inline_outer' if or_total else 'inline'}({frequent})", "total")
+    return listed.toDF("item", "estimate", "total")
 
 
 def approx_distinct(df: DataFrame, by: Sequence[str], value: str, precision: int = 12) -> DataFrame:

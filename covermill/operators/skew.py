@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +13,27 @@ from pyspark.sql.types import StructType
 from covermill.operators.sketches import frequent_items
 from covermill.session import shuffle_partitions
 
-# A key is hot only with at least this share of the rows, and this many.
-_SMALLEST_HOT_SHARE, _FEWEST_HOT_ROWS = 0.001, 100
+# The rows of one key that are too many for a task, whatever share of the table they are.
+MAX_KEY_ROWS_SETTING = "spark.covermill.maxRowsPerKey"
+
+_DEFAULT_MAX_KEY_ROWS = 5_000_000
+_FEWEST_HOT_ROWS = 100
 _SALTS_PER_PARTITION = 4
+# A sketch of handy size finds keys down to this share. Smaller ones are found by so many of their rows in a sample.
+_SMALLEST_SKETCHED_SHARE, _SAMPLED_ROWS_PER_KEY = 0.001, 200
+
+
+def _large_keys(df: DataFrame, keys: Sequence[str], share: float, max_rows: int) -> tuple[dict[int, int], int]:
+    """About how many rows each key has that holds ``share`` of them or ``max_rows``, by its hash, and the total."""
+    key_hash, sketched_share = F.xxhash64(*keys), max(share, _SMALLEST_SKETCHED_SHARE)
+    sketched = frequent_items(df, key_hash, sketched_share, sketched_share / 4, or_total=True).collect()
+    total = sketched[0].total if sketched else 0
+    fewest = max(min(share * total, max_rows), _FEWEST_HOT_ROWS)
+    if fewest >= sketched_share * total:
+        return {row.item: row.estimate for row in sketched if (row.estimate or 0) >= fewest}, total
+    rate = min(1.0, _SAMPLED_ROWS_PER_KEY / fewest)
+    counts = df.sample(rate, seed=0).groupBy(key_hash).count().where(F.col("count") >= 0.8 * rate * fewest)
+    return {found: round(count / rate) for found, count in counts.collect()}, total
 
 
 @dataclass(frozen=True)
@@ -26,26 +45,22 @@ class HotKeys:
 
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """The keys that alone would fill half a shuffle partition: at most two thousand, from one sketch.
+        """The keys that alone would fill half a shuffle partition, or have more rows than a task should get.
 
         Each gets salts in proportion to its rows. A stream cannot be examined, so none are found in it.
         """
         partitions = shuffle_partitions(df.sparkSession)
-        share = max(0.5 / partitions, _SMALLEST_HOT_SHARE)
-        frequent = [] if df.isStreaming else frequent_items(df, F.xxhash64(*keys), share, share / 4).collect()
-        salts = {
-            key_hash: 1 + _SALTS_PER_PARTITION * partitions * rows // total
-            for key_hash, rows, total in frequent
-            if rows >= _FEWEST_HOT_ROWS
-        }
-        return cls(df.select(*keys).schema, salts)
+        max_rows = int(df.sparkSession.conf.get(MAX_KEY_ROWS_SETTING, str(_DEFAULT_MAX_KEY_ROWS)))
+        sizes, total = ({}, 0) if df.isStreaming else _large_keys(df, keys, 0.5 / partitions, max_rows)
+        rows_per_salt = max(min(total / partitions, max_rows) / _SALTS_PER_PARTITION, 1)
+        return cls(df.select(*keys).schema, {key: 1 + int(rows / rows_per_salt) for key, rows in sizes.items()})
 
     def __bool__(self) -> bool:
         return bool(self.salts)
 
     def is_hot(self) -> Column:
         """Whether a row's key is among these."""
-        return self._key_hash().isin(list(self.salts))
+        return F.expr(self._is_among(self.salts) if self else "false")
 
     def own_salt(self, spread: Column) -> Column:
         """One of the salts of a row's key, chosen by the number ``spread``."""
@@ -55,13 +70,18 @@ class HotKeys:
         """The array of all salts of a row's key."""
         return F.sequence(F.lit(0), F.when(self.is_hot(), self._salt_count() - 1).otherwise(0))
 
-    def _key_hash(self) -> Column:
+    def _is_among(self, key_hashes: Iterable[int]) -> str:
         # A hash depends on its input's type, which may differ on the other side of a join.
-        return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in self.key_columns.toNullable()))
+        typed = ", ".join(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.key_columns)
+        return f"xxhash64({typed}) IN ({', '.join(f'{key_hash}L' for key_hash in key_hashes)})"
 
     def _salt_count(self) -> Column:
-        entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in self.salts.items())
-        return F.expr(f"CAST(map({entries}) AS MAP<BIGINT, INT>)")[self._key_hash()]
+        """Spark searches a map from its start but a list of constants by hash, so keys are listed by their count."""
+        by_count = defaultdict(list)
+        for key_hash, count in sorted(self.salts.items(), key=lambda entry: -entry[1]):
+            by_count[count].append(key_hash)
+        cases = " ".join(f"WHEN {self._is_among(key_hashes)} THEN {count}" for count, key_hashes in by_count.items())
+        return F.expr(f"CASE {cases} END" if self else "1")
 
 
 def row_spread(df: DataFrame) -> Column:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from covermill.session import shuffle_partitions, size_setting
 from covermill.workspace import materialize, materialize_and_measure
@@ -37,7 +38,10 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether ``df`` is known to be small enough to broadcast. Runs no Spark job."""
+    """Whether ``df`` comes from so few bytes of files that computing it again is cheap. Runs no Spark job.
+
+    That is no reason to broadcast it: a small file can unpack to any size. Only :func:`weigh` tells.
+    """
     return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
 
 
@@ -57,7 +61,7 @@ def limit_fan_in(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Weighed:
-    """A stored table with its measured size. An estimate cannot tell that an aggregate of a huge table is tiny."""
+    """A table with its measured size. Estimates miss a tiny aggregate of huge files, and a huge table in tiny ones."""
 
     rows: DataFrame
     row_count: int
@@ -75,8 +79,38 @@ class Weighed:
         return "shuffle_hash" if share <= _HASH_TABLE_BYTES else "merge"
 
 
+def _bytes_of_fields(prefix: str, fields: StructType) -> str:
+    named = ((f"{prefix}`{field.name.replace('`', '``')}`", field.dataType) for field in fields)
+    return " + ".join(["8L", *(_bytes_of(*field) for field in named)])
+
+
+def _bytes_of(value: str, data_type: DataType) -> str:
+    """SQL for the room that a value takes in memory: a word, plus what it holds."""
+    if isinstance(data_type, StructType):
+        return _bytes_of_fields(f"{value}.", data_type)
+    if isinstance(data_type, ArrayType):
+        held = f"aggregate({value}, 8L, (total, item) -> total + {_bytes_of('item', data_type.elementType)})"
+    elif isinstance(data_type, (StringType, BinaryType, MapType)):
+        held = f"octet_length(string({value}))" if isinstance(data_type, MapType) else f"octet_length({value})"
+    else:
+        return "8L"
+    return f"8L + coalesce({held}, 0)"
+
+
+def _measures(df: DataFrame) -> dict[str, Column]:
+    row_bytes = _bytes_of_fields("", df.schema)
+    return {"row_count": F.expr("count(*)"), "unpacked_bytes": F.expr(f"nvl(sum({row_bytes}), 0)")}
+
+
 def weigh(df: DataFrame) -> Weighed:
-    """Store ``df``, measuring each row as a word per column plus the length of its values as text."""
-    row_bytes = F.octet_length(F.struct(*df.columns).cast("string")) + 8 * len(df.columns)
-    stored, measured = materialize_and_measure(df, rows=F.count("*"), size=F.sum(row_bytes))
-    return Weighed(stored, measured["rows"], measured["size"] or 0)
+    """Store ``df``, measuring its rows on the way."""
+    stored, measured = materialize_and_measure(df, **_measures(df))
+    return Weighed(stored, **measured)
+
+
+def weigh_in_place(df: DataFrame) -> Weighed:
+    """Measure a table that is cheaper to compute twice than to store."""
+    observation = Observation()
+    observed = df.observe(observation, *(column.alias(name) for name, column in _measures(df).items()))
+    observed.write.save(format="noop", mode="overwrite")
+    return Weighed(df, **observation.get)

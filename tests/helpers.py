@@ -32,7 +32,9 @@ NOTHING_IS_SMALL = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinT
 
 
 def sample_tables(scale: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(folder, scale))
 
 
 def arrow_table(schema: StructType, values: Iterable[Sequence]) -> pa.Table:
@@ -194,6 +196,10 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def jobs_started(spark: SparkSession) -> int:
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+
 def largest_partition_share(df: DataFrame) -> float:
     sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from covermill.operators.joins import lookup_join, weighted_join
-from covermill.operators.skew import HotKeys
+from covermill.operators.skew import MAX_KEY_ROWS_SETTING, HotKeys
 from covermill.sizing import BROADCAST_LIMIT_SETTING
 from tests.helpers import assert_rows, frame, largest_partition_share, physical_plan, rows, session_settings
 
@@ -59,6 +61,38 @@ def test_a_lookup_is_broadcast_by_its_measured_size(spark):
         assert "Broadcast" not in physical_plan(lookup_join(facts, compressible, ["key"]))
 
 
+@pytest.mark.parametrize("keys", [3, 50_000])
+def test_a_small_file_that_unpacks_to_a_large_table_is_not_broadcast(spark, tmp_path, keys):
+    lookup = spark.range(0, 100_000, 1, 1).selectExpr(f"id % {keys} AS key", "repeat('x', 500) AS detail")
+    lookup.write.parquet(f"{tmp_path}/lookup")
+    lookup, facts = spark.read.parquet(f"{tmp_path}/lookup"), _skewed(spark).withColumn("weight", F.lit(1))
+    for join in (lookup_join, weighted_join):
+        joins = re.findall(r"(\w+Join) .*(?:Inner|LeftOuter)", physical_plan(join(facts, lookup, ["key"], "left")))
+        assert joins and "BroadcastHashJoin" not in joins
+
+
+def test_costly_facts_are_computed_once_on_the_way_to_a_shuffle(spark, nothing_is_small):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    facts = _skewed(spark).mapInArrow(counting, "key long, id long")
+    rows(lookup_join(facts, _skewed(spark, "-1L").select("key"), ["key"], costly_facts=True))
+    assert computed.value == 24_000
+
+
+def test_a_key_too_large_for_a_task_is_hot_however_small_its_share(spark):
+    facts = spark.range(2_000_000).selectExpr("if(id % 2000 = 0, -1, id DIV 50) AS key")
+    assert not HotKeys.find(facts, ["key"])
+    with session_settings(spark, {MAX_KEY_ROWS_SETTING: "500"}):
+        hot = HotKeys.find(facts, ["key"])
+    [(key, salts)] = rows(facts.where(hot.is_hot()).select("key", F.size(hot.all_salts())).distinct())
+    assert key == -1 and salts >= 4
+
+
 def test_joins_that_keep_unmatched_lookup_rows_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         lookup_join(spark.range(1), spark.range(1), ["id"], "full")
