@@ -2,26 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from covermill.sizing import limit_fan_in
+from covermill.operators.joins import lookup_join
 from covermill.workspace import materialize, materialize_and_measure
 
-# Terms are hashed to this many features, which fixes the model's size whatever the vocabulary.
-FEATURES = 1 << 16
-MAX_LABELS = 100
 # One labelled row in this many is kept from training, to measure accuracy.
 HOLD_OUT_EVERY = 5
 
-# Most hashed features never occur, so adding a whole count to each would drown a small training set.
-_SMOOTHING = 0.01
-
 
 @dataclass(frozen=True)
 class FilledLabels:
@@ -33,22 +24,32 @@ class FilledLabels:
     baseline_accuracy: float | None
 
 
-def _labels_by_frequency(training: DataFrame) -> list[str]:
-    counted = training.groupBy("label").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), "label")
-    labels = [row.label for row in counted.take(MAX_LABELS + 1)]
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} different labels; this column is not a category")
-    return labels
+def _best_labels(training: DataFrame, labels: DataFrame, questions: DataFrame) -> DataFrame:
+    """The ``predicted`` label of each ``question`` that has a known term.
 
+    A label's term frequencies are smoothed towards those of all labels. A score then has a part for each term
+    that the label has been seen with, and one that needs only the number of known terms, so the model is as sparse
+    as the training rows and a rare label costs next to nothing.
+    """
+    pairs = training.select("label", "count", F.explode("terms").alias("term")).groupBy("term", "label")
+    of_term = Window.partitionBy("term")
+    seen, totals = materialize_and_measure(
+        pairs.agg(F.sum("count").alias("together")).withColumns(
+            {"anywhere": F.sum("together").over(of_term), "term_share": 1 / F.count("*").over(of_term)}
+        ),
+        vocabulary=F.expr("greatest(round(sum(term_share)), 1)"),
+        occurrences=F.expr("greatest(sum(together), 1)"),
+    )
+    smoothing = totals["vocabulary"]
+    gain = F.log1p(F.col("together") / F.col("anywhere") * (totals["occurrences"] / smoothing))
+    evidence = seen.select("term", "label", "term_share", gain.alias("gain"))
 
-def _predict(training: DataFrame, asked: DataFrame, terms: Column, labels: Sequence[str]) -> DataFrame:
-    names = F.lit(list(labels))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    numbered = training.withColumns({"terms": terms, "label": F.array_position(names, F.col("label")) - 1})
-    learner = NaiveBayes(smoothing=_SMOOTHING, weightCol="count", probabilityCol="", rawPredictionCol="")
-    model = learner.fit(hashing.transform(limit_fan_in(numbered)))
-    predicted = model.transform(hashing.transform(asked.withColumn("terms", terms)))
-    return predicted.withColumn("predicted", names[F.col("prediction").cast("int")])
+    met = lookup_join(questions.select("question", F.explode("terms").alias("term")), evidence, ["term"])
+    sums = met.groupBy("question", "label").agg(F.sum("gain").alias("gain"), F.sum("term_share").alias("term_share"))
+    sums = sums.withColumn("known_terms", F.sum("term_share").over(Window.partitionBy("question")))
+    score = F.log("rows") + F.col("gain") - F.col("known_terms") * F.log1p(F.col("occurrences") / smoothing)
+    scored = lookup_join(sums, labels, ["label"], costly_facts=True)
+    return scored.groupBy("question").agg(F.min_by("label", F.struct(-F.round(score, 9), "label")).alias("predicted"))
 
 
 def fill_labels(rows: DataFrame, row_id: str, terms: Column, default: str | None = None) -> FilledLabels:
@@ -58,20 +59,25 @@ def fill_labels(rows: DataFrame, row_id: str, terms: Column, default: str | None
     predictions have the id, ``held_out`` and ``predicted``, which is ``default`` if there was nothing
     to learn from. Rows are held out by their id, so runs repeat.
 
-    The model is multinomial naive Bayes. It is trained by one aggregation over the different examples,
-    each weighted by its number of rows, and unseen terms do it no harm.
+    The model is multinomial naive Bayes, kept as a table, so there may be any number of terms and labels. Equal
+    examples are learnt and predicted once. One without a known term gets the commonest label.
     """
     examples = rows.withColumn("held_out", F.isnotnull("label") & (F.col(row_id) % HOLD_OUT_EVERY == 0))
+    described_by, terms = [name for name in rows.columns if name not in (row_id, "label")], F.array_distinct(terms)
+    known = examples.where("label IS NOT NULL AND NOT held_out").groupBy("label", *described_by).count()
+    training = materialize(known.select("label", "count", terms.alias("terms")))
+    sizes = F.expr("sum(count) AS rows"), F.expr("sum(count * array_size(terms)) AS occurrences")
+    labels, top = materialize_and_measure(
+        training.groupBy("label").agg(*sizes), label=F.expr("min_by(label, struct(-rows, label))")
+    )
+    commonest = F.lit(default if top["label"] is None else top["label"]).cast("string")
+
     asked = examples.where("label IS NULL OR held_out")
-    known = examples.where("label IS NOT NULL AND NOT held_out").drop(row_id, "held_out")
-    training = materialize(known.groupBy(*known.columns).count())
-
-    labels = _labels_by_frequency(training)
-    commonest = F.lit(labels[0] if labels else default).cast("string")
-    if len(labels) > 1:
-        predicted = _predict(training, asked, terms, labels)
-    else:
-        predicted = asked.withColumn("predicted", commonest)
+    asked = asked.withColumn("question", F.unhex(F.md5(F.to_json(F.struct(*described_by)))))
+    questions = asked.select("question", *described_by).distinct().select("question", terms.alias("terms"))
+    answers = materialize(_best_labels(training, labels, questions))
+    answered = lookup_join(asked.drop(*described_by), answers, ["question"], "left")
+    predicted = answered.withColumn("predicted", F.coalesce("predicted", commonest))
     stored, scores = materialize_and_measure(
         predicted.select(row_id, "held_out", "predicted", "label"),
         held_out_rows=F.count("label"),

@@ -2,113 +2,179 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from covermill.operators.joins import lookup_join
+from covermill.operators.ranking import top_per_group
 from covermill.sizing import limit_fan_in
-from covermill.workspace import materialize
-
-# The model is a matrix of at most this many terms by FINE_CLUSTERS, whatever the size of the data.
-VOCABULARY_SIZE = 4_096
-FINE_CLUSTERS = 32
+from covermill.workspace import materialize, materialize_and_measure, scratch_folder
 
-# The topic of documents that hold no term of the vocabulary.
+# The topic of documents that share no term with any topic.
 NO_TOPIC = 0
 
-_MIN_DOCUMENTS_PER_TERM = 3
-_KMEANS_ITERATIONS = 6
-# Clusters are one topic if their centres are this alike, or if one has less than this share of the documents.
-_SAME_TOPIC_COSINE, _MIN_TOPIC_SHARE = 0.55, 0.02
 _TERMS_PER_LABEL = 8
 
 
+@dataclass(frozen=True)
+class TopicSearch:
+    """How subjects are looked for.
+
+    Every term that two documents share is hashed to one of ``dimensions``. Each pass runs ``iterations`` of k-means
+    with ``clusters`` centres, and makes one topic of those whose likeness reaches ``same_topic``. The next pass looks
+    at the documents that are less than ``misfit`` times as similar to their topic as documents are on average. A topic
+    has at least ``min_documents``, however small a share of all they are. A small cluster with more than
+    ``phrase_share`` of its weight in three terms is just a stock phrase. There may be any number of topics.
+    """
+
+    dimensions: int = 1 << 15
+    clusters: int = 32
+    iterations: int = 6
+    same_topic: float = 0.5
+    misfit: float = 0.4
+    min_documents: int = 8
+    phrase_share: float = 0.7
+
+
+def _term_weights(counts: DataFrame, search: TopicSearch) -> DataFrame:
+    """The TF-IDF ``weight`` and the ``dimension`` of each shared ``term`` of each ``document``."""
+    spread = counts.where("term IS NOT NULL").groupBy("term").agg(F.count("*").alias("documents"))
+    shared, widest = materialize_and_measure(spread.where("documents > 1"), documents=F.max("documents"))
+    # At their full rarity, names and typos that a few documents share by chance would outweigh the subjects.
+    weight = (1 + F.log2("count")) * F.sqrt(F.log1p(F.lit(widest["documents"]) / F.col("documents")))
+    dimension = F.pmod(F.hash("term"), search.dimensions)
+    return lookup_join(counts, shared, ["term"]).withColumns({"weight": weight, "dimension": dimension})
+
+
+def _unit_vectors(weights: DataFrame) -> DataFrame:
+    """Weights are summed per dimension first, so the longest document's vector is no longer than any other can be."""
+    sums = weights.groupBy("document", "dimension").agg(F.sum("weight").alias("weight"))
+    entries = sums.groupBy("document").agg(
+        F.expr("sort_array(collect_list(struct(dimension, weight))) AS entries"),
+        F.expr("sqrt(sum(weight * weight)) AS length"),
+    )
+    return entries.selectExpr(
+        "document", "entries.dimension AS indices", "transform(entries.weight, each -> each / length) AS values"
+    )
+
+
+def _cluster(vectors: DataFrame, documents: int, search: TopicSearch, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Vector sums and sizes from spherical k-means with more clusters than there are subjects.
+
+    That reliably separates the subjects, where the right number often does not.
+    """
+    # MLlib has no function that makes a sparse vector of two arrays, but this is how it stores one.
+    stored_form = f"struct(0Y AS type, {search.dimensions} AS size, indices, values) AS features"
+    path = f"{scratch_folder(vectors.sparkSession).location}/vectors"
+    vectors.sortWithinPartitions("document").selectExpr(stored_form).write.parquet(path)
+    features = vectors.sparkSession.read.schema(StructType([StructField("features", VectorUDT())])).parquet(path)
+    clusters = max(2, min(search.clusters, documents // search.min_documents))
+    learner = KMeans(k=clusters, maxIter=search.iterations, distanceMeasure="cosine", seed=seed)
+    clustered = learner.fit(limit_fan_in(features)).transform(limit_fan_in(features)).groupBy("prediction")
+    found = clustered.agg(Summarizer.sum(F.col("features")), F.count("*")).orderBy("prediction").collect()
+    return np.array([total.toArray() for _, total, _ in found]), np.array([size for *_, size in found], dtype=float)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _fine_clusters(
-    weights: DataFrame, terms: list[str], rarity: np.ndarray, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Centres and sizes from spherical k-means over all documents' TF-IDF vectors."""
-    vocabulary = weights.sparkSession.createDataFrame(pa.table({"term": terms}))
-    # A document's list is bounded by the vocabulary, as each term is repeated only its log count.
-    bags = (
-        weights.join(F.broadcast(vocabulary), "term")
-        .groupBy("document")
-        .agg(F.expr("flatten(collect_list(array_repeat(term, weight))) AS terms"))
-        .sortWithinPartitions("document")
-    )
-    counted = CountVectorizerModel.from_vocabulary(terms, "terms", "counts").transform(bags)
-    scaled = ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="counts", outputCol="features")
-    vectors = limit_fan_in(materialize(scaled.transform(counted).select("features")))
-    model = KMeans(k=FINE_CLUSTERS, maxIter=_KMEANS_ITERATIONS, distanceMeasure="cosine", seed=seed).fit(vectors)
-    centres = np.array(model.clusterCenters())
-    return centres, np.array(model.summary.clusterSizes[: len(centres)], dtype=float)
+def _coherence(sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The mean cosine of two different members of each cluster. Similarity to the centre would flatter small ones."""
+    between_members = ((sums**2).sum(axis=1) - sizes) / np.maximum(sizes * (sizes - 1), 1)
+    return np.where(sizes > 1, between_members.clip(1e-9), 1)
 
 
-def _merge_clusters(centres: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Join alike or tiny clusters, closest first, and return the centres that remain, largest first."""
-    sums, sizes = (centres * sizes[:, None])[sizes > 0], sizes[sizes > 0]
+def _merge_clusters(sums: np.ndarray, sizes: np.ndarray, search: TopicSearch) -> tuple[np.ndarray, np.ndarray]:
+    """Join clusters whose members are nearly as similar to each other's as to their own, closest first."""
     while len(sizes) > 1:
-        likeness = _unit(sums) @ _unit(sums).T
-        np.fill_diagonal(likeness, -1)
+        scaled = sums / (sizes * np.sqrt(_coherence(sums, sizes)))[:, None]
+        likeness = np.tril(scaled @ scaled.T, -1)
         gone, kept = np.unravel_index(likeness.argmax(), likeness.shape)
-        if likeness[gone, kept] < _SAME_TOPIC_COSINE:
-            gone = sizes.argmin()
-            kept = likeness[gone].argmax()
-            if sizes[gone] >= _MIN_TOPIC_SHARE * sizes.sum():
-                break
+        if likeness[gone, kept] < search.same_topic:
+            break
         sums[kept] += sums[gone]
         sizes[kept] += sizes[gone]
         sums, sizes = np.delete(sums, gone, axis=0), np.delete(sizes, gone)
-    return _unit(sums)[np.argsort(-sizes, kind="stable")]
+    return sums, sizes
 
 
-def _assign(weights: DataFrame, terms: list[str], rarity: np.ndarray, centres: np.ndarray) -> DataFrame:
-    model = pa.table({"term": terms, "rarity": rarity, "affinity": centres.T.tolist()})
-    known = weights.join(F.broadcast(weights.sparkSession.createDataFrame(model)), "term", "left")
-    scores = [F.expr(f"sum(weight * rarity * affinity[{topic}])") for topic in range(len(centres))]
-    scored = known.groupBy("document").agg(
-        F.array(*scores).alias("scores"), F.expr("sqrt(sum(pow(weight * rarity, 2))) AS length")
-    )
-    labels = [
-        " ".join(terms[index] for index in np.argsort(-centre, kind="stable")[:_TERMS_PER_LABEL] if centre[index] > 0)
-        for centre in centres
-    ]
-    topic = F.expr(f"int(coalesce(array_position(scores, array_max(scores)), {NO_TOPIC}))")
-    return scored.select(
-        "document",
-        topic.alias("topic_id"),
-        F.lit(["", *labels])[topic].alias("topic_keywords"),
-        F.expr("round(coalesce(array_max(scores) / length, 0), 6) AS similarity"),
+def _are_subjects(sums: np.ndarray, sizes: np.ndarray, search: TopicSearch) -> np.ndarray:
+    in_three_terms = np.sort(_unit(sums) ** 2)[:, -3:].sum(axis=1)
+    return (sizes >= search.min_documents) & (in_three_terms <= search.phrase_share)
+
+
+def _nearest(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Each document's nearest ``centre``, null if it shares nothing with any, and its cosine ``similarity``."""
+    used = np.flatnonzero(centres.any(axis=0))
+    model = pa.table({"dimension": used.astype(np.int32), "affinity": centres[:, used].T.tolist()})
+    entries = vectors.selectExpr("document", "inline(arrays_zip(indices, values)) AS (dimension, weight)")
+    met = lookup_join(entries, vectors.sparkSession.createDataFrame(model), ["dimension"], "left")
+    scores = F.expr(f"array({', '.join(f'sum(weight * affinity[{number}])' for number in range(len(centres)))})")
+    return met.groupBy("document").agg(scores.alias("scores")).selectExpr(
+        "document", "array_position(scores, array_max(scores)) AS centre", "nvl(array_max(scores), 0) AS similarity"
     )
 
 
-def discover_topics(occurrences: DataFrame, seed: int) -> DataFrame:
+def _search(vectors: DataFrame, documents: int, search: TopicSearch, seed: int) -> DataFrame:
+    """:func:`_nearest` for the centres of all passes. A small subject that one pass misses stands out in the next."""
+    sums, sizes = _merge_clusters(*_cluster(vectors, documents, search, seed), search)
+    usual_coherence = np.average(_coherence(sums, sizes), weights=sizes)
+    centres = _unit(sums[_are_subjects(sums, sizes, search) | (sizes >= sizes.mean())])
+    nearest, mean = materialize_and_measure(_nearest(vectors, centres), similarity=F.avg("similarity"))
+    while True:
+        misfits = nearest.where(F.col("similarity") < search.misfit * mean["similarity"])
+        documents, before = misfits.count(), documents
+        if not search.min_documents <= documents < before:
+            return nearest
+        rest = vectors.join(misfits.hint("merge"), "document", "left_semi")
+        sums, sizes = _merge_clusters(*_cluster(rest, documents, search, seed), search)
+        # Leftovers always form clusters, but only those that hold together like the other topics are subjects.
+        found = _unit(sums[_are_subjects(sums, sizes, search) & (_coherence(sums, sizes) >= usual_coherence / 2)])
+        new = found[(found @ centres.T < search.same_topic).all(axis=1)]
+        if not len(new):
+            return nearest
+        centres = np.vstack([centres, new])
+        nearest = materialize(_nearest(vectors, centres))
+
+
+def _describe(nearest: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each ``centre`` with its ``topic_id``, by falling size, and the ``topic_keywords`` that weigh most in it."""
+    members = nearest.where("centre IS NOT NULL").select("document", "centre")
+    sums = lookup_join(weights, members, ["document"]).groupBy("centre", "term").agg(F.sum("weight").alias("weight"))
+    heaviest = top_per_group(sums, ["centre"], [F.round("weight", 6).desc(), "term"], _TERMS_PER_LABEL)
+    keywords = F.expr("array_join(sort_array(collect_list(struct(seq_num, term))).term, ' ') AS topic_keywords")
+    by_size = [row.centre for row in members.groupBy("centre").count().orderBy(F.desc("count"), "centre").collect()]
+    topic_id = F.array_position(F.lit(by_size).cast("array<bigint>"), F.col("centre")).cast("int")
+    return materialize(heaviest.groupBy("centre").agg(keywords).withColumn("topic_id", topic_id))
+
+
+def discover_topics(occurrences: DataFrame, seed: int, search: TopicSearch = TopicSearch()) -> DataFrame:
     """Assign every document to a topic, given one row of (document, term) per occurrence.
 
     Returns ``document``, ``topic_id`` (from 1 for the largest topic), the ``topic_keywords`` that
     weigh most in it and the document's cosine ``similarity`` to it. A row with a null term only makes
-    its document known.
-
-    K-means with too many clusters reliably separates the subjects, where the right number often
-    does not. The few cluster centres are then merged into topics.
+    its document known, and a term that no other document has cannot tie it to any.
     """
-    counts = occurrences.toDF("document", "term").groupBy("document", "term").count()
-    weights = materialize(counts.selectExpr("document", "term", "1 + int(log2(count)) AS weight"))
-    spread = weights.where("term IS NOT NULL").groupBy("term").agg(F.count("*").alias("documents"))
-    common = spread.where(F.col("documents") >= _MIN_DOCUMENTS_PER_TERM)
-    vocabulary = common.orderBy(F.desc("documents"), "term").take(VOCABULARY_SIZE)
-    if not vocabulary:
-        documents = weights.select("document").distinct()
+    counts = materialize(occurrences.toDF("document", "term").groupBy("document", "term").count())
+    weights, documents = _term_weights(counts, search), counts.select("document").distinct()
+    vectors, measured = materialize_and_measure(_unit_vectors(weights), documents=F.count("*"))
+    if not measured["documents"]:
         return documents.selectExpr("*", f"{NO_TOPIC} AS topic_id", "'' AS topic_keywords", "0D AS similarity")
 
-    terms = [row.term for row in vocabulary]
-    documents = np.array([row.documents for row in vocabulary])
-    rarity = np.log1p(documents.max() / documents)
-    return _assign(weights, terms, rarity, _merge_clusters(*_fine_clusters(weights, terms, rarity, seed)))
+    nearest = _search(vectors, measured["documents"], search, seed)
+    assigned = lookup_join(nearest, _describe(nearest, weights), ["centre"])
+    return documents.join(assigned.hint("merge"), "document", "left").selectExpr(
+        "document",
+        f"nvl(topic_id, {NO_TOPIC}) AS topic_id",
+        "nvl(topic_keywords, '') AS topic_keywords",
+        "round(nvl(similarity, 0), 6) AS similarity",
+    )

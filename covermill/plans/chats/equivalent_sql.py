@@ -166,13 +166,11 @@ FROM daily
 KEYWORD_TYPOS = f"""
 WITH {MESSAGE_TOKENS},
 counts AS (
-    SELECT token, list_sort(string_split(token, '')) AS letters, count(*) AS n
-    FROM message_tokens
-    WHERE regexp_full_match(token, '[a-z]{{4,30}}')
-    GROUP BY token
+    SELECT token, list_sort(string_split(token, '')) AS letters, count(*) AS n FROM message_tokens GROUP BY token
 )
 SELECT t.token AS typo, t.n AS typo_count, w.token AS word, w.n AS word_count
-FROM counts t JOIN counts w USING (letters)
-WHERE w.n >= 10 * t.n AND damerau_levenshtein(t.token, w.token) = 1
+FROM counts t JOIN counts w USING (letters), unnest(range(1, length(w.token))) places(p)
+WHERE w.n >= 10 * t.n AND regexp_full_match(w.token[p:p + 1], '\\pL\\pL')
+  AND t.token = left(w.token, p - 1) || w.token[p + 1] || w.token[p] || w.token[p + 2:]
 QUALIFY row_number() OVER (PARTITION BY t.token ORDER BY w.n DESC, w.token) = 1
 """

@@ -54,20 +54,24 @@ def folded_counts(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
 def swapped_letter_typos(messages: DataFrame, min_ratio: int) -> DataFrame:
     """The words that turn into one ``min_ratio`` times as common when two neighbouring letters are swapped.
 
-    Words are the tokens of 4 to 30 lower-case ASCII letters. Each common one spells out its few possible
-    typos, which are then looked up, so no two words are ever compared.
+    Tokens of any length, case and script take part. A word spells out its possible typos only if a rare enough one
+    has the same characters. Those typos are then looked up, so no two words are ever compared.
     """
     counts = messages.select(F.explode(words("chat")).alias("word")).groupBy("word").count()
-    counts = materialize(counts.where(F.col("word").rlike(r"^[a-z]{4,30}\z")))
+    counts = materialize(counts.withColumn("characters", F.xxhash64(F.sort_array(F.split("word", "")))))
+    rarest = counts.groupBy("characters").agg(F.min("count").alias("rarest"))
     swapped = "overlay(word PLACING reverse(substring(word, place, 2)) FROM place) AS typo"
     possible = (
-        counts.where(F.col("count") >= min_ratio)
+        counts.where(f"count >= {min_ratio} AND length(word) > 1")
+        .join(rarest.hint("merge"), "characters")
+        .where(F.col("count") >= F.col("rarest") * min_ratio)
         .selectExpr("*", "explode(sequence(1, length(word) - 1)) AS place")
+        .where(F.expr("substring(word, place, 2)").rlike(r"\p{L}{2}"))
         .selectExpr(swapped, "word", "count AS word_count")
         .where("typo <> word")
     )
     likeliest = first_per_key(possible, ["typo"], [-F.col("word_count"), "word"])
-    found = counts.toDF("typo", "typo_count").join(likeliest, "typo")
+    found = counts.selectExpr("word AS typo", "count AS typo_count").join(likeliest.hint("merge"), "typo")
     return found.where(F.col("word_count") >= F.col("typo_count") * min_ratio)
 
 

@@ -154,6 +154,6 @@ def chat_topics(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFra
     """Discover what the conversations are about, without being told the subjects or their number.
 
     One row per conversation, with its topic, that topic's keywords and how well it fits. Topic 0 takes
-    the conversations that use no common keyword.
+    the conversations that share no word with any topic.
     """
     return models.conversation_topics(*_archive(spark, tables_dir), seed)

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from covermill.operators.classification import MAX_LABELS, fill_labels
+from covermill.operators.classification import fill_labels
 from covermill.operators.topics import NO_TOPIC, discover_topics
 from tests.helpers import assert_rows, frame, rows
 
@@ -31,9 +31,28 @@ def test_with_one_label_or_none_there_is_still_a_prediction(spark):
     assert_rows(_fill(spark, [(2, ["b"], None)], default="guess").predictions, [(2, False, "guess")])
 
 
-def test_a_column_of_ids_is_refused_as_a_label(spark):
-    with pytest.raises(ValueError, match="not a category"):
-        _fill(spark, [(5 * number + 1, ["a"], str(number)) for number in range(MAX_LABELS + 1)])
+def test_stray_labels_neither_stop_the_model_nor_win(spark):
+    colours = {"red": "warm", "blue": "cold", "grey": "dull"}
+    real = [([colour, "paint"], label) for colour, label in colours.items()] * 100
+    stray = [(["red", "paint"], f"warm{number}") for number in range(150)]
+    asked = [([colour, "paint", "unseen"], None) for colour in colours]
+    filled = _fill(spark, [(5 * number + 1, *example) for number, example in enumerate([*asked, *real, *stray])])
+    assert_rows(filled.predictions, [(1, False, "warm"), (6, False, "cold"), (11, False, "dull")])
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_a_subject_of_one_document_in_a_hundred_is_found_among_very_many_terms(spark, seed):
+    random = Random(seed)
+    subjects = ["rare" if document % 100 == 0 else "abcd"[document % 4] for document in range(6_000)]
+    occurrences = [
+        (document, f"{subject}{random.randrange(150)}" if word < 20 else f"noise{random.randrange(12_000)}")
+        for document, subject in enumerate(subjects)
+        for word in range(40)
+    ]
+    assert len({term for _, term in occurrences}) > 10_000
+    found = rows(discover_topics(frame(spark, "id int, term string", occurrences), seed))
+    [(topic, label)] = {(topic, label) for document, topic, label, _ in found if subjects[document] == "rare"}
+    assert sum(row[1] == topic for row in found) == 60 and all(word.startswith("rare") for word in label.split())
 
 
 def test_planted_subjects_are_found_without_being_told_their_number(spark):
