@@ -198,22 +198,25 @@ GROUP BY field_name
 
 SOURCE_VOLUME_ALERTS = """
 WITH daily AS (
-    SELECT sourcename, businessdate, count(*) AS n FROM insurance_records WHERE businessdate IS NOT NULL GROUP BY ALL
+    SELECT sourcename, businessdate, count(*) AS n
+    FROM (FROM insurance_records UNION ALL BY NAME FROM archived_records)
+    WHERE businessdate IS NOT NULL
+    GROUP BY ALL
 ),
 judged AS (
-    SELECT DISTINCT * FROM (SELECT sourcename, businessdate + unnest(range(29))::INTEGER AS businessdate FROM daily)
-    WHERE businessdate BETWEEN (SELECT min(businessdate) + 28 FROM daily) AND (SELECT max(businessdate) FROM daily)
+    SELECT DISTINCT * FROM (SELECT sourcename, businessdate + unnest(range(0, 36, 7))::INT AS businessdate FROM daily)
+    WHERE businessdate <= (SELECT max(businessdate) FROM daily)
 )
 SELECT j.sourcename, j.businessdate,
-       coalesce(sum(n) FILTER (d.businessdate = j.businessdate), 0)::BIGINT AS records,
-       coalesce(sum(n) FILTER (d.businessdate < j.businessdate), 0) / 28 AS usual_records,
+       max(coalesce(n, 0)) FILTER (back = 0) AS records,
+       median(coalesce(n, 0)) FILTER (back > 0) AS usual_records,
        CASE WHEN records = 0 THEN 'silent'
-            WHEN records < usual_records / 2 THEN 'low'
-            WHEN records > usual_records * 2 THEN 'high' END AS alert
-FROM judged j
-JOIN daily d ON d.sourcename IS NOT DISTINCT FROM j.sourcename AND j.businessdate - d.businessdate BETWEEN 0 AND 28
+            WHEN records * 1.6::DOUBLE <= usual_records THEN 'low'
+            WHEN records >= usual_records * 1.6 THEN 'high' END AS alert
+FROM (SELECT *, unnest(range(0, 36, 7))::INT AS back FROM judged) j
+LEFT JOIN daily d ON d.sourcename IS NOT DISTINCT FROM j.sourcename AND d.businessdate = j.businessdate - back
 GROUP BY j.sourcename, j.businessdate
-HAVING alert IS NOT NULL AND (records >= 10 OR usual_records >= 10)
+HAVING alert IS NOT NULL AND usual_records > 0 AND 2 * abs(sqrt(records) - sqrt(usual_records)) > 3.5
 """
 
 CUSTOMER_RETENTION = """

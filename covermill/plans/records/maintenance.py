@@ -16,15 +16,15 @@ from covermill import filesystem
 from covermill.functions.parsing import empty_to_null
 from covermill.functions.times import is_one_of, timestamp_literal
 from covermill.operators.dedup import first_per_key
+from covermill.operators.ranking import number_rows, sort_durably
 from covermill.schemas import RECORD_FIELDS, RECORD_TEXT_FIELDS, STORED_RECORD
 from covermill.session import run_together
 from covermill.sinks.files import replace_partitions
 from covermill.sinks.layouts import write_divided
 from covermill.sources.tables import read_folder, read_partitions
-from covermill.workspace import materialize_and_measure
+from covermill.workspace import materialize, materialize_and_measure
 
-# Above this id there may be no room for the ids of a whole delivery.
-_HIGHEST_SERIAL_ID = 2**62
+_HIGHEST_ID = 2**63 - 1
 
 
 def as_stored(delivered: DataFrame) -> DataFrame:
@@ -44,22 +44,28 @@ def store_by_date(records: DataFrame, path: str) -> None:
 
 
 def _is_divided(spark: SparkSession, path: str) -> bool:
-    return next(filesystem.list_names(spark, path), "").startswith("businessdate=")
+    return any(name.startswith("businessdate=") for name in filesystem.list_names(spark, path))
 
 
-def _last_record_id(history: DataFrame) -> int:
-    return history.agg(F.max("record_id")).first()[0] or 0
+def _as_loaded(records: DataFrame, history: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Give records ids that ``history`` lacks, in the order of their fields, so that how they are split plays no part.
 
-
-def _as_loaded(records: DataFrame, after_id: int, loaded_at: datetime) -> DataFrame:
-    """Give records unique ids above ``after_id``, with gaps so that no task waits for another.
-
-    A history with no room left above uses ids from all over the range, and gets hashes that are as scattered.
+    They continue from the highest id. If there is no room above it, they are the lowest free ids from 1 on.
     """
-    serial = F.monotonically_increasing_id()
-    has_room = after_id < _HIGHEST_SERIAL_ID
-    record_id = serial + (after_id + 1) if has_room else F.xxhash64(serial, *RECORD_FIELDS)
-    return records.select(record_id.alias("record_id"), *RECORD_FIELDS, timestamp_literal(loaded_at).alias("loaded_at"))
+    spark = records.sparkSession
+    ordered, (highest, taken) = run_together(
+        spark,
+        lambda: sort_durably(records.select(*RECORD_FIELDS), ["businessdate", *RECORD_FIELDS]),
+        history.selectExpr("nvl(max(record_id), 0)", "count(*)").first,
+    )
+    numbered, count = number_rows(ordered, "serial"), ordered.count()
+    if highest + count <= _HIGHEST_ID:
+        identified = numbered.withColumn("record_id", F.col("serial") + highest)
+    else:
+        candidates = spark.range(1, taken + count + 1).toDF("record_id")
+        free = candidates.join(history.select("record_id").hint("merge"), "record_id", "left_anti")
+        identified = numbered.join(number_rows(sort_durably(free, ["record_id"]), "serial").hint("merge"), "serial")
+    return identified.select("record_id", *RECORD_FIELDS, timestamp_literal(loaded_at).alias("loaded_at"))
 
 
 def remove_repeats(records: DataFrame) -> DataFrame:
@@ -77,11 +83,7 @@ def append_new(delivered: DataFrame, path: str, loaded_at: datetime) -> DataFram
     """
     spark = delivered.sparkSession
     history = read_history(spark, path)
-    (offered, measured), last_id = run_together(
-        spark,
-        lambda: materialize_and_measure(as_stored(delivered), dates=F.expr("collect_set(string(businessdate))")),
-        lambda: _last_record_id(history),
-    )
+    offered, measured = materialize_and_measure(as_stored(delivered), dates=F.expr("collect_set(string(businessdate))"))
     held = history.where(is_one_of(F.col("businessdate"), map(date.fromisoformat, measured["dates"])))
     new = (
         offered.selectExpr(*RECORD_FIELDS, "false AS held")
@@ -90,25 +92,22 @@ def append_new(delivered: DataFrame, path: str, loaded_at: datetime) -> DataFram
         .agg(F.bool_or("held").alias("held"))
         .where("NOT held")
     )
-    subfolders = "businessdate" if _is_divided(spark, path) else None
-    _as_loaded(new, last_id, loaded_at).write.parquet(path, "append", subfolders)
-    extended = read_history(spark, path)
-    if last_id < _HIGHEST_SERIAL_ID:
-        return extended.where(F.col("record_id") > last_id)
-    return extended.join(history, "record_id", "left_anti")
+    loaded = _as_loaded(new, history, loaded_at)
+    loaded.write.parquet(path, "append", "businessdate" if _is_divided(spark, path) else None)
+    return loaded
 
 
 def reload_dates(delivered: DataFrame, path: str, dates: Collection[date], loaded_at: datetime) -> DataFrame:
     """In a divided history, replace all records of ``dates`` by the delivered ones, even by none.
 
-    Returns the history as it then stands. No other date's files are written. New ids start above those
-    of the other dates, so a second run gives the same ids again.
+    Returns the history as it then stands. No other date's files are written. New ids depend only on the
+    delivered records and the ids of the other dates, so a second run leaves the very same table.
     """
     spark = delivered.sparkSession
     if filesystem.holds_data(spark, path) and not _is_divided(spark, path):
         raise ValueError(f"the history at {path} is not divided by business date")
     is_chosen = F.coalesce(is_one_of(F.col("businessdate"), dates), F.lit(False))
     untouched = read_history(spark, path).where(~is_chosen)
-    loaded = _as_loaded(as_stored(delivered).where(is_chosen), _last_record_id(untouched), loaded_at)
+    loaded = _as_loaded(materialize(as_stored(delivered).where(is_chosen)), untouched, loaded_at)
     replace_partitions(loaded, path, "businessdate", dates)
     return untouched.unionByName(read_partitions(spark, path, STORED_RECORD, "businessdate", dates))

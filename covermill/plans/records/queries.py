@@ -22,10 +22,10 @@ from covermill.operators.ranking import sample_per_group
 from covermill.plans import defaults
 from covermill.plans.extracts.feeds import FEED_FORMATS, accepted_records, check_archive
 from covermill.plans.records import coverage_model, covers, issuers, maintenance, reports
-from covermill.schemas import RECORD_FIELDS, RECORD_TEXT_FIELDS
+from covermill.schemas import RECORD_FIELDS, RECORD_TEXT_FIELDS, TABLES
 from covermill.sinks.files import replace_folder
 from covermill.sinks.layouts import write_date_slices, write_shards
-from covermill.sources.tables import read_folder, read_if_written, read_table
+from covermill.sources.tables import read_folder, read_if_written, read_table, table_path
 from covermill.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -87,12 +87,18 @@ def late_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.load_delays(_records(spark, tables_dir))
 
 
-def source_volume_alerts(spark: SparkSession, tables_dir: str, days: int = 28, min_records: int = 10) -> DataFrame:
-    """Find the business dates for which a source reported under half or over twice its usual volume.
+def source_volume_alerts(
+    spark: SparkSession, tables_dir: str, weeks: int = 5, factor: float = 1.6, deviations: float = 3.5
+) -> DataFrame:
+    """Find the business dates for which a source reported far less or more than it does on that weekday.
 
-    One row per such source and date, as silent, low or high: signs of a missed or a doubled delivery.
+    One row per such source and date, as silent, low or high: signs of a missed, cut or doubled delivery. The
+    archived records count too, if there are any.
     """
-    return reports.unusual_volumes(_records(spark, tables_dir), days, min_records)
+    schema = TABLES["archived_records"]
+    archived = read_if_written(spark, table_path(tables_dir, "archived_records"), schema).select(*schema.fieldNames())
+    records = _records(spark, tables_dir).select(*archived.columns).unionByName(archived)
+    return reports.unusual_volumes(records, weeks, factor, deviations)
 
 
 def latest_records_preview(spark: SparkSession, tables_dir: str, count: int = 500) -> DataFrame:

@@ -87,30 +87,33 @@ def load_delays(records: DataFrame) -> DataFrame:
     )
 
 
-def unusual_volumes(records: DataFrame, days: int, min_records: int) -> DataFrame:
-    """The dates on which a source has under half or over twice its mean of the ``days`` before.
+def unusual_volumes(records: DataFrame, weeks: int, factor: float, deviations: float) -> DataFrame:
+    """The dates on which a source is far from its usual volume: its median on that weekday of the ``weeks`` before.
 
-    A date without records counts as zero. Dates too early to have that many days behind them are not
-    judged, nor are those on which both figures are below ``min_records``.
+    Far means by ``factor`` up or down, and by more than so many standard ``deviations`` of a count of that size, so
+    that small sources raise no alarm by chance. A date without records counts as zero. A source that usually has
+    none on a weekday, such as one that has just opened, is not judged on it.
     """
     daily, span = materialize_and_measure(
         records.where("businessdate IS NOT NULL").groupBy("sourcename", "businessdate").count(),
-        first=F.min(F.unix_date("businessdate")) + days,
         last=F.max(F.unix_date("businessdate")),
     )
-    # Handing each count on to the following days also gives a row to the days without records.
-    compared = (
-        daily.selectExpr("*", f"explode(sequence(0, {days})) AS days_on")
+    # Handing each count on to the following weeks also gives a row to the days without records.
+    gathered = (
+        daily.selectExpr("*", f"explode(sequence(0, {7 * weeks}, 7)) AS days_on")
         .groupBy("sourcename", F.date_add("businessdate", "days_on").alias("businessdate"))
         .agg(
             F.expr("sum(if(days_on = 0, count, 0)) AS records"),
-            F.expr(f"sum(if(days_on > 0, count, 0)) / {days} AS usual_records"),
+            F.expr("sort_array(collect_list(if(days_on > 0, count, NULL)), false) AS earlier"),
         )
     )
+    median = f"(nvl(get(earlier, {(weeks - 1) // 2}), 0) + nvl(get(earlier, {weeks // 2}), 0)) / 2 AS usual_records"
+    # The square root of a count varies by about a half, whatever its size.
+    beyond_chance = 2 * F.abs(F.sqrt("records") - F.sqrt("usual_records")) > deviations
     return (
-        compared.where(F.unix_date("businessdate").between(span["first"], span["last"]))
-        .where(F.greatest("records", "usual_records") >= min_records)
-        .where("records NOT BETWEEN usual_records / 2 AND usual_records * 2")
+        gathered.selectExpr("sourcename", "businessdate", "records", median)
+        .where((F.unix_date("businessdate") <= span["last"]) & (F.col("usual_records") > 0) & beyond_chance)
+        .where(F.greatest("records", "usual_records") >= F.least("records", "usual_records") * factor)
         .withColumn("alert", F.expr("if(records = 0, 'silent', if(records < usual_records, 'low', 'high'))"))
     )
 

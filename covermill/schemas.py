@@ -46,12 +46,14 @@ CHAT_LINE = _schema(chat_id=_INT, chat=_TEXT, chat_type=_TEXT)
 # The values of chat_type that name a speaker.
 BY_CUSTOMER, BY_AGENT = "c", "a"
 
-# One row per line of a delivered file. line_id is unique and ascends within a file.
+# One row per line of a delivered file. line_id ascends within a file. In an archive it is unique, and for text
+# files it is the line's number in its file.
 LINES = _schema(line_id=_LONG, file_name=_TEXT, arrived_at=_TIME, raw_line=_TEXT)
 
 STORED_RECORD = _schema(
     record_id=_LONG, issuerid=_LONG, issuerid2=_LONG, businessdate=_DATE, **_RECORD_TEXT, loaded_at=_TIME
 )
+ARCHIVED_RECORD = _schema(record_id=_LONG, businessdate=_DATE, sourcename=_TEXT, marketcoverage=_TEXT, loaded_at=_TIME)
 CUSTOMER = _schema(custnum=_TEXT, firstname=_TEXT, lastname=_TEXT, age=_INT, profession=_TEXT)
 STATE = _schema(statecode=_TEXT, statedesc=_TEXT)
 CHAT_MESSAGE = _schema(message_id=_LONG, chat_id=_LONG, sent_at=_TIME, chat=_TEXT, chat_type=_TEXT)
@@ -64,6 +66,7 @@ TABLES = {
     "cust_state_lines": LINES,
     "chat_lines": LINES,
     "insurance_records": STORED_RECORD,
+    "archived_records": ARCHIVED_RECORD,
     "policyholders": CUSTOMER,
     "state_names": STATE,
     "chat_messages": CHAT_MESSAGE,

@@ -147,6 +147,12 @@ def _records(random: Random) -> list[tuple]:
     return [(number, *values, _START + timedelta(days=random.randint(-2, 3))) for number, values in zip(ids, fields)]
 
 
+def _archived_records() -> list[tuple]:
+    """Weekly deliveries of a nameless source, of which one is missing and one tripled, and an undated record."""
+    days = [date(2018, 1, 1) + timedelta(weeks=week) for week in (0, 1, 2, 3, 5, 6, 6, 6) for _ in range(20)]
+    return [(number, day, None, None, _START) for number, day in enumerate([*days, None])]
+
+
 def _policyholders(random: Random) -> list[tuple]:
     numbers = ["70", "71", "71", "72", "73", "74", "76", "77", "79", "80", "", None]
     lists = numbers, ["Ann", "Bo", None], ["Li", None], [30, 30, 41, 0, 999, -(2**31), None], [*_PROFESSIONS, None]
@@ -168,6 +174,8 @@ def _messages(random: Random) -> list[tuple]:
             (message_id, chat_id, _mostly(random, sent_at, [None], 0.05), _mostly(random, text, odd_texts), chat_type)
         )
     messages.append((5_000, 1, None, "lcaim calim clami laimc crad", "c"))
+    # All texts above are drawn from one stock of words, so these make the only other subject.
+    messages += [(number, number, None, "dentist crown molar braces filling", "c") for number in range(5_001, 5_011)]
     messages.append((2**63 - 1, -(2**63), datetime.max, "it's it's \x00", "c"))
     return [*messages, *random.choices(messages, k=60), *[messages[0]] * 150]
 
@@ -192,6 +200,7 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
         "cust_state_lines": _line_table(random, mixed, some_day),
         "chat_lines": _chat_lines(random),
         "insurance_records": _records(random),
+        "archived_records": _archived_records(),
         "policyholders": _policyholders(random),
         "state_names": [*states, (None, "Nowhere"), ("", "Blank")],
         "chat_messages": _messages(random),
