@@ -52,8 +52,8 @@ def data_lines(lines: DataFrame, usual_header: str) -> DataFrame:
 
 def skip_first_lines(lines: DataFrame) -> DataFrame:
     """Drop the first line of each file, but no later copy of it."""
-    first_ids = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id")).select("line_id")
-    return lookup_join(lines, first_ids, ["line_id"], "left_anti")
+    first_ids = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
+    return lookup_join(lines, first_ids, ["line_id", "file_name"], "left_anti")
 
 
 def skip_blank_lines(lines: DataFrame) -> DataFrame:

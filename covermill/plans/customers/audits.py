@@ -86,7 +86,7 @@ def compare_state_lists(records: DataFrame, stored: DataFrame, delivered: DataFr
     Of several stored names, the first in code point order is compared.
     """
     old = stored.groupBy("statecode").agg(F.expr("min(statedesc) AS stored_name"), F.expr("true AS is_stored"))
-    new = last_per_key(delivered, ["statecode"], ["arrived_at", "line_id"]).selectExpr(
+    new = last_per_key(delivered, ["statecode"], ["arrived_at", "line"]).selectExpr(
         "statecode", "statedesc AS delivered_name", "true AS is_delivered"
     )
     codes = old.join(new, "statecode", "full").join(records.groupBy("statecode").count(), "statecode", "full")

@@ -37,7 +37,7 @@ def upsert_customers(policyholders: DataFrame, delivered: DataFrame, path: str)
     table = customer_table(policyholders.sparkSession, path)
     if not table.exists():
         table.create(one_row_per_customer(policyholders))
-    latest = last_per_key(delivered, ["custnum"], ["arrived_at", "line_id"])
+    latest = last_per_key(delivered, ["custnum"], ["arrived_at", "line"])
     changes = latest.withColumn("age", strict_integer(F.col("age")))
     table.merge(changes, replaces=lambda change, stored: change != stored)
     return table.read_outcomes(untouched="unchanged")
@@ -45,8 +45,8 @@ def upsert_customers(policyholders: DataFrame, delivered: DataFrame, path: str)
 
 def details_per_delivery(delivered: DataFrame) -> DataFrame:
     """What each delivery says of each customer; within one delivery the last line counts."""
-    details = delivered.select("custnum", "arrived_at", "line_id", *TRACKED_DETAILS)
-    return last_per_key(details, ["custnum", "arrived_at"], ["line_id"]).drop("line_id")
+    details = delivered.select("custnum", "arrived_at", "line", *TRACKED_DETAILS)
+    return last_per_key(details, ["custnum", "arrived_at"], ["line"]).drop("line")
 
 
 def customer_versions(delivered: DataFrame) -> DataFrame:

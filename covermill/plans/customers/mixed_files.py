@@ -62,7 +62,8 @@ def routing_disagreements(lines: DataFrame) -> DataFrame:
 
 def _on_route(routed: DataFrame, route: str) -> DataFrame:
     named = [f"{cell} AS {name}" for cell, name in zip(CELLS, _LAYOUTS[route])]
-    return routed.where(f"route = '{route}'").selectExpr(*named, "arrived_at", "line_id")
+    # Lines of text files that arrived together can have the same number, so their files settle that tie.
+    return routed.where(f"route = '{route}'").selectExpr(*named, "arrived_at", "struct(line_id, file_name) AS line")
 
 
 def customers_of(routed: DataFrame) -> DataFrame:
@@ -77,4 +78,4 @@ def states_of(routed: DataFrame) -> DataFrame:
 
 def read_mixed_files(spark: SparkSession, location: str) -> DataFrame:
     """The mixed files at a location, routed by nulls."""
-    return split_by_nulls(read_lines(spark, location)).drop("raw_line", "file_name")
+    return split_by_nulls(read_lines(spark, location)).drop("raw_line")

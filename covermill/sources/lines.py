@@ -2,24 +2,23 @@
 
 A location is either text (a file, a folder or a pattern) or, if it ends in ``.parquet``, an archive
 of such lines in the layout :data:`covermill.schemas.LINES`. Every job accepts both. For text,
-``file_name`` is the file's path and ``arrived_at`` the time of its last change, in UTC.
+``file_name`` is the file's path, ``arrived_at`` the time of its last change, in UTC, and ``line_id``
+the line's number in its file, from 1.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from covermill.formats import CSV_OPTIONS
 from covermill.functions.times import instant_as_utc
+from covermill.operators.joins import lookup_join
 from covermill.operators.validation import skip_blank_lines, skip_first_lines, with_csv_cells
 from covermill.schemas import LINES, STOP_WORD
 from covermill.sources.tables import read_folder, stream_files
-
-# Spark's CSV reader fails the job on a line with more cells than this; by default it allows 20,480.
-_MAX_CSV_CELLS = 1_000_000
+from covermill.workspace import materialize
 
 
 def _is_archive(location: str) -> bool:
@@ -31,18 +30,24 @@ def _with_origin(text: DataFrame) -> DataFrame:
         F.col("_metadata.file_path").alias("file_name"),
         instant_as_utc(F.col("_metadata.file_modification_time")).alias("arrived_at"),
         F.col("value").alias("raw_line"),
+        F.col("_metadata.file_block_start").alias("split_start"),
     )
 
 
 def with_line_ids(scanned: DataFrame) -> DataFrame:
-    """Give rows fresh from a file scan a ``line_id``, unless they have one.
+    """Number the lines fresh from a scan of text files within each file. Archived lines keep their ids.
 
-    Spark hands out the splits of a file in order, so the ids ascend within each file although many
-    tasks read it, and a retried task gives the same ids again.
+    Many tasks read one file, and each knows only its own split. So the lines are stored once with their places
+    in their splits, and each split is then told how many lines come before it. No line is shuffled.
     """
     if "line_id" in scanned.columns:
         return scanned
-    return scanned.select(F.monotonically_increasing_id().alias("line_id"), "*")
+    split = ["file_name", "split_start"]
+    stored = materialize(scanned.withColumn("place", F.monotonically_increasing_id()))
+    sizes = stored.groupBy(*split).agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+    last_number = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+    shifts = sizes.select(*split, (last_number - F.col("last_place")).alias("shift"))
+    return lookup_join(stored, shifts, split).withColumn("line_id", F.expr("place + shift")).select(*LINES.fieldNames())
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -68,10 +73,6 @@ def read_csv_cells(spark: SparkSession, location: str, names: Sequence[str], hea
     Blank lines are skipped, and with ``header`` the first line of each file. Empty and missing cells
     are null and extra cells are ignored, whatever the width of the first line.
     """
-    if not _is_archive(location):
-        schema = ", ".join(f"`{name}` string" for name in names)
-        reader = spark.read.options(**CSV_OPTIONS, maxColumns=_MAX_CSV_CELLS)
-        return with_line_ids(reader.csv(location, schema, header=header))
     lines = read_lines(spark, location)
     lines = skip_blank_lines(skip_first_lines(lines) if header else lines)
     return with_csv_cells(lines, names).select("line_id", *names)

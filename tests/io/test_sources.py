@@ -16,7 +16,7 @@ def test_lines_keep_their_order_although_many_tasks_read_one_file(spark, tmp_pat
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         read = read_lines(spark, path)
         assert read.select(F.spark_partition_id()).distinct().count() > 5
-        assert [row.raw_line for row in read.orderBy("line_id").collect()] == lines
+        assert_rows(read.select("line_id", "raw_line"), enumerate(lines, start=1))
         assert data_lines(read, "another head").count() == 2_000
 
 
@@ -38,6 +38,15 @@ def test_csv_cells_are_the_same_from_text_and_from_its_archive(spark, tmp_path):
         assert_rows(read_csv_cells(spark, f"{tmp_path}/{location}", "abc", header=True).drop("line_id"), expected)
 
 
+def test_a_blank_first_line_and_an_unclosed_quote_read_alike_from_text_and_archive(spark, tmp_path):
+    deliver(tmp_path / "text" / "a.csv", ["", "1,first,x", '2,"open,8'])
+    deliver(tmp_path / "text" / "b.csv", ["head", "3,other,y"])
+    read_lines(spark, f"{tmp_path}/text").write.parquet(f"{tmp_path}/archive.parquet")
+    expected = [(2, "1", "first", "x"), (3, "2", '"open', "8"), (2, "3", "other", "y")]
+    for location in ("text", "archive.parquet"):
+        assert_rows(read_csv_cells(spark, f"{tmp_path}/{location}", "abc", header=True), expected)
+
+
 def test_stop_words_are_read_as_written(spark, tmp_path):
     assert_rows(read_stop_words(spark, deliver(tmp_path / "stop", ["The", "a ", ""])), [("The",), ("a ",), ("",)])
 
