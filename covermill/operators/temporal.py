@@ -145,16 +145,20 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap: int, counters: Seque
     )
 
 
-def sessionize(events: DataFrame, keys: Sequence[str], time: str, gap: int, /, **counters: Column) -> DataFrame:
-    """Group each key's events into sessions that end after more than ``gap`` seconds of silence.
-
-    Returns the keys, ``started_at``, ``ended_at`` and the ``counters``, which are additive aggregates.
-    Events in one ``gap``-long period always share a session, so they are aggregated first and only
-    one row per key and period reaches the window.
-    """
+def time_spans(events: DataFrame, keys: Sequence[str], time: str, gap: int, /, **counters: Column) -> DataFrame:
+    """Reduce events to one span per key and ``gap``-long period, as those always share a session."""
     spans = events.groupBy(*keys, period_start(F.col(time), gap).alias("_period")).agg(
         F.min(time).alias("started_at"),
         F.max(time).alias("ended_at"),
         *(aggregate.alias(name) for name, aggregate in counters.items()),
     )
-    return merge_spans(spans, keys, gap, list(counters))
+    return spans.drop("_period")
+
+
+def sessionize(events: DataFrame, keys: Sequence[str], time: str, gap: int, /, **counters: Column) -> DataFrame:
+    """Group each key's events into sessions that end after more than ``gap`` seconds of silence.
+
+    Returns the keys, ``started_at``, ``ended_at`` and the ``counters``, which are additive aggregates.
+    Only one row per key and period reaches the window.
+    """
+    return merge_spans(time_spans(events, keys, time, gap, **counters), keys, gap, list(counters))

@@ -75,7 +75,7 @@ def _report(spark: SparkSession, run: NightlyRun) -> Outputs:
 
 def _chat(spark: SparkSession, run: NightlyRun) -> Outputs:
     """Publish the newest batch like the live job, and keep the keywords of all the others that were waiting."""
-    latest = LatestBatchKeywords(spark, f"{run.output}/chat", run.stop_words, run.token_table)
+    latest = LatestBatchKeywords(spark, f"{run.output}/chat", run.stop_words, run.token_table, every_batch=False)
     per_batch = KeywordsPerBatch(spark, f"{run.output}/chat_batches", run.stop_words)
     keywords, all_keywords = run_together(
         spark, *(partial(job.catch_up, stream_lines(spark, run.chats)) for job in (latest, per_batch))

@@ -136,3 +136,21 @@ reply_waits AS (
     WHERE c.chat_type = 'c'
     GROUP BY c.message_id, c.chat_id, c.sent_at
 )"""
+
+LINE_TOKENS = f"""
+parsed_lines AS (
+    SELECT *,
+           make_timestamp(epoch_us(arrived_at) // 50000000 * 50000000) AS batch_start,
+           string_split(rtrim(raw_line, '~'), '~') AS f,
+           {as_integer("f[1]")} AS chat_id,
+           len(f) >= 3 AND chat_id IS NOT NULL AS is_valid
+    FROM chat_lines
+),
+line_tokens AS (
+    SELECT line_id, batch_start, chat_id, f[3] AS chat_type,
+           unnest(string_split(f[2], ' ')) AS token,
+           generate_subscripts(string_split(f[2], ' '), 1)::INTEGER AS token_no
+    FROM parsed_lines
+    WHERE is_valid
+),
+kept_tokens AS (SELECT * FROM line_tokens WHERE token NOT IN (SELECT stopword FROM stop_words))"""

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -26,12 +28,10 @@ _TUNING = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_defaults_lock = Lock()
+
 
 def _local_tuning(spark: SparkSession) -> dict[str, str]:
     """On one machine, split work by its cores; opening a file there costs next to nothing."""
@@ -58,6 +58,28 @@ def build_session(
     return spark
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a short block, apply those of the settings that the session has not chosen itself."""
+    with _defaults_lock:
+        missing = settings.keys() - spark.conf.getAll.keys() if settings else ()
+        for key in missing:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)
+
+
+def fresh_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings that knows none of this one's views and functions."""
+    fresh = spark.newSession()
+    for key, value in spark.conf.getAll.items() - fresh.conf.getAll.items():
+        fresh.conf.set(key, value)
+    return fresh
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own process."""
     master = spark.sparkContext.master

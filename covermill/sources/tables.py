@@ -18,6 +18,7 @@ MICRO_BATCH_SIZE_SETTING = "spark.covermill.microBatchSize"
 
 # By default Spark overlooks a new file whose time of change is a week behind the newest one's.
 _ANY_AGE = "36500d"
+_PROBED_PARTITIONS = 4
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -41,14 +42,21 @@ def read_if_written(
     return spark.read.schema(schema).parquet()
 
 
+def written_partitions(spark: SparkSession, path: str, column: str, values: Iterable[date | int]) -> list[date | int]:
+    """Those of the ``values`` of ``column`` that have a subfolder. A few are asked for; for more, one listing does."""
+    names = {f"{column}={value}": value for value in sorted(values)}
+    if len(names) <= _PROBED_PARTITIONS:
+        return [value for name, value in names.items() if filesystem.exists(spark, f"{path}/{name}")]
+    return sorted(names[name] for name in filesystem.list_names(spark, path) if name in names)
+
+
 def read_partitions(
     spark: SparkSession, path: str, schema: StructType | str, column: str, values: Iterable[date | int]
 ) -> DataFrame:
-    """The Parquet subfolders for ``values`` of ``column``, as far as they exist, without listing any other."""
-    folders = [f"{path}/{column}={value}" for value in sorted(set(values))]
-    written = [folder for folder in folders if filesystem.exists(spark, folder)]
+    """The Parquet subfolders for ``values`` of ``column``, as far as they exist, without looking into any other."""
+    folders = [f"{path}/{column}={value}" for value in written_partitions(spark, path, column, values)]
     reader = spark.read.schema(schema)
-    return reader.option("basePath", path).parquet(*written) if written else reader.parquet()
+    return reader.option("basePath", path).parquet(*folders) if folders else reader.parquet()
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,15 +65,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, location: str, schema: StructType | str, source: str = "parquet", at_once: bool = False
+    spark: SparkSession,
+    location: str,
+    schema: StructType | str,
+    source: str = "parquet",
+    at_once: bool = False,
+    max_files: int | None = None,
 ) -> DataFrame:
-    """Watch a folder, a pattern or a single file. ``at_once`` keeps waiting files in one micro-batch."""
+    """Watch a folder, a pattern or a single file.
+
+    ``at_once`` keeps all waiting files in one micro-batch, and ``max_files`` puts at most so many into each.
+    """
     if filesystem.is_file(spark, location):
         # A file stream refuses the path of a file, but takes a pattern that matches only it.
         folder, _, name = location.rpartition("/")
         location = f"{folder or '.'}/{{{name}}}"
     reader = spark.readStream.option("maxFileAge", _ANY_AGE)
-    if not at_once and (size := size_setting(spark, MICRO_BATCH_SIZE_SETTING)):
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    elif not at_once and (size := size_setting(spark, MICRO_BATCH_SIZE_SETTING)):
         reader = reader.option("maxBytesPerTrigger", size)
     return reader.load(location, source, schema)
 

@@ -11,10 +11,12 @@ keeps only the lines of one type.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from covermill import filesystem
 from covermill.formats import JSON_LINES
 from covermill.functions.text import tokens
 from covermill.functions.times import from_epoch_seconds, period_start
@@ -22,17 +24,19 @@ from covermill.operators.joins import lookup_join
 from covermill.operators.keywords import explode_tokens, flag_stop_words, remove_stop_words, repeated_keywords
 from covermill.operators.temporal import as_of_join
 from covermill.schemas import STOP_WORD_VERSION
+from covermill.session import run_together
 from covermill.sinks.catalog import replace_table
 from covermill.sinks.files import replace_folder
 from covermill.sources.lines import read_stop_words, with_line_ids
 from covermill.sources.tables import read_folder, read_if_written
 from covermill.streaming.chat_lines import KEYWORD_SCHEMA, ChatQuarantine, parse_chat_lines
 from covermill.streaming.job import PeriodJob, StreamJob
-from covermill.streaming.logs import PeriodLog
-from covermill.workspace import cached
+from covermill.streaming.logs import PeriodLog, by_period, listed_periods
+from covermill.workspace import scratch_folder
 
 BATCH_SECONDS = 50
 
+_TOKEN_SCHEMA = "chat_id int, chat_splits string"
 _AUDIT_COUNTERS = ["line_count", "rejected_lines", "tokens", "stopped_tokens"]
 _AUDIT_COLUMNS = ", ".join(f"{name} bigint" for name in _AUDIT_COUNTERS)
 
@@ -51,16 +55,19 @@ def _with_batch_start(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LatestBatchKeywords(StreamJob):
-    """The live chat job: publish the tokens and the repeated keywords of the newest batch.
+    """The live chat job: publish the tokens and the repeated keywords of each new batch in turn.
 
     The tokens replace the catalog ``table`` and the keywords replace the JSON folder ``keywords``. An
-    interval without a valid line leaves both as they are. Malformed lines go to the :attr:`quarantine`.
+    interval without a valid line leaves both as they are, as does a late file of an earlier one. Malformed
+    lines go to the :attr:`quarantine`. A run that nobody watches may turn off ``every_batch``, to publish only
+    the newest batch of a backlog.
     """
 
     stop_words: str
     table: str
     speaker: str | None = None
     batch_seconds: int = BATCH_SECONDS
+    every_batch: bool = True
 
     fixed_fields = ("speaker", "batch_seconds")
 
@@ -69,33 +76,51 @@ class LatestBatchKeywords(StreamJob):
         return ChatQuarantine(self.spark, self.folder)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed, is_used = _parse_into_batches(with_line_ids(batch), self.batch_seconds), _is_used(self.speaker)
-        seen = Observation()
-        self.quarantine.add(parsed.observe(seen, F.max(F.when(is_used, F.col("period"))).alias("newest")), batch_id)
-        newest = seen.get["newest"]
-
+        parsed, is_due = _parse_into_batches(with_line_ids(batch), self.batch_seconds), _is_used(self.speaker)
         # The newest batch may come in several micro-batches, so its lines are kept until a newer one begins.
         kept = PeriodLog(self.spark, f"{self.folder}/newest_batch", "chat_id int, chat string")
-        published = kept.periods()
-        if newest is None or any(newest < period for period in published):
+        published = max(kept.periods(), default=None)
+        if published is not None:
+            is_due &= F.col("period") >= published
+        seen, due = Observation(), F.when(is_due, F.col("period"))
+        self.quarantine.add(parsed.observe(seen, F.min(due).alias("oldest"), F.max(due).alias("newest")), batch_id)
+        if (newest := seen.get["newest"]) is None:
             return
-        chats = parsed.where(F.col("period") == newest).where(is_used).select("period", "chat_id", "chat")
-        if newest in published:
-            kept.append(chats, batch_id)
-        else:
-            kept.start_over(chats, batch_id)
-        self._publish(kept.read([newest]))
-
-    def _publish(self, chats: DataFrame) -> None:
-        found = explode_tokens(chats, "chat", ["chat_id"])
-        with cached(remove_stop_words(found, read_stop_words(self.spark, self.stop_words))) as kept:
-            replace_table(kept.selectExpr("chat_id", "token AS chat_splits"), self.table, f"{self.folder}/tokens")
-            keywords = repeated_keywords(kept.selectExpr("token", "1L AS count"))
-            replace_folder(keywords, f"{self.folder}/keywords", JSON_LINES)
+
+        first = seen.get["oldest"] if self.every_batch else newest
+        chats = parsed.where(is_due & (F.col("period") >= first)).select("period", "chat_id", "chat")
+        begun = kept.read([first]).where(F.col("micro_batch") < batch_id).drop("micro_batch")
+        self._publish_in_order(chats.unionByName(begun))
+        (kept.append if newest == published else kept.start_over)(chats.where(F.col("period") == newest), batch_id)
+
+    def _publish_in_order(self, chats: DataFrame) -> None:
+        """Tokens and keywords are made for all batches at once, so that publishing one is just two copies."""
+        staged, stop_words = scratch_folder(self.spark).location, read_stop_words(self.spark, self.stop_words)
+        flagged = flag_stop_words(explode_tokens(by_period(chats), "chat", ["period", "chat_id"]), stop_words)
+        # Stop words are blanked and not yet dropped, so that a batch of nothing else still gets its turn.
+        blanked = flagged.selectExpr("period", "chat_id", "if(is_stop_word, NULL, token) AS chat_splits")
+        blanked.write.parquet(f"{staged}/tokens", partitionBy="period")
+        kept = read_folder(self.spark, f"{staged}/tokens", f"{_TOKEN_SCHEMA}, period bigint").dropna()
+        keywords = repeated_keywords(kept.selectExpr("period", "chat_splits AS token", "1L AS count"), ["period"])
+        by_period(keywords).write.parquet(f"{staged}/keywords", partitionBy="period")
+
+        for period in listed_periods(self.spark, f"{staged}/tokens"):
+            batch_tokens = read_folder(self.spark, f"{staged}/tokens/period={period}", _TOKEN_SCHEMA).dropna()
+            batch_keywords = read_if_written(self.spark, f"{staged}/keywords/period={period}", KEYWORD_SCHEMA)
+            run_together(
+                self.spark,
+                partial(replace_table, batch_tokens, self.table, f"{self.folder}/tokens"),
+                partial(replace_folder, batch_keywords, f"{self.folder}/keywords", JSON_LINES),
+            )
+
+    def publish_if_absent(self) -> None:
+        """Publish an empty table if no valid line has come yet, for readers that count on its being there."""
+        if not filesystem.exists(self.spark, f"{self.folder}/tokens"):
+            replace_table(self.tokens(), self.table, f"{self.folder}/tokens")
 
     def tokens(self) -> DataFrame:
         """The published tokens, read from the table's files."""
-        return read_if_written(self.spark, f"{self.folder}/tokens", "chat_id int, chat_splits string")
+        return read_if_written(self.spark, f"{self.folder}/tokens", _TOKEN_SCHEMA)
 
     def result(self) -> DataFrame:
         return read_if_written(self.spark, f"{self.folder}/keywords", KEYWORD_SCHEMA, JSON_LINES)

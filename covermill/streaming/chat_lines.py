@@ -98,14 +98,20 @@ class ChatTokens(StreamJob):
 class KeywordTotals(StreamJob):
     """Count keywords over the whole stream and publish the repeated ones after each micro-batch.
 
-    The counts live in Spark's checkpointed state, one entry per different token and spread over the
-    shuffle partitions. Stop words are counted too and left out only when publishing, so an edit to the
+    The counts live in Spark's checkpointed state, one entry per different token, off the heap and spread over
+    the shuffle partitions. Stop words are counted too and left out only when publishing, so an edit to the
     list applies to the whole history from the next micro-batch on.
     """
 
     stop_words: str
 
     output_mode = "complete"
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         found = explode_tokens(accepted(parse_chat_lines(stream)), "chat")

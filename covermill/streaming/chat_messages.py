@@ -13,17 +13,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from covermill import filesystem
 from covermill.functions.times import HOUR, MINUTE, add_seconds, period_start
 from covermill.operators.keywords import MIN_REPEATS, explode_keywords
-from covermill.operators.temporal import merge_spans, sessionize
+from covermill.operators.temporal import merge_spans, time_spans
 from covermill.plans.chats.replies import PATIENCE_SECONDS, reply_waits, spoken_turns
 from covermill.schemas import BY_CUSTOMER, CHAT_MESSAGE
+from covermill.sinks.files import replace_folder, replace_partitions
 from covermill.sources.lines import read_stop_words
+from covermill.sources.tables import read_folder, read_if_written, read_partitions
 from covermill.streaming.job import PeriodJob, StreamJob
-from covermill.streaming.logs import PeriodLog
+from covermill.streaming.logs import PeriodLog, by_period, listed_periods
 
-# The period of messages without a time.
-_UNDATED = -1
+_SESSION_COUNTERS = ["messages", "customer_messages"]
+_SESSION_SCHEMA = (
+    "chat_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, messages bigint, customer_messages bigint"
+)
 
 
 def _periods_reaching_back(time: Column, seconds: Column | int, length: int) -> Column:
@@ -37,17 +42,26 @@ def _require_fit(reach: int, period_seconds: int) -> None:
         raise ValueError(f"a period of {period_seconds} seconds cannot hold a span of {reach}")
 
 
+def _append_unseen(messages: PeriodLog, batch: DataFrame, batch_id: int) -> list[int]:
+    """Log the messages that no earlier micro-batch has brought, and return their periods."""
+    periods = batch.agg(F.collect_set("period")).first()[0]
+    stored = messages.read(periods).where(F.col("micro_batch") < batch_id).select("message_id").hint("merge")
+    return messages.append(batch.dropDuplicates(["message_id"]).join(stored, "message_id", "left_anti"), batch_id)
+
+
 @dataclass(frozen=True)
 class UniqueMessages(StreamJob):
     """Store each message once, however late or often it is delivered again.
 
     A copy has the sending time of its original, so only the ids stored in that period are searched.
-    The table itself is the memory; there is no other state.
+    Messages without a time are dealt by their ids over ``undated_buckets`` negative periods. The table itself
+    is the memory; there is no other state.
     """
 
     period_seconds: int = HOUR
+    undated_buckets: int = 1_024
 
-    fixed_fields = ("period_seconds",)
+    fixed_fields = ("period_seconds", "undated_buckets")
 
     @property
     def _messages(self) -> PeriodLog:
@@ -55,12 +69,10 @@ class UniqueMessages(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         period = period_start(F.col("sent_at"), self.period_seconds)
-        return stream.withColumn("period", F.coalesce(period, F.lit(_UNDATED)))
+        return stream.withColumn("period", F.coalesce(period, -1 - F.pmod(F.hash("message_id"), self.undated_buckets)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        periods = batch.agg(F.collect_set("period")).first()[0]
-        stored = self._messages.read(periods).where(F.col("micro_batch") < batch_id)
-        self._messages.append(batch.dropDuplicates(["message_id"]).join(stored, "message_id", "left_anti"), batch_id)
+        _append_unseen(self._messages, batch, batch_id)
 
     def result(self) -> DataFrame:
         return self._messages.read().select(*CHAT_MESSAGE.fieldNames())
@@ -108,43 +120,45 @@ class SlidingKeywords(PeriodJob):
 
 
 @dataclass(frozen=True)
-class ChatSessions(PeriodJob):
+class ChatSessions(StreamJob):
     """Group each conversation's messages into sessions that end after ``gap_seconds`` of silence.
 
-    Sessions are formed and stored per period, and a late message may join two of them. Those that run
-    across the edge of a period are stored in pieces, which :meth:`result` puts together.
+    ``results`` holds whole sessions, filed by the period in which they end. New messages can only extend or join
+    sessions that end no more than a gap before them, so a micro-batch revisits the periods from there on.
     """
 
     gap_seconds: int = 30 * MINUTE
     period_seconds: int = HOUR
 
     fixed_fields = ("gap_seconds", "period_seconds")
-    log_schema = "chat_id bigint, message_id bigint, sent_at timestamp_ntz, chat_type string"
-    result_schema = (
-        "chat_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, messages bigint, customer_messages bigint"
-    )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         period = period_start(F.col("sent_at"), self.period_seconds).alias("period")
         return stream.where("sent_at IS NOT NULL").select(period, "chat_id", "message_id", "sent_at", "chat_type")
 
-    def summarize(self, contributions: DataFrame) -> DataFrame:
-        return sessionize(
-            contributions.drop("micro_batch").distinct(),
-            ["period", "chat_id"],
-            "sent_at",
-            self.gap_seconds,
-            messages=F.count("*"),
-            customer_messages=F.count_if(F.col("chat_type") == BY_CUSTOMER),
-        )
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        messages = PeriodLog(self.spark, f"{self.folder}/messages", batch.drop("period").schema.toDDL())
+        if not (periods := _append_unseen(messages, batch, batch_id)):
+            return
+        results, horizon = f"{self.folder}/results", periods[0] - self.gap_seconds - self.period_seconds
+        reopened = [period for period in listed_periods(self.spark, results) if period > horizon]
+
+        # Counts are added to the stored ones. The sums are set aside first, so that a retry does not add them again.
+        pending, note = f"{self.folder}/pending", f"{self.folder}/pending_batch"
+        if filesystem.read_note(self.spark, note) != str(batch_id):
+            unseen = messages.read(periods).where(F.col("micro_batch") == batch_id)
+            counters = dict(zip(_SESSION_COUNTERS, [F.count("*"), F.count_if(F.col("chat_type") == BY_CUSTOMER)]))
+            spans = time_spans(unseen, ["chat_id"], "sent_at", self.gap_seconds, **counters)
+            stored = read_partitions(self.spark, results, _SESSION_SCHEMA, "period", reopened).drop("period")
+            joined = merge_spans(spans.unionByName(stored), ["chat_id"], self.gap_seconds, _SESSION_COUNTERS)
+            replace_folder(joined, pending)
+            filesystem.write_note(self.spark, note, str(batch_id))
+        sessions = read_folder(self.spark, pending, _SESSION_SCHEMA)
+        filed = sessions.withColumn("period", period_start(F.col("ended_at"), self.period_seconds))
+        replace_partitions(by_period(filed), results, "period", reopened)
 
     def result(self) -> DataFrame:
-        pieces = super().result()
-        earliest = period_start(add_seconds(F.col("started_at"), -self.gap_seconds), self.period_seconds)
-        latest = period_start(add_seconds(F.col("ended_at"), self.gap_seconds), self.period_seconds)
-        near_edge = earliest != latest
-        joined = merge_spans(pieces.where(near_edge), ["chat_id"], self.gap_seconds, ["messages", "customer_messages"])
-        return pieces.where(~near_edge).unionByName(joined)
+        return read_if_written(self.spark, f"{self.folder}/results", _SESSION_SCHEMA).drop("period")
 
 
 @dataclass(frozen=True)

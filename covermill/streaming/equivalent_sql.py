@@ -6,32 +6,14 @@ from covermill.plans.sql_parts import (
     CHECKED_LINES,
     DATED_MESSAGES,
     JOINED_RECORDS,
+    LINE_TOKENS,
     MESSAGE_TOKENS,
     REPLY_WAITS,
     REPORT_NUMBER,
-    as_integer,
 )
 
-_LINE_TOKENS = f"""
-parsed_lines AS (
-    SELECT *,
-           make_timestamp(epoch_us(arrived_at) // 50000000 * 50000000) AS batch_start,
-           string_split(rtrim(raw_line, '~'), '~') AS f,
-           {as_integer("f[1]")} AS chat_id,
-           len(f) >= 3 AND chat_id IS NOT NULL AS is_valid
-    FROM chat_lines
-),
-line_tokens AS (
-    SELECT line_id, batch_start, chat_id, f[3] AS chat_type,
-           unnest(string_split(f[2], ' ')) AS token,
-           generate_subscripts(string_split(f[2], ' '), 1)::INTEGER AS token_no
-    FROM parsed_lines
-    WHERE is_valid
-),
-kept_tokens AS (SELECT * FROM line_tokens WHERE token NOT IN (SELECT stopword FROM stop_words))"""
-
 CHAT_KEYWORDS_LATEST_BATCH = f"""
-WITH {_LINE_TOKENS}
+WITH {LINE_TOKENS}
 SELECT token AS chatkeywords, count(*) AS occurance
 FROM kept_tokens
 WHERE batch_start = (SELECT max(batch_start) FROM parsed_lines WHERE is_valid)
@@ -40,12 +22,12 @@ HAVING count(*) > 1
 """
 
 CHAT_KEYWORDS_PER_BATCH = f"""
-WITH {_LINE_TOKENS}
+WITH {LINE_TOKENS}
 SELECT batch_start, token AS chatkeywords, count(*) AS occurance FROM kept_tokens GROUP BY ALL HAVING count(*) > 1
 """
 
 STREAM_CUSTOMER_KEYWORDS = f"""
-WITH {_LINE_TOKENS}
+WITH {LINE_TOKENS}
 SELECT batch_start, token AS chatkeywords, count(*) AS occurance
 FROM kept_tokens
 WHERE chat_type = 'c'
@@ -54,7 +36,7 @@ HAVING count(*) > 1
 """
 
 STREAM_STOP_LIST_REFRESH = f"""
-WITH {_LINE_TOKENS},
+WITH {LINE_TOKENS},
 dated_tokens AS (
     SELECT *,
            (SELECT max(saved_at) FROM stop_word_versions
@@ -68,7 +50,7 @@ HAVING count(*) > 1
 """
 
 STREAM_BATCH_AUDIT = f"""
-WITH {_LINE_TOKENS},
+WITH {LINE_TOKENS},
 token_counts AS (
     SELECT line_id, count(*) AS made, count(*) FILTER (token IN (SELECT stopword FROM stop_words)) AS stopped
     FROM line_tokens
@@ -82,18 +64,18 @@ GROUP BY batch_start
 """
 
 CHAT_KEYWORD_TOTALS_RESTART = f"""
-WITH {_LINE_TOKENS}
+WITH {LINE_TOKENS}
 SELECT token AS chatkeywords, count(*) AS occurance FROM kept_tokens GROUP BY token HAVING count(*) > 1
 """
 
 STREAM_CHAT_QUARANTINE = f"""
-WITH {_LINE_TOKENS}
+WITH {LINE_TOKENS}
 SELECT line_id, file_name, raw_line, CASE WHEN len(f) < 3 THEN 'bad_arity' ELSE 'bad_type' END AS reason
 FROM parsed_lines
 WHERE NOT is_valid
 """
 
-STREAM_CHAT_TOKENS = f"WITH {_LINE_TOKENS} SELECT line_id, token_no, chat_id, token AS chat_splits FROM kept_tokens"
+STREAM_CHAT_TOKENS = f"WITH {LINE_TOKENS} SELECT line_id, token_no, chat_id, token AS chat_splits FROM kept_tokens"
 
 STREAM_CHAT_DEDUP = "SELECT DISTINCT * FROM chat_messages"
 

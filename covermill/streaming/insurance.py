@@ -19,6 +19,7 @@ from covermill.sources.lines import with_line_ids
 from covermill.sources.tables import read_folder, read_if_written
 from covermill.streaming.job import StreamJob
 from covermill.streaming.logs import BatchLog
+from covermill.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -26,18 +27,20 @@ class ExtractLoad(StreamJob):
     """Load one feed's files as they arrive, each exactly once, into ``records`` and ``quarantine``.
 
     All feeds share these two tables under ``output``. A file's header is looked for in its micro-batch,
-    so the stream must bring whole files, as ``stream_lines`` does.
+    so the stream must bring whole files, as ``stream_lines`` does. If it brings the parts of an ``archive`` that
+    scatters a file's lines, the whole file is fetched from there when its first line comes.
     """
 
     output: str
     feed: int
+    archive: DataFrame | None = None
 
     fixed_fields = ("feed",)
 
     @classmethod
-    def into(cls, spark: SparkSession, output: str, feed: int) -> ExtractLoad:
+    def into(cls, spark: SparkSession, output: str, feed: int, archive: DataFrame | None = None) -> ExtractLoad:
         """The job for one feed, with its progress beside the shared tables."""
-        return cls(spark, f"{output}/feed{feed}", output, feed)
+        return cls(spark, f"{output}/feed{feed}", output, feed, archive)
 
     @property
     def quarantine(self) -> BatchLog:
@@ -48,8 +51,15 @@ class ExtractLoad(StreamJob):
         schema = f"feed int, file_name string, line_id bigint, {EXTRACT_RECORD.toDDL()}"
         return BatchLog(self.spark, f"{self.output}/records", schema, writer=f"feed{self.feed}")
 
+    def _whole_files(self, batch: DataFrame) -> DataFrame:
+        if self.archive is None:
+            return with_line_ids(batch)
+        first_lines = self.archive.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
+        begun = materialize(lookup_join(batch.select("line_id", "file_name"), first_lines, ["line_id"], "left_semi"))
+        return lookup_join(self.archive, begun, ["file_name"], "left_semi")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        checked = check_feeds({self.feed: with_line_ids(batch)})
+        checked = check_feeds({self.feed: self._whole_files(batch)})
         run_together(
             self.spark,
             lambda: self._records.append(accepted_records(checked, "feed", "file_name", "line_id"), batch_id),

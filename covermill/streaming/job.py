@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import ClassVar
@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from covermill import filesystem
+from covermill.session import default_settings
 from covermill.sinks.files import replace_partitions
-from covermill.sources.tables import read_if_written
-from covermill.streaming.logs import PeriodLog
+from covermill.sources.tables import read_if_written, written_partitions
+from covermill.streaming.logs import PeriodLog, by_period
 from covermill.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
+_A_CENTURY, _POLL_SECONDS = 36_500 * 86_400, 0.02
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -35,6 +38,8 @@ class StreamJob(ABC):
     output_mode: ClassVar[str] = "append"
     # The fields that shape what is stored, and so must stay the same for the life of the folder.
     fixed_fields: ClassVar[tuple[str, ...]] = ()
+    # What the query needs, unless the session has chosen otherwise.
+    settings: ClassVar[Mapping[str, str]] = {}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is declared on the stream itself."""
@@ -53,7 +58,18 @@ class StreamJob(ABC):
         self._claim_folder()
         trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.foreachBatch(self._run_batch).start(checkpointLocation=f"{self.folder}/checkpoint")
+        with default_settings(self.spark, self.settings):
+            return writer.foreachBatch(self._run_batch).start(checkpointLocation=f"{self.folder}/checkpoint")
+
+    def advance(self, stream: DataFrame) -> None:
+        """Apply and commit one micro-batch, if any files are waiting, and stop."""
+        query = self.start(stream, every=_A_CENTURY)
+        try:
+            while not query.awaitTermination(_POLL_SECONDS):
+                if query.status["message"].startswith("Waiting"):
+                    break
+        finally:
+            query.stop()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Read the files that are waiting, stop, and return the :meth:`result`."""
@@ -99,7 +115,9 @@ class PeriodJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         contributions = PeriodLog(self.spark, f"{self.folder}/contributions", self.log_schema)
         if periods := contributions.append(self.contribute(batch), batch_id):
-            replace_partitions(self.summarize(contributions.read(periods)), f"{self.folder}/results", "period", periods)
+            results = f"{self.folder}/results"
+            outdated = written_partitions(self.spark, results, "period", periods)
+            replace_partitions(by_period(self.summarize(contributions.read(periods))), results, "period", outdated)
 
     def result(self) -> DataFrame:
         return read_if_written(self.spark, f"{self.folder}/results", self.result_schema).drop("period")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covermill import filesystem
 from covermill.operators.ranking import number_rows, sort_durably
 from covermill.schemas import LINES
 from covermill.sources.lines import with_line_ids
@@ -14,8 +15,6 @@ from covermill.sources.tables import table_path
 from covermill.streaming.job import StreamJob
 from covermill.streaming.logs import BatchLog
 
-_IDS_PER_MICRO_BATCH = 10**12
-
 
 @dataclass(frozen=True)
 class LineArchive(StreamJob):
@@ -35,9 +34,18 @@ class LineArchive(StreamJob):
     def _lines(self) -> BatchLog:
         return BatchLog(self.spark, self.path, LINES.toDDL())
 
+    def _highest_id_before(self, batch_id: int) -> int:
+        """Noted before a micro-batch first writes, so that a retry numbers its lines the same way."""
+        note = f"{self.folder}/highest_ids/{batch_id}"
+        if not (highest := filesystem.read_note(self.spark, note)):
+            filesystem.write_note(self.spark, note, highest := str(self.result().agg(F.max("line_id")).first()[0] or 0))
+        return int(highest)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        before = self._highest_id_before(batch_id)
         numbered = number_rows(sort_durably(with_line_ids(batch), ["arrived_at", "file_name", "line_id"]), "line_id")
-        self._lines.append(numbered.withColumn("line_id", F.col("line_id") + batch_id * _IDS_PER_MICRO_BATCH), batch_id)
+        self._lines.append(numbered.withColumn("line_id", F.col("line_id") + before), batch_id)
+        filesystem.write_note(self.spark, f"{self.folder}/highest_ids/{batch_id + 1}", str(before + numbered.count()))
 
     def result(self) -> DataFrame:
         return self._lines.read()

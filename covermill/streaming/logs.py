@@ -17,6 +17,16 @@ from covermill.sinks.files import overwrite_partitions, replace_partitioned_fold
 from covermill.sources.tables import read_if_written, read_partitions
 
 
+def by_period(rows: DataFrame) -> DataFrame:
+    """Gather rows before a write, so that a period's files follow its size and not the number of tasks."""
+    return rows.hint("rebalance", "period")
+
+
+def listed_periods(spark: SparkSession, path: str) -> list[int]:
+    """The periods that have a subfolder, in order."""
+    return sorted(int(name.removeprefix("period=")) for name in filesystem.list_names(spark, path))
+
+
 @dataclass(frozen=True)
 class BatchLog:
     """Rows filed by micro-batch. ``schema`` is their DDL; streams that share a log differ in ``writer``."""
@@ -49,7 +59,7 @@ class PeriodLog:
     def append(self, rows: DataFrame, batch_id: int) -> list[int]:
         """Add a micro-batch's rows, which have a ``period``, and return the periods that got any."""
         observation = Observation()
-        observed = rows.observe(observation, F.expr("collect_set(period) AS periods"))
+        observed = by_period(rows).observe(observation, F.expr("collect_set(period) AS periods"))
         overwrite_partitions(observed.withColumn("micro_batch", F.lit(batch_id)), self.path, "period", "micro_batch")
         return sorted(observation.get["periods"])
 
@@ -59,7 +69,7 @@ class PeriodLog:
 
     def periods(self) -> list[int]:
         """The periods that have rows."""
-        return sorted(int(name.removeprefix("period=")) for name in filesystem.list_names(self.spark, self.path))
+        return listed_periods(self.spark, self.path)
 
     def read(self, periods: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given periods, or of all, with ``period`` and ``micro_batch``."""

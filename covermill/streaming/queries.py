@@ -77,13 +77,15 @@ def stream_batch_audit(spark: SparkSession, tables_dir: str, output: str | None
     return job.catch_up(stream_table(spark, tables_dir, "chat_lines"))
 
 
-def chat_keyword_totals_restart(spark: SparkSession, tables_dir: str, instalments: int = 2) -> DataFrame:
+def chat_keyword_totals_restart(
+    spark: SparkSession, tables_dir: str, output: str | None = None, instalments: int = 2
+) -> DataFrame:
     """Count keywords over the whole chat stream, across stops and restarts.
 
     One row per keyword that occurs more than once in all, even if never twice in one batch.
     """
-    job = KeywordTotals(spark, new_folder(spark, "keyword_totals"), table_path(tables_dir, "stop_words"))
-    return replay(job, read_table(spark, tables_dir, "chat_lines").select("raw_line"), instalments)
+    job = KeywordTotals(spark, output or new_folder(spark, "keyword_totals"), table_path(tables_dir, "stop_words"))
+    return replay(job, tables_dir, "chat_lines", instalments)
 
 
 def stream_chat_quarantine(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -105,13 +107,15 @@ def stream_chat_tokens(spark: SparkSession, tables_dir: str, output: str | None
     return job.catch_up(stream_table(spark, tables_dir, "chat_lines")).drop("file_name")
 
 
-def stream_chat_dedup(spark: SparkSession, tables_dir: str, instalments: int = 2) -> DataFrame:
+def stream_chat_dedup(
+    spark: SparkSession, tables_dir: str, output: str | None = None, instalments: int = 2
+) -> DataFrame:
     """Store every chat message once, also when its copy comes after a restart.
 
     One row per ``message_id``, unchanged.
     """
-    job = UniqueMessages(spark, new_folder(spark, "unique_messages"), period_seconds=DAY)
-    return replay(job, read_table(spark, tables_dir, "chat_messages"), instalments)
+    job = UniqueMessages(spark, output or new_folder(spark, "unique_messages"), period_seconds=DAY, undated_buckets=16)
+    return replay(job, tables_dir, "chat_messages", instalments)
 
 
 def stream_sliding_keywords(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -152,13 +156,15 @@ def stream_age_report(spark: SparkSession, tables_dir: str, output: str | None =
     return job.catch_up(stream_table(spark, tables_dir, "insurance_records"))
 
 
-def extract_incremental_load(spark: SparkSession, tables_dir: str, instalments: int = 2) -> DataFrame:
+def extract_incremental_load(
+    spark: SparkSession, tables_dir: str, output: str | None = None, instalments: int = 2
+) -> DataFrame:
     """Load the files of both feeds into one table as they arrive, each file exactly once.
 
     One row per feed, file and business date, with the number of records that the table holds for it.
     """
-    output = new_folder(spark, "extract_load")
+    output = output or new_folder(spark, "extract_load")
     feeds = read_feeds(spark, archived_feeds(tables_dir))
-    jobs = [ExtractLoad.into(spark, output, number) for number in feeds]
-    run_together(spark, *(partial(replay, job, feeds[job.feed], instalments, "file_name") for job in jobs))
+    jobs = [ExtractLoad.into(spark, output, number, lines) for number, lines in feeds.items()]
+    run_together(spark, *(partial(replay, job, tables_dir, f"extract{job.feed}_lines", instalments) for job in jobs))
     return jobs[0].result().groupBy("feed", "file_name", "businessdate").agg(F.count("*").alias("records"))

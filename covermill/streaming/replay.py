@@ -1,35 +1,42 @@
-"""Feed an archive to a streaming job in instalments, so that a backfill is several short runs."""
+"""Feed a stored table to a streaming job in instalments, so that a backfill is several short runs."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from covermill import filesystem
+from covermill.schemas import TABLES
 from covermill.sinks.files import replace_partitioned_folder
-from covermill.sources.tables import stream_files
+from covermill.sources.tables import read_folder, read_table, stream_files, table_path
 from covermill.streaming.job import StreamJob
-from covermill.workspace import scratch_folder, scratch_scope
 
 
-def release_in_instalments(archive: DataFrame, count: int, keep_together: str | None = None) -> Iterator[DataFrame]:
-    """Yield a stream of the archive's unchanged rows ``count`` times, each time with more files to read.
+def _as_several_files(job: StreamJob, tables_dir: str, name: str, instalments: int) -> str:
+    """The table's own folder. A stream cannot stop within a file, so only a table of one file is cut up, once."""
+    location, parts = table_path(tables_dir, name), f"{job.folder}/instalments"
+    if not filesystem.is_file(job.spark, location):
+        return location
+    if not filesystem.read_note(job.spark, f"{parts}/_complete"):
+        part = F.monotonically_increasing_id() % instalments
+        replace_partitioned_folder(read_table(job.spark, tables_dir, name).withColumn("part", part), parts, "part")
+        filesystem.write_note(job.spark, f"{parts}/_complete", location)
+    return parts
 
-    Rows with one value of ``keep_together``, such as the lines of a file, share a micro-batch.
+
+def replay(job: StreamJob, tables_dir: str, name: str, instalments: int = 2) -> DataFrame:
+    """Run a job over a stored table, stopping it after each instalment of the files, and return its result.
+
+    The job restarts from its checkpoint, so a replay that has died goes on with the files not yet read.
     """
-    spark = archive.sparkSession
-    folder = scratch_folder(spark)
-    dealer = F.xxhash64(keep_together) if keep_together else F.monotonically_increasing_id()
-    replace_partitioned_folder(archive.withColumn("part", F.pmod(dealer, count)), f"{folder.location}/waiting", "part")
-    for part in range(count):
-        folder.rename(f"waiting/part={part}", f"released_{part}")
-        yield stream_files(spark, f"{folder.location}/released_*", archive.schema, at_once=bool(keep_together))
-
-
-def replay(job: StreamJob, archive: DataFrame, instalments: int = 2, keep_together: str | None = None) -> DataFrame:
-    """Run a new job over a whole archive, stopping it after each instalment, and return its result."""
-    with scratch_scope():
-        for stream in release_in_instalments(archive, instalments, keep_together):
-            job.start(stream).awaitTermination()
-    return job.result()
+    if instalments < 1:
+        raise ValueError("there must be at least one instalment")
+    location, schema = _as_several_files(job, tables_dir, name, instalments), TABLES[name]
+    files = filesystem.count_input_files(read_folder(job.spark, location, schema))
+    stream = stream_files(job.spark, location, schema, max_files=math.ceil(files / instalments))
+    stream = stream.select(*schema.fieldNames())
+    for _ in range(instalments - 1):
+        job.advance(stream)
+    return job.catch_up(stream)

@@ -85,12 +85,3 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df``, keeping its partitions and their row order."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors for the length of a block. Lost partitions are computed again."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()

@@ -10,15 +10,27 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from covermill.functions.times import DAY
-from covermill.sources.tables import read_table, table_path
-from covermill.streaming import chat_batches, chat_lines, chat_messages, equivalent_sql, insurance
-from covermill.streaming.replay import release_in_instalments
+from covermill.sources.tables import read_table, stream_files, stream_table, table_path
+from covermill.streaming import chat_batches, chat_lines, chat_messages, equivalent_sql, insurance, queries
 from tests.helpers import assert_matches_sql, started_ahead
 
 
+def release_in_instalments(archive, folder, count, keep_together):
+    """Yield a stream of the archive's rows so many times, each time with more files to read."""
+    dealer = F.xxhash64(keep_together) if keep_together else F.monotonically_increasing_id()
+    archive.withColumn("part", F.pmod(dealer, count)).write.parquet(f"{folder}/waiting", partitionBy="part")
+    for part in range(count):
+        waiting = Path(folder, "waiting", f"part={part}")
+        waiting.mkdir(exist_ok=True)
+        waiting.rename(Path(folder, f"released_{part}"))
+        yield stream_files(archive.sparkSession, f"{folder}/released_*", archive.schema)
+
+
 @dataclass(frozen=True)
 class Trial:
     spark: SparkSession
@@ -35,7 +47,8 @@ class Trial:
         return read_table(self.spark, self.tables, name)
 
     def run(self, job, table, keep_together=None):
-        for instalment, stream in enumerate(release_in_instalments(self.table(table), 3, keep_together)):
+        streams = release_in_instalments(self.table(table), f"{self.folder}_{table}", 3, keep_together)
+        for instalment, stream in enumerate(streams):
             job.catch_up(stream)
             if instalment == 1:
                 records = list(Path(job.folder, "checkpoint", "commits").glob("*1*"))
@@ -92,6 +105,8 @@ def unique_messages(trial):
 
 def sessions(trial):
     trial.expect(trial.run(trial.job(chat_messages.ChatSessions), "chat_messages"), equivalent_sql.STREAM_CHAT_SESSIONS)
+    stored = trial.spark.read.parquet(f"{trial.folder}/results").drop("period")
+    trial.expect(stored, equivalent_sql.STREAM_CHAT_SESSIONS)
 
 
 def reply_waits(trial):
@@ -137,8 +152,53 @@ def test_stops_and_retries_change_no_result(play, scenario):
     play(scenario=scenario)
 
 
+@pytest.fixture(scope="module")
+def scattered_tables(spark, awkward_tables, tmp_path_factory):
+    """The awkward tables in four files each, over which the lines of a delivered file are scattered."""
+    folder = str(tmp_path_factory.mktemp("scattered"))
+    for name in ("chat_lines", "chat_messages", "extract1_lines", "extract2_lines", "stop_words"):
+        read_table(spark, awkward_tables, name).repartition(4).write.parquet(table_path(folder, name))
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("query", "job_type"),
+    [
+        (queries.chat_keyword_totals_restart, chat_lines.KeywordTotals),
+        (queries.stream_chat_dedup, chat_messages.UniqueMessages),
+        (queries.extract_incremental_load, insurance.ExtractLoad),
+    ],
+)
+def test_a_replay_reads_its_table_in_place_and_resumes_after_a_crash(
+    spark, awkward_tables, scattered_tables, output, monkeypatch, query, job_type
+):
+    process, applied, crashing = job_type.process, set(), True
+
+    def watched(job, batch, batch_id):
+        process(job, batch, batch_id)
+        applied.add(batch_id)
+        assert not (crashing and batch_id), "this micro-batch is meant to fail"
+
+    monkeypatch.setattr(job_type, "process", watched)
+    with pytest.raises(StreamingQueryException, match="meant to fail"):
+        query(spark, scattered_tables, output)
+    applied, crashing = set(), False
+    sql = getattr(equivalent_sql, query.__name__.upper())
+    assert assert_matches_sql(query(spark, scattered_tables, output), sql, awkward_tables)
+    assert applied == {1}
+    files_read = [line for log in Path(output).rglob("sources/0/[01]") for line in log.read_text().splitlines()[1:]]
+    assert files_read and all(scattered_tables in line for line in files_read)
+
+
+def test_keyword_totals_keep_their_state_off_the_heap_in_any_session(spark, awkward_tables, output):
+    plain = spark.newSession()
+    queries.chat_keyword_totals_restart(plain, awkward_tables, output, instalments=1)
+    assert "RocksDBStateStoreProvider" in Path(output, "checkpoint", "offsets", "0").read_text()
+    assert "RocksDB" not in plain.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_a_folder_cannot_be_continued_with_other_periods(spark, empty_tables, output):
-    (stream,) = release_in_instalments(read_table(spark, empty_tables, "chat_messages"), 1)
+    stream = stream_table(spark, empty_tables, "chat_messages")
     chat_messages.ChatSessions(spark, output).catch_up(stream)
     with pytest.raises(ValueError, match="cannot be continued"):
         chat_messages.ChatSessions(spark, output, period_seconds=DAY).catch_up(stream)

@@ -8,17 +8,31 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from covermill.schemas import STATE, STOP_WORD_VERSION, STORED_RECORD
+from covermill.schemas import CHAT_MESSAGE, LINES, STATE, STOP_WORD_VERSION, STORED_RECORD
 from covermill.sizing import BROADCAST_LIMIT_SETTING
 from covermill.sources.lines import stream_lines
 from covermill.sources.tables import MICRO_BATCH_SIZE_SETTING, stream_files
+from covermill.streaming import chat_batches
 from covermill.streaming.chat_batches import KeywordsPerBatch, KeywordsPerBatchAsSaved, LatestBatchKeywords
 from covermill.streaming.chat_lines import ChatIntake, ChatTokens, KeywordTotals
+from covermill.streaming.chat_messages import UniqueMessages
 from covermill.streaming.insurance import ExtractLoad, LiveAgeReport
 from covermill.streaming.job import run_jobs
+from covermill.streaming.line_archive import LineArchive
 from covermill.workspace import shared_folder
 from tests.deliveries import EXTRACT1, STOP_WORDS
-from tests.helpers import ARRIVAL, assert_rows, data_files, deliver, frame, record, session_settings, write_parquet
+from tests.helpers import (
+    ARRIVAL,
+    assert_rows,
+    data_files,
+    deliver,
+    frame,
+    jobs_started,
+    record,
+    rows,
+    session_settings,
+    write_parquet,
+)
 
 
 def _after(seconds):
@@ -60,6 +74,73 @@ def test_the_live_job_publishes_the_newest_batch_while_it_runs(spark, delivery,
     assert query.isActive
 
 
+def test_every_interval_of_a_micro_batch_is_published_in_order(spark, delivery, output, send, monkeypatch):
+    job = LatestBatchKeywords(spark, output, delivery.stop_words, "ordered_tokens")
+    job.catch_up(stream_lines(spark, delivery.chats))
+    published = {"replace_table": [], "replace_folder": [], "explode_tokens": []}
+
+    def watch(name, original):
+        def watched(df, *arguments):
+            published[name].append(rows(df))
+            return original(df, *arguments)
+
+        monkeypatch.setattr(chat_batches, name, watched)
+
+    for name in published:
+        watch(name, getattr(chat_batches, name))
+    send(100, "5~last last~c")
+    send(49, "3~late~c")
+    send(50, "4~edge~c")
+    send(150, "6~the~c")
+    assert_rows(job.catch_up(stream_lines(spark, delivery.chats)), [])
+    assert published["replace_folder"] == [[("claim", 3), ("late", 2)], [], [("last", 2)], []]
+    assert published["replace_table"][1:] == [[(4, "edge")], [(5, "last")] * 2, []]
+    assert len(published["explode_tokens"]) == 1
+
+
+def test_jobs_and_files_per_interval_follow_neither_intervals_nor_tasks(spark, fixed_partitions, delivery, tmp_path):
+    def jobs_for(intervals):
+        # Every other interval has no repeated keyword.
+        lines = [(n, "file", _after(50 * n), f"1~a b c d e f{' a b c d e f' * (n % 2)}~c") for n in range(intervals)]
+        stream = stream_lines(spark, write_parquet(tmp_path / f"{intervals}.parquet", LINES, lines))
+        job, before = KeywordsPerBatch(spark, f"{tmp_path}/job{intervals}", delivery.stop_words), jobs_started(spark)
+        job.start(stream).awaitTermination()
+        assert len(data_files(f"{job.folder}/contributions")) == intervals
+        assert len(data_files(f"{job.folder}/results")) == intervals / 2
+        return jobs_started(spark) - before
+
+    assert jobs_for(40) == jobs_for(400) < 20
+
+
+def test_a_quarantined_line_carries_its_number_in_its_file(spark, delivery, output, send):
+    job = ChatIntake(spark, output)
+    job.catch_up(stream_lines(spark, delivery.chats))
+    send(60, "3~fine~c", "broken")
+    send(70, "also broken")
+    job.catch_up(stream_lines(spark, delivery.chats))
+    expected = [(3, "x~hi~c"), (4, "4~hi~"), (2, "broken"), (1, "also broken")]
+    assert_rows(job.quarantine.read().select("line_id", "raw_line"), expected)
+
+
+def test_archived_ids_continue_from_the_highest_also_after_a_retry(spark, delivery, output, send):
+    job = LineArchive.into(spark, output, "chat_lines")
+    job.catch_up(stream_lines(spark, delivery.chats))
+    send(60, "3~fine~c", "broken")
+    job.catch_up(stream_lines(spark, delivery.chats))
+    for commit in Path(job.folder, "checkpoint", "commits").glob("*1*"):
+        commit.unlink()
+    send(70, "4~last~c")
+    assert_rows(job.catch_up(stream_lines(spark, delivery.chats)).select("line_id"), zip(range(1, 8)))
+
+
+def test_undated_messages_are_spread_and_still_stored_once(spark, tmp_path, output):
+    messages, job = [(number, 1, None, "hello", "c") for number in range(40)], UniqueMessages(spark, output)
+    for name in ("first", "again"):
+        write_parquet(tmp_path / "messages" / f"{name}.parquet", CHAT_MESSAGE, messages)
+        assert_rows(job.catch_up(stream_files(spark, f"{tmp_path}/messages", CHAT_MESSAGE)), messages)
+    assert len(list(Path(output, "messages").glob("period=*"))) > 30
+
+
 def test_a_saved_stop_list_applies_from_the_next_batch_on(spark, delivery, output, send, tmp_path):
     versions = tmp_path / "versions"
     write_parquet(versions / "first.parquet", STOP_WORD_VERSION, [(_after(-5), "is")])
