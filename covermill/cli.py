@@ -18,6 +18,7 @@ from covermill.functions.times import utc_now
 from covermill.named_queries import named_queries, parse_parameters
 from covermill.plans.customers.maintenance import upsert_customers
 from covermill.plans.customers.mixed_files import customers_of, read_mixed_files
+from covermill.plans.customers.retention import purge_lapsed
 from covermill.plans.enrichment.age_reports import report_from_files
 from covermill.plans.enrichment.enrich import enrich_and_store
 from covermill.plans.extracts.cleaning import UnloadableFileError, clean_and_merge
@@ -25,11 +26,13 @@ from covermill.plans.extracts.feeds import FeedLocations, accepted_records, chec
 from covermill.plans.extracts.publishing import curate_and_publish
 from covermill.plans.extracts.recovery import read_quarantine, replay_quarantine
 from covermill.plans.nightly import NightlyRun, run_nightly
+from covermill.plans.published.sql import answer, publish_deliveries
 from covermill.plans.records.covers import upsert_covers
 from covermill.plans.records.maintenance import append_new, read_history, reload_dates, store_by_date
 from covermill.plans.records.reports import volume_per_date
 from covermill.schemas import CHAT_MESSAGE, CUSTOMER, LINES, STATE, STORED_RECORD, TABLES
 from covermill.session import build_session
+from covermill.sinks.catalog import attach_tables
 from covermill.sinks.database import Database
 from covermill.sinks.files import replace_folder
 from covermill.sources.lines import stream_lines
@@ -66,6 +69,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--states": {"required": True, "help": "the stored state list, as Parquet"},
     "--tables": {"required": True, "help": "the folder that holds each stored table as NAME.parquet"},
     "--output": {"required": True, "help": "the folder that the job writes to"},
+    "--published": {"required": True, "action": "append", "help": "the output folder of an earlier run; repeatable"},
     "--save": {"help": "write the result to this Parquet folder instead of showing it"},
     "--curated-table": {"default": "curated_records", "help": "the catalog table for the published rows"},
     "--token-table": {"default": "chat_tokens", "help": "the catalog table for the newest batch's tokens"},
@@ -74,6 +78,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--jdbc-options": {"type": Path, "help": "a JSON file with user, password and other JDBC options"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the run's time in UTC, ISO format (default: now)"},
     "--date": {"type": date.fromisoformat, "action": "append", "default": [], "help": "a business date; repeatable"},
+    "--cut-off": {"required": True, "type": date.fromisoformat, "help": "customers last reported before this date go"},
     "--speaker": {"help": "use only chat lines of this type: c for customers, a for agents"},
     "--every": {"type": int, "default": chat_batches.BATCH_SECONDS, "help": "seconds between looks for new files"},
     "--once": {"action": "store_true", "help": "read the files that are waiting, then stop"},
@@ -85,6 +90,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--rows": {"type": int, "default": 20, "help": "how many rows of a result to show"},
     "--conf": {**_ASSIGNMENTS, "help": "a Spark setting; repeatable"},
     "--set": {**_ASSIGNMENTS, "help": "a parameter of the query, such as output=FOLDER; repeatable"},
+    "statement": {"metavar": "SQL", "help": "a statement in Spark SQL; it may call clean_name(text)"},
     "name": {"metavar": "NAME", "choices": sorted(named_queries()), "help": "the query; see the list command"},
 }
 
@@ -120,6 +126,10 @@ def _database(args: Namespace) -> Database | None:
     return Database(args.jdbc_url, {key: str(value) for key, value in options.items()}) if args.jdbc_url else None
 
 
+def _shown_or_saved(result: DataFrame, args: Namespace) -> object:
+    return f"{replace_folder(result, args.save)} rows saved" if args.save else result
+
+
 def _watch(args: Namespace, *runs: tuple[StreamJob, DataFrame]) -> DataFrame:
     run_jobs(runs, None if args.once else args.every)
     first_job, _ = runs[0]
@@ -188,6 +198,32 @@ def _nightly(spark: SparkSession, args: Namespace) -> object:
     return run_nightly(spark, run).orderBy("stage", "output")
 
 
+@_command("publish-deliveries", *_FEEDS, "--mixed", "--output", "--feed-dates")
+def _publish_deliveries(spark: SparkSession, args: Namespace) -> object:
+    """Publish all extract rows, customers and states as the tables records, customers and states."""
+    return publish_deliveries(spark, _feeds(args), args.mixed, args.output, args.feed_dates)
+
+
+@_command("tables", "--published")
+def _tables(spark: SparkSession, args: Namespace) -> object:
+    """List the tables that earlier runs have published, with their columns."""
+    names = sorted(attach_tables(spark, *args.published))
+    return "\n".join(f"{name}: {', '.join(spark.table(name).columns)}" for name in names)
+
+
+@_command("sql", "statement", "--published", "--save")
+def _sql(spark: SparkSession, args: Namespace) -> object:
+    """Answer an SQL statement from the tables that earlier runs have published."""
+    return _shown_or_saved(answer(spark, args.published, args.statement), args)
+
+
+@_command("purge-customers", "--history", "--policyholders", "--output", "--cut-off", "--save")
+def _purge_customers(spark: SparkSession, args: Namespace) -> object:
+    """Delete lapsed customers from the retained history and customer list, which start from the stored ones."""
+    stored = read_history(spark, args.history), read_folder(spark, args.policyholders, CUSTOMER)
+    return _shown_or_saved(purge_lapsed(*stored, args.output, args.cut_off), args)
+
+
 @_command("append-records", *_FEEDS, "--history", "--run-time")
 def _append_records(spark: SparkSession, args: Namespace) -> object:
     """Append to the history the delivered records that it does not hold yet."""
@@ -279,8 +315,7 @@ def _watch_messages(spark: SparkSession, args: Namespace) -> object:
 @_command("query", "name", "--tables", "--set", "--save")
 def _query(spark: SparkSession, args: Namespace) -> object:
     """Run a named query on the stored tables."""
-    result = named_queries()[args.name](spark, args.tables, **args.parameters)
-    return f"{replace_folder(result, args.save)} rows saved" if args.save else result
+    return _shown_or_saved(named_queries()[args.name](spark, args.tables, **args.parameters), args)
 
 
 def _parse(argv: Sequence[str] | None) -> Namespace:
@@ -318,7 +353,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     handler, _ = _COMMANDS[args.command]
     try:
         result = handler(build_session(f"covermill {args.command}", settings=dict(args.conf)), args)
-    except (FileExistsError, UnloadableFileError) as refusal:
+    except (FileExistsError, FileNotFoundError, UnloadableFileError) as refusal:
         raise SystemExit(f"covermill {args.command}: {refusal}") from refusal
     if isinstance(result, DataFrame):
         result.show(args.rows, truncate=80)

@@ -14,6 +14,7 @@ from covermill.plans.customers import queries as customers
 from covermill.plans.enrichment import queries as enrichment
 from covermill.plans.extracts import queries as extracts
 from covermill.plans.nightly import nightly_full_run
+from covermill.plans.published import queries as published
 from covermill.plans.records import queries as records
 from covermill.streaming import queries as streaming
 
@@ -24,7 +25,7 @@ def named_queries() -> dict[str, Query]:
     """The public functions of every ``queries`` module, and the nightly run."""
     found = {
         name: function
-        for module in (extracts, customers, enrichment, records, chats, streaming)
+        for module in (extracts, customers, enrichment, records, chats, streaming, published)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

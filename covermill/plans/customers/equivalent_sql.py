@@ -147,3 +147,13 @@ WITH tried AS (
 )
 SELECT * FROM tried WHERE coalesce(repaired_statecode, repaired_custnum) IS NOT NULL
 """
+
+LAPSED_CUSTOMER_PURGE = """
+WITH reported AS (SELECT custnum, count(*) AS n, max(businessdate) AS last_date FROM insurance_records GROUP BY 1),
+listed AS (SELECT custnum, count(*) AS n FROM policyholders GROUP BY 1)
+SELECT coalesce(r.custnum, l.custnum) AS custnum,
+       (r.custnum IS NOT NULL AND last_date < DATE '2019-07-01') IS TRUE AS purged,
+       coalesce(r.n, 0) AS records_before, if(purged, 0, records_before) AS records_after,
+       coalesce(l.n, 0) AS listings_before, if(purged, 0, listings_before) AS listings_after
+FROM reported r FULL JOIN listed l ON r.custnum IS NOT DISTINCT FROM l.custnum
+"""

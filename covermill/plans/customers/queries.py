@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from covermill.plans import defaults
-from covermill.plans.customers import audits, maintenance, mixed_files
+from covermill.plans.customers import audits, maintenance, mixed_files, retention
 from covermill.sinks.catalog import replace_table
 from covermill.sources.tables import read_table, table_path
 from covermill.workspace import new_folder
@@ -103,6 +103,17 @@ def customers_without_records(
     return audits.inactive_customers(*_records_and_customers(spark, tables_dir), cut_off)
 
 
+def lapsed_customer_purge(
+    spark: SparkSession, tables_dir: str, output: str | None = None, cut_off: date = defaults.ACTIVITY_CUT_OFF
+) -> DataFrame:
+    """Delete the customers last reported before the cut-off from copies of the history and the customer list.
+
+    One row per customer number in either, with its records and listings before and after.
+    """
+    output = output or new_folder(spark, "retained")
+    return retention.purge_lapsed(*_records_and_customers(spark, tables_dir), output, cut_off)
+
+
 def conflicting_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the customer numbers that stand in the list several times, and the rows they would multiply.
 

@@ -17,6 +17,7 @@ from covermill.plans.customers.mixed_files import customers_of, read_mixed_files
 from covermill.plans.extracts.feeds import FeedLocations
 from covermill.plans.extracts.publishing import read_extract_rows, reshape
 from covermill.schemas import RECORD_FIELDS
+from covermill.sinks.catalog import label_table
 from covermill.sinks.files import replace_folder
 from covermill.sizing import materialize_unless_small
 
@@ -28,8 +29,8 @@ def enrich(reshaped: DataFrame, states: DataFrame, customers: DataFrame) -> Data
     customer is listed twice comes out twice. Incomplete rows take part like any others.
     """
     state_names = states.selectExpr("statecode AS stcd", "statedesc")
-    joined = lookup_join(reshaped, state_names, ["stcd"])
-    joined = lookup_join(joined, customers.select("custnum", *TRACKED_DETAILS), ["custnum"])
+    joined = lookup_join(reshaped, state_names, ["stcd"], costly_facts=True)
+    joined = lookup_join(joined, customers.select("custnum", *TRACKED_DETAILS), ["custnum"], costly_facts=True)
     return joined.select(
         "issuerid",
         "issuerid2",
@@ -63,7 +64,8 @@ def enrich_and_store(
     """Replace the Parquet folder ``output`` with the enriched extract rows and return their number.
 
     Leaves the views ``extract_records``, ``delivered_customers`` and ``delivered_states`` and the
-    function ``clean_name`` in the session, for follow-up questions in SQL.
+    function ``clean_name`` in the session, for follow-up questions in SQL. Later sessions find the
+    output as the table ``enriched_records``.
     """
     records = reshape(read_extract_rows(spark, extracts, feed_dates), run_time)
     routed = materialize_unless_small(read_mixed_files(spark, mixed_files))
@@ -73,7 +75,10 @@ def enrich_and_store(
     customers.createOrReplaceTempView("delivered_customers")
     states.createOrReplaceTempView("delivered_states")
     register_clean_name(spark)
-    return replace_folder(enrich(records, states, customers), output, PARQUET if compress else UNCOMPRESSED_PARQUET)
+    enriched = enrich(records, states, customers)
+    rows = replace_folder(enriched, output, PARQUET if compress else UNCOMPRESSED_PARQUET)
+    label_table(spark, output, "enriched_records", enriched.schema)
+    return rows
 
 
 def enrich_keeping_unmatched(records: DataFrame, states: DataFrame, customers: DataFrame) -> DataFrame:

@@ -1,25 +1,76 @@
-"""Publish DataFrames as tables of the session's catalog."""
+"""Publish DataFrames as tables that later runs can read by name.
+
+A session's catalog may end with its process. So each table's folder also holds a small label with its name and
+columns, from which any later session learns the table, with no metastore to run. A table that is being replaced
+has no label until it is complete.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from covermill import filesystem
 from covermill.sinks.files import require_replaceable
 
+_LABEL = "_table.json"
+# Tables are looked for in a folder and so many levels of its subfolders.
+_SEARCH_DEPTH = 2
+
+
+def label_table(spark: SparkSession, path: str, name: str, schema: StructType) -> None:
+    """Give a complete Parquet folder the name under which :func:`attach_tables` will offer it."""
+    filesystem.write_note(spark, f"{path}/{_LABEL}", json.dumps({"name": name, "schema": schema.jsonValue()}))
+
+
+def _create_database_of(spark: SparkSession, name: str) -> None:
+    if database := name.rpartition(".")[0]:
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": database})
+
 
 def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Replace the Parquet table ``name`` or ``database.name`` with ``df``, and return it as stored.
 
-    A missing database is created. The files go to ``path``, or else to the catalog's warehouse.
+    A missing database is created. The files go to ``path``, with their label, or else to the catalog's warehouse.
     """
     spark = df.sparkSession
-    database, _, _ = name.rpartition(".")
-    if database:
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": database})
+    _create_database_of(spark, name)
     if path:
         require_replaceable(spark, path)
     # The catalog would take a relative path to lie under its warehouse.
     location = {"path": filesystem.qualified(spark, path)} if path else {}
     df.write.saveAsTable(name, "parquet", "overwrite", **location)
+    if path:
+        label_table(spark, path, name, df.schema)
     return spark.table(name)
+
+
+def _attach(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    if "." not in name:
+        spark.read.schema(schema).parquet(path).createOrReplaceTempView(name)
+        return
+    _create_database_of(spark, name)
+    if spark.catalog.tableExists(name):
+        # Dropping an external table keeps its files; dropping any other would not.
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise FileExistsError(f"{name} is not attached, as the catalog has a table of its own by that name")
+        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+    spark.catalog.createTable(name, path, "parquet", schema)
+
+
+def attach_tables(spark: SparkSession, *folders: str) -> dict[str, str]:
+    """Make the tables published in or under ``folders`` readable by name, and return their locations by name.
+
+    A name with a database becomes an external table of the catalog, and any other a view of the session.
+    """
+    patterns = [f"{folder}{'/*' * depth}/{_LABEL}" for folder in folders for depth in range(_SEARCH_DEPTH + 1)]
+    locations: dict[str, str] = {}
+    for note in sorted({note for pattern in patterns for note in filesystem.matching(spark, pattern)}):
+        if text := filesystem.read_note(spark, note):
+            label, path = json.loads(text), note.removesuffix(f"/{_LABEL}")
+            if (other := locations.setdefault(label["name"], path)) != path:
+                raise FileExistsError(f"both {other} and {path} were published as {label['name']}")
+            _attach(spark, label["name"], path, StructType.fromJson(label["schema"]))
+    return locations

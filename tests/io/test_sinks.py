@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from covermill.formats import delimited
-from covermill.sinks.catalog import replace_table
+from covermill.sinks.catalog import attach_tables, replace_table
 from covermill.sinks.database import SETTINGS_PREFIX, Database
 from covermill.sinks.files import replace_folder
 from covermill.sinks.layouts import write_date_slices, write_shards
@@ -31,6 +31,27 @@ def test_a_folder_with_foreign_files_is_not_replaced(spark, tmp_path):
     assert notes.read_text() == "keep me"
 
 
+def test_one_foreign_file_among_many_parts_is_noticed(spark, tmp_path):
+    for number in range(200):
+        (tmp_path / f"part-{number:05}.parquet").touch()
+    for name in ("a, b.txt", "notes.txt", "zebra.txt"):
+        (tmp_path / name).touch()
+        with pytest.raises(FileExistsError, match=name):
+            replace_folder(spark.range(1), str(tmp_path))
+        (tmp_path / name).unlink()
+
+
+def test_attaching_refuses_an_ambiguous_name_and_spares_a_managed_table(spark, tmp_path):
+    for folder in ("one", "two"):
+        replace_table(spark.range(1), "attached.twice", f"{tmp_path}/{folder}")
+    with pytest.raises(FileExistsError, match="both"):
+        attach_tables(spark, str(tmp_path))
+    replace_table(spark.range(2), "attached.twice")
+    with pytest.raises(FileExistsError, match="of its own"):
+        attach_tables(spark, f"{tmp_path}/one")
+    assert spark.table("attached.twice").count() == 2
+
+
 def test_slices_replace_their_own_dates_even_with_nothing(spark, tmp_path):
     schema, path, text = "id int, day date", str(tmp_path), delimited(",")
     first = frame(spark, schema, [(1, MONDAY), (2, TUESDAY), (3, FRIDAY), (4, None)])

@@ -13,7 +13,16 @@ from covermill.plans.records import queries as records
 from covermill.schemas import RECORD_FIELDS
 from covermill.sources.tables import read_table
 from tests.deliveries import ASH, BIRCH, EXTRACT1, EXTRACT2, FIRST, MIXED, OAK, SECOND
-from tests.helpers import assert_rows, data_files, line_rows, record, rows, write_tables
+from tests.helpers import (
+    assert_rows,
+    data_files,
+    line_rows,
+    record,
+    rows,
+    sample_tables,
+    session_settings,
+    write_tables,
+)
 
 LATER = date(2019, 10, 5)
 
@@ -82,6 +91,40 @@ def test_reloading_replaces_only_its_dates_and_repeats_exactly(spark, tables, ou
     assert _file_times(f"{output}/businessdate={LATER}") == untouched
 
 
+@pytest.mark.parametrize("highest_id", [9, 2**63 - 1])
+def test_reloaded_ids_do_not_depend_on_how_the_input_is_split(spark, fixed_partitions, tmp_path, output, highest_id):
+    tables = write_tables(tmp_path / "tables", insurance_records=[record(2), record(4), record(highest_id)])
+    lines = read_table(spark, sample_tables("sf0.001"), "extract1_lines")
+    lines.repartition(6).write.parquet(f"{tables}/extract1_lines.parquet", "overwrite")
+
+    def history_after_reload(split_size, partitions):
+        splits = {"spark.sql.files.maxPartitionBytes": split_size, "spark.sql.files.minPartitionNum": "1"}
+        with session_settings(spark, splits | {"spark.sql.shuffle.partitions": partitions}):
+            records.business_date_reload(spark, tables, output)
+        return rows(maintenance.read_history(spark, output))
+
+    history = history_after_reload("1g", "2")
+    assert history == history_after_reload("4k", "5")
+    assert len({record_id for record_id, *_ in history}) == len(history) > 50
+
+
+def test_a_purge_leaves_no_trace_and_a_second_one_deletes_nothing(spark, tmp_path, output):
+    old, cut_off = date(2019, 6, 30), date(2019, 7, 1)
+    reports = [("gone", old), ("gone", None), ("stays", old), ("stays", cut_off), ("undated", None), (None, old)]
+    history = [record(number, custnum=custnum, businessdate=day) for number, (custnum, day) in enumerate(reports)]
+    listings = [(custnum, None, None, 30, None) for custnum in ("gone", "gone", "gone ", None)]
+    tables = write_tables(tmp_path / "tables", insurance_records=history, policyholders=listings)
+    kept = [("stays", 2, 2, 0, 0), ("undated", 1, 1, 0, 0), ("gone ", 0, 0, 1, 1), (None, 1, 1, 1, 1)]
+    kept = [(custnum, False, *counts) for custnum, *counts in kept]
+
+    assert_rows(customers.lapsed_customer_purge(spark, tables, output), [("gone", True, 2, 0, 2, 0), *kept])
+    assert_rows(spark.read.parquet(f"{output}/*/insurance_records.parquet"), history[2:])
+    assert_rows(spark.read.parquet(f"{output}/*/policyholders.parquet"), listings[2:])
+    files = _file_times(f"{output}/even")
+    assert_rows(customers.lapsed_customer_purge(spark, tables, output), kept)
+    assert _file_times(f"{output}/even") == files
+
+
 def test_reloading_a_date_that_the_feed_lacks_empties_it(spark, tables):
     assert_rows(records.business_date_reload(spark, tables, dates=[LATER]), [(FIRST, 1, 1, False), (None, 1, 0, False)])
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import os
+import subprocess
+import sys
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -67,6 +70,36 @@ def test_nightly(run, feeds, delivery, output):
     assert ("report", "age_report", "3") in _shown(run("nightly", **feeds, **sources, output=output))
 
 
+def test_a_later_process_queries_published_tables_by_name(spark, run, feeds, delivery, tmp_path, output):
+    chats = {"chats": delivery.chats, "stop_words": delivery.stop_words}
+    assert "'customers': 2" in run("publish-deliveries", **feeds, mixed=delivery.mixed, output=f"{output}/delivered")
+    run("publish", **feeds, output=f"{output}/curated", curated_table="lake.curated")
+    run("enrich", **feeds, mixed=delivery.mixed, output=f"{output}/enriched")
+    run("watch-chats", "--once", **chats, output=f"{output}/chat", token_table="lake.tokens")
+    names = [line.partition(":")[0] for line in run("tables", published=output).splitlines()]
+    assert names == ["customers", "enriched_records", "lake.curated", "lake.tokens", "records", "states"]
+
+    statement = """
+        SELECT clean_name(networkname), statedesc, firstname,
+               (SELECT max(businessdate) FROM lake.curated), (SELECT count(*) FROM lake.tokens)
+        FROM records JOIN states USING (statecode) JOIN customers USING (custnum) WHERE issuerid = 13
+    """
+    command = [sys.executable, "-m", "covermill", "sql", "--published", output, statement]
+    environment = os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])}
+    later = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=300)
+    assert _shown(later.stdout) == {("Elm3", "Aland", "Cy", str(SECOND), "6")}, later.stderr
+
+
+def test_purged_tables_can_be_queried(run, tmp_path, output):
+    stored = [record(1, custnum="701", businessdate=FIRST), record(2, custnum="702", businessdate=SECOND)]
+    history = write_parquet(tmp_path / "history.parquet", STORED_RECORD, stored)
+    listed = write_parquet(tmp_path / "customers.parquet", CUSTOMER, [])
+    with pytest.raises(SystemExit, match="no table has been published"):
+        run("sql", "SELECT 1", published=output)
+    run("purge-customers", history=history, policyholders=listed, output=output, cut_off=SECOND)
+    assert _shown(run("sql", "SELECT custnum FROM insurance_records", published=output)) == {("702",)}
+
+
 def test_upkeep_of_the_stored_tables(run, feeds, delivery, tmp_path, output):
     plain = write_parquet(tmp_path / "plain.parquet", STORED_RECORD, [record(1, businessdate=SECOND)])
     listed = write_parquet(tmp_path / "customers.parquet", CUSTOMER, [("701", "Ann", "Li", 55, "Pilot")])
