@@ -15,6 +15,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 # Fills a window beyond the end of its text. UTF-8 never uses this byte.
 PADDING = 0xFF
 
+# A text in capitals is in the same language, so A-Z are read as a-z.
+_WITHOUT_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _BATCH_WINDOWS = 64
 _FEWEST_STEPS = 200
 
@@ -51,7 +53,7 @@ class ByteNetwork:
         """By position and window: the bytes under the widest filter, their embeddings, and the filters' responses."""
         reach = max(self.shape.widths)
         padded = np.full((self.shape.window + reach - 1, len(windows)), PADDING, np.uint8)
-        padded[: self.shape.window] = windows.T
+        padded[: self.shape.window] = _WITHOUT_CASE[windows.T]
         seen = sliding_window_view(padded, reach, axis=0)
         inputs = self.embedding.take(seen, axis=0).reshape(-1, len(self.kernel))
         return seen, inputs, (inputs @ self.kernel).reshape(self.shape.window, len(windows), -1)
