@@ -1,11 +1,12 @@
 """Link documents whose shingle sets are close, exactly, and group them.
 
 1. Copies are merged: a document stands for its set of shingles.
-2. One shuffle of packed hashes rewrites each set as the bundles of shingles that it shares. No text is shuffled.
-3. Unrelated texts are at distance 1 from every pivot, so random pivots would not divide a corpus at all. The first
+2. A count of about a third of the shingles shows that most sets have too many of their own to link with anything.
+3. One shuffle of packed hashes rewrites each remaining set as the bundles of shingles that it shares.
+4. Unrelated texts are at distance 1 from every pivot, so random pivots would not divide a corpus at all. The first
    pivots are therefore elected: each bundle names one of its holders, and a set enters the regions of those that its
    rarest bundles name. The first bundle that two linked sets share is among the rarest of both, so they meet.
-4. Regions are split recursively into Voronoi cells with windows: across tasks while they are too large for one,
+5. Regions are split recursively into Voronoi cells with windows: across tasks while they are too large for one,
    then inside it. Every link comes from such a split.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from covermill.llm.jaccard.regions import PIVOTS, join_regions, split_slices
 from covermill.llm.jaccard.shingles import HOLDINGS, POSTINGS, Routing, deal_postings, describe_sets, find_bundles
-from covermill.llm.staging import as_documents, join_stored, keyed_texts, settle, with_decisions
+from covermill.llm.staging import as_documents, join_per_document, join_stored, keyed_texts, settle, with_decisions
 from covermill.llm.tasks import map_batches, map_groups, utf8
 from covermill.operators.graph import connected_components
 from covermill.operators.ranking import top_per_group
@@ -42,28 +43,33 @@ _HOT_DRAWS, _HOT_COPIES = 16, 64
 class Similarity:
     """Documents link if the Jaccard similarity of their shingles of ``words`` words is at least ``percent``.
 
-    A task sorts about ``task_shingles`` shingles at once, and joins a region of up to ``task_bundles`` bundles by
-    itself. No result depends on those two.
+    A task sorts about ``task_shingles`` shingles at once, and joins a region of up to ``task_sets`` sets and
+    ``task_bundles`` bundles by itself. No result depends on those three.
     """
 
     words: int = 5
     percent: int = 80
     task_shingles: int = 4_000_000
+    task_sets: int = 256
     task_bundles: int = 250_000
 
     def __post_init__(self) -> None:
         if self.words < 1 or not 1 <= self.percent <= 100:
             raise ValueError("words must be positive and percent between 1 and 100")
 
+    @property
+    def screen_share(self) -> float:
+        """The share of all shingles that is counted first: well over that by which linked sets may differ."""
+        return min(1.0, 0.05 + 1.5 * (100 - self.percent) / 100)
 
-def _routing(sets: DataFrame, shingle_count: int, similarity: Similarity) -> Routing:
+
+def _routing(sets: DataFrame) -> Routing:
     draws = sets.select(F.explode("sample").alias("shingle"), "label").groupBy("shingle")
     hot = draws.agg(F.count("*").alias("draws"), F.min("label").alias("pivot")).where(F.col("draws") >= _HOT_DRAWS / 2)
     hot = hot.orderBy(F.desc("draws"), "shingle").limit(_MOST_HOT_SHINGLES).toArrow().sort_by("shingle")
     copied = sets.where(F.col("copies") >= _HOT_COPIES).orderBy(F.desc("copies"), "set_id").limit(_MOST_HOT_SETS)
     senders = {bytes(set_id): doc_id for set_id, doc_id in copied.select("set_id", "node.doc_id").collect()}
-    buckets = max(shuffle_partitions(sets.sparkSession), math.ceil(shingle_count / similarity.task_shingles))
-    return Routing(buckets, hot["shingle"].to_numpy(), hot["pivot"].to_numpy(), senders)
+    return Routing(hot["shingle"].to_numpy(), hot["pivot"].to_numpy(), senders)
 
 
 def _first_regions(holdings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -95,7 +101,7 @@ def _first_regions(holdings: DataFrame, sets: DataFrame, percent: int) -> DataFr
 
 def _tiles(members: DataFrame) -> DataFrame:
     """Cut regions into a square of smaller ones: a row's inner members against a column's others."""
-    own, each = F.pmod(F.xxhash64("node"), "slices"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    own, each = F.pmod(F.xxhash64("node"), "tiles"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     spread = members.select("*", own.alias("own"), each.alias("each"))
     rows = spread.where("inner").withColumn("region", F.xxhash64("region", "own", "each"))
     columns = spread.where("NOT inner OR (NOT united AND each < own)")
@@ -131,11 +137,13 @@ def _join(members: DataFrame, similarity: Similarity, all_links: bool) -> DataFr
     """
     census = members.groupBy("region").agg(
         F.expr("double(count_if(inner)) * count_if(NOT (inner AND united)) AS pairs"),
-        F.expr(f"least(count(*), ceil(sum(size(bundles) + 8) / {similarity.task_bundles})) AS slices"),
+        F.expr(f"least(count(*), ceil(sum(size(bundles) + 8) / {similarity.task_bundles})) AS tiles"),
+        F.expr(f"ceil(count(*) / {similarity.task_sets}) AS slices"),
         F.max("pairs_before").alias("pairs_before"),
     )
     halved = "pairs * 2 <= pairs_before AS halved"
-    large = weigh(census.where("slices > 1").selectExpr("region", "pairs", "slices", halved))
+    census = census.selectExpr("region", "pairs", "tiles", "greatest(slices, tiles) AS slices", halved)
+    large = weigh(census.where("slices > 1"))
     join = partial(join_regions, percent=similarity.percent, all_links=all_links)
     schema = f"a {_NODE}, b {_NODE}"
     if not large.row_count:
@@ -150,30 +158,52 @@ def _join(members: DataFrame, similarity: Similarity, all_links: bool) -> DataFr
     return links.unionByName(pivot_links).unionByName(_join(smaller, similarity, all_links))
 
 
+def _as_nodes(keyed: DataFrame) -> DataFrame:
+    node = F.struct(F.isnull("key.doc_id"), "key.doc_id", "key.text_hash").cast(_NODE)
+    return keyed.select(node.alias("node"), utf8("text").alias("text"))
+
+
 class _Corpus:
     """The stored ``documents`` with their sets' ids, and the different ``sets``, each under its least document."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity):
-        node = F.struct(F.isnull("key.doc_id"), "key.doc_id", "key.text_hash").cast(_NODE)
-        self._texts = keyed_texts(docs).select(node.alias("node"), utf8("text").alias("text"))
-        self._similarity = similarity
+        self._spark, self._texts, self._similarity = docs.sparkSession, keyed_texts(docs), similarity
         hot_holders = similarity.task_shingles / 4
-        describe = partial(describe_sets, width=similarity.words, sample_share=_HOT_DRAWS / hot_holders)
-        schema = f"node {_NODE}, set_id binary, label long, size long, sample array<long>"
-        self.documents = materialize(map_batches(self._texts, describe, schema))
-        sets = self.documents.where("size > 0").groupBy("set_id", "label", "size", "sample")
+        shares = {"screen_share": similarity.screen_share, "sample_share": _HOT_DRAWS / hot_holders}
+        schema = f"node {_NODE}, set_id binary, label long, size long, screened long, sample array<long>"
+        describe = partial(describe_sets, width=similarity.words, **shares)
+        self.documents = materialize(map_batches(_as_nodes(self._texts), describe, schema))
+        sets = self.documents.where("size > 0").groupBy("set_id", "label", "size", "screened", "sample")
         sets = sets.agg(F.min("node").alias("node"), F.count("*").alias("copies"))
-        self.sets, measured = materialize_and_measure(sets, shingles=F.sum("size"))
-        self._shingle_count = measured["shingles"] or 0
+        self.sets, measured = materialize_and_measure(sets, screened=F.sum("screened"))
+        self._screened = measured["screened"] or 0
+        self._routing = self._spark.sparkContext.broadcast(_routing(self.sets))
+
+    def _holdings(self, texts: DataFrame, share: float, shingle_count: int) -> DataFrame:
+        """The bundles that the texts' sets have in common within a share of all shingles."""
+        width, routing = self._similarity.words, self._routing
+        buckets = max(shuffle_partitions(self._spark), math.ceil(shingle_count / self._similarity.task_shingles))
+        postings = map_batches(
+            _as_nodes(texts), lambda batch: deal_postings(batch, width, share, buckets, routing.value), POSTINGS
+        )
+        return map_groups(postings, "bucket", lambda batch: find_bundles(batch, routing.value), HOLDINGS, buckets)
+
+    def _candidates(self) -> DataFrame:
+        """The sets that could still link without those of their shingles that are known to be theirs alone."""
+        holdings = self._holdings(self._texts, self._similarity.screen_share, self._screened)
+        shared = holdings.groupBy("set_id").agg(F.sum("weight").alias("shared"))
+        screened = self.sets.join(shared.hint("merge"), "set_id", "left")
+        could_link = f"100 * (size - screened + nvl(shared, 0)) >= {self._similarity.percent} * size"
+        return screened.where(could_link).select("set_id", "node", "size")
 
     def links(self, all_links: bool) -> DataFrame:
         """All links between sets, or only enough of them to connect what all would."""
-        context, similarity = self.sets.sparkSession.sparkContext, self._similarity
-        routing = context.broadcast(_routing(self.sets, self._shingle_count, similarity))
-        width = similarity.words
-        postings = map_batches(self._texts, lambda batch: deal_postings(batch, width, routing.value), POSTINGS)
-        holdings = map_groups(postings, "bucket", lambda batch: find_bundles(batch, routing.value), HOLDINGS)
-        return _join(materialize(_first_regions(holdings, self.sets, similarity.percent)), similarity, all_links)
+        candidates = settle(self._spark, self._candidates).rows
+        wanted = weigh(candidates.select(F.struct("node.doc_id", "node.text_hash").alias("key")))
+        shingle_count = candidates.agg(F.sum("size")).first()[0] or 0
+        holdings = self._holdings(join_per_document(self._texts, wanted, "left_semi"), 1.0, shingle_count)
+        members = materialize(_first_regions(holdings, candidates, self._similarity.percent))
+        return _join(members, self._similarity, all_links)
 
     def grouped(self) -> DataFrame:
         """Per document its ``node``, ``size``, and the least nodes of its set and of its ``component``."""

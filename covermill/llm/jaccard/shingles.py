@@ -80,28 +80,34 @@ class ShingleSets:
         """The number of the set to which each shingle belongs."""
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
 
+    def among(self, share: float) -> np.ndarray:
+        """Whether each shingle is in that share of all possible ones, which is the same for every set."""
+        return (self.shingles >> 16) & 0xFFFF < share * 0x10000
 
-def describe_sets(batch: pa.RecordBatch, width: int, sample_share: float) -> Iterator[pa.RecordBatch]:
-    """Per document its ``node``, ``set_id``, ``label``, ``size`` and a ``sample`` of its shingles."""
+
+def describe_sets(
+    batch: pa.RecordBatch, width: int, screen_share: float, sample_share: float
+) -> Iterator[pa.RecordBatch]:
+    """Per document its ``node``, ``set_id``, ``label``, ``size``, the shingles to be ``screened`` and a ``sample``."""
     for part in byte_slices(batch["text"]):
         sets = ShingleSets.of(batch["text"][part], width)
         labels, owners = _labels(sets.ids), sets.owners
         drawn = _mix((sets.shingles ^ labels[owners]).view(np.uint64)) <= sample_share * 2.0**64
         offsets = np.searchsorted(owners[drawn], np.arange(len(labels) + 1)).astype(np.int32)
         sample = pa.ListArray.from_arrays(offsets, sets.shingles[drawn])
-        columns = [batch["node"][part], sets.ids, labels, sets.sizes, sample]
-        yield pa.record_batch(columns, ["node", "set_id", "label", "size", "sample"])
+        screened = np.bincount(owners[sets.among(screen_share)], minlength=len(labels))
+        columns = [batch["node"][part], sets.ids, labels, sets.sizes, screened, sample]
+        yield pa.record_batch(columns, ["node", "set_id", "label", "size", "screened", "sample"])
 
 
 @dataclass(frozen=True)
 class Routing:
-    """How postings are dealt over ``buckets``: by shingle, except for the sorted ``hot_shingles``, which go by set.
+    """How postings are dealt over buckets: by shingle, except for the sorted ``hot_shingles``, which go by set.
 
     Each of those is a bundle of its own, with a pivot in ``hot_pivots``. A set with very many copies is sent only
     by the document that ``senders`` names for it.
     """
 
-    buckets: int
     hot_shingles: np.ndarray
     hot_pivots: np.ndarray
     senders: Mapping[bytes, int | None]
@@ -113,16 +119,18 @@ class Routing:
         return self.hot_shingles.take(np.searchsorted(self.hot_shingles, shingles), mode="clip") == shingles
 
 
-def deal_postings(batch: pa.RecordBatch, width: int, routing: Routing) -> Iterator[pa.RecordBatch]:
+def deal_postings(
+    batch: pa.RecordBatch, width: int, share: float, bucket_count: int, routing: Routing
+) -> Iterator[pa.RecordBatch]:
     """Per slice of texts and bucket, one row of :data:`POSTINGS`: packed shingles, and how many each set has sent."""
     for part in byte_slices(batch["text"]):
         sets = ShingleSets.of(batch["text"][part], width)
         documents = enumerate(zip(sets.ids.to_pylist(), batch["node"].field("doc_id")[part].to_pylist()))
         sending = {set_id: row for row, (set_id, doc_id) in documents if routing.senders.get(set_id, doc_id) == doc_id}
-        sent = np.repeat(np.isin(np.arange(len(sets.sizes)), list(sending.values())), sets.sizes)
+        sent = np.repeat(np.isin(np.arange(len(sets.sizes)), list(sending.values())), sets.sizes) & sets.among(share)
         shingles, owners = sets.shingles[sent], sets.owners[sent]
-        buckets = (np.where(routing.is_hot(shingles), _labels(sets.ids)[owners], shingles) >> 32) % routing.buckets
-        order = np.argsort(buckets.astype(np.min_scalar_type(routing.buckets)), kind="stable")
+        buckets = (np.where(routing.is_hot(shingles), _labels(sets.ids)[owners], shingles) >> 32) % bucket_count
+        order = np.argsort(buckets.astype(np.min_scalar_type(bucket_count)), kind="stable")
         shingles, owners, buckets = shingles[order], owners[order], buckets[order]
         rows, runs = (np.append(_run_starts(*keys), len(buckets)) for keys in ([buckets], [buckets, owners]))
         first_runs = np.searchsorted(runs, rows)

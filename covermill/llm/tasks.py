@@ -23,6 +23,8 @@ from covermill.workspace import shared_folder
 # Working memory is a multiple of the bytes handled at once, so Spark's batches are cut down to this.
 SLICE_BYTES = 4 << 20
 
+BatchFunction = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
+
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
@@ -91,9 +93,7 @@ def text_function(
     return F.arrow_udf(in_slices, result_type).asNondeterministic()
 
 
-def map_batches(
-    df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
-) -> DataFrame:
+def map_batches(df: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
     """Replace each batch of rows by those that ``function`` makes of it."""
     ship_library(df.sparkSession)
     return df.mapInArrow(lambda batches: (made for batch in batches for made in function(batch)), schema)
@@ -124,15 +124,14 @@ def group_bounds(batch: pa.RecordBatch, key: str) -> Iterator[tuple[int, int]]:
     return pairwise([0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)])
 
 
-def map_groups(
-    df: DataFrame, key: str, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
-) -> DataFrame:
+def map_groups(df: DataFrame, key: str, function: BatchFunction, schema: str, groups: int | None = None) -> DataFrame:
     """Apply ``function`` to batches that hold whole groups of the integer ``key``, in its order.
 
     Unlike ``applyInArrow``, this costs nothing per group. The caller must have bounded the groups' sizes.
+    If the keys number so many large ``groups`` from 0, each gets a task of its own; hashing would pile them up.
     """
     ship_library(df.sparkSession)
-    grouped = df.repartition(key).sortWithinPartitions(key)
-    return grouped.mapInArrow(
+    dealt = df.repartitionById(groups, F.col(key).cast("int")) if groups else df.repartition(key)
+    return dealt.sortWithinPartitions(key).mapInArrow(
         lambda batches: (made for batch in whole_groups(batches, key) for made in function(batch)), schema
     )
