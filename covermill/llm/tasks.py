@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import typing
 import weakref
 import zipfile
@@ -26,20 +27,22 @@ SLICE_BYTES = 4 << 20
 BatchFunction = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
+_supply_lock = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send the executors this library, once per application, so that it need not be installed on them."""
     context, package = spark.sparkContext, Path(covermill.__file__).parent
-    if context in _supplied_contexts or not package.is_dir():
-        return
-    with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    location = f"{TemporaryFolder(spark, f'{shared_folder(spark)}/covermill').location}/covermill_tasks.zip"
-    write_bytes(spark, location, content.getvalue())
-    context.addPyFile(location)
-    _supplied_contexts.add(context)
+    with _supply_lock:
+        if context in _supplied_contexts or not package.is_dir():
+            return
+        with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        location = f"{TemporaryFolder(spark, f'{shared_folder(spark)}/covermill').location}/covermill_tasks.zip"
+        write_bytes(spark, location, content.getvalue())
+        context.addPyFile(location)
+        _supplied_contexts.add(context)
 
 
 def utf8(text: Column | str) -> Column:
