@@ -3,7 +3,8 @@
 If a line is split into ``max_edits + 1`` segments, any line within ``max_edits`` holds one of them unchanged and
 near its place (Li et al., "Pass-Join", 2011). Equal lines are merged first. The different ones index their segments
 and probe that index with their own substrings, all as hashes. Only lines that meet another there are fetched and
-verified by their edit distance.
+verified by their edit distance. Where very many share a segment, as the lines of one template do, they are split
+once more, within the stretch in which they differ.
 """
 
 from __future__ import annotations
@@ -13,7 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covermill.llm.lines.edit_distance import LARGEST_LIMIT, SKETCH_BITS_PER_EDIT, bigram_sketch, within_edits
+from covermill.llm.lines.edit_distance import (
+    LARGEST_LIMIT,
+    SKETCH_BITS_PER_EDIT,
+    bigram_sketch,
+    common_ends,
+    within_edits,
+)
 from covermill.llm.staging import (
     as_documents,
     bind,
@@ -34,12 +41,14 @@ _LENGTH_CLASS = 16
 class LineMatch:
     """Lines match if they are equal, or both have ``min_length`` characters and are within ``max_edits``.
 
-    Lines that share a segment are compared in tiles of about ``tile_lines`` a side, on which no result depends.
+    Lines that share a segment are split again if there are over ``crowd_lines``, and are then compared in tiles of
+    about ``tile_lines`` a side. No result depends on those two.
     """
 
     max_edits: int = 2
     min_length: int = 32
     tile_lines: int = 256
+    crowd_lines: int = 2_048
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_edits <= LARGEST_LIMIT or self.min_length <= self.max_edits:
@@ -50,25 +59,29 @@ class LineMatch:
         """The number of segments that a line indexes."""
         return self.max_edits + 1
 
-    def probes(self, line: Column) -> Column:
+    def probes(
+        self, line: Column, head: Column | int = 0, tail: Column | int = 0, class_width: int = _LENGTH_CLASS
+    ) -> Column:
         """The index keys that a line looks up. The first :attr:`segments` are also those it is filed under.
 
         Some segment survives with at most as many edits on either side as it has segments there. Each is
-        therefore placed from the nearer end of the line, where it can have moved the least.
+        therefore placed from the nearer end of the line, where it can have moved the least. That holds for any
+        disjoint segments, so a ``head`` and a ``tail`` may be left out, if all lines leave out the same.
         """
         rank_from_end = {number: min(number, self.max_edits - number) for number in range(self.segments)}
         moves = [(number, shift) for number, rank in rank_from_end.items() for shift in range(-rank, rank + 1)]
         moves.sort(key=lambda move: abs(move[1]))
 
         def class_of(length: Column) -> Column:
-            return F.floor(F.greatest(length - self.min_length, F.lit(0)) / _LENGTH_CLASS).cast("int")
+            return F.floor(F.greatest(length - self.min_length, F.lit(0)) / class_width).cast("int")
 
         def keys(length: Column, length_class: Column) -> Column:
-            size = F.floor((length_class * _LENGTH_CLASS + self.min_length) / self.segments).cast("int")
+            room = F.greatest(length_class * class_width + self.min_length - head - tail, F.lit(0))
+            size = F.floor(room / self.segments).cast("int")
 
             def key(number: int, shift: int) -> Column:
                 margin = size * rank_from_end[number] + shift
-                start = margin if rank_from_end[number] == number else length - margin - size
+                start = head + margin if rank_from_end[number] == number else length - tail - margin - size
                 return F.xxhash64(length_class, F.lit(number), F.substring(line, start + 1, size))
 
             return F.array(*(key(*move) for move in moves))
@@ -95,18 +108,17 @@ def _occurrences(texts: DataFrame, match: LineMatch) -> DataFrame:
     )
 
 
-def _meetings(different: DataFrame, match: LineMatch) -> DataFrame:
-    """Per line that shares an index key with another, these ``keys``, each with its number of tiles a side."""
-    entries = different.select("place", F.posexplode("probes").alias("rank", "probe"))
-    entries = entries.select("place", "probe", (F.col("rank") < match.segments).alias("filed"))
+def _meetings(lines: DataFrame, match: LineMatch) -> DataFrame:
+    """A row for each of the ``probes`` that other lines have too: if it is ``filed`` there, and how many ``lines``."""
+    entries = lines.select("*", F.posexplode("probes").alias("rank", "probe"))
+    entries = entries.withColumn("filed", F.col("rank") < match.segments).drop("probes", "rank")
     shared = entries.groupBy("probe").agg(F.count("*").alias("lines"), F.bool_or("filed").alias("indexed"))
-    tiles = F.ceil(F.col("lines") / match.tile_lines).alias("tiles")
-    met = join_stored(entries, weigh(shared.where("lines > 1 AND indexed").select("probe", tiles)), "probe")
-    return met.groupBy("place").agg(F.collect_list(F.struct("probe", "filed", "tiles")).alias("keys"))
+    return join_stored(entries, weigh(shared.where("lines > 1 AND indexed").drop("indexed")), "probe")
 
 
-def _fetch_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add the text of the ``line`` at each ``place``, with its ``length`` and ``sketch``."""
+def _fetch_lines(texts: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Per ``place`` its meetings as ``keys``, and the ``line`` there with its ``length`` and ``sketch``."""
+    wanted = meetings.groupBy("place").agg(F.collect_list(F.struct("probe", "filed", "lines")).alias("keys"))
     requests = wanted.groupBy("place.key").agg(F.collect_list(F.struct("place", "keys")).alias("requests"))
 
     def answers(lines: Column) -> Column:
@@ -116,14 +128,32 @@ def _fetch_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return fetched.withColumns({"length": F.length("line"), "sketch": bigram_sketch(F.col("line"))})
 
 
-def _with_earlier_match(lines: DataFrame, match: LineMatch) -> DataFrame:
+def _split_crowds(entries: DataFrame, match: LineMatch) -> DataFrame:
+    """Give the lines of a crowded key new keys, without the ends that most of them share with one of their number."""
+    crowded = entries.where(F.col("lines") > match.crowd_lines)
+    if crowded.isEmpty():
+        return entries
+    examples = weigh(crowded.groupBy("probe").agg(F.min_by("line", F.xxhash64("place")).alias("example")))
+    ends = join_stored(crowded, examples, "probe").select("probe", common_ends(F.col("line"), F.col("example")))
+    usual = ends.toDF("probe", "ends").groupBy("probe").agg(
+        F.percentile_approx("ends.head", 0.5).alias("head"), F.percentile_approx("ends.tail", 0.5).alias("tail")
+    )
+    # Crowds with the same ends are split together, so a line that is in several of them takes part once.
+    members = join_stored(crowded, weigh(usual), "probe").drop("probe", "filed", "lines").distinct()
+    probes = match.probes(F.col("line"), F.col("head"), F.col("tail"), class_width=1)
+    members = members.withColumn("probes", F.transform(probes, lambda probe: F.xxhash64("head", "tail", probe)))
+    thinned = materialize(_meetings(materialize(members.drop("head", "tail")), match))
+    return entries.where(F.col("lines") <= match.crowd_lines).unionByName(thinned)
+
+
+def _with_earlier_match(entries: DataFrame, match: LineMatch) -> DataFrame:
     """The ``place`` of each line for which the index holds an earlier one within the allowed edits.
 
     A semi-join stops at the first such line, so no pairs are made. A key that many lines share is dealt over
     a square of tiles, and most comparisons in a tile end at the sketches.
     """
-    entries = lines.select("place", "line", "length", "sketch", F.inline("keys"))
-    own_tile, every_tile = F.pmod(F.xxhash64("place"), "tiles"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    tiles = F.ceil(F.col("lines") / match.tile_lines)
+    own_tile, every_tile = F.pmod(F.xxhash64("place"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
     probing = entries.select("*", own_tile.alias("across"), every_tile.alias("down")).alias("a")
     filed = entries.where("filed").select("*", every_tile.alias("across"), own_tile.alias("down")).alias("b")
     plausible = F.expr(
@@ -145,7 +175,9 @@ def _repeated_places(texts: DataFrame, match: LineMatch) -> DataFrame:
     )
     firsts = weigh(different.where("copies > 1").select("digest", F.col("place").alias("first")))
     copies = join_stored(occurrences.drop("probes"), firsts, "digest").where("place > first").select("place")
-    near_copies = _with_earlier_match(materialize(_fetch_lines(texts, _meetings(different, match))), match)
+    fetched = materialize(_fetch_lines(texts, _meetings(different.select("place", "probes"), match)))
+    entries = fetched.select("place", "line", "length", "sketch", F.inline("keys"))
+    near_copies = _with_earlier_match(_split_crowds(entries, match), match)
     return copies.unionByName(near_copies).groupBy("place.key").agg(F.collect_set("place.number").alias("repeated"))
 
 

@@ -20,8 +20,9 @@ LARGEST_LIMIT = 30
 
 
 def code_points(text: Column) -> Column:
-    """The characters of a text as an array of integers."""
-    return F.transform(F.slice(F.split(text, ""), 1, F.length(text)), lambda character: F.ascii(character))
+    """The characters of a text as an array of integers. It is split block by block, as each piece is an object."""
+    blocks = F.regexp_extract_all(text, F.lit("(?s).{1,4096}+"), 0)
+    return F.flatten(F.transform(blocks, lambda block: F.transform(F.split(block, ""), lambda one: F.ascii(one))))
 
 
 def _agreeing(a: Column, b: Column, end: Callable[[Column, Column], Column], most: Column) -> Column:
@@ -36,6 +37,17 @@ def _agreeing(a: Column, b: Column, end: Callable[[Column, Column], Column], mos
     return F.aggregate(F.sequence(F.log2(most + 1).cast("int"), F.lit(0), F.lit(-1)), F.lit(0), widen)
 
 
+def common_ends(a: Column, b: Column) -> Column:
+    """The lengths of the ``head`` and the ``tail`` that two texts share. They do not overlap."""
+    shorter = F.least(F.length(a), F.length(b))
+
+    def with_tail(head: Column) -> Column:
+        tail = bind(shorter - head, lambda most: _agreeing(a, b, F.right, most))
+        return F.struct(head.alias("head"), tail.alias("tail"))
+
+    return bind(bind(shorter, lambda most: _agreeing(a, b, F.left, most)), with_tail)
+
+
 def _banded_distance(rows: Column, columns: Column, limit: int) -> Column:
     """The distance of two arrays whose lengths differ by at most ``limit``; too large where it exceeds that.
 
@@ -80,17 +92,14 @@ def within_edits(a: Column, b: Column, limit: int) -> Column:
     """Whether at most ``limit`` inserted, deleted or replaced characters turn ``a`` into ``b``. False for null."""
     if not 0 <= limit <= LARGEST_LIMIT:
         raise ValueError(f"limit must be between 0 and {LARGEST_LIMIT}, not {limit}")
-    shorter = F.least(F.length(a), F.length(b))
 
-    def after(head: Column) -> Column:
-        def before(tail: Column) -> Column:
-            middles = (code_points(F.substring(text, head + 1, F.length(text) - head - tail)) for text in (a, b))
-            return bind(F.array(*middles), lambda both: _banded_distance(both[0], both[1], limit))
+    def distance(ends: Column) -> Column:
+        head, tail = ends["head"], ends["tail"]
+        middles = (code_points(F.substring(text, head + 1, F.length(text) - head - tail)) for text in (a, b))
+        return bind(F.array(*middles), lambda both: _banded_distance(both[0], both[1], limit))
 
-        return bind(bind(shorter - head, lambda most: _agreeing(a, b, F.right, most)), before)
-
-    distance = bind(bind(shorter, lambda most: _agreeing(a, b, F.left, most)), after)
-    return F.when(F.abs(F.length(a) - F.length(b)) <= limit, distance <= limit).otherwise(False)
+    comparable = F.abs(F.length(a) - F.length(b)) <= limit
+    return F.when(comparable, bind(common_ends(a, b), distance) <= limit).otherwise(False)
 
 
 # An edit takes away at most two pairs of neighbouring characters and brings at most two.
@@ -100,10 +109,11 @@ SKETCH_BITS_PER_EDIT = 4
 def bigram_sketch(text: Column) -> Column:
     """A word with the parities of a text's hashed character pairs, in which an edit flips few bits."""
 
-    def flips(characters: Column) -> Column:
-        one = F.lit(1).cast("bigint")
-        return F.transform(
-            characters, lambda this, i: F.call_function("shiftleft", one, F.hash(this, F.get(characters, i + 1)))
-        )
+    def parities(characters: Column) -> Column:
+        def flip(word: Column, place: Column) -> Column:
+            pair = F.hash(F.get(characters, place - 1), F.get(characters, place))
+            return word.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), pair))
+
+        return F.aggregate(F.sequence(F.lit(0), F.size(characters)), F.lit(0).cast("bigint"), flip)
 
-    return F.aggregate(bind(F.split(text, ""), flips), F.lit(0).cast("bigint"), lambda word, bit: word.bitwiseXOR(bit))
+    return bind(code_points(text), parities)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from covermill.llm import queries
+from covermill.llm.lines import dedup
 from covermill.llm.lines.dedup import LineMatch, remove_repeated_lines
 from covermill.llm.lines.edit_distance import SKETCH_BITS_PER_EDIT, bigram_sketch, within_edits
 from tests.helpers import assert_rows, frame, sample_tables
@@ -53,7 +54,11 @@ def test_the_banded_distance_agrees_with_the_full_table(spark, limit):
     assert_rows(outcomes.toDF("banded", "full", "bounded").distinct(), [(True, True, True), (False, False, True)])
 
 
-@pytest.mark.parametrize("match", [LineMatch(), LineMatch(1, 2, 4), LineMatch(3, 12, 4), LineMatch(0, 1)], ids=str)
+@pytest.mark.parametrize(
+    "match",
+    [LineMatch(), LineMatch(1, 2, 4), LineMatch(3, 12, 4, 6), LineMatch(0, 1), LineMatch(2, 3, crowd_lines=2)],
+    ids=str,
+)
 def test_a_line_goes_if_an_earlier_one_is_within_the_edits(spark, nothing_is_small, match):
     chance = random.Random(3)
     originals = [prose(length, 30)[:length] for length in range(1, 100, 2)]
@@ -62,6 +67,21 @@ def test_a_line_goes_if_an_earlier_one_is_within_the_edits(spark, nothing_is_sma
     assert_rows(remove_repeated_lines(documents(spark, texts), match), brute_force(texts, match))
 
 
+def test_the_lines_of_one_template_are_not_all_compared(spark, monkeypatch):
+    chance, compare, compared = random.Random(1), dedup._with_earlier_match, []
+    texts = [f"{prose('head', 30)} {chance.randbytes(12).hex()} {prose('tail', 9)}" for _ in range(3_000)]
+    texts += [f"X{texts[7]}X", texts[8][:-70] + texts[8][-69:], texts[9][1:]]
+
+    def counting(entries, match):
+        compared.append(entries.count())
+        return compare(entries, match)
+
+    monkeypatch.setattr(dedup, "_with_earlier_match", counting)
+    shortened = remove_repeated_lines(documents(spark, texts)).where("n_removed > 0")
+    assert_rows(shortened.select("doc_id"), [(3_000,), (3_001,), (3_002,)])
+    assert compared[0] < 200
+
+
 def test_very_long_lines_and_very_many(spark):
     line = prose(1, 20_000)
     texts = [line, f"x{line[1:-1]}x", f"xxx{line[3:]}", "same\n" * 20_000]
