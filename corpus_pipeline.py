@@ -7,6 +7,7 @@ empty; nulls and repeated rows fare as the operators of :mod:`covermill.llm` sta
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from covermill.llm.lines.dedup import remove_repeated_lines
 from covermill.llm.queries import read_corpus_table, sequence_layout
 from covermill.llm.repeats.dedup import remove_repeats
 from covermill.llm.staging import as_documents
+from covermill.session import build_session
 from covermill.workspace import materialize
 
 # A text half in one known language and half in another still reaches this.
@@ -83,3 +85,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the Parquet folder to write, which must not exist yet")
+    args = parser.parse_args()
+    run(build_session("covermill corpus pipeline"), args.tables).write.parquet(args.output)

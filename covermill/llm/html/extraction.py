@@ -21,6 +21,7 @@ from covermill.llm.html.starter_pages import starter_pages
 from covermill.llm.html.tree_model import TreeModel, train_tree_model
 from covermill.llm.tasks import text_function, utf8
 from covermill.sizing import limit_fan_in
+from covermill.workspace import materialize
 
 # The elements of which an article without anything foreign in it consists.
 _PROSE = frozenset([TEXT, *"blockquote h1 h2 h3 h4 h5 h6 li ol p pre ul".split()])
@@ -92,6 +93,11 @@ def train_extractor(labelled: DataFrame, max_pages: int = 400, starters: int = 8
     return fit_pages([*map(tuple, sample), *starter_pages(starters)])
 
 
+def train_on_markup(pages: DataFrame, max_pages: int = 400) -> TreeModel:
+    """:func:`train_extractor` without labels: a sample of the pages is labelled by :func:`label_by_markup`."""
+    return train_extractor(materialize(label_by_markup(training_sample(pages.select("html"), max_pages))), max_pages)
+
+
 def main_texts(model: TreeModel, pages: list[list[Node]], threshold: float = 0.5) -> list[str]:
     """Per page, the blocks whose marginal probability of being content exceeds ``threshold``, one per line."""
     batch, blocks = PageBatch(pages), [[] for _ in pages]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.llm.exact_dedup import exact_duplicates
-from covermill.llm.html.extraction import extract_main_text, label_by_markup, train_extractor, training_sample
+from covermill.llm.html.extraction import extract_main_text, train_on_markup
 from covermill.llm.jaccard.join import near_duplicate_groups
 from covermill.llm.language.identify import identify_language, train_language_model
 from covermill.llm.lines.dedup import remove_repeated_lines
@@ -22,7 +22,6 @@ from covermill.llm.tokens.word_cache import TOKEN_ID, vocabulary_path
 from covermill.llm.top_k import top_k
 from covermill.llm.url_filter import Rule, judge_urls
 from covermill.sources.tables import table_path
-from covermill.workspace import materialize
 
 SEQUENCE_LENGTH, END_OF_DOCUMENT = 1024, 2
 
@@ -48,7 +47,7 @@ def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each page's main text, by a model that has also learned from a sample of pages labelled by their markup."""
     pages = read_corpus_table(spark, tables_dir, "pages")
-    model = train_extractor(materialize(label_by_markup(training_sample(pages.select("html")))))
+    model = train_on_markup(pages)
     return extract_main_text(pages, model).selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
