@@ -65,10 +65,19 @@ class PageBatch:
         cases = [self._above(marked) > 0, holds > 0, so_far > so_far[self._root], holds[self._root] > 0]
         return np.select(cases, [1, 2, 3, 4])
 
+    def _innermost(self, marked: np.ndarray) -> np.ndarray:
+        return marked & (self.below(marked) == 1)
+
+    def _richest(self, prose: np.ndarray) -> np.ndarray:
+        """On each page, the element whose own paragraphs hold the most text."""
+        own = np.bincount(self._parent[self._parent], prose * self.is_text, len(prose))
+        return (own > 0) & (own == np.maximum.reduceat(own, np.flatnonzero(self._depth == 0))[self.page])
+
     def _measures(self) -> list[np.ndarray]:
         chars = self.below(np.fromiter(map(len, self.texts), np.int64, len(self.texts)))
         linked, blocks, headline = self.below(self._linked), self.below(self.is_text), self._tagged("h1")
         prose, landmark = chars - linked, self._tagged("article", "main")
+        has_headline = self.below(headline) > 0
         return [
             np.log2(1 + chars / np.maximum(blocks, 1)).clip(0, 8),
             np.ceil(4 * linked / np.maximum(chars, 1)),
@@ -77,7 +86,10 @@ class PageBatch:
             np.minimum(self.below(self._tagged("form")), 1),
             self._relation(headline),
             self._relation(landmark),
-            self._relation(self._tagged("article") & (self.below(headline) > 0)),
+            self._relation(self._tagged("article") & has_headline),
+            self._relation(self._innermost(has_headline & (blocks > 1))),
+            self._relation(self._innermost(has_headline & (4 * prose > prose[self._root]))),
+            self._relation(self._richest(prose)),
         ]
 
     def forest(self) -> Forest:

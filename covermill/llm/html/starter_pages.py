@@ -17,7 +17,7 @@ _NAMES = {
     "header": "header site-header masthead topbar top branding logo",
     "footer": "footer site-footer foot bottom copyright legal colophon contentinfo",
     "sidebar": "sidebar side aside widget rail related related-posts recommended popular teaser complementary",
-    "notice": "cookie cookies cookie-banner consent gdpr notice alert popup modal paywall disclaimer",
+    "notice": "cookie cookies cookie-banner consent gdpr notice alert popup modal dialog paywall disclaimer",
     "advert": "ad ads advert advertisement ad-slot sponsor sponsored promo banner",
     "form": "newsletter subscribe signup search login",
     "sharing": "share sharing social tags",
@@ -41,7 +41,8 @@ class _Page:
 
     def __init__(self, seed: int):
         self._random = random.Random(seed)
-        self._uses_elements, self._uses_names = self._chance(0.5), self._chance(0.85)
+        self._uses_elements, self._uses_names = self._chance(0.45), self._chance(0.7)
+        self._paragraph = "p" if self._chance(0.9) else "div"
         self.main_text: list[str] = []
 
     def _chance(self, probability: float) -> bool:
@@ -57,7 +58,8 @@ class _Page:
     def _wrap(self, part: str, inner: str, always_named: bool = False) -> str:
         tag = _ELEMENTS.get(part) if self._uses_elements else None
         named = (self._uses_names or always_named) and not (tag and self._chance(0.7))
-        name = f' class="{self._random.choice(_NAMES[part].split())}"' if named else ""
+        meaningless = f' class="{self._words(1, 2)}"' * self._chance(0.3)
+        name = f' class="{self._random.choice(_NAMES[part].split())}"' if named else meaningless
         tag = tag or self._random.choice(["div", "div", "div", "section" if "<" in inner else "p"])
         return f"<{tag}{name}>{inner}</{tag}>"
 
@@ -70,13 +72,14 @@ class _Page:
 
     def _comments(self) -> str:
         tag = self._random.choice(["div", "li", "article" if self._uses_elements else "div"])
-        comments = (f"<{tag}><b>{self._words(1, 2)}</b> {self._remark(80)}</{tag}>" for _ in self._count(1, 6))
+        author = self._random.choice(["<b>{}</b>", '<a href="/">{}</a>', ""]).format
+        comments = (f"<{tag}>{author(self._words(1, 2))} {self._remark(80)}</{tag}>" for _ in self._count(1, 6))
         return f"<h3>{self._words(1, 2)}</h3>" * self._chance(0.6) + "".join(comments)
 
     def _sidebar(self) -> str:
         return f"<h3>{self._words(1, 3)}</h3>{self._links(9) if self._chance(0.6) else self._remark(60)}"
 
-    def _surrounding(self, part: str) -> str:
+    def _surrounding(self, part: str, in_article: bool) -> str:
         inner = {
             "menu": lambda: self._links(2),
             "sharing": lambda: self._links(1),
@@ -86,11 +89,11 @@ class _Page:
             "form": lambda: f"<form>{self._remark(20)}<input><button>{self._words(1, 1)}</button></form>",
             "comments": self._comments,
         }.get(part, lambda: self._remark(35))()
-        # Without a name or links, nothing would tell a remark from a paragraph of the article.
-        return self._wrap(part, inner, always_named="<a " not in inner and "<form" not in inner)
+        # Without a name or links, nothing would tell a remark from the paragraphs around it.
+        return self._wrap(part, inner, always_named=in_article and part not in ("menu", "sharing", "form"))
 
-    def _some(self, probability: float, *parts: str) -> str:
-        return "".join(self._surrounding(part) for part in parts if self._chance(probability))
+    def _some(self, probability: float, *parts: str, in_article: bool = False) -> str:
+        return "".join(self._surrounding(part, in_article) for part in parts if self._chance(probability))
 
     def _block(self, tag: str, fewest: int, most: int) -> str:
         text = self._words(fewest, most)
@@ -110,17 +113,18 @@ class _Page:
             lambda: several(*self._random.choice([("figure", "figcaption"), ("dl", "dt"), ("dl", "dd")]), 12),
             lambda: f"<table><tbody>{several('tr', 'th', 2)}{several('tr', 'td', 4)}</tbody></table>",
         ]
-        return self._block("p", 2, 90) if self._chance(0.6) else self._random.choice(others)()
+        return self._block(self._paragraph, 2, 90) if self._chance(0.6) else self._random.choice(others)()
 
     def _article(self) -> str:
         headline = self._block("h1" if self._chance(0.85) else "h2", 2, 12) if self._chance(0.9) else ""
         if self._uses_elements and self._chance(0.3):
             headline = f"<header>{headline}</header>"
         intruders = "advert", "sidebar", "form", "sharing", "notice", "menu"
-        body = "".join(self._passage() + self._some(0.04, *intruders) for _ in self._count(1, 9))
+        body = "".join(self._passage() + self._some(0.04, *intruders, in_article=True) for _ in self._count(1, 9))
         if self._chance(0.3):
             body = f'<div class="{self._random.choice(_NAMES["article"].split())}">{body}</div>'
-        return self._wrap("article", headline + body + self._some(0.2, "sharing", "footer", "comments"))
+        ending = self._some(0.2, "sharing", "footer", "comments", in_article=True)
+        return self._wrap("article", headline + body + ending)
 
     def html(self) -> str:
         """The whole page."""

@@ -30,6 +30,9 @@ LAYOUTS = {
     "meaningless names": f"<div class=x1>{MENU}</div><div class=k9>{STORY}</div><div class=z3>{MENU}</div>",
     "intruders": f"<article>{STORY}<div class=ad>Buy this now, it is cheap.</div><aside>{MENU}</aside>"
     f"<form><label>Your address</label><input></form><div class=comments><p>{REMARK}</p></div></article>",
+    "unnamed comments": f"<div>{MENU}</div><div>{STORY}</div><div><h3>Two replies</h3>"
+    f"{f'<div><a href=/u>reader</a><p>{REMARK[:200]}</p></div>' * 2}</div><div>Made by a small team</div>",
+    "roles": f"<div role=banner>Site name</div><div role=main>{STORY}</div><div role=dialog><p>{REMARK}</p></div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td class=ads>Buy this now.</table>",
 }
 
