@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -41,44 +40,38 @@ class _Match(NamedTuple):
     rule: str
 
 
-@dataclass(slots=True)
-class _Node:
-    """Its children are reached by a host label or by a path segment, which ends in a slash.
+class RuleTrie:
+    """Finds a URL's rule in time that follows the URL's length, however many rules there are.
 
-    Its rules are filed by what their path has after the last slash.
+    Nodes are numbers, and the root is 0. An edge is a host label or a path segment, which ends in a slash. A rule is
+    filed at its last node under the rest of its path.
     """
 
-    children: dict[str, _Node] = field(default_factory=dict)
-    rules: dict[str, _Match] = field(default_factory=dict)
-    longest_rest: int = 0
-
-
-class RuleTrie:
-    """Finds a URL's rule in time that follows the URL's length, however many rules there are."""
-
     def __init__(self, rules: Iterable[Rule]):
-        self._root = _Node()
+        self._children: dict[tuple[int, str], int] = {}
+        self._rules: dict[tuple[int, str], _Match] = {}
+        self._longest_rest: dict[int, int] = {}
         for verdict, host, path in rules:
-            node, rest = self._root, path.rpartition("/")[2]
-            for step in [*reversed(host.split(".")), *_CLOSED_SEGMENT.findall(path)]:
-                node = node.children.setdefault(step, _Node())
+            node, rest = 0, path.rpartition("/")[2]
+            for edge in [*reversed(host.split(".")), *_CLOSED_SEGMENT.findall(path)]:
+                node = self._children.setdefault((node, edge), len(self._children) + 1)
             match = _Match(len(host + path), len(host), verdict, host + path)
-            node.rules[rest] = max(match, node.rules.get(rest, match))
-            node.longest_rest = max(node.longest_rest, len(rest))
+            self._rules[node, rest] = max(match, self._rules.get((node, rest), match))
+            self._longest_rest[node] = max(len(rest), self._longest_rest.get(node, 0))
 
-    def _along_path(self, node: _Node | None, path: str) -> Iterator[_Match]:
+    def _along_path(self, node: int | None, path: str) -> Iterator[_Match]:
         start = 0
         while node:
-            rests = (path[start : start + length] for length in range(node.longest_rest + 1))
-            yield from (node.rules[rest] for rest in rests if rest in node.rules)
+            rests = (path[start : start + length] for length in range(self._longest_rest.get(node, -1) + 1))
+            yield from filter(None, (self._rules.get((node, rest)) for rest in rests))
             end = path.find("/", start) + 1
-            node, start = node.children.get(path[start:end]) if end else None, end
+            node, start = self._children.get((node, path[start:end])) if end else None, end
 
     def match(self, host: str, path: str) -> _Match | None:
         """The fitting rule that takes precedence, if any fits."""
-        node, found = self._root, []
+        node, found = 0, []
         for label in reversed(host.split(".")):
-            if not (node := node.children.get(label)):
+            if not (node := self._children.get((node, label))):
                 break
             found += self._along_path(node, path)
         return max(found, default=None)

@@ -57,6 +57,11 @@ def test_a_faulty_rule_is_refused(spark, rule):
         judge_urls(pages(spark, []), [rule])
 
 
+def test_a_rule_may_be_very_deep(spark):
+    found = judge_urls(pages(spark, ["x://a" + "/b" * 5_001]), [Rule("block", "a", "/b" * 5_000)])
+    assert_rows(found.select("verdict"), [("block",)])
+
+
 def test_no_pages_or_no_rules(spark):
     assert_rows(judge_urls(pages(spark, []), queries.URL_RULES), [])
     assert_rows(judge_urls(pages(spark, [None]), []), [(None, "", "", None, "allow")])
