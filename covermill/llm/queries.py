@@ -14,7 +14,7 @@ from covermill.llm.jaccard.join import near_duplicate_groups
 from covermill.llm.language.identify import identify_language, train_language_model
 from covermill.llm.lines.dedup import remove_repeated_lines
 from covermill.llm.repeats.dedup import mark_repeats, without_spans
-from covermill.llm.tasks import utf8
+from covermill.llm.tasks import for_all_cores, utf8
 from covermill.llm.tokens.bpe import Vocabulary, round_trip
 from covermill.llm.tokens.packing import pack
 from covermill.llm.tokens.pieces import FileTokenizer, token_pieces
@@ -59,7 +59,7 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def document_token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of what those decode to."""
     vocabulary = Vocabulary.from_file(vocabulary_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
-    return round_trip(read_corpus_table(spark, tables_dir), vocabulary).selectExpr(
+    return round_trip(for_all_cores(read_corpus_table(spark, tables_dir)), vocabulary).selectExpr(
         "doc_id",
         f"length(ids) DIV {TOKEN_ID.itemsize} AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",
@@ -83,7 +83,7 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the documents lies in the training sequences, with a checksum of its ids."""
     tokenizer = FileTokenizer(vocabulary_path("byte_bpe_50k.json", tokenizer_dir))
-    pieces = token_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_LENGTH)
+    pieces = token_pieces(for_all_cores(docs), tokenizer, END_OF_DOCUMENT, SEQUENCE_LENGTH)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
@@ -113,4 +113,4 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, tables_dir)
     docs = docs.withColumn("held_out", F.expr("crc32(string(doc_id)) % 4 <=> 2"))
     model = train_language_model(docs.where("NOT held_out"))
-    return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    return identify_language(for_all_cores(docs), model).select("doc_id", "held_out", "lang_pred", "score")

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import covermill
-from covermill.filesystem import TemporaryFolder, write_bytes
+from covermill.filesystem import TemporaryFolder, count_input_files, write_bytes
+from covermill.sizing import estimated_bytes
 from covermill.workspace import shared_folder
 
 # Working memory is a multiple of the bytes handled at once, so Spark's batches are cut down to this.
@@ -45,6 +46,14 @@ def ship_library(spark: SparkSession) -> None:
         _supplied_contexts.add(context)
 
 
+def for_all_cores(scanned: DataFrame) -> DataFrame:
+    """Deal out a table that is a single modest file, which one task would otherwise work through alone."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    megabytes = estimated_bytes(scanned) >> 20
+    is_modest = count_input_files(scanned) == 1 and 1 < megabytes < 128
+    return scanned.repartition(min(cores, megabytes)) if is_modest else scanned
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; null counts as empty."""
     return F.coalesce(text, F.lit("")).cast("binary")
