@@ -42,6 +42,9 @@ def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFram
     # The catalog would take a relative path to lie under its warehouse.
     location = {"path": filesystem.qualified(spark, path)} if path else {}
     df.write.saveAsTable(name, "parquet", "overwrite", **location)
+    if "." not in name:
+        # An attached view of the former files would hide the new table.
+        spark.catalog.dropTempView(name)
     if path:
         label_table(spark, path, name, df.schema)
     return spark.table(name)

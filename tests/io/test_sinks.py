@@ -52,6 +52,12 @@ def test_attaching_refuses_an_ambiguous_name_and_spares_a_managed_table(spark, t
     assert spark.table("attached.twice").count() == 2
 
 
+def test_publishing_again_supersedes_an_attached_table(spark, tmp_path):
+    replace_table(spark.range(1), "republished", str(tmp_path))
+    assert list(attach_tables(spark, str(tmp_path))) == ["republished"]
+    assert replace_table(spark.range(3), "republished", str(tmp_path)).count() == 3
+
+
 def test_slices_replace_their_own_dates_even_with_nothing(spark, tmp_path):
     schema, path, text = "id int, day date", str(tmp_path), delimited(",")
     first = frame(spark, schema, [(1, MONDAY), (2, TUESDAY), (3, FRIDAY), (4, None)])
