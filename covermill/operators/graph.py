@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermill.operators.joins import lookup_join, salted_join
 from covermill.operators.skew import HotKeys
-from covermill.sizing import Weighed, weigh
-from covermill.workspace import checkpoint, materialize, materialize_and_measure
+from covermill.sizing import Weighed, weigh, weigh_and_measure
+from covermill.workspace import checkpoint, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
-def _skip_to_grandparents(links: DataFrame) -> DataFrame:
+def _with_lowest_parent(links: Weighed, of: str) -> DataFrame:
+    """Add the smallest parent of each link's node or parent. There are no more of those than there are links."""
+    lowest = links.rows.groupBy("node").agg(F.min("parent")).toDF(of, "lowest")
+    if links.fits_broadcast:
+        return links.rows.join(F.broadcast(lowest), of, "left")
+    return lookup_join(links.rows, lowest, [of], "left")
+
+
+def _skip_to_grandparents(links: Weighed) -> DataFrame:
     """Let every link point past its parent, at that parent's smallest parent."""
-    lowest = links.groupBy("node").agg(F.min("parent")).toDF("parent", "lowest")
-    joined = lookup_join(links, lowest, ["parent"], "left")
+    joined = _with_lowest_parent(links, of="parent")
     return joined.selectExpr("node", "coalesce(lowest, parent) AS parent", "lowest IS NOT NULL AS moved")
 
 
-def _unite_parents(links: DataFrame) -> DataFrame:
+def _unite_parents(links: Weighed) -> DataFrame:
     """Leave every node its smallest parent, and hang its other parents under that one."""
-    lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
-    joined = lookup_join(links, lowest, ["node"])
-    return joined.selectExpr(
+    return _with_lowest_parent(links, of="node").selectExpr(
         "if(parent = lowest, node, parent) AS node", "lowest AS parent", "parent <> lowest AS moved"
     )
 
@@ -37,20 +44,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     halves the length of a chain and adds no link. It runs until nothing moves, with no step limit.
     """
     pairs = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    pairs = materialize(pairs.where("node IS NOT NULL").distinct())
+    stored = weigh(pairs.where("node IS NOT NULL").distinct())
 
-    links = pairs.where("node <> parent")
+    pairs, links = stored.rows, replace(stored, rows=stored.rows.where("node <> parent"))
     step, other_step = _skip_to_grandparents, _unite_parents
     quiet_steps = 0
     while quiet_steps < 2:
         stepped = step(links).groupBy("node", "parent").agg(F.bool_or("moved").alias("moved"))
-        stored, measured = materialize_and_measure(stepped, moved=F.count_if("moved"))
-        links = stored.drop("moved")
+        links, measured = weigh_and_measure(stepped, moved=F.count_if("moved"))
         quiet_steps = 0 if measured["moved"] else quiet_steps + 1
         step, other_step = other_step, step
 
     unlinked = pairs.selectExpr("explode(array(node, parent)) AS node").withColumn("parent", F.col("node"))
-    return links.unionByName(unlinked).groupBy("node").agg(F.min("parent").alias("component"))
+    return links.rows.drop("moved").unionByName(unlinked).groupBy("node").agg(F.min("parent").alias("component"))
 
 
 def _numbered_graph(edges: DataFrame) -> tuple[Weighed, DataFrame]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -102,10 +103,15 @@ def _measures(df: DataFrame) -> dict[str, Column]:
     return {"row_count": F.expr("count(*)"), "unpacked_bytes": F.expr(f"nvl(sum({row_bytes}), 0)")}
 
 
+def weigh_and_measure(df: DataFrame, **aggregates: Column) -> tuple[Weighed, dict[str, Any]]:
+    """Like :func:`weigh`, also computing whole-table aggregates in the same pass."""
+    stored, measured = materialize_and_measure(df, **_measures(df), **aggregates)
+    return Weighed(stored, measured.pop("row_count"), measured.pop("unpacked_bytes")), measured
+
+
 def weigh(df: DataFrame) -> Weighed:
     """Store ``df``, measuring its rows on the way."""
-    stored, measured = materialize_and_measure(df, **_measures(df))
-    return Weighed(stored, **measured)
+    return weigh_and_measure(df)[0]
 
 
 def weigh_in_place(df: DataFrame) -> Weighed:
