@@ -78,6 +78,8 @@ class PageBatch:
         linked, blocks, headline = self.below(self._linked), self.below(self.is_text), self._tagged("h1")
         prose, landmark = chars - linked, self._tagged("article", "main")
         has_headline = self.below(headline) > 0
+        # Guesses at where the article lies count for less the more the page itself says, so they are graded apart.
+        setting = 5 * np.where(self.below(landmark) > 0, 2, has_headline)[self._root]
         return [
             np.log2(1 + chars / np.maximum(blocks, 1)).clip(0, 8),
             np.ceil(4 * linked / np.maximum(chars, 1)),
@@ -87,9 +89,9 @@ class PageBatch:
             self._relation(headline),
             self._relation(landmark),
             self._relation(self._tagged("article") & has_headline),
-            self._relation(self._innermost(has_headline & (blocks > 1))),
-            self._relation(self._innermost(has_headline & (4 * prose > prose[self._root]))),
-            self._relation(self._richest(prose)),
+            self._relation(self._innermost(has_headline & (blocks > 1))) + setting,
+            self._relation(self._innermost(has_headline & (4 * prose > prose[self._root]))) + setting,
+            self._relation(self._richest(prose)) + setting,
         ]
 
     def forest(self) -> Forest:
