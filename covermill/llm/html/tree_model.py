@@ -82,7 +82,7 @@ class TreeModel:
         return to_weights, np.tensordot(np.eye(EDGE_KINDS)[kinds], pairs, (0, 0))
 
 
-def train_tree_model(forest: Forest, labels: np.ndarray, steps: int = 120, penalty: float = 0.05) -> TreeModel:
+def train_tree_model(forest: Forest, labels: np.ndarray, steps: int = 120, penalty: float = 0.01) -> TreeModel:
     """Maximise the likelihood of the 0 or 1 ``labels`` with Adam, under an L2 ``penalty``."""
     model = TreeModel(np.zeros(FEATURE_COUNT), np.zeros((EDGE_KINDS, 2, 2)))
     states = [(values, np.zeros_like(values), np.zeros_like(values)) for values in (model.weights, model.potentials)]
