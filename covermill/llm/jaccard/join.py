@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,14 +24,13 @@ from covermill.llm.jaccard.shingles import HOLDINGS, POSTINGS, Routing, deal_pos
 from covermill.llm.staging import as_documents, join_per_document, join_stored, keyed_texts, settle, with_decisions
 from covermill.llm.tasks import map_batches, map_groups, utf8
 from covermill.operators.graph import connected_components
-from covermill.operators.ranking import top_per_group
 from covermill.session import shuffle_partitions
 from covermill.sizing import weigh
 from covermill.workspace import materialize, materialize_and_measure
 
 # A document as a node of the graph. The least node of a group has its least id, null ids coming last.
 _NODE = "struct<nameless: boolean, doc_id: bigint, text_hash: bigint>"
-_MEMBER = ["node", "size", "bundles", "weights", "inner"]
+_MEMBER = ["node", "size", "bundles", "weights", "centrality", "inner", "united"]
 
 # Bounds on the two broadcast lists. What does not make them takes the ordinary route, with the same result.
 _MOST_HOT_SHINGLES, _MOST_HOT_SETS = 1 << 20, 1 << 16
@@ -78,84 +77,99 @@ def _first_regions(holdings: DataFrame, sets: DataFrame, percent: int) -> DataFr
     The smaller set of a linked pair shares a larger part of itself. Only where a set could be that one is it inner.
     """
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), "bundle")
+    commonness = F.expr("sum(weight * bigint(64 * ln(holders))) AS commonness")
     held = (
         holdings.repartition("set_id")
         .groupBy("set_id", "bundle", "holders", "pivot")
         .agg(F.sum("weight").alias("weight"))
         .withColumn("reach", F.sum("weight").over(commonest_first))
         .groupBy("set_id")
-        .agg(F.collect_list(F.struct("bundle", "weight", "pivot", "reach")).alias("held"))
+        .agg(F.collect_list(F.struct("bundle", "weight", "pivot", "reach")).alias("held"), commonness)
         .join(sets.select("set_id", "node", "size").hint("merge"), "set_id")
     )
     entries = held.selectExpr(
         "node",
         "size",
+        "commonness / size AS centrality",
         "held.bundle AS bundles",
         "held.weight AS weights",
         f"array_distinct(filter(held, each -> {100 + percent} * each.reach >= {2 * percent} * size).pivot) AS homes",
         f"filter(held, each -> 100 * each.reach >= {percent} * size).pivot AS visits",
     ).withColumn("region", F.explode(F.array_distinct("visits")))
-    entries = entries.withColumn("inner", F.array_contains("homes", F.col("region")))
-    return entries.select("region", *_MEMBER, F.lit(False).alias("united"), F.lit(math.inf).alias("pairs_before"))
+    entries = entries.withColumns({"inner": F.array_contains("homes", F.col("region")), "united": F.lit(False)})
+    no_parent = "struct(region, double('inf') AS pairs, double('inf') AS sets) AS parent"
+    return entries.selectExpr("region", *_MEMBER, no_parent)
+
+
+def _census(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The regions that are too large for a task, in how many parts they fit, and whether they are ``worth_splitting``.
+
+    They are not if few pairs are left to compare. Nor are they if the split that made them has not halved the pairs
+    or has multiplied the sets, for then distances tell those too little apart.
+    """
+    load = f"greatest((size(bundles) + 8D) / {similarity.task_bundles}, 1D / {similarity.task_sets})"
+    loaded = members.selectExpr("*", f"least({load}, 1D) AS load", "NOT (inner AND united) AS probes")
+    census = loaded.groupBy("region", "parent").agg(
+        F.expr("double(count(*)) AS sets"),
+        F.expr("double(count_if(inner)) * count_if(probes) AS pairs"),
+        F.expr("1 + floor(sum(load)) AS slices"),
+        F.expr("1 + floor(sum(if(inner, load, 0))) AS inner_parts"),
+        F.expr("1 + floor(sum(if(probes, load, 0))) AS probing_parts"),
+    )
+    worth_splitting = F.expr(
+        f"pairs > {4 * PIVOTS} * sets AND 2 * sum(pairs) OVER (PARTITION BY parent) <= parent.pairs"
+        " AND sum(sets * sign(pairs)) OVER (PARTITION BY parent) <= 2 * parent.sets"
+    )
+    return census.where("slices > 1").withColumn("worth_splitting", worth_splitting).drop("parent")
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Cut regions into a square of smaller ones: a row's inner members against a column's others."""
-    own, each = F.pmod(F.xxhash64("node"), "tiles"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    spread = members.select("*", own.alias("own"), each.alias("each"))
-    rows = spread.where("inner").withColumn("region", F.xxhash64("region", "own", "each"))
-    columns = spread.where("NOT inner OR (NOT united AND each < own)")
-    columns = columns.withColumns({"region": F.xxhash64("region", "each", "own"), "inner": F.lit(False)})
-    return rows.unionByName(columns).drop("own", "each")
+    """Cut regions into a grid of smaller ones: one part of the inner members against one part of those that probe."""
+    row, column = (F.pmod(F.xxhash64("node"), parts) for parts in ("inner_parts", "probing_parts"))
+    rows = members.where("inner").selectExpr("*", "explode(sequence(0, probing_parts - 1)) AS other")
+    columns = members.where("NOT (inner AND united)").selectExpr("*", "explode(sequence(0, inner_parts - 1)) AS other")
+    columns = columns.where(~F.col("inner") | (F.col("other") < row))
+    columns = columns.withColumns({"region": F.xxhash64("region", "other", column), "inner": F.lit(False)})
+    return rows.withColumn("region", F.xxhash64("region", row, "other")).unionByName(columns).drop("other")
 
 
 def _split(members: DataFrame, percent: int, all_links: bool) -> tuple[DataFrame, DataFrame]:
-    """Split regions slice by slice. Returns the links to their pivots and the members of the smaller regions."""
+    """Split regions slice by slice. Returns the links to their pivots and the members of the smaller regions.
+
+    The inner members draw lots. Half the lots make their most central member a pivot, and the others any one.
+    """
     ticket = F.xxhash64("region", "node")
-    pivots = weigh(top_per_group(members.where("inner"), ["region"], [ticket, "node"], PIVOTS, "pivot_rank"))
-    others = join_stored(members, pivots, ["region", "node"], "left_anti").withColumn("pivot_rank", F.lit(0))
-    slices = others.withColumn("slice", F.pmod(ticket, "slices")).unionByName(
-        pivots.rows.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    )
+    lots = members.where("inner").withColumn("pivot_rank", 1 + F.pmod(ticket, PIVOTS))
+    merit = F.struct(F.when(F.col("pivot_rank") <= PIVOTS / 2, F.col("centrality")), ticket)
+    pivots = lots.groupBy("region", "pivot_rank").agg(F.max_by(F.struct(*lots.columns), merit).alias("pivot"))
+    copies = pivots.select("pivot.*").withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
+    slices = members.withColumns({"pivot_rank": F.lit(0), "slice": F.pmod(ticket, "slices")}).unionByName(copies)
     slices = slices.withColumn("slice", F.xxhash64("region", "slice"))
     split = partial(split_slices, percent=percent, all_links=all_links)
-    moved = materialize(map_groups(slices, "slice", split, f"{slices.schema.toDDL()}, cell int, partner {_NODE}"))
-    smaller = moved.where("cell IS NOT NULL").select(
-        F.xxhash64("region", "cell").alias("region"),
-        *_MEMBER,
-        (F.col("united") | ((F.col("cell") < PIVOTS) & F.lit(not all_links))).alias("united"),
-        F.col("pairs").alias("pairs_before"),
+    moved = materialize(map_groups(slices, "slice", split, f"{slices.schema.toDDL()}, cell long, partner {_NODE}"))
+    smaller = moved.where("cell IS NOT NULL").selectExpr(
+        "xxhash64(region, cell) AS region", *_MEMBER, "struct(region, pairs, sets) AS parent"
     )
-    return moved.where("cell IS NULL").selectExpr("node AS a", "partner AS b"), smaller
+    return moved.where("node <> partner").selectExpr("node AS a", "partner AS b"), smaller
 
 
 def _join(members: DataFrame, similarity: Similarity, all_links: bool) -> DataFrame:
     """The links ``a``, ``b`` in stored regions of any size, some more than once.
 
-    Where a split has not halved the pairs to compare, distances tell the members too little apart, and the region
-    is tiled instead. That bounds both the depth of the recursion and what a task holds.
+    Large regions are split for as long as that pays, and tiled after that, so no task gets more than its share.
     """
-    census = members.groupBy("region").agg(
-        F.expr("double(count_if(inner)) * count_if(NOT (inner AND united)) AS pairs"),
-        F.expr(f"least(count(*), ceil(sum(size(bundles) + 8) / {similarity.task_bundles})) AS tiles"),
-        F.expr(f"ceil(count(*) / {similarity.task_sets}) AS slices"),
-        F.max("pairs_before").alias("pairs_before"),
-    )
-    halved = "pairs * 2 <= pairs_before AS halved"
-    census = census.selectExpr("region", "pairs", "tiles", "greatest(slices, tiles) AS slices", halved)
-    large = weigh(census.where("slices > 1"))
+    links, leaves = [], []
+    while True:
+        large = weigh(_census(members, similarity))
+        sized = join_stored(members, large, "region", "left")
+        leaves += [sized.where("slices IS NULL"), _tiles(sized.where("pairs > 0 AND NOT worth_splitting"))]
+        if not large.row_count or large.rows.where("worth_splitting").isEmpty():
+            break
+        pivot_links, members = _split(sized.where("worth_splitting"), similarity.percent, all_links)
+        links.append(pivot_links)
     join = partial(join_regions, percent=similarity.percent, all_links=all_links)
-    schema = f"a {_NODE}, b {_NODE}"
-    if not large.row_count:
-        return map_groups(members, "region", join, schema)
-
-    sized = join_stored(members, large, "region", "left")
-    leaves = sized.where("slices IS NULL").unionByName(_tiles(sized.where("NOT halved")))
-    links = map_groups(leaves, "region", join, schema)
-    if large.rows.where("halved AND pairs > 0").isEmpty():
-        return links
-    pivot_links, smaller = _split(sized.where("halved AND pairs > 0"), similarity.percent, all_links)
-    return links.unionByName(pivot_links).unionByName(_join(smaller, similarity, all_links))
+    small = reduce(DataFrame.unionByName, leaves).select("region", *_MEMBER)
+    return reduce(DataFrame.unionByName, [*links, map_groups(small, "region", join, f"a {_NODE}, b {_NODE}")])
 
 
 def _as_nodes(keyed: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ pivot is within r. By the triangle inequality, whatever links with a member of a
 so just those sets are copied into the cell's window (compare Jacox and Samet, "Metric Space Similarity Joins", 2008).
 
 All members of a cell link with its pivot. If only components are wanted, the cell is thus *united*: its own pairs
-need no comparing, nor does a set that has reached it once. That keeps a huge group of near copies linear.
+need no comparing, nor does a set that has reached it once, and the cells of linked pivots are one. That keeps a huge
+group of near copies linear.
 """
 
 from __future__ import annotations
@@ -69,14 +70,16 @@ class Space:
         linked = 100 * common >= self._percent * union
         copied = 100 * common >= (2 * self._percent - 100) * union
         home = np.where(linked[inner].any(axis=1), (common[inner] / union[inner]).argmax(axis=1), count)
-        # A pair from two cells needs to meet in only one of them.
-        copied[:count], copied[inner] = False, copied[inner] & (np.arange(count) < home[:, None])
         unreached = rest.window
 
         if not self._all_links:
             together = np.linalg.matrix_power(linked[:count] | rest.united, count)
-            copied &= ~(linked @ together)
+            leader = np.append(together.argmax(axis=1), count)
+            home = leader[home]
+            copied = (copied & ~(linked @ together)) @ (leader[:count, None] == np.arange(count))
             linked[count:] &= ~(linked[count:] @ np.triu(together, 1))
+        # A pair from two cells needs to meet in only one of them.
+        copied[:count], copied[inner] = False, copied[inner] & (np.arange(count) < home[:, None])
         linked[:count] = np.triu(linked[:count], 1)
         if rest.united:
             linked[: window.start] = copied[inner] = False
@@ -98,10 +101,11 @@ class Space:
 
 
 def _regions(batch: pa.RecordBatch, key: str) -> Iterator[Region]:
-    inner, united = (batch[name].to_numpy(zero_copy_only=False) for name in ("inner", "united"))
+    """The most central members come first, as they make the pivots that link with the most others."""
+    inner, united, centrality = (np.asarray(batch[name]) for name in ("inner", "united", "centrality"))
     for start, end in group_bounds(batch, key):
-        rows = np.arange(start, end)
-        yield Region(rows[inner[start:end]], rows[~inner[start:end]], bool(united[start]))
+        rows = start + np.argsort(-centrality[start:end], kind="stable")
+        yield Region(rows[inner[rows]], rows[~inner[rows]], bool(united[start]))
 
 
 def join_regions(batch: pa.RecordBatch, percent: int, all_links: bool) -> Iterator[pa.RecordBatch]:
@@ -124,16 +128,16 @@ def split_slices(batch: pa.RecordBatch, percent: int, all_links: bool) -> Iterat
     """
     space, rank = Space(batch, percent, all_links), batch["pivot_rank"].to_numpy()
 
-    def rows_of(members: np.ndarray, inner_count: int, cell: int | None, partners: pa.Array) -> pa.RecordBatch:
-        columns = dict(zip(batch.schema.names, batch.take(members).columns))
-        inner, cells = np.arange(len(members)) < inner_count, pa.repeat(pa.scalar(cell, pa.int32()), len(members))
-        return pa.record_batch(columns | {"inner": inner, "cell": cells, "partner": partners})
+    def rows_of(members: np.ndarray, **changes: np.ndarray | pa.Array) -> pa.RecordBatch:
+        blank = {"cell": pa.nulls(len(members), pa.int64()), "partner": pa.nulls(len(members), batch["node"].type)}
+        return pa.record_batch(dict(zip(batch.schema.names, batch.take(members).columns)) | blank | changes)
 
     for region in _regions(batch, "slice"):
         pivots = region.inner[rank[region.inner] > 0]
         rest = region._replace(inner=region.inner[rank[region.inner] == 0])
         (members, partners), cells = space.split(pivots[np.argsort(rank[pivots])], rest)
-        yield rows_of(members, 0, None, batch["node"].take(partners))
+        yield rows_of(members, partner=batch["node"].take(partners))
         for number, cell in enumerate(cells):
-            members = np.concatenate([cell.inner, cell.window])
-            yield rows_of(members, len(cell.inner), number, pa.nulls(len(members), batch["node"].type))
+            if count := len(members := np.concatenate([cell.inner, cell.window])):
+                inner = np.arange(count) < len(cell.inner)
+                yield rows_of(members, inner=inner, united=np.full(count, cell.united), cell=np.full(count, number))

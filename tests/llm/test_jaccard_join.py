@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from covermill.llm import equivalent_sql, queries
+from covermill.llm.jaccard import join
 from covermill.llm.jaccard.join import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from covermill.llm.jaccard.regions import Region, Space
 from covermill.llm.jaccard.shingles import ShingleSets
@@ -50,6 +51,13 @@ def assert_groups(docs, texts, similarity=Similarity()):
     assert_rows(near_duplicate_groups(docs, similarity), expected)
 
 
+def assert_pairs(docs, texts, similarity):
+    sets = list(map(shingles, texts))
+    first = [sets.index(own) for own in sets]
+    expected = {tuple(sorted((first[i], first[j]))) for i, j in brute_force_links(sets) if first[i] != first[j]}
+    assert_rows(similar_pairs(docs, similarity), expected)
+
+
 def families():
     """Texts that have drifted from common originals by various amounts, some in long chains, some with a footer."""
     chance, texts = random.Random(7), []
@@ -105,9 +113,27 @@ def test_groups_match_brute_force(spark, similarity):
 
 
 def test_pairs_match_brute_force(spark, nothing_is_small):
-    sets = list(map(shingles, families()))
-    expected = {(sets.index(sets[i]), sets.index(sets[j])) for i, j in brute_force_links(sets) if sets[i] != sets[j]}
-    assert_rows(similar_pairs(documents(spark, families()), TINY_TASKS), {tuple(sorted(pair)) for pair in expected})
+    assert_pairs(documents(spark, families()), families(), TINY_TASKS)
+
+
+@pytest.mark.parametrize("most_edits", [2, 5])
+def test_a_large_loose_group_is_split_across_tasks_without_multiplying(spark, monkeypatch, most_edits):
+    chance, texts, split, handed_on = random.Random(1), [], join._split, []
+    for member in range(900):
+        variant = words(member % 3 > 0, 130)
+        for at in chance.sample(range(130), chance.randint(1, most_edits)):
+            variant[at] = chance.choice("xyz")
+        texts.append(" ".join(variant))
+
+    def counting(members, *arguments):
+        links, smaller = split(members, *arguments)
+        handed_on.append(members.count())
+        return links, smaller
+
+    monkeypatch.setattr(join, "_split", counting)
+    assert_groups(documents(spark, texts), texts, Similarity(task_sets=64))
+    assert 0 < sum(handed_on) < 4 * len(texts)
+    assert_pairs(documents(spark, texts), texts, Similarity(task_sets=64))
 
 
 def test_the_threshold_long_texts_and_failing_tasks(spark):
