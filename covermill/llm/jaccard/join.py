@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from covermill.llm.jaccard.regions import PIVOTS, join_regions, split_slices
 from covermill.llm.jaccard.shingles import HOLDINGS, POSTINGS, Routing, deal_postings, describe_sets, find_bundles
-from covermill.llm.staging import as_documents, join_per_document, join_stored, keyed_texts, settle, with_decisions
+from covermill.llm.staging import as_documents, join_growing, join_stored, keyed_texts, settle, with_decisions
 from covermill.llm.tasks import map_batches, map_groups, utf8
 from covermill.operators.graph import connected_components
 from covermill.session import shuffle_partitions
@@ -215,7 +215,7 @@ class _Corpus:
         candidates = settle(self._spark, self._candidates).rows
         wanted = weigh(candidates.select(F.struct("node.doc_id", "node.text_hash").alias("key")))
         shingle_count = candidates.agg(F.sum("size")).first()[0] or 0
-        holdings = self._holdings(join_per_document(self._texts, wanted, "left_semi"), 1.0, shingle_count)
+        holdings = self._holdings(join_growing(self._texts, wanted, "key", "left_semi"), 1.0, shingle_count)
         members = materialize(_first_regions(holdings, candidates, self._similarity.percent))
         return _join(members, self._similarity, all_links)
 

@@ -21,15 +21,7 @@ from covermill.llm.lines.edit_distance import (
     common_ends,
     within_edits,
 )
-from covermill.llm.staging import (
-    as_documents,
-    bind,
-    join_per_document,
-    join_stored,
-    keyed_texts,
-    settle,
-    with_decisions,
-)
+from covermill.llm.staging import as_documents, bind, join_growing, join_stored, keyed_texts, settle, with_decisions
 from covermill.sizing import weigh
 from covermill.workspace import materialize
 
@@ -113,7 +105,7 @@ def _meetings(lines: DataFrame, match: LineMatch) -> DataFrame:
     entries = lines.select("*", F.posexplode("probes").alias("rank", "probe"))
     entries = entries.withColumn("filed", F.col("rank") < match.segments).drop("probes", "rank")
     shared = entries.groupBy("probe").agg(F.count("*").alias("lines"), F.bool_or("filed").alias("indexed"))
-    return join_stored(entries, weigh(shared.where("lines > 1 AND indexed").drop("indexed")), "probe")
+    return join_growing(entries, weigh(shared.where("lines > 1 AND indexed").drop("indexed")), "probe")
 
 
 def _fetch_lines(texts: DataFrame, meetings: DataFrame) -> DataFrame:
@@ -124,7 +116,7 @@ def _fetch_lines(texts: DataFrame, meetings: DataFrame) -> DataFrame:
     def answers(lines: Column) -> Column:
         return F.transform("requests", lambda request: request.withField("line", lines[request["place"]["number"]]))
 
-    fetched = join_per_document(texts, weigh(requests)).select(F.inline(bind(_split("text"), answers)))
+    fetched = join_growing(texts, weigh(requests), "key").select(F.inline(bind(_split("text"), answers)))
     return fetched.withColumns({"length": F.length("line"), "sketch": bigram_sketch(F.col("line"))})
 
 
@@ -174,7 +166,7 @@ def _repeated_places(texts: DataFrame, match: LineMatch) -> DataFrame:
         )
     )
     firsts = weigh(different.where("copies > 1").select("digest", F.col("place").alias("first")))
-    copies = join_stored(occurrences.drop("probes"), firsts, "digest").where("place > first").select("place")
+    copies = join_growing(occurrences.drop("probes"), firsts, "digest").where("place > first").select("place")
     fetched = materialize(_fetch_lines(texts, _meetings(different.select("place", "probes"), match)))
     entries = fetched.select("place", "line", "length", "sketch", F.inline("keys"))
     near_copies = _with_earlier_match(_split_crowds(entries, match), match)

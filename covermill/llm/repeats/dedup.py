@@ -21,15 +21,7 @@ from xxhash import xxh3_128_digest
 
 from covermill.llm.repeats.anchors import PIECE_COLUMNS, cut_pieces
 from covermill.llm.repeats.suffix_array import Piece, maximal_repeats
-from covermill.llm.staging import (
-    as_documents,
-    bind,
-    join_per_document,
-    join_stored,
-    keyed_texts,
-    settle,
-    with_decisions,
-)
+from covermill.llm.staging import as_documents, bind, join_growing, join_stored, keyed_texts, settle, with_decisions
 from covermill.llm.tasks import group_bounds, map_batches, map_groups, utf8
 from covermill.sizing import weigh
 from covermill.workspace import materialize
@@ -99,7 +91,7 @@ def _shared_pieces(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     cut = partial(cut_pieces, window=search.min_length, anchor_length=search.anchor_length)
     pieces = materialize(map_batches(texts, cut, schema).withColumn("repeated", F.expr("repeated OR copies > 1")))
     shared = pieces.groupBy("anchor").agg(F.expr("count(*) > 1 OR bool_or(repeated) AS shared")).where("shared")
-    return join_stored(pieces, weigh(shared.select("anchor")), "anchor", "left_semi")
+    return join_growing(pieces, weigh(shared.select("anchor")), "anchor", "left_semi")
 
 
 def _fetch_different(texts: DataFrame, occurrences: DataFrame) -> DataFrame:
@@ -110,7 +102,7 @@ def _fetch_different(texts: DataFrame, occurrences: DataFrame) -> DataFrame:
     request = F.struct("anchor", "digest", "anchor_at", "repeated", "length", "source.start")
     requests = different.groupBy("source.key").agg(F.collect_list(request).alias("requests"))
     answers = F.transform("requests", lambda r: r.withField("text", F.substring("text", r["start"] + 1, r["length"])))
-    return join_per_document(texts, weigh(requests)).select(F.inline(answers)).drop("start")
+    return join_growing(texts, weigh(requests), "key").select(F.inline(answers)).drop("start")
 
 
 def _find(texts: DataFrame, search: RepeatSearch, unite: bool) -> DataFrame:
@@ -129,7 +121,7 @@ def _find(texts: DataFrame, search: RepeatSearch, unite: bool) -> DataFrame:
         crowd = join_stored(pieces, crowded, "anchor", "left_semi").selectExpr("digest AS key", "text", "repeated")
         findings = findings.unionByName(_find(crowd, search.narrowed(), unite).withColumnRenamed("key", "digest"))
 
-    placed = join_stored(occurrences, weigh(findings), "digest")
+    placed = join_growing(occurrences, weigh(findings), "digest")
     stride = F.col("length") - search.min_length + 1
     first, further = F.col("start") + F.col("offset"), (F.col("copies") - 1) * stride
     if unite:

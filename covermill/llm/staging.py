@@ -41,6 +41,11 @@ def join_stored(facts: DataFrame, lookup: Weighed, keys: str | list[str], how: s
     return facts.join(lookup.rows.hint("broadcast" if lookup.fits_broadcast else lookup.shuffle_join_hint), keys, how)
 
 
+def join_growing(facts: DataFrame, table: Weighed, key: str, how: str = "inner") -> DataFrame:
+    """Join a table that grows in step with the corpus. It is never broadcast, so the plan is the same at any size."""
+    return facts.join(table.rows.hint(table.shuffle_join_hint), key, how)
+
+
 def document_key() -> Column:
     """What addresses a document in two scans, even if its id is null or shared with another text."""
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
@@ -51,14 +56,9 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), "text")
 
 
-def join_per_document(docs: DataFrame, table: Weighed, how: str = "inner") -> DataFrame:
-    """Join a table with one row per document ``key``. It grows with the corpus, so it is never broadcast."""
-    return docs.join(table.rows.hint(table.shuffle_join_hint), "key", how)
-
-
 def with_decisions(docs: DataFrame, decisions: Weighed) -> DataFrame:
     """Each document as the struct ``doc``, where its column names clash with nothing, and its row in ``decisions``."""
-    return join_per_document(docs.select(document_key().alias("key"), F.struct("*").alias("doc")), decisions, "left")
+    return join_growing(docs.select(document_key().alias("key"), F.struct("*").alias("doc")), decisions, "key", "left")
 
 
 def as_documents(decided: DataFrame, **columns: Column) -> DataFrame:
