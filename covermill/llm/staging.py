@@ -15,24 +15,30 @@ from pyspark.sql import functions as F
 from covermill.sizing import Weighed, weigh
 from covermill.workspace import scratch_scope
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Release a step's shuffle files when its table is written, not at some garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Split the hot partitions of a join even where that costs the next aggregation a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 @contextmanager
-def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark release a step's shuffle files when its table is written, not at some garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in _STEP_SETTINGS}
     try:
+        for key, value in _STEP_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def settle(spark: SparkSession, steps: Callable[[], DataFrame]) -> Weighed:
     """Store the result of ``steps``, and release the scratch tables and shuffle files that led to it."""
     caller = copy_context()
-    with scratch_scope(), _prompt_shuffle_cleanup(spark):
+    with scratch_scope(), _step_settings(spark):
         return caller.run(weigh, steps())
 
 
