@@ -14,7 +14,7 @@ from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
@@ -134,28 +134,50 @@ def _as_bytes(docs: DataFrame) -> DataFrame:
     return keyed_texts(docs).select("key", utf8("text").alias("text"), F.lit(False).alias("repeated"))
 
 
+def _runs(stretches: DataFrame, *by: str) -> GroupedData:
+    """Group rows of ``offset`` and ``size`` that overlap or touch, giving them a ``start`` and an ``end``."""
+    in_order = Window.partitionBy(*by).orderBy("start", "end")
+    covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        stretches.selectExpr("*", "offset AS start", "offset + size AS end")
+        .withColumn("opens", F.col("start") > covered_to)
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy(*by, "run")
+    )
+
+
+def _chains(found: DataFrame) -> DataFrame:
+    """Join the repeats of neighbouring anchors whose occurrences are the same but for a shift.
+
+    Returns the ``repeat_id`` of each chain's first repeat and the chain's ``length``.
+    """
+    firsts = weigh(found.groupBy("repeat_id").agg(F.min(F.struct("key", "offset")).alias("first")))
+    pattern = F.expr("struct(count(*), bit_xor(xxhash64(key, offset - first.offset))) AS pattern")
+    repeats = join_growing(found, firsts, "repeat_id").groupBy("repeat_id", "size", "first").agg(pattern)
+    chains = _runs(repeats.select("repeat_id", "size", "pattern", "first.*"), "pattern", "key")
+    ends = F.expr("min_by(repeat_id, struct(start, end)) AS repeat_id"), F.expr("max(end) - min(start) AS length")
+    return chains.agg(*ends).select("repeat_id", "length")
+
+
 def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """All occurrences of each maximal repeat: ``repeat_id``, ``doc_id``, and ``start`` and ``length`` in bytes.
 
-    A repeat is maximal within the reach of its anchor, so a long passage comes as a chain of overlapping groups.
+    A repeat breaks off where it runs on into a long passage that more places share, which is a group of its own.
+    Odd rows fare as in :func:`mark_repeats`, but rows equal in id and text are listed once.
     """
-    found = settle(docs.sparkSession, lambda: _find(_as_bytes(docs), search, unite=False).distinct()).rows
-    return found.selectExpr("lower(hex(repeat_id)) AS repeat_id", "key.doc_id", "offset AS start", "size AS length")
+
+    def groups() -> DataFrame:
+        found = materialize(_find(_as_bytes(docs), search, unite=False).distinct())
+        chained = join_growing(found, weigh(_chains(found)), "repeat_id")
+        return chained.selectExpr("lower(hex(repeat_id)) AS repeat_id", "key.doc_id", "offset AS start", "length")
+
+    return settle(docs.sparkSession, groups).rows
 
 
 def _spans(found: DataFrame) -> DataFrame:
     """Per ``key``, the ordered maximal runs of bytes that the findings cover."""
-    in_order = Window.partitionBy("key").orderBy("start", "end")
-    covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        found.selectExpr("key", "offset AS start", "offset + size AS end")
-        .withColumn("opens", F.col("start") > covered_to)
-        .withColumn("run", F.count_if("opens").over(in_order))
-        .groupBy("key", "run")
-        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-        .groupBy("key")
-        .agg(F.array_sort(F.collect_list("span")).alias("spans"))
-    )
+    spans = _runs(found, "key").agg(F.expr("struct(min(start) AS start, max(end) AS end) AS span"))
+    return spans.groupBy("key").agg(F.array_sort(F.collect_list("span")).alias("spans"))
 
 
 def mark_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:

@@ -89,6 +89,15 @@ def test_a_group_lists_every_occurrence_of_its_repeat(spark):
         assert sorted(places) == everywhere and len(places) > 1 and len(repeat) >= 24
 
 
+def test_a_long_passage_is_one_group_and_its_commoner_part_another(spark):
+    passage = prose(5, 900).replace("é", "e")
+    texts = [f"A{passage}B", f"CC{passage}D", f"EEE{passage[2_000:2_400]}F"]
+    found = repeat_groups(documents(spark, texts))
+    whole, part = [(0, 1, len(passage)), (1, 2, len(passage))], [(0, 2_001, 400), (1, 2_002, 400), (2, 3, 400)]
+    assert_rows(found.drop("repeat_id"), whole + part)
+    assert found.select("repeat_id").distinct().count() == 2
+
+
 def test_cutting_leaves_whole_characters_in_odd_rows(spark):
     # The accented letters share their first or last byte.
     texts = ["1éabcdefghé2", "3©abcdefghè4", "twice the same", "twice the same", None, "its own text"]
