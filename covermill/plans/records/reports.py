@@ -92,7 +92,8 @@ def unusual_volumes(records: DataFrame, weeks: int, factor: float, deviations: f
 
     Far means by ``factor`` up or down, and by more than so many standard ``deviations`` of a count of that size, so
     that small sources raise no alarm by chance. A date without records counts as zero. A source that usually has
-    none on a weekday, such as one that has just opened, is not judged on it.
+    none on a weekday, such as one that has just opened, is not judged on it. A surge that also came on that day of
+    the month before is taken for a monthly run.
     """
     daily, span = materialize_and_measure(
         records.where("businessdate IS NOT NULL").groupBy("sourcename", "businessdate").count(),
@@ -110,12 +111,15 @@ def unusual_volumes(records: DataFrame, weeks: int, factor: float, deviations: f
     median = f"(nvl(get(earlier, {(weeks - 1) // 2}), 0) + nvl(get(earlier, {weeks // 2}), 0)) / 2 AS usual_records"
     # The square root of a count varies by about a half, whatever its size.
     beyond_chance = 2 * F.abs(F.sqrt("records") - F.sqrt("usual_records")) > deviations
-    return (
+    alerts = (
         gathered.selectExpr("sourcename", "businessdate", "records", median)
         .where((F.unix_date("businessdate") <= span["last"]) & (F.col("usual_records") > 0) & beyond_chance)
         .where(F.greatest("records", "usual_records") >= F.least("records", "usual_records") * factor)
         .withColumn("alert", F.expr("if(records = 0, 'silent', if(records < usual_records, 'low', 'high'))"))
     )
+    alike = Window.partitionBy("sourcename", "alert", F.dayofmonth("businessdate")).orderBy("businessdate")
+    is_monthly = F.lag("businessdate").over(alike).eqNullSafe(F.add_months("businessdate", -1))
+    return alerts.withColumn("monthly", is_monthly).where("NOT (monthly AND alert = 'high')").drop("monthly")
 
 
 def retention_by_cohort(records: DataFrame) -> DataFrame:

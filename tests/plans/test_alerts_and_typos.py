@@ -23,6 +23,13 @@ def test_quiet_weekends_raise_no_alert_but_a_missed_and_a_doubled_day_do(spark,
     assert_rows(source_volume_alerts(spark, tables), expected)
 
 
+def test_a_monthly_surge_is_reported_only_the_first_time(spark, tmp_path):
+    days = [date(2019, 1, 2) + timedelta(number) for number in range(100)]
+    dated = enumerate(day for day in days for _ in range(60 if day.day == 1 else 10))
+    tables = write_tables(tmp_path, insurance_records=[record(number, businessdate=day) for number, day in dated])
+    assert_rows(source_volume_alerts(spark, tables), [(None, date(2019, 2, 1), 60, 10.0, "high")])
+
+
 def test_typos_are_found_in_words_of_any_length_case_and_script(spark, tmp_path):
     typos = {"hte": "the", "si": "is", "Calim": "Claim", "ügltig": "gültig", "ад": "да"}
     typos["ba" + "c" * 99] = "ab" + "c" * 99
