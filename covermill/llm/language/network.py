@@ -55,8 +55,8 @@ class ByteNetwork:
         padded = np.full((self.shape.window + reach - 1, len(windows)), PADDING, np.uint8)
         padded[: self.shape.window] = _WITHOUT_CASE[windows.T]
         seen = sliding_window_view(padded, reach, axis=0)
-        inputs = self.embedding.take(seen, axis=0).reshape(-1, len(self.kernel))
-        return seen, inputs, (inputs @ self.kernel).reshape(self.shape.window, len(windows), -1)
+        inputs = self.embedding.take(seen, axis=0).reshape(self.shape.window, len(windows), -1)
+        return seen, inputs, inputs @ self.kernel
 
     def _classify(self, responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pooled = np.maximum(responses.max(axis=0) + self.kernel_bias, 0)
@@ -79,13 +79,11 @@ class ByteNetwork:
         to_logits[np.arange(len(labels)), labels] -= 1
         to_logits /= len(labels)
         to_pooled = (to_logits @ self.output.T) * (pooled > 0)
-        to_responses = np.zeros_like(responses)
-        np.put_along_axis(to_responses, responses.argmax(axis=0)[None], to_pooled[None], axis=0)
-        to_responses = to_responses.reshape(len(inputs), -1)
-        to_inputs = (to_responses @ self.kernel.T).reshape(-1, self.shape.dimensions)
-        seen = seen.ravel().astype(np.intp)
+        strongest = responses.argmax(axis=0), np.arange(len(windows))[:, None]
+        to_inputs = (to_pooled[:, :, None] * self.kernel.T).reshape(-1, self.shape.dimensions)
+        seen = seen[strongest].ravel().astype(np.intp)
         to_embedding = np.stack([np.bincount(seen, column, 256) for column in to_inputs.T], axis=1)
-        to_kernel = (inputs.T @ to_responses) * self._in_filter
+        to_kernel = np.einsum("wfi,wf->if", inputs[strongest], to_pooled) * self._in_filter
         return [to_embedding, to_kernel, to_pooled.sum(axis=0), pooled.T @ to_logits, to_logits.sum(axis=0)]
 
 
