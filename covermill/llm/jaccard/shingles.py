@@ -12,10 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from covermill.llm.tasks import byte_slices, cut_bytes, flat_bytes, group_bounds, ranges
+from covermill.llm.words import hash_words
 
 POSTINGS = "bucket long, shingles binary, set_ids binary, counts binary"
 HOLDINGS = "set_id binary, bundle long, holders long, pivot long, weight long"
@@ -53,16 +53,10 @@ class ShingleSets:
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> ShingleSets:
         """A text with fewer than ``width`` words has one shingle of them all, and one without words has none."""
-        # Arrow's ascii_lower misreads a slice of an array, so it is given one that starts at its first byte.
-        split = pc.ascii_split_whitespace(pc.ascii_lower(cut_bytes(*flat_bytes(texts)).view(pa.large_string())))
-        words = pc.list_flatten(split).view(pa.large_binary())
-        coded, real = words.dictionary_encode(), pc.binary_length(words).to_numpy() > 0
-        word_hashes = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-        lengths = np.bincount(pc.list_parent_indices(split).to_numpy()[real], minlength=len(texts))
-
+        word_hashes, lengths = hash_words(texts, lower_case=True)
         starts = np.cumsum(lengths + width) - (lengths + width)
         spaced = np.zeros(starts[-1] + lengths[-1] + width, np.uint64)
-        spaced[ranges(starts, lengths)] = word_hashes[coded.indices.to_numpy()[real]]
+        spaced[ranges(starts, lengths)] = word_hashes
         rolled = np.zeros(len(spaced) - width + 1, np.uint64)
         for shift in range(width):
             rolled = _mix(rolled + spaced[shift : shift + len(rolled)])
