@@ -24,6 +24,8 @@ from covermill.workspace import materialize
 
 # A text half in one known language and half in another still reaches this.
 MIN_LANGUAGE_SCORE = 0.4
+# So many words of prose mostly have fewer than 400 bytes, so the search by bytes alone would miss them.
+MIN_PASSAGE_WORDS = 51
 
 
 def _with_whole_row(docs: DataFrame) -> DataFrame:
@@ -61,8 +63,8 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice; drop the documents of which that leaves nothing."""
-    return _shortened(remove_repeats(_with_whole_row(docs)), "size(spans) > 0")
+    """Cut out every passage of 400 bytes or over 50 words that occurs twice; drop the documents that this empties."""
+    return _shortened(remove_repeats(_with_whole_row(docs), min_words=MIN_PASSAGE_WORDS), "size(spans) > 0")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

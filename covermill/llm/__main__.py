@@ -34,6 +34,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--words": {"type": int, "default": Similarity.words, "help": "the words in a shingle"},
     "--percent": {"type": int, "default": Similarity.percent, "help": "the Jaccard similarity that makes a link"},
     "--min-length": {"type": int, "default": RepeatSearch.min_length, "help": "the bytes of the shortest repeat"},
+    "--min-words": {"type": int, "help": "also cut repeats of so many words, however few bytes they have"},
     "--ranks": {"required": True, "help": "a .tiktoken file of merge ranks"},
     "--tokenizer": {"required": True, "help": "a JSON file of the tokenizers library"},
     "--end-id": {"type": int, "required": True, "help": "the token that ends a document"},
@@ -114,10 +115,10 @@ def _list_repeats(docs: DataFrame, args: Namespace) -> DataFrame:
     return repeat_groups(docs, _repeat_search(args))
 
 
-@_command("remove-repeats", "--min-length")
+@_command("remove-repeats", "--min-length", "--min-words")
 def _remove_repeats(docs: DataFrame, args: Namespace) -> DataFrame:
     """Cut the repeated passages out of the texts."""
-    return remove_repeats(docs, _repeat_search(args))
+    return remove_repeats(docs, _repeat_search(args), args.min_words)
 
 
 @_command("encode", "--ranks")

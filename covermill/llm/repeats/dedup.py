@@ -16,13 +16,14 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from xxhash import xxh3_128_digest
 
 from covermill.llm.repeats.anchors import PIECE_COLUMNS, cut_pieces
+from covermill.llm.repeats.passages import CODE_BYTES, SPANS, add_passages, word_codes
 from covermill.llm.repeats.suffix_array import Piece, maximal_repeats
 from covermill.llm.staging import as_documents, bind, join_growing, join_stored, keyed_texts, settle, with_decisions
-from covermill.llm.tasks import group_bounds, map_batches, map_groups, utf8
+from covermill.llm.tasks import group_bounds, map_batches, map_groups, text_function, utf8
 from covermill.sizing import weigh
 from covermill.workspace import materialize
 
@@ -50,6 +51,13 @@ class RepeatSearch:
         """The search for crowded anchors. It ends with whole windows as anchors, which have one piece each."""
         return replace(self, anchor_length=self.min_length - (self.min_length - self.anchor_length) // 3)
 
+    def for_words(self, count: int) -> RepeatSearch:
+        """The search for ``count`` words among their codes, with anchors of the same share of a repeat."""
+        if count < 1:
+            raise ValueError(f"a passage needs at least one word, not {count}")
+        length = count * CODE_BYTES
+        return replace(self, min_length=length, anchor_length=max(1, length * self.anchor_length // self.min_length))
+
 
 def _listed(pieces: Sequence[Piece], min_length: int) -> Iterator[tuple]:
     """A finding for each repeat and piece that has it."""
@@ -180,15 +188,33 @@ def _spans(found: DataFrame) -> DataFrame:
     return spans.groupBy("key").agg(F.array_sort(F.collect_list("span")).alias("spans"))
 
 
-def mark_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
+def _passages(texts: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Per ``key``, the ``passages``: the runs that repeats cover in the codes of its words."""
+    codes = text_function(texts.sparkSession, word_codes, "binary")(F.col("text"))
+    return _spans(_find(materialize(texts.withColumn("text", codes)), search, unite=True)).toDF("key", "passages")
+
+
+def mark_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch(), min_words: int | None = None) -> DataFrame:
     """Add ``spans``: the maximal runs of UTF-8 bytes of ``text``, from ``start`` to before ``end``, that repeats cover.
 
     A repeat is a string of ``search.min_length`` bytes that also starts elsewhere in the input, in the same document
     or another, overlapping or not. All its occurrences are marked. Null and short texts have no spans. Every row is a
     document, so repeated rows repeat each other, and ids may be null. All columns but an earlier ``spans`` stay.
+
+    With ``min_words``, a second search also takes so many words in a row for a repeat, however few bytes they have
+    and whatever ASCII white space parts them. A run of such words is marked from its first byte to its last.
     """
-    decisions = settle(docs.sparkSession, lambda: _spans(_find(_as_bytes(docs), search, unite=True)))
-    return as_documents(with_decisions(docs, decisions), spans=F.coalesce("spans", F.array()))
+    spark, texts = docs.sparkSession, _as_bytes(docs)
+    word_search = None if min_words is None else search.for_words(min_words)
+    by_bytes = settle(spark, lambda: _spans(_find(texts, search, unite=True)))
+    if not word_search:
+        return as_documents(with_decisions(docs, by_bytes), spans=F.coalesce("spans", F.array()))
+
+    by_both = settle(spark, lambda: join_growing(_passages(texts, word_search), by_bytes, "key", "full"))
+    unite = F.arrow_udf(add_passages, from_arrow_type(SPANS)).asNondeterministic()
+    text_if_needed = F.when(F.isnotnull("passages"), utf8("doc.text"))
+    decided = with_decisions(docs, by_both).withColumn("spans", unite(text_if_needed, "spans", "passages"))
+    return as_documents(decided, spans=F.col("spans"))
 
 
 def without_spans(text: Column, spans: Column, whole_characters: bool = False) -> Column:
@@ -211,8 +237,9 @@ def without_spans(text: Column, spans: Column, whole_characters: bool = False) -
     return bind(utf8(text), rest)
 
 
-def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
+def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch(), min_words: int | None = None) -> DataFrame:
     """:func:`mark_repeats`, with the spans cut out of ``text`` at whole characters. A null text stays null."""
     text, spans = F.col("text"), F.col("spans")
     shortened = without_spans(text, spans, whole_characters=True).cast("string")
-    return mark_repeats(docs, search).withColumn("text", F.when(F.size(spans) > 0, shortened).otherwise(text))
+    marked = mark_repeats(docs, search, min_words)
+    return marked.withColumn("text", F.when(F.size(spans) > 0, shortened).otherwise(text))

@@ -49,6 +49,7 @@ def test_from_pages_to_sequences_and_back(spark, run, tmp_path):
         ("drop-near-duplicates --words 1 --percent 70", "doc_id", [0, 1]),
         ("list-repeats --min-length 6", "length", [6, 6]),
         ("remove-repeats --min-length 6", "text", ["d\ne", "x\ne"]),
+        ("remove-repeats --min-words 3", "text", [" d\ne", " x\ne"]),
     ],
 )
 def test_options_reach_the_deduplicating_operators(spark, run, command, column, expected):

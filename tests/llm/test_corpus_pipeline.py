@@ -44,6 +44,15 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert_rows(corpus_pipeline.pack_sequences(spark, docs, "").where("piece = 0").select("doc_id"), zip(expected))
 
 
+def test_a_passage_of_over_fifty_words_is_cut_although_it_has_few_bytes(spark):
+    longer, shorter = prose("longer", 51), prose("shorter", 50)
+    assert len(longer.encode()) < 390
+    texts = [f"A {longer} B", f"C {longer} D", f"E {shorter} F", f"G {shorter} H"]
+    docs = frame(spark, DOCUMENTS, [(n, text, "en", None, len(text)) for n, text in enumerate(texts)])
+    found = corpus_pipeline.cut_repeated_passages(spark, docs, "").select("text", "n_chars")
+    assert_rows(found, [(text, len(text)) for text in ["A  B", "C  D", *texts[2:]]])
+
+
 def test_the_sample_corpus_is_packed(spark):
     [(kept, longest)] = rows(
         corpus_pipeline.run(spark, sample_tables("sf0.001")).selectExpr("count_if(piece = 0)", "max(offset + length)")

@@ -25,10 +25,29 @@ def brute_force_spans(texts, length):
         yield [match.span() for match in re.finditer(b"x+", covered)]
 
 
+def brute_force_spans_with_words(texts, length, count):
+    encoded = [(text or "").encode() for text in texts]
+    phrases = [list(zip(*(text.split()[at:] for at in range(count)))) for text in encoded]
+    counts = Counter(phrase for own in phrases for phrase in own)
+    for text, own, spans in zip(encoded, phrases, brute_force_spans(texts, length)):
+        words = list(re.finditer(rb"\S+", text))
+        repeated, covered = bytearray(len(words)), bytearray(len(text))
+        for at, phrase in enumerate(own):
+            if counts[phrase] > 1:
+                repeated[at : at + count] = b"x" * count
+        runs = [(words[run.start()].start(), words[run.end() - 1].end()) for run in re.finditer(b"x+", repeated)]
+        for start, end in spans + runs:
+            covered[start:end] = b"x" * (end - start)
+        yield [match.span() for match in re.finditer(b"x+", covered)]
+
+
+def spans_by_id(marked):
+    found = dict(rows(marked.select("doc_id", "spans")))
+    return [[(span["start"], span["end"]) for span in found[doc_id]] for doc_id in range(len(found))]
+
+
 def assert_marks(docs, texts, search):
-    found = dict(rows(mark_repeats(docs, search).select("doc_id", "spans")))
-    spans = [[(span["start"], span["end"]) for span in found[doc_id]] for doc_id in range(len(texts))]
-    assert spans == list(brute_force_spans(texts, search.min_length))
+    assert spans_by_id(mark_repeats(docs, search)) == list(brute_force_spans(texts, search.min_length))
 
 
 def patchwork(seed):
@@ -79,6 +98,23 @@ def test_the_threshold_long_texts_and_failing_tasks(spark):
     assert_marks(failing_once(documents(spark, texts)), texts, RepeatSearch())
 
 
+def test_spans_of_bytes_and_of_words_match_brute_force(spark):
+    texts = [*patchwork(3), "u v w", " u\tv\r\n\nw ", "U v w", "r s 1", "r s 2", "t " * 40_000, "o o o o"]
+    expected = list(brute_force_spans_with_words(texts, 40, 3))
+    assert expected != list(brute_force_spans(texts, 40))
+    assert spans_by_id(mark_repeats(documents(spark, texts), RepeatSearch(40, 20), min_words=3)) == expected
+
+
+def test_passages_of_words_are_cut_from_odd_rows(spark):
+    texts = ["1 é b c 2", "3 é\nb c 4", "x y z", "x y z", None, "x y"]
+    docs = with_clashing_columns(documents(spark, texts, [None, None, 1, 1, 2, 2]), "spans", "passages")
+    result = remove_repeats(docs, min_words=3).select("doc_id", "text", "passages")
+    expected = [(None, "1  2"), (None, "3  4"), (1, ""), (1, ""), (2, None), (2, "x y")]
+    assert_rows(result, [(*row, "own") for row in expected])
+    with pytest.raises(ValueError, match="at least one word"):
+        remove_repeats(docs, min_words=0)
+
+
 def test_a_group_lists_every_occurrence_of_its_repeat(spark):
     texts, groups = [(text or "").encode() for text in patchwork(2)], defaultdict(list)
     for repeat_id, doc_id, start, length in rows(repeat_groups(documents(spark, patchwork(2)), RepeatSearch(24, 8))):
