@@ -217,8 +217,12 @@ FROM (SELECT *, unnest(range(0, 36, 7))::INT AS back FROM judged) j
 LEFT JOIN daily d ON d.sourcename IS NOT DISTINCT FROM j.sourcename AND d.businessdate = j.businessdate - back
 GROUP BY j.sourcename, j.businessdate
 HAVING alert IS NOT NULL AND usual_records > 0 AND 2 * abs(sqrt(records) - sqrt(usual_records)) > 3.5
+WINDOW runs AS (PARTITION BY j.sourcename, alert, day(j.businessdate)
+                ORDER BY year(j.businessdate) * 12 + month(j.businessdate) RANGE BETWEEN 5 PRECEDING AND 1 PRECEDING)
 QUALIFY alert <> 'high' OR j.businessdate - INTERVAL 1 MONTH IS DISTINCT FROM
         lag(j.businessdate) OVER (PARTITION BY j.sourcename, alert, day(j.businessdate) ORDER BY j.businessdate)
+     OR records >= quantile_disc(records, 0.5) OVER runs * 1.6::DOUBLE
+     OR records * 1.6::DOUBLE <= quantile_disc(records, 0.5) OVER runs
 """
 
 CUSTOMER_RETENTION = """

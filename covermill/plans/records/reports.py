@@ -24,6 +24,9 @@ LIKELY_KEYS = ["record_id", "issuerid", "businessdate", "statecode", "custnum"]
 # Records are normally loaded on the day after their business date.
 USUAL_DELAY_DAYS = 1
 
+# The usual size of a monthly run is taken from so many months before, so that it follows a source's growth.
+RUN_MONTHS = 5
+
 _MONTH = ["year(businessdate) AS yr", "month(businessdate) AS mth"]
 
 
@@ -93,7 +96,8 @@ def unusual_volumes(records: DataFrame, weeks: int, factor: float, deviations: f
     Far means by ``factor`` up or down, and by more than so many standard ``deviations`` of a count of that size, so
     that small sources raise no alarm by chance. A date without records counts as zero. A source that usually has
     none on a weekday, such as one that has just opened, is not judged on it. A surge that also came on that day of
-    the month before is taken for a monthly run.
+    the month before is taken for a monthly run, but only if it is within ``factor`` of the usual run: the lower
+    median of the source's surges on that day of the :data:`RUN_MONTHS` months before.
     """
     daily, span = materialize_and_measure(
         records.where("businessdate IS NOT NULL").groupBy("sourcename", "businessdate").count(),
@@ -117,8 +121,13 @@ def unusual_volumes(records: DataFrame, weeks: int, factor: float, deviations: f
         .where(F.greatest("records", "usual_records") >= F.least("records", "usual_records") * factor)
         .withColumn("alert", F.expr("if(records = 0, 'silent', if(records < usual_records, 'low', 'high'))"))
     )
-    alike = Window.partitionBy("sourcename", "alert", F.dayofmonth("businessdate")).orderBy("businessdate")
-    is_monthly = F.lag("businessdate").over(alike).eqNullSafe(F.add_months("businessdate", -1))
+    month = F.year("businessdate") * 12 + F.month("businessdate")
+    alike = Window.partitionBy("sourcename", "alert", F.dayofmonth("businessdate")).orderBy(month)
+    recurs = F.lag(month).over(alike).eqNullSafe(month - 1)
+    runs = F.sort_array(F.collect_list("records").over(alike.rangeBetween(-RUN_MONTHS, -1)))
+    # Halfway between a usual and a doubled run, a median would be near enough to both.
+    usual_run = F.get(runs, F.floor((F.size(runs) - 1) / 2).cast("int"))
+    is_monthly = recurs & (F.greatest("records", usual_run) < F.least("records", usual_run) * factor)
     return alerts.withColumn("monthly", is_monthly).where("NOT (monthly AND alert = 'high')").drop("monthly")
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from covermill.plans.chats.queries import keyword_typos
+from covermill.plans.records.equivalent_sql import SOURCE_VOLUME_ALERTS
 from covermill.plans.records.queries import source_volume_alerts
-from tests.helpers import ARRIVAL, assert_rows, record, write_tables
+from tests.helpers import ARRIVAL, assert_rows, record, sql_rows, write_tables
 
 
 def test_quiet_weekends_raise_no_alert_but_a_missed_and_a_doubled_day_do(spark, tmp_path):
@@ -30,6 +31,16 @@ def test_a_monthly_surge_is_reported_only_the_first_time(spark, tmp_path):
     assert_rows(source_volume_alerts(spark, tables), [(None, date(2019, 2, 1), 60, 10.0, "high")])
 
 
+def test_monthly_runs_of_an_unusual_size_are_reported_but_not_the_usual_ones_after_them(spark, tmp_path):
+    runs = {2: 60, 3: 120, 4: 120, 5: 62, 6: 58, 7: 61, 8: 180, 9: 60, 10: 30, 11: 63}
+    days = [date(2018, 12, 2) + timedelta(number) for number in range(340)]
+    dated = enumerate(day for day in days for _ in range(runs.get(day.month, 60) if day.day == 1 else 10))
+    tables = write_tables(tmp_path, insurance_records=[record(number, businessdate=day) for number, day in dated])
+    expected = [(None, date(2019, month, 1), runs.get(month, 60), 10.0, "high") for month in (1, 3, 4, 8, 10)]
+    assert_rows(source_volume_alerts(spark, tables), expected)
+    assert_rows(source_volume_alerts(spark, tables), sql_rows(SOURCE_VOLUME_ALERTS, tables))
+
+
 def test_typos_are_found_in_words_of_any_length_case_and_script(spark, tmp_path):
     typos = {"hte": "the", "si": "is", "Calim": "Claim", "ügltig": "gültig", "ад": "да"}
     typos["ba" + "c" * 99] = "ab" + "c" * 99
