@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import count, cycle, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -23,6 +26,11 @@ NO_TOPIC = 0
 
 _TERMS_PER_LABEL = 8
 
+_ENTRIES = "inline(arrays_zip(indices, values)) AS (dimension, weight)"
+
+# The part of a topic that holds the documents which belong to none of its other parts.
+_REST = 0
+
 
 @dataclass(frozen=True)
 class TopicSearch:
@@ -32,7 +40,8 @@ class TopicSearch:
     with ``clusters`` centres, and makes one topic of those whose likeness reaches ``same_topic``. The next pass looks
     at the documents that are less than ``misfit`` times as similar to their topic as documents are on average. A topic
     has at least ``min_documents``, however small a share of all they are. A small cluster with more than
-    ``phrase_share`` of its weight in three terms is just a stock phrase. There may be any number of topics.
+    ``phrase_share`` of its weight in three terms is just a stock phrase. Each topic's own documents are clustered
+    again for as long as that gives more topics, so ``clusters`` does not bound their number.
     """
 
     dimensions: int = 1 << 15
@@ -95,16 +104,18 @@ def _coherence(sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def _merge_clusters(sums: np.ndarray, sizes: np.ndarray, search: TopicSearch) -> tuple[np.ndarray, np.ndarray]:
     """Join clusters whose members are nearly as similar to each other's as to their own, closest first."""
-    while len(sizes) > 1:
-        scaled = sums / (sizes * np.sqrt(_coherence(sums, sizes)))[:, None]
-        likeness = np.tril(scaled @ scaled.T, -1)
-        gone, kept = np.unravel_index(likeness.argmax(), likeness.shape)
-        if likeness[gone, kept] < search.same_topic:
+    products, left = sums @ sums.T, np.arange(len(sizes))
+    scales = sizes * np.sqrt(_coherence(sums, sizes))
+    while len(left) > 1:
+        likeness = np.tril(products[np.ix_(left, left)] / np.outer(scales[left], scales[left]), -1)
+        if likeness.max() < search.same_topic:
             break
-        sums[kept] += sums[gone]
-        sizes[kept] += sizes[gone]
-        sums, sizes = np.delete(sums, gone, axis=0), np.delete(sizes, gone)
-    return sums, sizes
+        gone, kept = left[list(np.unravel_index(likeness.argmax(), likeness.shape))]
+        for totals in (sums, sizes, products, products.T):
+            totals[kept] += totals[gone]
+        scales[kept] = sizes[kept] * np.sqrt(_coherence(sums[[kept]], sizes[[kept]])[0])
+        left = left[left != gone]
+    return sums[left], sizes[left]
 
 
 def _are_subjects(sums: np.ndarray, sizes: np.ndarray, search: TopicSearch) -> np.ndarray:
@@ -112,40 +123,127 @@ def _are_subjects(sums: np.ndarray, sizes: np.ndarray, search: TopicSearch) -> n
     return (sizes >= search.min_documents) & (in_three_terms <= search.phrase_share)
 
 
+def _best(met: DataFrame, label: str) -> DataFrame:
+    """Per document, the ``label`` that its entries have most ``affinity`` with, and that ``similarity``."""
+    scores = met.groupBy("document", label).agg(F.expr("nvl(sum(weight * affinity), 0) AS similarity"))
+    best = F.expr(f"max_by({label}, struct(round(similarity, 12), -{label})) AS {label}")
+    return scores.groupBy("document").agg(best, F.max("similarity").alias("similarity"))
+
+
 def _nearest(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     """Each document's nearest ``centre``, null if it shares nothing with any, and its cosine ``similarity``."""
-    used = np.flatnonzero(centres.any(axis=0))
-    model = pa.table({"dimension": used.astype(np.int32), "affinity": centres[:, used].T.tolist()})
-    entries = vectors.selectExpr("document", "inline(arrays_zip(indices, values)) AS (dimension, weight)")
-    met = lookup_join(entries, vectors.sparkSession.createDataFrame(model), ["dimension"], "left")
-    scores = F.expr(f"array({', '.join(f'sum(weight * affinity[{number}])' for number in range(len(centres)))})")
-    return met.groupBy("document").agg(scores.alias("scores")).selectExpr(
-        "document", "array_position(scores, array_max(scores)) AS centre", "nvl(array_max(scores), 0) AS similarity"
+    numbers, used = np.nonzero(centres)
+    model = pa.table({"dimension": used.astype(np.int32), "centre": numbers + 1, "affinity": centres[numbers, used]})
+    entries = vectors.selectExpr("document", _ENTRIES)
+    return _best(lookup_join(entries, vectors.sparkSession.createDataFrame(model), ["dimension"], "left"), "centre")
+
+
+def _part_sums(parts: DataFrame) -> DataFrame:
+    """Each part's ``total`` per dimension. Every document is counted in ``documents`` at its first dimension."""
+    entries = parts.selectExpr("centre", "part", "indices[0] AS first", _ENTRIES)
+    return entries.groupBy("centre", "part", "dimension").agg(
+        F.sum("weight").alias("total"), F.expr("count_if(dimension = first) AS documents")
     )
 
 
-def _search(vectors: DataFrame, documents: int, search: TopicSearch, seed: int) -> DataFrame:
-    """:func:`_nearest` for the centres of all passes. A small subject that one pass misses stands out in the next."""
-    sums, sizes = _merge_clusters(*_cluster(vectors, documents, search, seed), search)
-    usual_coherence = np.average(_coherence(sums, sizes), weights=sizes)
-    centres = _unit(sums[_are_subjects(sums, sizes, search) | (sizes >= sizes.mean())])
-    nearest, mean = materialize_and_measure(_nearest(vectors, centres), similarity=F.avg("similarity"))
+def _cluster_within(members: DataFrame, search: TopicSearch, seed: int, peel: bool) -> DataFrame:
+    """Each document's ``part`` of its ``centre``, by spherical k-means in all topics at once.
+
+    Parts start from single documents. To ``peel``, all others start as one more part. It holds on to the subjects
+    that have no part yet, which would otherwise spread over all parts and make them alike.
+    """
+    drawn = top_per_group(
+        members.select("centre", "document"), ["centre"], [F.xxhash64(F.lit(seed), "document")], search.clusters
+    )
+    starts = lookup_join(drawn, members.groupBy("centre").count(), ["centre"])
+    starts = starts.where(f"seq_num <= count DIV {search.min_documents}").selectExpr("document", "seq_num AS part")
+
+    def with_parts(chosen: DataFrame) -> DataFrame:
+        return members.join(chosen.hint("merge"), "document", "left").fillna({"part": _REST})
+
+    parts = with_parts(starts) if peel else with_parts(starts).where(F.col("part") != _REST)
+    entries = members.selectExpr("document", "centre", _ENTRIES)
+    affinity = F.col("total") / F.sqrt(F.sum(F.col("total") ** 2).over(Window.partitionBy("centre", "part")))
+    for _ in range(search.iterations):
+        model = materialize(_part_sums(parts).select("centre", "dimension", "part", affinity.alias("affinity")))
+        parts = with_parts(_best(lookup_join(entries, model, ["centre", "dimension"]), "part"))
+    return parts
+
+
+def _parts_by_topic(parts: DataFrame, search: TopicSearch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The vector sums and sizes of the parts of one topic after another."""
+    gathered = _part_sums(parts).groupBy("centre", "part").agg(
+        F.sum("documents").alias("size"), F.expr("collect_list(struct(dimension, total)) AS entries")
+    )
+    stored = materialize(gathered.select("centre", "part", "size", "entries.dimension", "entries.total"))
+    for _, group in groupby(stored.orderBy("centre", "part").toLocalIterator(), lambda part: part.centre):
+        found = list(group)
+        sums = np.array([np.bincount(part.dimension, part.total, search.dimensions) for part in found])
+        yield sums, np.array([part.size for part in found], dtype=float)
+
+
+def _subjects_among(sums: np.ndarray, sizes: np.ndarray, search: TopicSearch) -> tuple[np.ndarray, np.ndarray]:
+    """The unlike subjects among the parts of one topic, or the whole topic if there are not several."""
+    sums, sizes = _merge_clusters(sums, sizes, search)
+    subjects = _are_subjects(sums, sizes, search)
+    if subjects.sum() > 1:
+        return sums[subjects], sizes[subjects]
+    return sums.sum(axis=0, keepdims=True), sizes.sum(keepdims=True)
+
+
+def _split(
+    vectors: DataFrame, centres: np.ndarray, nearest: DataFrame, search: TopicSearch, seed: int
+) -> tuple[np.ndarray, DataFrame]:
+    """Split topics of several subjects, until neither way to start their parts gives more topics."""
+    most, fruitless = len(centres), 0
+    for attempt in count():
+        if fruitless == 2:
+            return centres, nearest
+        members = materialize(vectors.join(nearest.select("document", "centre").dropna().hint("merge"), "document"))
+        parts = _cluster_within(members, search, seed + attempt, peel=attempt % 2 == 1)
+        topics = [_subjects_among(*each, search) for each in _parts_by_topic(parts, search)]
+        sums, sizes = map(np.concatenate, zip(*topics))
+        if len(sizes) > len(topics):
+            # A subject that was spread over several topics has come out of each of them.
+            centres = _unit(_merge_clusters(sums, sizes, search)[0])
+            nearest = materialize(_nearest(vectors, centres))
+        most, fruitless = (len(centres), 0) if len(centres) > most else (most, fruitless + 1)
+
+
+def _add_missed(
+    vectors: DataFrame, centres: np.ndarray, nearest: DataFrame, search: TopicSearch, seed: int, usual_coherence: float
+) -> tuple[np.ndarray, DataFrame]:
+    """Add the topics of the documents that fit none. A small subject that one pass misses stands out in the next."""
+    documents, mean_similarity = nearest.agg(F.count("*"), F.avg("similarity")).first()
     while True:
-        misfits = nearest.where(F.col("similarity") < search.misfit * mean["similarity"])
+        misfits = nearest.where(F.col("similarity") < search.misfit * mean_similarity)
         documents, before = misfits.count(), documents
         if not search.min_documents <= documents < before:
-            return nearest
+            return centres, nearest
         rest = vectors.join(misfits.hint("merge"), "document", "left_semi")
         sums, sizes = _merge_clusters(*_cluster(rest, documents, search, seed), search)
         # Leftovers always form clusters, but only those that hold together like the other topics are subjects.
         found = _unit(sums[_are_subjects(sums, sizes, search) & (_coherence(sums, sizes) >= usual_coherence / 2)])
         new = found[(found @ centres.T < search.same_topic).all(axis=1)]
         if not len(new):
-            return nearest
+            return centres, nearest
         centres = np.vstack([centres, new])
         nearest = materialize(_nearest(vectors, centres))
 
 
+def _search(vectors: DataFrame, documents: int, search: TopicSearch, seed: int) -> DataFrame:
+    """:func:`_nearest` for the centres of all passes. Topics are split and added in turn while their number grows."""
+    sums, sizes = _merge_clusters(*_cluster(vectors, documents, search, seed), search)
+    add_missed = partial(_add_missed, usual_coherence=np.average(_coherence(sums, sizes), weights=sizes))
+    centres = _unit(sums[_are_subjects(sums, sizes, search) | (sizes >= sizes.mean())])
+    centres, nearest = add_missed(vectors, centres, materialize(_nearest(vectors, centres)), search, seed)
+    for step in cycle([_split, add_missed]):
+        known = len(centres)
+        centres, nearest = step(vectors, centres, nearest, search, seed)
+        if len(centres) <= known:
+            return nearest
+
+
 def _describe(nearest: DataFrame, weights: DataFrame) -> DataFrame:
     """Each ``centre`` with its ``topic_id``, by falling size, and the ``topic_keywords`` that weigh most in it."""
     members = nearest.where("centre IS NOT NULL").select("document", "centre")

@@ -71,6 +71,18 @@ def test_planted_subjects_are_found_without_being_told_their_number(spark):
     assert all(word[0] == subjects[document] for document, _, label, _ in found for word in label.split())
 
 
+def test_more_subjects_than_clusters_each_get_a_topic_of_their_own(spark):
+    random = Random(1)
+    occurrences = [
+        (document, f"{document % 64 if random.random() < 0.8 else 'common'}_{random.randrange(30)}")
+        for document in range(64 * 25)
+        for _ in range(20)
+    ]
+    found = rows(discover_topics(frame(spark, "id int, term string", occurrences), seed=1))
+    pairings = {(document % 64, topic) for document, topic, *_ in found}
+    assert sorted(topic for _, topic in pairings) == list(range(1, 65))
+
+
 def test_equal_documents_make_one_topic(spark):
     occurrences = frame(spark, "id int, term string", [(document, "same") for document in range(4)])
     assert_rows(discover_topics(occurrences, seed=1), [(document, 1, "same", 1.0) for document in range(4)])
