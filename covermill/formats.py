@@ -15,6 +15,9 @@ _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Bounds what one task reads of a format that cannot be split. So many records take about half of a usual split.
+_ROWS_PER_UNSPLITTABLE_FILE = 500_000
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -23,6 +26,7 @@ class FileFormat:
     source: str
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
+    rows_per_file: int = 5_000_000
 
 
 PARQUET = FileFormat("parquet")
@@ -53,4 +57,4 @@ def delimited(separator: str = "~") -> FileFormat:
     # Spark reads an empty cell as nullValue and nullValue as null. Left at its default, that would
     # swallow the quoted empty string too, so it is set to a text that no file holds.
     reading = {"multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-    return FileFormat("csv", {**shared, **_EXACT_TIMES}, {**shared, **reading})
+    return FileFormat("csv", {**shared, **_EXACT_TIMES}, {**shared, **reading}, _ROWS_PER_UNSPLITTABLE_FILE)

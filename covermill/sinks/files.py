@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 from covermill import filesystem
 from covermill.formats import PARQUET, FileFormat
 
-# Keeps files of a format that cannot be split small enough for one task to read.
-MAX_ROWS_PER_FILE = 5_000_000
-
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a location that holds anything but Spark's own output, as replacing it would wipe that out."""
@@ -22,9 +19,9 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"{path} is not replaced, as it holds {name}, which no job has written")
 
 
-def _writer(df: DataFrame, file_format: FileFormat, max_rows: int = MAX_ROWS_PER_FILE) -> DataFrameWriter:
+def _writer(df: DataFrame, file_format: FileFormat, single_file: bool = False) -> DataFrameWriter:
     writer = df.write.format(file_format.source).mode("overwrite")
-    return writer.options(maxRecordsPerFile=max_rows, **file_format.write_options)
+    return writer.options(maxRecordsPerFile=0 if single_file else file_format.rows_per_file, **file_format.write_options)
 
 
 def replace_folder(df: DataFrame, path: str, file_format: FileFormat = PARQUET, single_file: bool = False) -> int:
@@ -35,7 +32,7 @@ def replace_folder(df: DataFrame, path: str, file_format: FileFormat = PARQUET,
     require_replaceable(df.sparkSession, path)
     observation = Observation()
     counted = (df.repartition(1) if single_file else df).observe(observation, F.expr("count(*) AS rows"))
-    _writer(counted, file_format, 0 if single_file else MAX_ROWS_PER_FILE).save(path)
+    _writer(counted, file_format, single_file).save(path)
     return observation.get["rows"]
 
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from covermill.formats import JSON_LINES, delimited
 from covermill.sinks.files import replace_folder
 from covermill.sources.tables import read_folder
-from tests.helpers import assert_rows, data_files, frame
+from tests.helpers import assert_rows, data_files, frame, largest_partition_share
 
 SCHEMA = "a string, b string, day date, time timestamp_ntz"
 
@@ -51,3 +51,13 @@ def test_every_delimited_file_has_a_header_and_one_file_can_be_asked_for(spark,
     for single_file, files in [(False, 3), (True, 1)]:
         assert replace_folder(table, str(tmp_path), delimited("~"), single_file) == 30
         assert [file.read_text().splitlines()[0] for file in data_files(tmp_path)] == ["id~name"] * files
+
+
+def test_delimited_text_from_one_large_task_is_read_by_several(spark, tmp_path):
+    table = spark.range(0, 1_200_000, 1, 1).selectExpr("id", "'two\nlines' AS name")
+    replace_folder(table, str(tmp_path), delimited("~"))
+    found = read_folder(spark, str(tmp_path), table.schema, delimited("~"))
+    assert largest_partition_share(found) < 0.5
+    assert_rows(found.groupBy("name").sum("id"), [("two\nlines", sum(range(1_200_000)))])
+    assert replace_folder(table, str(tmp_path), delimited("~"), single_file=True) == 1_200_000
+    assert len(data_files(tmp_path)) == 1
