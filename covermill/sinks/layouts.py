@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
@@ -11,13 +12,32 @@ from pyspark.sql import functions as F
 from covermill.formats import FileFormat
 from covermill.functions.times import date_literal, is_one_of
 from covermill.operators.skew import HotKeys, row_spread
+from covermill.session import fresh_session
 from covermill.sinks.files import replace_partitioned_folder, replace_partitions
 from covermill.sources.tables import read_folder
+from covermill.workspace import unique_name
 
 # The most shards that one task writes to side by side.
 _SHARDS_PER_TASK = 32
 
 
+@contextmanager
+def _side_by_side(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` in a session whose tasks keep a file open per subfolder, instead of first sorting all their rows.
+
+    The setting would disturb other writes under way in the caller's session. An ``Observation`` reports only in
+    its own session, so it must be added inside the block.
+    """
+    session, view = fresh_session(df.sparkSession), unique_name("rows")
+    # A task sorts the rest of its rows as soon as it has this many files open.
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", _SHARDS_PER_TASK + 1)
+    df.createGlobalTempView(view)
+    try:
+        yield session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 def write_date_slices(
     df: DataFrame, column: str, dates: Iterable[date], path: str, file_format: FileFormat
 ) -> dict[date, int]:
@@ -31,9 +51,9 @@ def write_date_slices(
         return {}
     observation = Observation()
     counts = [F.count_if(F.col(column) == date_literal(day)).alias(day.isoformat()) for day in dates]
-    chosen = df.where(is_one_of(F.col(column), dates)).observe(observation, *counts)
-    replace_partitions(chosen.withColumn("slice", F.col(column)), path, "slice", dates, file_format)
-    counted = observation.get
+    with _side_by_side(df.where(is_one_of(F.col(column), dates)).withColumn("slice", F.col(column))) as chosen:
+        replace_partitions(chosen.observe(observation, *counts), path, "slice", dates, file_format)
+        counted = observation.get
     return {day: counted[day.isoformat()] for day in dates}
 
 
@@ -51,12 +71,13 @@ def write_shards(df: DataFrame, row_id: str, shards: int, path: str) -> dict[int
 
     A row's shard is a hash of its unique id, so skewed values cannot unbalance the shards and a
     retried task files its rows the same way. With a few shards every task writes to all of them: there
-    is no shuffle, and the parallelism is not limited to their number. With many, that would make tiny
-    files, so the rows are gathered first.
+    is no shuffle and no sort, and the parallelism is not limited to their number. With many, that would
+    make tiny files, so the rows are gathered first.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    dealt = df.withColumn("shard", F.pmod(F.xxhash64(row_id), shards).cast("int"))
-    replace_partitioned_folder(dealt if shards <= _SHARDS_PER_TASK else dealt.hint("rebalance", "shard"), path, "shard")
+    with _side_by_side(df.withColumn("shard", F.pmod(F.xxhash64(row_id), shards).cast("int"))) as dealt:
+        gathered = dealt if shards <= _SHARDS_PER_TASK else dealt.hint("rebalance", "shard")
+        replace_partitioned_folder(gathered, path, "shard")
     written = dict(read_folder(df.sparkSession, path, f"{row_id} bigint, shard int").groupBy("shard").count().collect())
     return {number: written.get(number, 0) for number in range(shards)}

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import time
 from datetime import date
 
 import pytest
@@ -76,6 +77,26 @@ def test_shards_are_even_although_all_ids_share_a_factor(spark, tmp_path):
     assert list(sizes.values()) == pytest.approx([2_500] * 8, rel=0.1)
 
 
+@pytest.mark.parametrize("layout", ["shards", "slices"])
+def test_a_task_writes_its_rows_as_they_come_instead_of_holding_them_all(spark, tmp_path, layout):
+    def await_files(batches):
+        yield from batches
+        deadline = time.monotonic() + 20
+        while len(list(tmp_path.rglob("part-*"))) < 8:
+            if time.monotonic() > deadline:
+                raise TimeoutError("the rows are held back until the last one has come")
+            time.sleep(0.05)
+
+    table = spark.range(0, 80_000, 1, 1).selectExpr("id", "date_add(DATE'2019-10-01', int(id % 8)) AS day")
+    watched, days = table.mapInArrow(await_files, table.schema), [date(2019, 10, day) for day in range(1, 9)]
+    if layout == "shards":
+        sizes = write_shards(watched, "id", 8, str(tmp_path))
+    else:
+        sizes = write_date_slices(watched, "day", days, str(tmp_path), delimited(","))
+    assert len(sizes) == 8 and sum(sizes.values()) == 80_000
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_a_catalog_table_is_replaced_and_its_database_created(spark):
     replace_table(spark.range(5), "published.example")
     replace_table(frame(spark, "name string", [("only",)]), "published.example")
