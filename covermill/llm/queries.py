@@ -5,7 +5,7 @@ Each function takes a session and the folder of tables, and reports on every row
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermill.llm.exact_dedup import exact_duplicates
@@ -25,6 +25,8 @@ from covermill.sources.tables import table_path
 
 SEQUENCE_LENGTH, END_OF_DOCUMENT = 1024, 2
 
+MIN_PASSAGE_WORDS = 51
+
 URL_RULES = (
     Rule("allow", "com", "/"),
     Rule("block", "example.com", "/en/"),
@@ -93,13 +95,22 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 
 
 def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes, with a digest of the rest."""
-    return mark_repeats(read_corpus_table(spark, tables_dir).select("doc_id", "text")).select(
+    """How much of each document lies in repeats of 400 bytes, with a digest of the rest.
+
+    ``n_removed_with_passages`` also counts the bytes of repeated passages of over 50 words, which may be shorter.
+    """
+
+    def covered(spans: str) -> Column:
+        return F.expr(f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start)")
+
+    docs = read_corpus_table(spark, tables_dir).select("doc_id", "text")
+    return mark_repeats(docs, min_words=MIN_PASSAGE_WORDS, united_as="with_passages").select(
         "doc_id",
         F.length(utf8("text")).cast("bigint").alias("n_bytes"),
-        F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed"),
+        covered("spans").alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2(without_spans(F.col("text"), F.col("spans")), 256).alias("kept_sha256"),
+        covered("with_passages").alias("n_removed_with_passages"),
     )
 
 

@@ -194,7 +194,9 @@ def _passages(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     return _spans(_find(materialize(texts.withColumn("text", codes)), search, unite=True)).toDF("key", "passages")
 
 
-def mark_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch(), min_words: int | None = None) -> DataFrame:
+def mark_repeats(
+    docs: DataFrame, search: RepeatSearch = RepeatSearch(), min_words: int | None = None, united_as: str = "spans"
+) -> DataFrame:
     """Add ``spans``: the maximal runs of UTF-8 bytes of ``text``, from ``start`` to before ``end``, that repeats cover.
 
     A repeat is a string of ``search.min_length`` bytes that also starts elsewhere in the input, in the same document
@@ -203,18 +205,20 @@ def mark_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch(), min_wor
 
     With ``min_words``, a second search also takes so many words in a row for a repeat, however few bytes they have
     and whatever ASCII white space parts them. A run of such words is marked from its first byte to its last.
+    The runs of both searches go to the column ``united_as``; if that is another one, ``spans`` keeps to the first.
     """
     spark, texts = docs.sparkSession, _as_bytes(docs)
     word_search = None if min_words is None else search.for_words(min_words)
     by_bytes = settle(spark, lambda: _spans(_find(texts, search, unite=True)))
+    spans = F.coalesce("spans", F.array())
     if not word_search:
-        return as_documents(with_decisions(docs, by_bytes), spans=F.coalesce("spans", F.array()))
+        return as_documents(with_decisions(docs, by_bytes), spans=spans)
 
     by_both = settle(spark, lambda: join_growing(_passages(texts, word_search), by_bytes, "key", "full"))
     unite = F.arrow_udf(add_passages, from_arrow_type(SPANS)).asNondeterministic()
     text_if_needed = F.when(F.isnotnull("passages"), utf8("doc.text"))
-    decided = with_decisions(docs, by_both).withColumn("spans", unite(text_if_needed, "spans", "passages"))
-    return as_documents(decided, spans=F.col("spans"))
+    decided = with_decisions(docs, by_both).withColumn("united", unite(text_if_needed, "spans", "passages"))
+    return as_documents(decided, **{"spans": spans, united_as: F.col("united")})
 
 
 def without_spans(text: Column, spans: Column, whole_characters: bool = False) -> Column:

@@ -149,11 +149,23 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_matches_brute_force(spark):
-    def report(row, spans):
+    def report(row, spans, united):
         text, cuts = row["text"].encode(), [0, *(edge for span in spans for edge in span), None]
         kept = b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
-        return row["doc_id"], len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+        digest, with_passages = hashlib.sha256(kept).hexdigest(), sum(end - start for start, end in united)
+        return row["doc_id"], len(text), len(text) - len(kept), len(spans), digest, with_passages
 
     docs = sample_rows("documents", "sf0.01")
-    expected = map(report, docs, brute_force_spans([row["text"] for row in docs], 400))
+    texts = [row["text"] for row in docs]
+    expected = map(report, docs, brute_force_spans(texts, 400), brute_force_spans_with_words(texts, 400, 51))
     assert_rows(queries.repeated_passage_report(spark, sample_tables("sf0.01")), expected)
+
+
+def test_the_query_counts_a_passage_of_many_short_words_apart_from_the_long_repeats(spark, tmp_path):
+    passage, shorter = " ".join(f"a{n}" for n in range(51)), " ".join(f"b{n}" for n in range(50))
+    texts = [f"1 {passage} 2", f"3 {passage} 4", f"5 {shorter} 6", f"7 {shorter} 8", "x" * 400, "x" * 400, None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    report = queries.repeated_passage_report(spark, str(tmp_path))
+    expected = [(0, len(passage))] * 2 + [(0, 0)] * 2 + [(400, 400)] * 2 + [(0, 0)]
+    found = report.select("doc_id", "n_removed", "n_removed_with_passages")
+    assert_rows(found, [(doc_id, *counts) for doc_id, counts in enumerate(expected)])
