@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, cycle, groupby
+from itertools import count, cycle
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from covermill.operators.centres import nearest_centres, regroup
 from covermill.operators.joins import lookup_join
 from covermill.operators.ranking import top_per_group
 from covermill.sizing import limit_fan_in
@@ -31,6 +32,9 @@ _ENTRIES = "inline(arrays_zip(indices, values)) AS (dimension, weight)"
 # The part of a topic that holds the documents which belong to none of its other parts.
 _REST = 0
 
+# Topics are split side by side until the dimensions that they use add up to this. With 33 parts, that is 70 MB.
+_DIMENSIONS_PER_BUNCH = 1 << 18
+
 
 @dataclass(frozen=True)
 class TopicSearch:
@@ -123,63 +127,60 @@ def _are_subjects(sums: np.ndarray, sizes: np.ndarray, search: TopicSearch) -> n
     return (sizes >= search.min_documents) & (in_three_terms <= search.phrase_share)
 
 
-def _best(met: DataFrame, label: str) -> DataFrame:
-    """Per document, the ``label`` that its entries have most ``affinity`` with, and that ``similarity``."""
-    scores = met.groupBy("document", label).agg(F.expr("nvl(sum(weight * affinity), 0) AS similarity"))
-    best = F.expr(f"max_by({label}, struct(round(similarity, 12), -{label})) AS {label}")
-    return scores.groupBy("document").agg(best, F.max("similarity").alias("similarity"))
-
-
-def _nearest(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Each document's nearest ``centre``, null if it shares nothing with any, and its cosine ``similarity``."""
-    numbers, used = np.nonzero(centres)
-    model = pa.table({"dimension": used.astype(np.int32), "centre": numbers + 1, "affinity": centres[numbers, used]})
-    entries = vectors.selectExpr("document", _ENTRIES)
-    return _best(lookup_join(entries, vectors.sparkSession.createDataFrame(model), ["dimension"], "left"), "centre")
-
-
-def _part_sums(parts: DataFrame) -> DataFrame:
-    """Each part's ``total`` per dimension. Every document is counted in ``documents`` at its first dimension."""
-    entries = parts.selectExpr("centre", "part", "indices[0] AS first", _ENTRIES)
-    return entries.groupBy("centre", "part", "dimension").agg(
-        F.sum("weight").alias("total"), F.expr("count_if(dimension = first) AS documents")
-    )
-
-
-def _cluster_within(members: DataFrame, search: TopicSearch, seed: int, peel: bool) -> DataFrame:
-    """Each document's ``part`` of its ``centre``, by spherical k-means in all topics at once.
-
-    Parts start from single documents. To ``peel``, all others start as one more part. It holds on to the subjects
-    that have no part yet, which would otherwise spread over all parts and make them alike.
-    """
+def _starting_sums(members: DataFrame, search: TopicSearch, seed: int) -> DataFrame:
+    """The ``total`` per ``centre``, ``part`` and ``dimension``, for parts of one document each and the rest."""
     drawn = top_per_group(
         members.select("centre", "document"), ["centre"], [F.xxhash64(F.lit(seed), "document")], search.clusters
     )
     starts = lookup_join(drawn, members.groupBy("centre").count(), ["centre"])
     starts = starts.where(f"seq_num <= count DIV {search.min_documents}").selectExpr("document", "seq_num AS part")
-
-    def with_parts(chosen: DataFrame) -> DataFrame:
-        return members.join(chosen.hint("merge"), "document", "left").fillna({"part": _REST})
-
-    parts = with_parts(starts) if peel else with_parts(starts).where(F.col("part") != _REST)
-    entries = members.selectExpr("document", "centre", _ENTRIES)
-    affinity = F.col("total") / F.sqrt(F.sum(F.col("total") ** 2).over(Window.partitionBy("centre", "part")))
+    parts = lookup_join(members, starts, ["document"], "left").fillna({"part": _REST})
+    entries = parts.selectExpr("centre", "part", _ENTRIES)
+    return materialize(entries.groupBy("centre", "part", "dimension").agg(F.sum("weight").alias("total")))
+
+
+def _bunches(starts: DataFrame) -> list[np.ndarray]:
+    """All centres in order, cut into runs that exceed ``_DIMENSIONS_PER_BUNCH`` by at most one topic."""
+    found = starts.groupBy("centre").agg(F.count_distinct("dimension")).collect()
+    centres, widths = np.array(sorted(found)).T
+    bunch = (np.cumsum(widths) - widths) // _DIMENSIONS_PER_BUNCH
+    return np.split(centres, np.flatnonzero(np.diff(bunch)) + 1)
+
+
+def _cluster_bunch(
+    members: DataFrame, starts: pa.Table, search: TopicSearch, peel: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """:func:`_cluster_within` for topics whose parts fit into a task's memory together."""
+    centre, part, dimension, total = (starts[name].to_numpy() for name in ("centre", "part", "dimension", "total"))
+    group, members = centre - centre.min(), members.withColumn("group", F.col("centre") - int(centre.min()))
+    used = np.zeros((group.max() + 1, search.dimensions), bool)
+    used[group, dimension] = True
+    columns = np.where(used, used.cumsum().reshape(used.shape) - 1, -1)
+    sums = np.zeros((part.max() + 1, used.sum()))
+    sums[part, columns[group, dimension]] = total
+    if not peel:
+        sums[_REST] = 0
     for _ in range(search.iterations):
-        model = materialize(_part_sums(parts).select("centre", "dimension", "part", affinity.alias("affinity")))
-        parts = with_parts(_best(lookup_join(entries, model, ["centre", "dimension"]), "part"))
-    return parts
+        sums, sizes = regroup(members, columns, sums)
+    for topic in np.unique(group):
+        filled = np.flatnonzero(sizes[:, topic])
+        yield np.where(used[topic], sums[np.ix_(filled, columns[topic])], 0), sizes[filled, topic]
 
 
-def _parts_by_topic(parts: DataFrame, search: TopicSearch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The vector sums and sizes of the parts of one topic after another."""
-    gathered = _part_sums(parts).groupBy("centre", "part").agg(
-        F.sum("documents").alias("size"), F.expr("collect_list(struct(dimension, total)) AS entries")
-    )
-    stored = materialize(gathered.select("centre", "part", "size", "entries.dimension", "entries.total"))
-    for _, group in groupby(stored.orderBy("centre", "part").toLocalIterator(), lambda part: part.centre):
-        found = list(group)
-        sums = np.array([np.bincount(part.dimension, part.total, search.dimensions) for part in found])
-        yield sums, np.array([part.size for part in found], dtype=float)
+def _cluster_within(
+    members: DataFrame, search: TopicSearch, seed: int, peel: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The vector sums and sizes of the parts of one topic after another, by spherical k-means in many at once.
+
+    Parts start from single documents. To ``peel``, all others start as one more part. It holds on to the subjects
+    that have no part yet, which would otherwise spread over all parts and make them alike.
+    """
+    starts = _starting_sums(members, search, seed)
+    bunches = _bunches(starts)
+    for bunch in bunches:
+        is_own = F.col("centre").between(int(bunch[0]), int(bunch[-1]))
+        own = members if len(bunches) == 1 else materialize(members.where(is_own))
+        yield from _cluster_bunch(own, starts.where(is_own).toArrow(), search, peel)
 
 
 def _subjects_among(sums: np.ndarray, sizes: np.ndarray, search: TopicSearch) -> tuple[np.ndarray, np.ndarray]:
@@ -195,18 +196,20 @@ def _split(
     vectors: DataFrame, centres: np.ndarray, nearest: DataFrame, search: TopicSearch, seed: int
 ) -> tuple[np.ndarray, DataFrame]:
     """Split topics of several subjects, until neither way to start their parts gives more topics."""
-    most, fruitless = len(centres), 0
+    most, fruitless, members = len(centres), 0, None
     for attempt in count():
         if fruitless == 2:
             return centres, nearest
-        members = materialize(vectors.join(nearest.select("document", "centre").dropna().hint("merge"), "document"))
+        if members is None:
+            assigned = nearest.select("document", "centre").dropna()
+            members = materialize(vectors.join(assigned.hint("merge"), "document"))
         parts = _cluster_within(members, search, seed + attempt, peel=attempt % 2 == 1)
-        topics = [_subjects_among(*each, search) for each in _parts_by_topic(parts, search)]
+        topics = [_subjects_among(*each, search) for each in parts]
         sums, sizes = map(np.concatenate, zip(*topics))
         if len(sizes) > len(topics):
             # A subject that was spread over several topics has come out of each of them.
             centres = _unit(_merge_clusters(sums, sizes, search)[0])
-            nearest = materialize(_nearest(vectors, centres))
+            nearest, members = nearest_centres(vectors, centres), None
         most, fruitless = (len(centres), 0) if len(centres) > most else (most, fruitless + 1)
 
 
@@ -228,15 +231,15 @@ def _add_missed(
         if not len(new):
             return centres, nearest
         centres = np.vstack([centres, new])
-        nearest = materialize(_nearest(vectors, centres))
+        nearest = nearest_centres(vectors, centres)
 
 
 def _search(vectors: DataFrame, documents: int, search: TopicSearch, seed: int) -> DataFrame:
-    """:func:`_nearest` for the centres of all passes. Topics are split and added in turn while their number grows."""
+    """:func:`nearest_centres` after all passes. Topics are split and added in turn while their number grows."""
     sums, sizes = _merge_clusters(*_cluster(vectors, documents, search, seed), search)
     add_missed = partial(_add_missed, usual_coherence=np.average(_coherence(sums, sizes), weights=sizes))
     centres = _unit(sums[_are_subjects(sums, sizes, search) | (sizes >= sizes.mean())])
-    centres, nearest = add_missed(vectors, centres, materialize(_nearest(vectors, centres)), search, seed)
+    centres, nearest = add_missed(vectors, centres, nearest_centres(vectors, centres), search, seed)
     for step in cycle([_split, add_missed]):
         known = len(centres)
         centres, nearest = step(vectors, centres, nearest, search, seed)

@@ -6,9 +6,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from covermill.operators import topics
 from covermill.operators.classification import fill_labels
-from covermill.operators.topics import NO_TOPIC, discover_topics
-from tests.helpers import assert_rows, frame, rows
+from covermill.operators.topics import NO_TOPIC, TopicSearch, discover_topics
+from tests.helpers import assert_rows, frame, jobs_started, rows
 
 EXAMPLES = "id int, terms array<string>, label string"
 
@@ -86,3 +87,25 @@ def test_more_subjects_than_clusters_each_get_a_topic_of_their_own(spark):
 def test_equal_documents_make_one_topic(spark):
     occurrences = frame(spark, "id int, term string", [(document, "same") for document in range(4)])
     assert_rows(discover_topics(occurrences, seed=1), [(document, 1, "same", 1.0) for document in range(4)])
+
+
+def _plain_subjects(spark, subjects):
+    """Forty documents on each subject, all with its ten terms."""
+    occurrences = [(number, f"{number % subjects}_{word}") for number in range(40 * subjects) for word in range(10)]
+    return frame(spark, "id int, term string", occurrences)
+
+
+def test_a_step_of_splitting_is_one_scan_and_one_sum(spark):
+    def jobs(iterations):
+        before = jobs_started(spark)
+        discover_topics(_plain_subjects(spark, 2), 1, TopicSearch(clusters=2, iterations=iterations))
+        return jobs_started(spark) - before
+
+    more_steps, attempts = 4, 2
+    assert jobs(1 + more_steps) - jobs(1) < 3 * more_steps * attempts
+
+
+def test_topics_that_do_not_fit_into_memory_together_are_split_in_turn(spark, monkeypatch):
+    monkeypatch.setattr(topics, "_DIMENSIONS_PER_BUNCH", 1)
+    found = rows(discover_topics(_plain_subjects(spark, 3), 1, TopicSearch(clusters=2, iterations=1)))
+    assert sorted(topic for _, topic in {(document % 3, topic) for document, topic, *_ in found}) == [1, 2, 3]
